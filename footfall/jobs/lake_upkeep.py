@@ -1,0 +1,142 @@
+"""Add exported history to the lake, and compact the lake's files."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.functions.clock import HOUR_MS, period_number
+from footfall.operators.exports import EXPORT_FIELDS, export_events, locate_columns
+from footfall.operators.skew import lookup
+from footfall.schemas import LAKE_EVENT, TEXT, layout
+from footfall.sources.files import read_parquet
+from footfall.sources.lake import as_landed, read_lake, write_lake
+from footfall.sources.storage import Staged, counted, hadoop_uri, stage
+from footfall.sources.tables import Sink
+
+logger = logging.getLogger(__name__)
+
+UNUSABLE_EXPORT = layout(file_id=TEXT, missing=TEXT)
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# Tiny files are mostly footer, so their bytes alone would overstate how many large files their rows fill.
+MIN_ROWS_PER_FILE = 1_000_000
+
+
+class CompactionFailed(RuntimeError):
+    """The compacted lake does not hold the same rows as the original."""
+
+
+def import_exports(headers: DataFrame, lines: DataFrame, path: str, unusable: Sink) -> DataFrame:
+    """Write the events of CSV exports to a new Parquet folder and return them.
+
+    Files that lack a needed column yield nothing and are listed in ``unusable``.
+    """
+    columns = locate_columns(headers)
+    lacking, files = counted(columns.where(F.col("missing") != "").select(F.col("file_id").cast("string"), "missing"))
+    unusable.append(lacking)
+    if files.get["rows"]:
+        logger.warning("%d export files lack a needed column and were passed over", files.get["rows"])
+
+    events, loaded = counted(export_events(lines, columns))
+    events.write.parquet(hadoop_uri(path))
+    logger.info("Loaded %d events from the exports", loaded.get["rows"])
+    return read_parquet(lines.sparkSession, path, events.schema)
+
+
+def merge_into_lake(exported: DataFrame, lake_path: str, target_path: str | None = None) -> DataFrame:
+    """Add the exported events that the lake lacks, in place or into a copy of the lake at ``target_path``.
+
+    An event is present if the lake has a row with the same user, item, type and time, where null equals null, so
+    merging again adds nothing. Returns per type the rows before, inserted and skipped, and the rows then stored.
+    """
+    spark = exported.sparkSession
+    lake = read_lake(spark, lake_path)
+
+    # Exports overlap the lake for only a few hours, so most of the lake is ruled out before it would be shuffled.
+    hour = period_number("timestamp", HOUR_MS).alias("hour")
+    hours = stage(exported.select(hour).distinct())
+    nearby = lookup(lake.select(*EXPORT_FIELDS, hour), hours, ["hour"], "left_semi")
+    held = nearby.select(*EXPORT_FIELDS, F.lit(True).alias("present")).distinct()
+    matched = stage(lookup(exported, held, EXPORT_FIELDS, "left").fillna(False, ["present"]))
+
+    new = as_landed(matched.where(~F.col("present")).withColumn("session_id", F.lit(None).cast("string")))
+    if target_path is None:
+        write_lake(new, lake_path, append=True)
+    else:
+        write_lake(lake.unionByName(new), target_path)
+
+    kind = F.nullif("event_type", F.lit("")).alias("event_type")
+    tallied = (
+        lake.select(kind, F.lit("rows_before").alias("tally"))
+        .unionByName(matched.select(kind, F.when(F.col("present"), "skipped").otherwise("inserted").alias("tally")))
+        .unionByName(read_lake(spark, target_path or lake_path).select(kind, F.lit("rows_after").alias("tally")))
+    )
+    tallies = ("rows_before", "inserted", "skipped", "rows_after")
+    return tallied.groupBy("event_type").agg(*[F.count_if(F.col("tally") == name).alias(name) for name in tallies])
+
+
+def compact_lake(
+    spark: SparkSession,
+    lake_path: str,
+    target_path: str,
+    file_bytes: int = TARGET_FILE_BYTES,
+    min_file_rows: int = MIN_ROWS_PER_FILE,
+) -> DataFrame:
+    """Rewrite a lake as few large files at ``target_path``, and check that it holds the same rows.
+
+    The old lake is not touched, so readers can stay on it until they are pointed to the new one. Returns per
+    partition its events, users, first and last time, and the number of files before and after.
+    """
+    old = _with_origin(spark, lake_path)
+    needed = F.least(F.ceil(F.col("bytes") / file_bytes), F.ceil(F.col("events") / min_file_rows))
+    before = Staged(_fingerprints(old).withColumn("parts", needed), parts=F.sum("parts"))
+
+    # Rows are dealt out by where they lie, not by what they say, so even a flood of equal rows is spread evenly.
+    part = F.pmod(F.xxhash64("file", period_number("row", 4096)), F.col("parts"))
+    dealt = lookup(old, before.rows.select("event_type", "parts"), ["event_type"]).withColumn("part", part)
+    write_lake(dealt.repartition(2 * (before.measures["parts"] or 1), "event_type", "part"), target_path)
+
+    new = _with_origin(spark, target_path)
+    after = stage(_fingerprints(new))
+    compared = ["event_type", "events", "checksum"]
+    unpaired = before.rows.select(*compared).unionByName(after.select(*compared)).groupBy(*compared).count()
+    if not unpaired.where(F.col("count") != 2).isEmpty():
+        raise CompactionFailed(f"The rows at {target_path} differ from those at {lake_path}; keep using the old lake")
+
+    contents = new.groupBy("event_type").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+    )
+    for name, side in {"files_before": before.rows, "files_after": after}.items():
+        contents = lookup(contents, side.select("event_type", F.col("files").alias(name)), ["event_type"])
+    return contents
+
+
+def _with_origin(spark: SparkSession, lake_path: str) -> DataFrame:
+    """A lake's rows with the file and the position that each comes from."""
+    return (
+        read_parquet(spark, lake_path, LAKE_EVENT)
+        .select(
+            *LAKE_EVENT.names,
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("bytes"),
+            F.col("_metadata.row_index").alias("row"),
+        )
+        .withColumn("event_type", F.nullif("event_type", F.lit("")))
+    )
+
+
+def _fingerprints(rows: DataFrame) -> DataFrame:
+    """Per partition: files, bytes, rows and a checksum that does not depend on the order of rows."""
+    # The hash passes over nulls, so it is also told where they are.
+    digest = F.hash(*LAKE_EVENT.names, *[F.col(name).isNull() for name in LAKE_EVENT.names])
+    return (
+        rows.groupBy("event_type", "file", "bytes")
+        .agg(F.count("*").alias("events"), F.sum(digest).cast("decimal(38,0)").alias("checksum"))
+        .groupBy("event_type")
+        .agg(F.count("*").alias("files"), *[F.sum(name).alias(name) for name in ("bytes", "events", "checksum")])
+    )

@@ -15,8 +15,8 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of one field from :func:`split_fields`."""
-    bare = F.replace(F.regexp_replace(field, f'^"({_QUOTED})"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), bare).otherwise(field)
+    inside, after = [F.regexp_extract(field, f'(?s)^"({_QUOTED})"?(.*)', group) for group in (1, 2)]
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def plain_integer(text: Column) -> Column:

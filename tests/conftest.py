@@ -3,6 +3,7 @@ import os
 import pytest
 
 from footfall.session import build_session
+from tests.samples import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,31 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    previous = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

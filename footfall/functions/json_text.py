@@ -1,36 +1,39 @@
 """Strict reading of JSON objects that come from outside."""
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failure"}
 
+# A key that no sender can know.
+_SEAL = f"seal{secrets.token_hex(6)}"
 
-def strict_object(text: Column, fields: str) -> Column:
-    """Parse ``text`` as a struct of ``fields`` (DDL); null unless it is exactly one well-formed JSON object.
 
-    ``from_json`` alone stops at the first closing brace, so it accepts trailing junk, and it can return the readable
-    start of a broken text. Here the text is parsed as the middle of a three-element list whose outer elements carry
-    its hash. Both come back only if the text between them is one complete value.
+def evaluated_once(value: Column) -> Column:
+    """A one-row generator, which keeps the optimizer from copying ``value`` into each expression that uses it."""
+    return F.explode(F.array(value))
 
-    The result is a generator of exactly one row. Select it under an alias and work on that column: filters cannot
-    be pushed through a generator, so the text is parsed once however often its fields are used.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"parts":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(sealed, f"parts array<struct<_seal: string, {fields}>>, failure string", _STRICT)
 
-    def middle(document: Column) -> Column:
-        parts = document["parts"]
-        intact = (F.size(parts) == 3) & (F.get(parts, 0)["_seal"] == seal) & (F.get(parts, 2)["_seal"] == seal)
-        return F.when(document["failure"].isNull() & intact, F.get(parts, 1))
+def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add ``text`` as the struct ``name`` of ``fields`` (DDL); null unless it is exactly one well-formed JSON object.
 
-    return F.explode(F.transform(F.array(parsed), middle))
+    ``from_json`` alone stops at the first closing brace, so it accepts trailing junk, and it can return the readable
+    start of a broken text. Here the text is parsed as the first element of a list whose second element is a seal.
+    The seal comes back in its place only if the text before it is one complete value.
+    """
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(sealed, f"{_SEAL} array<struct<{_SEAL}: boolean, {fields}>>, failure string", _STRICT)
+    elements = F.col(name)[_SEAL]
+    intact = F.col(name)["failure"].isNull() & (F.size(elements) == 2) & F.get(elements, 1)[_SEAL]
+    body = F.when(intact, F.get(elements, 0))
+    return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, evaluated_once(body))
 
 
 def written_integer(value: Column) -> Column:
     """A variant as a long if it was written as a 64-bit integer, so not as ``"7"`` or ``7.0``; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).cast("long"))
 
 
 def written_string(value: Column) -> Column:
@@ -39,15 +42,16 @@ def written_string(value: Column) -> Column:
 
 
 def spelling(value: Column) -> Column:
-    """A variant's normalised JSON text, in which ``7.0`` is ``7``. A missing value is spelled ``null`` too."""
-    return F.coalesce(F.to_json(value), F.lit("null"))
+    """A variant's normalised JSON text, in which ``7.0`` is ``7``; null if the value is null or missing."""
+    return F.when(~F.is_variant_null(value), F.to_json(value))
 
 
 def coerced_integer(spelled: Column) -> Column:
     """The long that a :func:`spelling` stands for: a whole number, a string of digits or a boolean. Otherwise null."""
     number = spelled.try_cast("double")
-    return (
+    unusual = (
         F.when(spelled.rlike(r'^"?-?[0-9]+"?$'), F.btrim(spelled, F.lit('"')).try_cast("long"))
         .when(spelled.isin("true", "false"), (spelled == "true").cast("long"))
         .when((number % 1 == 0) & (F.abs(number) < 2.0**63), number.cast("long"))
     )
+    return F.coalesce(spelled.try_cast("long"), unusual)

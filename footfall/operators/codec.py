@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.json_text import strict_object, written_integer
-from footfall.schemas import EVENT, EVENT_FIELDS, LONG
-
-_INTEGER_FIELDS = [field.name for field in EVENT if field.dataType == LONG]
+from footfall.functions.json_text import with_json_object, written_integer
+from footfall.schemas import EVENT_FIELDS, INTEGER_FIELDS
 
 
 def encode_events(events: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
@@ -24,14 +22,20 @@ def encode_events(events: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     carried = [F.struct(F.lit(name), utf8(name)) for name in headers]
     return events.select(
         utf8("user_id").alias("key"),
-        F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+        event_json().cast("binary").alias("value"),
         F.array(*carried).cast("array<struct<key: string, value: binary>>").alias("headers"),
     )
 
 
+def event_json() -> Column:
+    """A row's five event fields as the text of a JSON object, nulls included."""
+    return F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
+
+
 def header(name: str) -> Column:
     """The text of a record's header, or null if it has none of that name."""
-    return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
+    position = F.array_position("headers.key", name).cast("int")
+    return F.get("headers.value", position - 1).cast("string")
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -40,11 +44,11 @@ def decode_events(records: DataFrame) -> DataFrame:
     A value that is not one JSON object in UTF-8 is corrupt and gives five nulls. In an object, an id or time that is
     not written as a 64-bit integer becomes null, and a type or session id that is not a string becomes its JSON text.
     """
-    fields = ", ".join(f"{name}: {'variant' if name in _INTEGER_FIELDS else 'string'}" for name in EVENT_FIELDS)
+    fields = ", ".join(f"{name}: {'variant' if name in INTEGER_FIELDS else 'string'}" for name in EVENT_FIELDS)
     event = F.col("_event")
-    values = {name: written_integer(event[name]) if name in _INTEGER_FIELDS else event[name] for name in EVENT_FIELDS}
+    values = {name: written_integer(event[name]) if name in INTEGER_FIELDS else event[name] for name in EVENT_FIELDS}
     return (
-        records.withColumn("_event", strict_object(F.try_validate_utf8(F.col("value").cast("string")), fields))
+        with_json_object(records, "_event", F.try_validate_utf8(F.col("value").cast("string")), fields)
         .withColumns({**values, "corrupt": event.isNull()})
         .drop("_event")
     )

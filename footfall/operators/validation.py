@@ -12,30 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.json_text import coerced_integer, spelling, strict_object, written_string
-from footfall.schemas import EVENT_FIELDS, EVENT_TYPES
+from footfall.functions.json_text import coerced_integer, evaluated_once, spelling, with_json_object, written_string
+from footfall.operators.codec import event_json
+from footfall.schemas import EVENT_FIELDS, EVENT_TYPES, INTEGER_FIELDS
 
 MALFORMED = "malformed"
 
-# The JSON values of timestamp that mean "use the time of receipt".
-BLANK_TIMESTAMPS = ("null", "0", "0.0", "-0.0", "false", '""', "[]", "{}")
+# The JSON values of timestamp that, like null, mean "use the time of receipt".
+BLANK_TIMESTAMPS = ("0", "0.0", "-0.0", "false", '""', "[]", "{}")
 
 _RAW_EVENT = ", ".join(f"{name}: variant" for name in EVENT_FIELDS)
 
 
 def _as_texts(raw: Column) -> Column:
     """Read each field of a parsed event once, so that the rules can look at it as often as they like."""
-    return F.struct(
-        raw.isNotNull().alias("is_object"),
-        *[spelling(raw[name]).alias(name) for name in ("user_id", "item_id", "timestamp")],
-        *[written_string(raw[name]).alias(name) for name in ("event_type", "session_id")],
-        (raw["session_id"].isNotNull() & ~F.is_variant_null(raw["session_id"])).alias("has_session_id"),
-    )
+    texts = [(spelling if name in INTEGER_FIELDS else written_string)(raw[name]).alias(name) for name in EVENT_FIELDS]
+    has_session_id = raw["session_id"].isNotNull() & ~F.is_variant_null(raw["session_id"])
+    return F.when(raw.isNotNull(), F.struct(*texts, has_session_id.alias("has_session_id")))
 
 
 def _typed(texts: Column, allowed: Sequence[str]) -> Column:
     """The event's five fields, each null if it is at fault, with a blank time replaced by the time of receipt."""
-    blank_time = texts["timestamp"].isin(*BLANK_TIMESTAMPS)
+    blank_time = texts["timestamp"].isNull() | texts["timestamp"].isin(*BLANK_TIMESTAMPS)
     time = F.when(blank_time, F.unix_millis("received_at")).otherwise(coerced_integer(texts["timestamp"]))
     return F.struct(
         coerced_integer(texts["user_id"]).alias("user_id"),
@@ -44,7 +42,7 @@ def _typed(texts: Column, allowed: Sequence[str]) -> Column:
         time.alias("timestamp"),
         texts["session_id"].alias("session_id"),
         blank_time.alias("defaulted"),
-        texts["is_object"].alias("is_object"),
+        texts.isNotNull().alias("is_object"),
         texts["has_session_id"].alias("has_session_id"),
     )
 
@@ -57,11 +55,6 @@ def _errors(event: Column) -> Column:
     return F.when(event["is_object"], names).otherwise(MALFORMED)
 
 
-def _evaluated_once(value: Column) -> Column:
-    """A one-row generator, which keeps the optimizer from copying ``value`` into each filter and field that uses it."""
-    return F.explode(F.array(value))
-
-
 def validate_events(requests: DataFrame, allowed: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Check requests with one event each, given as ``payload`` and ``received_at``.
 
@@ -70,9 +63,9 @@ def validate_events(requests: DataFrame, allowed: Sequence[str] = EVENT_TYPES) -
     """
     event = F.col("_event")
     return (
-        requests.withColumn("_event", strict_object(F.col("payload"), _RAW_EVENT))
-        .withColumn("_event", _evaluated_once(_as_texts(event)))
-        .withColumn("_event", _evaluated_once(_typed(event, allowed)))
+        with_json_object(requests, "_event", F.col("payload"), _RAW_EVENT)
+        .withColumn("_event", evaluated_once(_as_texts(event)))
+        .withColumn("_event", evaluated_once(_typed(event, allowed)))
         .select(
             *requests.columns,
             *[event[name].alias(name) for name in (*EVENT_FIELDS, "defaulted")],
@@ -93,9 +86,9 @@ def validate_envelopes(envelopes: DataFrame, allowed: Sequence[str] = EVENT_TYPE
         lambda errors, position: F.when(errors != "", F.concat(position.cast("string"), F.lit(":"), errors)),
     )
     return (
-        envelopes.withColumn("_body", strict_object(F.col("payload"), f"events: array<struct<{_RAW_EVENT}>>"))
-        .withColumn("events", _evaluated_once(typed))
-        .withColumn("errors", F.coalesce(F.array_join(faults, ";"), F.lit(MALFORMED)))
+        with_json_object(envelopes, "_body", F.col("payload"), f"events: array<struct<{_RAW_EVENT}>>")
+        .withColumn("events", evaluated_once(typed))
+        .withColumn("errors", evaluated_once(F.coalesce(F.array_join(faults, ";"), F.lit(MALFORMED))))
         .drop("_body")
     )
 
@@ -119,10 +112,20 @@ def explode_envelopes(checked: DataFrame) -> DataFrame:
     )
 
 
-def envelope_receipts(checked: DataFrame) -> DataFrame:
-    """The answer to each checked envelope: its ``status`` and the number of events ``accepted``."""
+def _status() -> Column:
+    return F.when(is_valid(), "ok").otherwise("rejected").alias("status")
+
+
+def request_receipts(checked: DataFrame) -> DataFrame:
+    """The answer to each checked request: its ``status``, and the ``event`` as it is published or its ``errors``."""
     return checked.select(
-        "envelope_id",
-        F.when(is_valid(), "ok").otherwise("rejected").alias("status"),
-        F.when(is_valid(), F.size("events")).otherwise(0).alias("accepted"),
+        "request_id",
+        _status(),
+        F.when(is_valid(), event_json()).alias("event"),
+        F.when(~is_valid(), F.col("errors")).alias("errors"),
     )
+
+
+def envelope_receipts(checked: DataFrame) -> DataFrame:
+    """The answer to each checked envelope: its ``status`` and the number of events ``accepted``."""
+    return checked.select("envelope_id", _status(), F.when(is_valid(), F.size("events")).otherwise(0).alias("accepted"))

@@ -49,6 +49,7 @@ def layout(*bases: StructType, **columns: DataType) -> StructType:
 # An event's timestamp is in epoch milliseconds by the client's clock, and its session_id is the client's own.
 EVENT = layout(user_id=LONG, item_id=LONG, event_type=TEXT, timestamp=LONG, session_id=TEXT)
 EVENT_FIELDS = tuple(EVENT.names)
+INTEGER_FIELDS = tuple(field.name for field in EVENT if field.dataType == LONG)
 
 SINGLE_REQUEST = layout(request_id=LONG, received_at=INSTANT, payload=TEXT)
 BULK_REQUEST = layout(envelope_id=LONG, received_at=INSTANT, payload=TEXT)

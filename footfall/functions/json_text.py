@@ -5,17 +5,14 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import evaluated_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failure"}
 
 # A key that no sender can know.
 _SEAL = f"seal{secrets.token_hex(6)}"
 
 
-def evaluated_once(value: Column) -> Column:
-    """A one-row generator, which keeps the optimizer from copying ``value`` into each expression that uses it."""
-    return F.explode(F.array(value))
-
-
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add ``text`` as the struct ``name`` of ``fields`` (DDL); null unless it is exactly one well-formed JSON object.
 

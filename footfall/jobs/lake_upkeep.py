@@ -18,10 +18,12 @@ logger = logging.getLogger(__name__)
 
 UNUSABLE_EXPORT = layout(file_id=TEXT, missing=TEXT)
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Compacted files are made as large as this range allows while still giving every core a file to write.
+MIN_FILE_BYTES = 32 * 1024 * 1024
+MAX_FILE_BYTES = 256 * 1024 * 1024
 
 # Tiny files are mostly footer, so their bytes alone would overstate how many large files their rows fill.
-MIN_ROWS_PER_FILE = 1_000_000
+MIN_ROWS_PER_FILE = 500_000
 
 
 class CompactionFailed(RuntimeError):
@@ -33,13 +35,14 @@ def import_exports(headers: DataFrame, lines: DataFrame, path: str, unusable: Si
 
     Files that lack a needed column yield nothing and are listed in ``unusable``.
     """
-    columns = locate_columns(headers)
-    lacking, files = counted(columns.where(F.col("missing") != "").select(F.col("file_id").cast("string"), "missing"))
-    unusable.append(lacking)
-    if files.get["rows"]:
-        logger.warning("%d export files lack a needed column and were passed over", files.get["rows"])
-
-    events, loaded = counted(export_events(lines, columns))
+    # Storing the headers shows Spark how few they are, so that it sends them to the lines instead of shuffling those.
+    lacking = F.col("missing") != ""
+    columns = Staged(locate_columns(headers), lacking=F.count_if(lacking))
+    if columns.measures["lacking"]:
+        unusable.append(columns.rows.where(lacking).select(F.col("file_id").cast("string"), "missing"))
+        logger.warning("%d export files lack a needed column and were passed over", columns.measures["lacking"])
+
+    events, loaded = counted(export_events(lines, columns.rows))
     events.write.parquet(hadoop_uri(path))
     logger.info("Loaded %d events from the exports", loaded.get["rows"])
     return read_parquet(lines.sparkSession, path, events.schema)
@@ -81,28 +84,33 @@ def compact_lake(
     spark: SparkSession,
     lake_path: str,
     target_path: str,
-    file_bytes: int = TARGET_FILE_BYTES,
+    file_bytes: int | None = None,
     min_file_rows: int = MIN_ROWS_PER_FILE,
 ) -> DataFrame:
     """Rewrite a lake as few large files at ``target_path``, and check that it holds the same rows.
 
-    The old lake is not touched, so readers can stay on it until they are pointed to the new one. Returns per
-    partition its events, users, first and last time, and the number of files before and after.
+    Each new file covers one stretch of landing time, so a refresh can still skip the old ones. The old lake is not
+    touched, so readers can stay on it until they are pointed to the new one. Returns per partition its events, users,
+    first and last time, and the number of files before and after.
     """
     old = _with_origin(spark, lake_path)
-    needed = F.least(F.ceil(F.col("bytes") / file_bytes), F.ceil(F.col("events") / min_file_rows))
-    before = Staged(_fingerprints(old).withColumn("parts", needed), parts=F.sum("parts"))
-
-    # Rows are dealt out by where they lie, not by what they say, so even a flood of equal rows is spread evenly.
-    part = F.pmod(F.xxhash64("file", period_number("row", 4096)), F.col("parts"))
-    dealt = lookup(old, before.rows.select("event_type", "parts"), ["event_type"]).withColumn("part", part)
-    write_lake(dealt.repartition(2 * (before.measures["parts"] or 1), "event_type", "part"), target_path)
+    before = _fingerprints(old)
+    total_bytes, total_rows = before.measures["bytes"] or 0, before.measures["events"] or 0
+    if file_bytes is None:
+        file_bytes = min(max(total_bytes // spark.sparkContext.defaultParallelism, MIN_FILE_BYTES), MAX_FILE_BYTES)
+    files = max(1, min(total_bytes // file_bytes, total_rows // min_file_rows))
+
+    # A small partition has one range key and so stays whole. In a large one, rows that landed together are told
+    # apart by where they lie, not by what they say, so even a flood of equal rows is shared among tasks.
+    is_large = (F.col("bytes") >= 2 * file_bytes) & (F.col("events") >= 2 * min_file_rows)
+    sized = lookup(old, before.rows.select("event_type", is_large.alias("large")), ["event_type"])
+    position = [F.col("landed_at"), F.xxhash64("file", period_number("row", 4096))]
+    ranged = sized.repartitionByRange(files, "event_type", *[F.when(F.col("large"), key) for key in position])
+    write_lake(ranged, target_path)
 
     new = _with_origin(spark, target_path)
-    after = stage(_fingerprints(new))
-    compared = ["event_type", "events", "checksum"]
-    unpaired = before.rows.select(*compared).unionByName(after.select(*compared)).groupBy(*compared).count()
-    if not unpaired.where(F.col("count") != 2).isEmpty():
+    after = _fingerprints(new)
+    if any(before.measures[total] != after.measures[total] for total in ("events", "checksum")):
         raise CompactionFailed(f"The rows at {target_path} differ from those at {lake_path}; keep using the old lake")
 
     contents = new.groupBy("event_type").agg(
@@ -111,7 +119,7 @@ def compact_lake(
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
     )
-    for name, side in {"files_before": before.rows, "files_after": after}.items():
+    for name, side in {"files_before": before.rows, "files_after": after.rows}.items():
         contents = lookup(contents, side.select("event_type", F.col("files").alias(name)), ["event_type"])
     return contents
 
@@ -122,7 +130,7 @@ def _with_origin(spark: SparkSession, lake_path: str) -> DataFrame:
         read_parquet(spark, lake_path, LAKE_EVENT)
         .select(
             *LAKE_EVENT.names,
-            F.col("_metadata.file_path").alias("file"),
+            F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("bytes"),
             F.col("_metadata.row_index").alias("row"),
         )
@@ -130,13 +138,15 @@ def _with_origin(spark: SparkSession, lake_path: str) -> DataFrame:
     )
 
 
-def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Per partition: files, bytes, rows and a checksum that does not depend on the order of rows."""
+def _fingerprints(rows: DataFrame) -> Staged:
+    """Per partition, and measured in total: bytes, events and a checksum that does not depend on the order of rows."""
     # The hash passes over nulls, so it is also told where they are.
     digest = F.hash(*LAKE_EVENT.names, *[F.col(name).isNull() for name in LAKE_EVENT.names])
-    return (
+    totals = {name: F.sum(name) for name in ("bytes", "events", "checksum")}
+    partitions = (
         rows.groupBy("event_type", "file", "bytes")
         .agg(F.count("*").alias("events"), F.sum(digest).cast("decimal(38,0)").alias("checksum"))
         .groupBy("event_type")
-        .agg(F.count("*").alias("files"), *[F.sum(name).alias(name) for name in ("bytes", "events", "checksum")])
+        .agg(F.count("*").alias("files"), *[total.alias(name) for name, total in totals.items()])
     )
+    return Staged(partitions, **totals)

@@ -1,24 +1,31 @@
-"""Which items go together, learned from shoppers' moves between them: neighbours, recommendations and communities.
+"""Which items go together, learned from shoppers' moves between them: neighbours and recommendations.
 
-Everything follows the links of the browsing graph, so the work grows with the moves and never with all pairs of
-items, or of users and items.
+Both models score a candidate by the best single route that leads to it in the browsing graph. A route that is weaker
+than k others from the same place then cannot make a top k. So the lists are the exact top k of the whole catalogue,
+although no step looks at all pairs of items, or of users and items.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.metrics import event_weight, is_type
+from footfall.functions.metrics import event_weight
 from footfall.operators.browsing import view_trail
-from footfall.operators.sessions import has_user_and_time
+from footfall.operators.sessions import complete_events
 from footfall.operators.skew import expand_range, lookup, spread, top_per_group, with_running
 from footfall.schemas import EVENT_TYPES, SCORE_WEIGHTS, VIEW
 from footfall.sources.storage import Staged, stage
 
-# A user's distinct moves weigh 1 each up to this many, and share this weight beyond it, so no crawler outvotes the shop.
+# A user's distinct moves weigh 1 each up to this many and share this weight beyond it, so no crawler outvotes the shop.
 VOTES_PER_USER = 200
 
-# How much a path of two moves counts against a direct move. Most items have too few direct moves to go by.
-SECOND_STEP_WEIGHT = 2.0
+# What a direct link counts against a route of two links, whose two shares multiply to a far smaller number.
+DIRECT_LINK_WEIGHT = 0.1
+
+# Recommendations trust an item's links by strength / (strength + this), since a handful of moves is mostly chance.
+DOUBT_MOVES = 100
+
+# Shares are grouped by how often they can be doubled before they pass 1. No share in a real graph is this small.
+_LAST_TIER = 128
 
 
 def item_links(events: DataFrame) -> DataFrame:
@@ -37,67 +44,104 @@ def item_links(events: DataFrame) -> DataFrame:
     return lookup(links, links.groupBy("item_id").agg(F.sum("weight").alias("strength")), ["item_id"])
 
 
-def _neighbourhoods(events: DataFrame, size: int) -> DataFrame:
-    """The item-to-item model: each item's ``size`` strongest links, as shares of its strength."""
-    strongest = top_per_group(item_links(events), ["item_id"], [F.desc("weight"), "other_id"], size)
-    return stage(strongest.select("item_id", "other_id", (F.col("weight") / F.col("strength")).alias("share")))
+def _link_shares(events: DataFrame, doubt: float = 0) -> DataFrame:
+    share = F.col("weight") / (F.col("strength") + doubt)
+    return stage(item_links(events).select("item_id", "other_id", share.alias("share")))
+
 
+def _strongest(links: DataFrame, count: int) -> DataFrame:
+    return stage(top_per_group(links, ["item_id"], [F.desc("share"), "other_id"], count))
 
-def similar_items(events: DataFrame, k: int = 10, neighbourhood: int = 20) -> DataFrame:
-    """For every viewed item, the ``k`` items that one or two moves most likely lead to.
 
-    The model is that of item-based nearest neighbours: each item is described by its ``neighbourhood`` strongest
-    links. Lists that come out short are filled with the most widely viewed items, at similarity 0.
+def similar_items(events: DataFrame, k: int = 10) -> DataFrame:
+    """For every viewed item, the ``k`` items with the likeliest route of one or two moves from it.
+
+    Most items have too few moves of their own to go by, which is what the second move makes up for. Lists that come
+    out short are filled with the most widely viewed items, at similarity 0.
     """
-    near = _neighbourhoods(events, neighbourhood)
-    two_steps = lookup(spread(near.toDF("item_id", "via", "first"), "item_id"), near.toDF("via", "other_id", "second"), ["via"])
-    far = two_steps.select("item_id", "other_id", (SECOND_STEP_WEIGHT * F.col("first") * F.col("second")).alias("share"))
+    links = _link_shares(events)
+    # One of these may lead back to the start. The others beat every route that ends in a weaker link of the same item.
+    last_links = _strongest(links, k + 1)
+    direct = last_links.withColumn("share", F.col("share") * DIRECT_LINK_WEIGHT)
+    to_beat = direct.where(F.col("place") == k).select("item_id", F.col("share").alias("to_beat"))
+    first_links = lookup(links.toDF("item_id", "via", "first"), to_beat, ["item_id"], "left")
+    indirect = (
+        lookup(spread(first_links, "item_id", "via"), last_links.withColumnRenamed("item_id", "via"), ["via"])
+        .withColumn("share", F.col("first") * F.col("share"))
+        .where(F.col("share") >= F.coalesce("to_beat", F.lit(0)))
+    )
 
-    viewed = events.where(is_type(VIEW) & has_user_and_time() & F.col("item_id").isNotNull())
-    items = stage(viewed.groupBy("item_id").agg(F.count_distinct("user_id").alias("viewers")))
+    items = stage(complete_events(events, VIEW).groupBy("item_id").agg(F.count_distinct("user_id").alias("viewers")))
     favourites = items.orderBy(F.desc("viewers"), "item_id").limit(k + 1).agg(F.collect_list("item_id")).scalar()
     fillers = items.withColumn("others", favourites).select("item_id", F.explode("others"), F.lit(0.0))
 
     scored = (
-        near.union(far)
+        direct.select(*links.columns)
+        .union(indirect.select(*links.columns))
         .union(fillers)
         .where(F.col("item_id") != F.col("other_id"))
         .groupBy("item_id", F.col("other_id").alias("similar_item_id"))
-        .agg((F.sum("share") / (1 + SECOND_STEP_WEIGHT)).alias("similarity"))
+        .agg(F.max("share").alias("similarity"))
     )
     ranked = top_per_group(scored, ["item_id"], [F.desc("similarity"), "similar_item_id"], k)
     return ranked.select("item_id", "place", "similar_item_id", "similarity")
 
 
-def recommend_items(events: DataFrame, k: int = 10, neighbourhood: int = 10) -> DataFrame:
+def recommend_items(events: DataFrame, k: int = 10, first_look: int = 12) -> DataFrame:
     """For every user, the ``k`` best items that the user has not yet viewed, carted or bought.
 
-    An item scores by how close it is to the user's items, weighted by the user's interest in them, plus its share of
-    all interest if it is popular. A user with n items is offered the n + ``k`` most popular ones, which leaves ``k``
-    new ones whenever the catalogue has that many.
+    An item's score is its best link from one of the user's items, weighted by the user's interest in that item, or
+    its share of all interest if that is greater.
+
+    A first pass follows each item's ``first_look`` strongest links. A second follows all further links that could
+    still enter the user's list, so ``first_look`` divides the work between them and does not affect the scores.
     """
-    known = events.where(F.col("event_type").isin(*EVENT_TYPES) & has_user_and_time() & F.col("item_id").isNotNull())
-    interests = Staged(known.groupBy("user_id", "item_id").agg(F.log1p(F.sum(event_weight(SCORE_WEIGHTS))).alias("interest")))
-    users = interests.rows.groupBy("user_id").agg(F.count("*").alias("items"), F.sum("interest").alias("all_interest"))
-
-    profiles = spread(lookup(interests.rows, users, ["user_id"]), "user_id", F.pmod("item_id", F.ceil(F.col("items") / 1000)))
-    personal = lookup(profiles, _neighbourhoods(events, neighbourhood), ["item_id"]).select(
-        "user_id",
-        F.col("other_id").alias("item_id"),
-        (F.col("share") * F.col("interest") / F.col("all_interest")).alias("score"),
+    interest = F.log1p(F.sum(event_weight(SCORE_WEIGHTS))).alias("interest")
+    interests = Staged(complete_events(events, *EVENT_TYPES).groupBy("user_id", "item_id").agg(interest))
+    users = interests.rows.groupBy("user_id").agg(F.count("*").alias("items"), F.max("interest").alias("keenest"))
+    profiles = lookup(interests.rows, users, ["user_id"]).select(
+        "user_id", "item_id", (F.col("interest") / F.col("keenest")).alias("interest")
     )
-    offers = expand_range(users.select("user_id", "items"), F.lit(1), F.col("items") + k, "rank")
-    popular = lookup(offers, _popularity_ranks(interests.rows), ["rank"]).select(
+    links = _link_shares(events, DOUBT_MOVES)
+    strongest = _strongest(links, first_look)
+    route_score = F.col("interest") * F.col("share")
+    offer = ["user_id", F.col("other_id").alias("item_id"), route_score.alias("score")]
+
+    # A user with n items is offered the n + k most popular ones, which leaves k new ones if there are that many.
+    places = expand_range(users.select("user_id", "items"), F.lit(1), F.col("items") + k, "rank")
+    popular = lookup(places, _popularity_ranks(interests.rows), ["rank"]).select(
         "user_id", "item_id", (F.col("users") / max(interests.count, 1)).alias("score")
     )
-    scored = (
-        personal.unionByName(popular)
-        .unionByName(interests.rows, allowMissingColumns=True)
+    linked = lookup(spread(profiles, "user_id", "item_id"), strongest, ["item_id"]).select(*offer)
+    draft = stage(_best_new_items(linked.unionByName(popular), interests.rows, k))
+
+    last_listed = draft.where(F.col("place") == k).select("user_id", F.col("score").alias("to_beat"))
+    to_beat = F.coalesce("to_beat", F.lit(0))
+    unfinished = lookup(profiles, strongest.where(F.col("place") == first_look), ["item_id"])
+    tiers = F.sequence(_tier(F.col("share")), _tier(to_beat / F.col("interest")))
+    promising = (
+        lookup(unfinished, last_listed, ["user_id"], "left")
+        .where(route_score > to_beat)
+        .select("user_id", "item_id", "interest", F.explode(tiers).alias("tier"))
+    )
+    further = lookup(links.withColumn("tier", _tier(F.col("share"))), promising, ["item_id", "tier"]).select(*offer)
+    return _best_new_items(draft.drop("place").unionByName(further), interests.rows, k)
+
+
+def _tier(share: Column) -> Column:
+    return F.least(F.floor(-F.log2(share)), F.lit(_LAST_TIER))
+
+
+def _best_new_items(offers: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best offers of items that are not ``known`` to them. An item counts with its best offer."""
+    new = (
+        offers.unionByName(known.select("user_id", "item_id"), allowMissingColumns=True)
         .groupBy("user_id", "item_id")
-        .agg(F.sum("score").alias("score"), F.count("interest").alias("known"))
-        .where(F.col("known") == 0)
+        .agg(F.max("score").alias("best"), F.bool_or(F.col("score").isNull()).alias("known"))
+        .where(~F.col("known"))
     )
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "item_id"], k).select("user_id", "place", "item_id", "score")
+    listed = top_per_group(new, ["user_id"], [F.desc("best"), "item_id"], k)
+    return listed.select("user_id", "place", "item_id", F.col("best").alias("score"))
 
 
 def _popularity_ranks(interests: DataFrame) -> DataFrame:
@@ -106,60 +150,3 @@ def _popularity_ranks(interests: DataFrame) -> DataFrame:
     items = interests.groupBy("item_id").agg(F.count("*").alias("users"))
     tiers = items.withColumn("tier", F.pmod(F.xxhash64("item_id"), F.lit(lanes)) - F.col("users") * lanes)
     return with_running(tiers, [], F.col("tier"), ["item_id"], {"rank": (F.sum, F.lit(1))}, inclusive=True)
-
-
-def item_communities(events: DataFrame, tolerance: float = 0.01, max_iterations: int = 20) -> DataFrame:
-    """Every viewed item's browsing community, named by its smallest item, and the share of its links that stay inside.
-
-    Items repeatedly move to the neighbouring community that raises modularity most, as in the first phase of the
-    Louvain method (Blondel et al., 2008). Unlike plain label propagation, this charges for a community's size, so
-    bestsellers do not pull the whole catalogue together. It stops when at most ``tolerance`` of the items want to move.
-    """
-    links = Staged(item_links(events), weight=F.sum("weight"))
-    members = Staged(links.rows.select("item_id", "strength", F.col("item_id").alias("community")).distinct())
-    for iteration in range(max_iterations if links.count else 0):
-        with members:
-            moved = _move_items(links.rows, members.rows, links.measures["weight"], seed=iteration)
-            members = Staged(moved, restless=F.count_if("restless"))
-        if members.measures["restless"] <= tolerance * members.count:
-            break
-
-    labels = members.rows.select("item_id", "community")
-    ends = lookup(lookup(links.rows, labels, ["item_id"]), labels.toDF("other_id", "other_community"), ["other_id"])
-    inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
-    linked = ends.groupBy("item_id", "community").agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
-    names = labels.groupBy("community").agg(F.min("item_id").alias("community_id"), F.count("*").alias("community_size"))
-    viewed = events.where(is_type(VIEW) & has_user_and_time() & F.col("item_id").isNotNull()).select("item_id").distinct()
-    return viewed.join(lookup(linked, names, ["community"]), "item_id", "left").select(
-        "item_id",
-        F.coalesce("community_id", "item_id").alias("community_id"),
-        F.coalesce("community_size", F.lit(1)).alias("community_size"),
-        "inside_share",
-    )
-
-
-def _move_items(links: DataFrame, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    """One parallel step of local moving. A quarter of the items sit it out, or neighbours would swap places forever."""
-    placed = lookup(members, members.groupBy("community").agg(F.sum("strength").alias("volume")), ["community"])
-    offered = lookup(links, placed.select(F.col("item_id").alias("other_id"), "community", "volume"), ["other_id"])
-    staying = placed.select("item_id", "strength", "community", "volume", F.lit(0.0).alias("weight"))
-    options = (
-        offered.unionByName(staying, allowMissingColumns=True)
-        .groupBy("item_id", "community")
-        .agg(
-            *[F.max(name).alias(name) for name in ("strength", "volume")],
-            F.sum("weight").alias("weight"),
-            F.bool_or(F.col("other_id").isNull()).alias("is_home"),
-        )
-    )
-    strength, is_home = F.col("strength"), F.col("is_home")
-    others_volume = F.col("volume") - F.when(is_home, strength).otherwise(0)
-    tie_break = F.when(is_home, 1).otherwise(F.pmod(F.xxhash64("community"), F.lit(1000)) / 1000) * 1e-6
-    gain = F.col("weight") - strength * others_volume / total_weight + tie_break
-    home, best = F.max(F.when(is_home, F.col("community"))), F.max_by("community", gain)
-    sits_out = F.pmod(F.xxhash64(F.lit(seed), "item_id"), F.lit(4)) == 0
-    return options.groupBy("item_id").agg(
-        F.max(strength).alias("strength"),
-        F.when(sits_out, home).otherwise(best).alias("community"),
-        (best != home).alias("restless"),
-    )

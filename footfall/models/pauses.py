@@ -3,13 +3,13 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import SECOND_MS, period_number, seconds_between
-from footfall.operators.sessions import has_user_and_time
-from footfall.operators.skew import with_running
-from footfall.schemas import SESSION_GAP_MS
+from footfall.functions.clock import SECOND_MS, period_number
+from footfall.functions.frames import evaluated_once, no_rows, summary_rows
+from footfall.operators.sessions import SLOT_KEY, SORTING_SLOT_MS, has_user_and_time, slot_spans, with_pause
+from footfall.schemas import DOUBLE, LONG, SESSION_GAP_MS, TEXT, layout
 from footfall.sources.storage import Staged
 
 COMPONENTS = ("within", "between")
@@ -17,67 +17,85 @@ COMPONENTS = ("within", "between")
 # The least variance, which keeps a component from collapsing onto one exact pause.
 MIN_VARIANCE = 1e-6
 
-_RESULT = "component string, initial_gaps long, weight double, log_mean double, log_stddev double"
+_RESULT = layout(component=TEXT, initial_gaps=LONG, weight=DOUBLE, log_mean=DOUBLE, log_stddev=DOUBLE)
 
 
 class _Normal(NamedTuple):
-    gaps: float
-    mean: float
-    variance: float
+    """One component: how many pauses it accounts for, and the mean and variance of their logarithm."""
 
-    def log_density(self, x: Column) -> Column:
-        """The logarithm of the component's weighted density, up to a term that all components share."""
-        scale = math.log(self.gaps) - math.log(self.variance) / 2 if self.gaps else -math.inf
-        return scale - F.pow(x - self.mean, 2) / (2 * self.variance)
+    gaps: float = 0.0
+    mean: float = 0.0
+    variance: float = 1.0
+
+    def updated(self, moments: list[float]) -> "_Normal":
+        """The component that fits the given :func:`_moments` about this one's mean."""
+        gaps, first, second = moments
+        if not gaps:
+            return self._replace(gaps=0.0)
+        shift = first / gaps
+        return _Normal(gaps, self.mean + shift, max(second / gaps - shift**2, MIN_VARIANCE))
 
 
 def pause_histogram(events: DataFrame) -> DataFrame:
-    """How many ``gaps`` of each length in ``seconds`` lie between a user's consecutive distinct times."""
-    instants = events.where(has_user_and_time()).select("user_id", "timestamp").distinct()
-    chunk = period_number("timestamp", SESSION_GAP_MS)
-    followed = with_running(instants, ["user_id"], chunk, ["timestamp"], {"previous": (F.max, F.col("timestamp"))})
-    return (
-        followed.where(F.col("previous").isNotNull())
-        .groupBy(seconds_between("previous", "timestamp").alias("seconds"))
-        .agg(F.count("*").alias("gaps"))
+    """How many ``gaps`` of each length ``pause_ms`` lie between a user's consecutive distinct times.
+
+    Pauses inside a slot come from sorting that slot, and pauses between slots from the slots' spans.
+    """
+    previous = F.lag("timestamp").over(Window.partitionBy(*SLOT_KEY).orderBy("timestamp"))
+    inside_slots = (
+        events.where(has_user_and_time())
+        .select("user_id", "timestamp")
+        .distinct()
+        .withColumn("slot", period_number("timestamp", SORTING_SLOT_MS))
+        .select((F.col("timestamp") - previous).alias("pause_ms"))
     )
+    between_slots = with_pause(slot_spans(events, slot_ms=SORTING_SLOT_MS)).select("pause_ms")
+    return between_slots.union(inside_slots).dropna().groupBy("pause_ms").agg(F.count("*").alias("gaps"))
 
 
 def fit_pauses(events: DataFrame, gap_ms: int = SESSION_GAP_MS, iterations: int = 20) -> DataFrame:
-    """Fit two normal distributions to the logarithm of the pauses by expectation-maximisation.
+    """Fit two normal distributions to the logarithm of the pauses, in seconds, by expectation-maximisation.
 
     The components start as the pauses up to and above ``gap_ms``; if either has none, there is no result. Every
     iteration is one aggregation over the histogram of pauses, which is far smaller than the events.
     """
-    x = F.log("seconds")
-    with Staged(pause_histogram(events)) as histogram:
-        is_short = (F.col("seconds") <= gap_ms / SECOND_MS).cast("double")
-        initial = fitted = _refit(histogram.rows, x, [is_short, 1 - is_short], [0.0, 0.0])
+    spark = events.sparkSession
+    is_short = (F.col("pause_ms") <= gap_ms).cast("double")
+    by_limit = [_moments(is_short, F.lit(0.0)), _moments(1 - is_short, F.lit(0.0))]
+
+    # The parameters come in as a column rather than as constants, so every iteration reuses the same compiled code.
+    within, between = F.col("fit")[0], F.col("fit")[1]
+    odds = _log_density(between) - _log_density(within)
+    by_likelihood = [_moments(1 / (1 + F.exp(odds)), within[1]), _moments(1 / (1 + F.exp(-odds)), between[1])]
+
+    with Staged(pause_histogram(events).withColumn("x", F.log(F.col("pause_ms") / SECOND_MS))) as histogram:
+        initial = fitted = _refitted([_Normal(), _Normal()], histogram.rows.agg(*by_limit).first())
         if not all(component.gaps for component in initial):
-            return events.sparkSession.createDataFrame([], _RESULT)
+            return no_rows(spark, _RESULT)
         for _ in range(iterations):
-            within, between = fitted
-            odds = between.log_density(x) - within.log_density(x)
-            shares = [1 / (1 + F.exp(odds)), 1 / (1 + F.exp(-odds))]
-            fitted = _refit(histogram.rows, x, shares, [within.mean, between.mean])
+            given = histogram.rows.withColumn("fit", evaluated_once(F.lit([list(normal) for normal in fitted])))
+            fitted = _refitted(fitted, given.agg(*by_likelihood).first())
 
     total = sum(component.gaps for component in fitted)
     rows = [
         (name, int(start.gaps), end.gaps / total, end.mean, math.sqrt(end.variance))
         for name, start, end in zip(COMPONENTS, initial, fitted)
     ]
-    return events.sparkSession.createDataFrame(rows, _RESULT)
+    return summary_rows(spark, rows, _RESULT)
+
+
+def _log_density(normal: Column) -> Column:
+    """The logarithm of a component's weighted density at ``x``, up to a term that all components share."""
+    gaps, mean, variance = normal[0], normal[1], normal[2]
+    offset = F.col("x") - mean
+    return F.coalesce(F.log(gaps / F.sqrt(variance)), F.lit(-math.inf)) - offset * offset / (2 * variance)
+
 
+def _moments(share: Column, centre: Column) -> Column:
+    """A component's count and two moments, given its share of each pause. Summing about ``centre`` keeps precision."""
+    gaps, offset = share * F.col("gaps"), F.col("x") - centre
+    return F.array(F.sum(gaps), F.sum(gaps * offset), F.sum(gaps * offset * offset))
 
-def _refit(histogram: DataFrame, x: Column, shares: list[Column], centres: list[float]) -> list[_Normal]:
-    """Each component's moments given its share of every pause. Summing about the old mean keeps variances precise."""
-    moments = []
-    for share, centre in zip(shares, centres):
-        gaps, offset = share * F.col("gaps"), x - centre
-        moments.append(F.array(F.sum(gaps), F.sum(gaps * offset), F.sum(gaps * offset * offset)))
 
-    fitted = []
-    for (gaps, first, second), centre in zip(histogram.agg(*moments).first(), centres):
-        shift, spread = (first / gaps, second / gaps) if gaps else (0.0, 0.0)
-        fitted.append(_Normal(gaps or 0.0, centre + shift, max(spread - shift**2, MIN_VARIANCE)))
-    return fitted
+def _refitted(components: list[_Normal], moments: Row) -> list[_Normal]:
+    return [component.updated(sums) for component, sums in zip(components, moments)]

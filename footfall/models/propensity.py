@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, WEEK_MS, ms_between, period_number, seconds_between
+from footfall.functions.frames import summary_rows
 from footfall.functions.metrics import event_counts, time_of
 from footfall.models.regression import fit_logistic, fit_ridge
 from footfall.operators.sessions import has_user_and_time, number_spans, roll_up, slot_spans
-from footfall.schemas import CART, EVENT_TYPES, PURCHASE
+from footfall.schemas import CART, DOUBLE, EVENT_TYPES, LONG, PURCHASE, TEXT, layout
 from footfall.sources.storage import stage
 
 # Absences are measured up to this many days, so that a clock set to 1970 is no extreme case for a model.
@@ -34,10 +35,9 @@ def fit_engagement_weights(events: DataFrame, before_ms: int, horizon_ms: int =
     counts = [F.col("view_count"), F.col("addtocart_count"), F.col("transaction_count")]
     fit = fit_ridge(training, counts, buys_again, penalty=1)
 
-    terms = F.arrays_zip(F.lit(["intercept", *EVENT_TYPES]), F.lit([fit.intercept, *fit.weights]))
-    return events.sparkSession.range(1 if fit.rows else 0).select(
-        F.inline(terms).alias("term", "weight"), F.lit(fit.rows).cast("long").alias("sessions")
-    )
+    terms = zip(["intercept", *EVENT_TYPES], [fit.intercept, *fit.weights])
+    rows = [(term, weight, fit.rows) for term, weight in terms if fit.rows]
+    return summary_rows(events.sparkSession, rows, layout(term=TEXT, weight=DOUBLE, sessions=LONG))
 
 
 def purchase_propensity(events: DataFrame, cutoff_ms: int) -> DataFrame:

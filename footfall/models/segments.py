@@ -1,21 +1,20 @@
 """Segments of users with similar behaviour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.storage import Staged
 
 TOTALS = ("total_sessions", "avg_duration", "total_views", "total_atc", "total_purchases")
 
-_AXES = [f"{name}_axis" for name in TOTALS]
 
-
-def segment_users(totals: DataFrame, k: int = 5, tolerance: float = 0.01, max_iterations: int = 50) -> DataFrame:
+def segment_users(totals: DataFrame, k: int = 5, tolerance: float = 0.02, max_iterations: int = 100) -> DataFrame:
     """Add a ``segment`` from 0 to ``k - 1`` to users' totals, by k-means on their standardised logarithms.
 
-    The search starts from ``k`` equal bands of overall activity rather than from random users. So the same data
-    gives the same segments, numbered roughly from the least to the most active, and no crawler starts out with a
-    segment to itself. It stops when at most ``tolerance`` of the users would still change segment.
+    Logarithms keep a crawler from getting a segment to itself. The search stops when no centre moves by more than
+    ``tolerance`` standard deviations. Segments are numbered from the least to the most active.
     """
     logs = [F.log1p(name) for name in TOTALS]
     users = Staged(
@@ -25,47 +24,13 @@ def segment_users(totals: DataFrame, k: int = 5, tolerance: float = 0.01, max_it
     )
     if not users.count:
         return users.rows.withColumn("segment", F.lit(0))
-    scaling = zip(_AXES, logs, users.measures["means"], users.measures["spreads"])
-    points = users.rows.withColumns(
-        {axis: (value - mean) / spread if spread else F.lit(0.0) for axis, value, mean, spread in scaling}
-    )
-
-    activity = sum(F.col(axis) for axis in _AXES)
-    limits = points.agg(F.percentile_approx(activity, [band / k for band in range(1, k + 1)])).first()[0]
-    band = sum(((activity > limit).cast("int") for limit in limits[:-1]), F.lit(0))
-
-    previous, segment = F.lit(-1), band
-    for iteration in range(max_iterations):
-        centres, moved, reseeded = _recentre(points, segment, previous, k)
-        if iteration > 1 and moved <= tolerance * users.count and not reseeded:
-            break
-        previous, segment = segment, _nearest(centres)
-    return points.withColumn("segment", segment).drop(*_AXES)
-
 
-def _distances(centres: list[list[float]]) -> Column:
-    squares = [" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres]
-    return F.array(*map(F.expr, squares))
+    scaling = zip(logs, users.measures["means"], users.measures["spreads"])
+    coordinates = [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in scaling]
+    points = users.rows.withColumn("features", array_to_vector(F.array(*coordinates)))
+    model = KMeans(k=k, tol=tolerance, maxIter=max_iterations, initSteps=3, seed=0).fit(points)
 
-
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _recentre(points: DataFrame, segment: Column, previous: Column, k: int) -> tuple[list[list[float]], int, bool]:
-    """The segments' means, the users who changed segment, and whether an empty segment was given a new centre."""
-    segments = (
-        points.withColumns({"segment": segment, "previous": previous})
-        .groupBy("segment")
-        .agg(F.array(*map(F.avg, _AXES)).alias("centre"), F.count_if(F.expr("segment != previous")).alias("moved"))
-        .collect()
-    )
-    centres = [row.centre for row in sorted(segments)]
-    while len(centres) < k:
-        remoteness = F.array_min(_distances(centres))
-        distance, point = points.agg(F.max(F.struct(remoteness, F.array(*_AXES)))).first()[0]
-        if distance < 1e-18:
-            break
-        centres.append(point)
-    return centres, sum(row.moved for row in segments), len(centres) > len(segments)
+    activity = [centre.sum() for centre in model.clusterCenters()]
+    by_activity = sorted(range(len(activity)), key=activity.__getitem__)
+    segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
+    return model.transform(points).select("user_id", *TOTALS, segment.cast("int").alias("segment"))

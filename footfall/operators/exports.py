@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.csv_text import plain_integer, split_fields, unquote
+from footfall.functions.frames import evaluated_once
 from footfall.operators.skew import lookup
 from footfall.schemas import EVENT_TYPES
 
@@ -38,7 +39,7 @@ def locate_columns(headers: DataFrame, names: Mapping[str, Sequence[str]] = EXPO
     positions = F.struct(*[leftmost(names[field]).alias(field) for field in EXPORT_FIELDS])
     missing = F.concat_ws(",", *[F.when(F.col("positions")[field].isNull(), field) for field in EXPORT_FIELDS])
     return (
-        headers.select("file_id", titles.alias("titles"))
+        headers.select("file_id", evaluated_once(titles).alias("titles"))
         .select("file_id", positions.alias("positions"))
         .withColumn("missing", missing)
     )
@@ -52,7 +53,7 @@ def normalize_lines(lines: DataFrame, columns: DataFrame) -> DataFrame:
     usable = columns.where(F.col("missing") == "").select("file_id", "positions")
     picked = (
         lookup(lines.select("file_id", "line"), usable, ["file_id"])
-        .select("file_id", "positions", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
+        .select("file_id", "positions", evaluated_once(split_fields(F.col("line"))).alias("fields"))
         .select("file_id", *[unquote(F.get("fields", F.col("positions")[name])).alias(name) for name in EXPORT_FIELDS])
     )
     return picked.withColumns({name: plain_integer(F.col(name)) for name in EXPORT_FIELDS if name != "event_type"})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, ms_between, period_number, seconds_between
 from footfall.functions.metrics import conversion_rate, event_counts, is_type, session_label, time_of
 from footfall.operators.panels import by_views, item_views
-from footfall.operators.sessions import SESSION_KEY, attach_slots, has_user_and_time, session_index
+from footfall.operators.sessions import SESSION_KEY, attach_slots, complete_events, session_index
 from footfall.operators.skew import lookup, top_per_group, with_running
 from footfall.schemas import CART, PURCHASE, VIEW
 from footfall.sources.storage import stage
@@ -14,12 +14,6 @@ from footfall.sources.storage import stage
 _VIEWS_PER_CHUNK = 100_000
 
 
-def _complete(events: DataFrame, *types: str) -> DataFrame:
-    """The events of the given types that have a user, an item and a time."""
-    wanted = F.col("event_type").isin(*types) & has_user_and_time() & F.col("item_id").isNotNull()
-    return events.where(wanted).select("user_id", "item_id", "event_type", "timestamp")
-
-
 def item_conversion(events: DataFrame) -> DataFrame:
     """Per item: views, cart adds, purchases, distinct viewers and buyers, and the conversion rate."""
     known_user = F.col("user_id").isNotNull()
@@ -72,7 +66,7 @@ def daily_top_items(events: DataFrame, k: int = 10) -> DataFrame:
 
 def abandoned_carts(events: DataFrame, recovery_ms: int = WEEK_MS) -> DataFrame:
     """The items that a session put in the cart and did not buy afterwards, and when the user bought them after all."""
-    marks = attach_slots(_complete(events, CART, PURCHASE), session_index(events))
+    marks = attach_slots(complete_events(events, CART, PURCHASE), session_index(events))
     later_sessions = (
         Window.partitionBy("user_id", "item_id")
         .orderBy(F.desc("session_number"))
@@ -104,7 +98,7 @@ def abandoned_carts(events: DataFrame, recovery_ms: int = WEEK_MS) -> DataFrame:
 def cart_purchases(events: DataFrame, within_ms: int) -> DataFrame:
     """Each distinct cart add, with ``purchased_ms``: the user's first purchase of the item in the ``within_ms`` from it."""
     instants = (
-        _complete(events, CART, PURCHASE)
+        complete_events(events, CART, PURCHASE)
         .groupBy("user_id", "item_id", "timestamp")
         .agg(F.bool_or(is_type(CART)).alias("added"), F.min(time_of(PURCHASE)).alias("purchased_ms"))
         .withColumn("backwards", F.bitwise_not("timestamp"))
@@ -128,9 +122,9 @@ def cart_purchases(events: DataFrame, within_ms: int) -> DataFrame:
 def time_to_purchase(events: DataFrame) -> DataFrame:
     """For each user's first purchase of an item: the views, seconds and sessions since the item was first viewed."""
     pair = ["user_id", "item_id"]
-    purchases = _complete(events, PURCHASE).groupBy(*pair).agg(F.min("timestamp").alias("purchase_ms"))
+    purchases = complete_events(events, PURCHASE).groupBy(*pair).agg(F.min("timestamp").alias("purchase_ms"))
     run_ups = (
-        lookup(_complete(events, VIEW), purchases, pair)
+        lookup(complete_events(events, VIEW), purchases, pair)
         .where(F.col("timestamp") <= F.col("purchase_ms"))
         .groupBy(*pair)
         .agg(F.count("*").alias("views_before"), F.min("timestamp").alias("first_view_ms"))
@@ -210,9 +204,9 @@ def _numbered_timeline(events: DataFrame, lookback_ms: int) -> DataFrame:
 
     The ``item_id`` of an end is that of the last view before it.
     """
-    purchases = _complete(events, PURCHASE).groupBy("user_id", "timestamp").agg(F.count("*").alias("copies"))
+    purchases = complete_events(events, PURCHASE).groupBy("user_id", "timestamp").agg(F.count("*").alias("copies"))
     views = (
-        lookup(_complete(events, VIEW), purchases.select("user_id").distinct(), ["user_id"], "left_semi")
+        lookup(complete_events(events, VIEW), purchases.select("user_id").distinct(), ["user_id"], "left_semi")
         .groupBy("user_id", "timestamp", "item_id")
         .agg(F.count("*").alias("copies"), F.lit(_VIEWED).alias("kind"))
     )

@@ -41,6 +41,12 @@ def has_user_and_time() -> Column:
     return F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
 
 
+def complete_events(events: DataFrame, *types: str) -> DataFrame:
+    """The events of the given types that have a user, an item and a time."""
+    wanted = F.col("event_type").isin(*types) & has_user_and_time() & F.col("item_id").isNotNull()
+    return events.where(wanted).select("user_id", "item_id", "event_type", "timestamp")
+
+
 def slot_spans(events: DataFrame, measures: Sequence[Column] = (), slot_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One span per user and slot, with the given aggregates. Events without a user or a time are left out."""
     return _spans(events.where(has_user_and_time()), measures, slot_ms)

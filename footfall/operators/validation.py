@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.json_text import coerced_integer, evaluated_once, spelling, with_json_object, written_string
+from footfall.functions.frames import evaluated_once
+from footfall.functions.json_text import coerced_integer, spelling, with_json_object, written_string
 from footfall.operators.codec import event_json
 from footfall.schemas import EVENT_FIELDS, EVENT_TYPES, INTEGER_FIELDS
 

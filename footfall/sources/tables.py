@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.frames import no_rows
 from footfall.schemas import TEXT, layout
 from footfall.sources.storage import Location
 
@@ -42,11 +43,6 @@ class Table(Sink, Protocol):
         """Replace all stored rows of each key that occurs in ``rows``, and leave the other keys alone."""
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
-
-
 class FolderTable:
     """A :class:`Table` of Parquet files, for one writer and any number of readers.
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.frames import no_rows
 from footfall.schemas import SESSION, TEXT
-from footfall.sources.tables import FolderTable, Table, no_rows
+from footfall.sources.tables import FolderTable, Table
 
 DEFAULT_TABLE = "sessions"
 

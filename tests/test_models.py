@@ -231,3 +231,48 @@ def test_slow_scripts_score_above_shoppers(spark):
     assert len(scored) == len(brute_force.sessions(rows))
     assert {row.user_id for row in scored[:3]} == scripts
     assert {row.main_signal for row in scored[:3]} <= {"steady_rhythm", "odd_route"}
+
+
+def browsing_shop():
+    """Views of 60 items of very unequal popularity, with one user who has seen nearly all, and the graph of moves."""
+    rng = random.Random(11)
+    trails = {user: [int(60 * rng.random() ** 2) for _ in range(rng.randint(1, 25))] for user in range(120)}
+    trails[-1] = list(range(55))
+    weights = np.zeros((60, 60))
+    for trail in trails.values():
+        for a, b in set(pairwise(trail)):
+            weights[[a, b], [b, a]] += a != b
+    rows = [event(user, step, item=item) for user, trail in trails.items() for step, item in enumerate(trail)]
+    return rows + [event(None, 0), event(1, None), event(1, 0, item=None)], trails, weights
+
+
+def assert_top_scores(result, scores):
+    """Assert that each owner's list has the ten best of its ``scores``, where NaN marks what must not be listed."""
+    listed = defaultdict(list)
+    for owner, _, item, score in sorted(rows_of(result)):
+        assert score == pytest.approx(scores[owner][item])
+        listed[owner].append(score)
+    for owner, row in scores.items():
+        assert listed[owner] == pytest.approx(sorted(row[~np.isnan(row)], reverse=True)[:10])
+
+
+def test_similar_items_are_the_best_of_all_routes(spark):
+    rows, _, weights = browsing_shop()
+    shares = weights / weights.sum(axis=1, keepdims=True)
+    best = np.maximum(shares * affinity.DIRECT_LINK_WEIGHT, (shares[:, :, None] * shares[None]).max(axis=1))
+    np.fill_diagonal(best, np.nan)
+    assert_top_scores(affinity.similar_items(frame(spark, rows)), dict(enumerate(best)))
+
+
+@pytest.mark.parametrize("first_look", [1, 12])
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, first_look, monkeypatch):
+    monkeypatch.setattr(affinity, "DOUBT_MOVES", 2)
+    rows, trails, weights = browsing_shop()
+    shares = weights / (weights.sum(axis=1, keepdims=True) + 2)
+    interests = {user: np.log1p(np.bincount(trail, minlength=60)) for user, trail in trails.items()}
+    users = sum(interest > 0 for interest in interests.values())
+    scores = {}
+    for user, interest in interests.items():
+        linked = (interest[:, None] / interest.max() * shares).max(axis=0)
+        scores[user] = np.where(interest > 0, np.nan, np.maximum(linked, users / users.sum()))
+    assert_top_scores(affinity.recommend_items(frame(spark, rows), first_look=first_look), scores)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import Moment, epoch_ms
-from footfall.models import affinity, anomalies, forecast, pauses, propensity, segments
+from footfall.models import affinity, anomalies, communities, forecast, pauses, propensity, segments
 from footfall.operators.session_reports import user_totals
 from footfall.operators.sessions import build_sessions
 from footfall.sources.dataset import read_events
@@ -46,7 +46,7 @@ def similar_items(spark: SparkSession, data_dir: str, cutoff: Moment = "2026-06-
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of items that are browsed together, which can stand in for catalogue categories."""
-    return affinity.item_communities(read_events(spark, data_dir))
+    return communities.item_communities(read_events(spark, data_dir))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from footfall.functions.clock import DAY_MS, HOUR_MS, WEEK_MS
-from footfall.models import affinity, anomalies, forecast, pauses, propensity, segments
+from footfall.models import affinity, anomalies, communities, forecast, pauses, propensity, segments
 from footfall.plans import learning
 from footfall.schemas import CART, EVENT_TYPES, PURCHASE, VIEW
 from tests import brute_force
@@ -172,7 +172,7 @@ def test_communities_recover_departments_despite_a_bestseller_and_a_crawler(spar
         for step in range(10)
     ]
     rows += [event(-1, step, item=rng.choice(rng.choice(departments))) for step in range(3000)] + [event(999, 0, item=7)]
-    found = {row.item_id: row for row in affinity.item_communities(frame(spark, rows)).collect()}
+    found = {row.item_id: row for row in communities.item_communities(frame(spark, rows)).collect()}
     labels = [{found[item].community_id for item in department} for department in departments]
     assert all(len(label) == 1 for label in labels) and len(set.union(*labels)) == 4
     assert tuple(found[7]) == (7, 7, 1, None)

@@ -58,6 +58,11 @@ def week_start(time_ms: Column | str) -> Column:
     return F.try_multiply(day - F.pmod(day + _EPOCH_WEEKDAY, F.lit(7)), F.lit(DAY_MS))
 
 
+def utc_date(instant: Column | str) -> Column:
+    """The UTC date of a timestamp."""
+    return F.date_from_unix_date(period_number(F.unix_millis(instant), DAY_MS).cast("int"))
+
+
 def ms_between(earlier: Column | str, later: Column | str) -> Column:
     """``later - earlier`` as a double, which is exact up to 285,000 years and never overflows."""
     rough = _column(later).cast("double") - _column(earlier).cast("double")

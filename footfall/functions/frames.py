@@ -12,6 +12,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def record(**fields: Column | int | float | str | bool) -> Column:
+    """A struct of the given columns and constants. ``F.inline`` turns an array of these into several rows."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

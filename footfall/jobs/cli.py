@@ -192,14 +192,15 @@ def _compact_lake(context: Context) -> None:
 
 @job("load-sessions", "LAKE", "WAREHOUSE")
 def _load_sessions(context: Context) -> None:
-    """Load the lake's sessions and check the table. Optional: MODE (replace, append), SET_ASIDE, GAP_SECONDS."""
+    """Load the sessions and check the table. Optional: MODE (update, replace, append), SET_ASIDE, GAP_SECONDS."""
+    mode = context.settings.choice("MODE", ("update", "replace", "append"), "update")
     folder, warehouse = context.settings.get("SET_ASIDE"), context.warehouse()
     set_aside = FolderTable(context.spark, folder, LAKE_EVENT) if folder else None
-    if context.settings.choice("MODE", ("replace", "append"), "replace") == "replace":
-        session_load.hourly_load(context.lake(), warehouse, set_aside, context.gap_ms())
-    else:
+    if mode == "append":
         session_load.load_sessions(context.lake(), warehouse, set_aside, append=True, gap_ms=context.gap_ms())
         session_load.check_warehouse(warehouse.read())
+    else:
+        session_load.hourly_load(context.lake(), warehouse, set_aside, context.gap_ms(), rebuild=mode == "replace")
 
 
 @job("load-warehouse-layout", "LAKE", "WAREHOUSE", "WAREHOUSE_TABLE")

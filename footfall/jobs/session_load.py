@@ -1,13 +1,13 @@
 """Load the warehouse's session table, keep it current, repair it and check it."""
 
+import json
 import logging
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY_MS, Moment, epoch_ms, from_epoch_us, utc
+from footfall.functions.clock import DAY_MS, Moment, epoch_ms
 from footfall.functions.metrics import event_counts
 from footfall.operators.session_reports import run_counts
 from footfall.operators.session_upkeep import absorb_spans, final_sessions, rebuild_users, split_placeable
@@ -18,9 +18,6 @@ from footfall.sources.tables import Sink, Table
 
 logger = logging.getLogger(__name__)
 
-# A cursor with this prefix says that the table holds the sessions of exactly the rows landed up to the time after it.
-_LANDED_THROUGH = "landed through "
-
 
 class LoadCheckFailed(RuntimeError):
     """The warehouse does not hold what a load should have left there."""
@@ -28,7 +25,7 @@ class LoadCheckFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The events that a load read, those it ignored for lack of a user or time, and the sessions it made."""
+    """The lake's events as of a load, those ignored for lack of a user or time, and the sessions of the others."""
 
     event_count: int
     ignored_count: int
@@ -43,19 +40,50 @@ class TableReport:
     table_events: int
 
 
+@dataclass(frozen=True)
+class Coverage:
+    """The lake rows that a table was built from: all that landed up to ``newest_us``. It is the table's cursor."""
+
+    newest_us: int
+    rows: int
+    ignored: int
+    gap_ms: int
+
+    @classmethod
+    def of(cls, table: Sink) -> "Coverage | None":
+        """A table's coverage, or None if its last write recorded none."""
+        cursor = table.cursor()
+        return cls(**json.loads(cursor)) if cursor.startswith("{") else None
+
+    def as_cursor(self) -> str:
+        return json.dumps(asdict(self))
+
+    def old_rows(self, lake: DataFrame) -> DataFrame:
+        """The rows that are covered. Those without a landing time date from before the lake recorded it."""
+        landed = F.col("landed_at")
+        return lake.where(landed.isNull() | (landed <= F.timestamp_micros(F.lit(self.newest_us))))
+
+    def new_rows(self, lake: DataFrame) -> DataFrame:
+        """The rows that have landed since. File statistics let the scan skip the others."""
+        return lake.where(F.col("landed_at") > F.timestamp_micros(F.lit(self.newest_us)))
+
+
 def load_sessions(
-    lake: DataFrame, warehouse: Table, set_aside: Table | None = None, append: bool = False, gap_ms: int = SESSION_GAP_MS
+    lake: DataFrame,
+    warehouse: Table,
+    set_aside: Table | None = None,
+    append: bool = False,
+    gap_ms: int = SESSION_GAP_MS,
 ) -> LoadReport:
     """Build the sessions of the whole lake and load them.
 
-    They replace the table's rows, so an hourly run or a retry never inflates it; with ``append`` they are added
+    They replace the table's rows, so a second run or a retry never inflates it; with ``append`` they are added
     instead. Rows without a user or a time go to ``set_aside``, if given. The counts are taken during the writes.
     """
-    measures = {"ignored": F.count_if(~has_user_and_time()), "newest": F.max(F.unix_micros("landed_at"))}
     if set_aside is None:
-        seen = lake.agg(F.count("*").alias("rows"), *[value.alias(name) for name, value in measures.items()]).first()
+        seen = _count_landed(lake)
     else:
-        observed, observation = counted(lake, **measures)
+        observed, observation = counted(lake, **_landing_measures())
         set_aside.replace(observed.where(~has_user_and_time()))
         seen = observation.get
 
@@ -63,7 +91,8 @@ def load_sessions(
     if append:
         warehouse.append(sessions)
     else:
-        warehouse.replace(sessions, _landing_cursor(seen["newest"]))
+        cursor = "" if seen["newest_us"] is None else Coverage(**seen, gap_ms=gap_ms).as_cursor()
+        warehouse.replace(sessions, cursor)
     report = LoadReport(seen["rows"], seen["ignored"], written.get["rows"])
     logger.info("%s", report)
     return report
@@ -76,10 +105,10 @@ def load_warehouse_layout(lake: DataFrame, warehouse: Table, gap_ms: int = SESSI
 
 def check_warehouse(sessions: DataFrame, min_rows: int = 1) -> TableReport:
     """Count a session table, and fail if it has fewer than ``min_rows`` rows."""
-    counts = run_counts(sessions).first()
-    report = TableReport(counts.session_count, counts.event_count)
-    if report.table_rows < min_rows:
-        raise LoadCheckFailed(f"The warehouse's session table has {report.table_rows} rows; expected {min_rows} or more")
+    events, rows = run_counts(sessions).first()
+    if rows < min_rows:
+        raise LoadCheckFailed(f"The warehouse's session table has {rows} rows; expected {min_rows} or more")
+    report = TableReport(rows, events)
     logger.info("%s", report)
     return report
 
@@ -92,11 +121,25 @@ def verify_load(sessions: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def hourly_load(
-    lake: DataFrame, warehouse: Table, set_aside: Table | None = None, gap_ms: int = SESSION_GAP_MS
+    lake: DataFrame,
+    warehouse: Table,
+    set_aside: Table | None = None,
+    gap_ms: int = SESSION_GAP_MS,
+    rebuild: bool = False,
 ) -> tuple[LoadReport, TableReport]:
-    """The scheduled run: load all sessions, read the table back, and fail if it is empty or not what was loaded."""
-    load = load_sessions(lake, warehouse, set_aside, gap_ms=gap_ms)
-    table = check_warehouse(warehouse.read())
+    """The scheduled run: make the table hold the lake's sessions, and fail if it is then empty or does not add up.
+
+    Usually only the newly landed rows are merged in. All sessions are built anew on the first run, on ``rebuild``,
+    under another inactivity limit, and when rows have appeared in or vanished from the part of the lake loaded before.
+    """
+    covered = None if rebuild else Coverage.of(warehouse)
+    if covered and covered.gap_ms == gap_ms and covered.old_rows(lake).count() == covered.rows:
+        covered = _merge_new_rows(lake, warehouse, covered, set_aside)
+        table = check_warehouse(warehouse.read())
+        load = LoadReport(covered.rows, covered.ignored, table.table_rows)
+    else:
+        load = load_sessions(lake, warehouse, set_aside, gap_ms=gap_ms)
+        table = check_warehouse(warehouse.read())
     if table != TableReport(load.session_count, load.event_count - load.ignored_count):
         raise LoadCheckFailed(f"The warehouse holds {table} after {load}")
     return load, table
@@ -115,17 +158,14 @@ def refresh_sessions(lake: DataFrame, warehouse: Table, gap_ms: int = SESSION_GA
     """Bring the table up to date with the rows landed since its last load or refresh, and return their users.
 
     Only those rows are read and only their users' sessions are written. A table that does not record how far it
-    reaches is loaded in full.
+    reaches, or was built under another inactivity limit, is loaded in full.
     """
-    reached = _landed_through(warehouse)
-    if reached is None:
+    covered = Coverage.of(warehouse)
+    if covered is None or covered.gap_ms != gap_ms:
         load_sessions(lake, warehouse, gap_ms=gap_ms)
         return _users(lake)
-    arrived = lake.where(F.col("landed_at") > F.lit(reached))
-    newest = arrived.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-    if newest is not None:
-        absorb_events(arrived, warehouse, _landing_cursor(newest), gap_ms)
-    return _users(arrived)
+    _merge_new_rows(lake, warehouse, covered)
+    return _users(covered.new_rows(lake))
 
 
 def in_days(first_day: Moment, last_day: Moment) -> Column:
@@ -143,9 +183,11 @@ def backfill_sessions(
 
     Rows that landed after the table's last refresh are left for the next one, which would otherwise count them twice.
     """
-    reached = _landed_through(warehouse)
-    if reached is not None:
-        lake = lake.where(F.col("landed_at").isNull() | (F.col("landed_at") <= F.lit(reached)))
+    covered = Coverage.of(warehouse)
+    if covered:
+        if covered.gap_ms != gap_ms:
+            raise ValueError(f"The table was built with an inactivity limit of {covered.gap_ms} ms, not {gap_ms}")
+        lake = covered.old_rows(lake)
     users = Staged(_users(lake.where(in_days(first_day, last_day))))
     if users.count:
         warehouse.upsert(rebuild_users(lake, users.rows, gap_ms), warehouse.cursor())
@@ -159,14 +201,31 @@ def repair_sessions(loaded: DataFrame, warehouse: Table, set_aside: Sink) -> Non
     warehouse.replace(final_sessions(loaded))
 
 
-def _users(events: DataFrame) -> DataFrame:
-    return events.where(has_user_and_time()).select("user_id").distinct()
+def _merge_new_rows(lake: DataFrame, warehouse: Table, covered: Coverage, set_aside: Sink | None = None) -> Coverage:
+    """Merge the rows beyond the table's coverage into it, and return its coverage afterwards."""
+    arrived = covered.new_rows(lake)
+    seen = _count_landed(arrived)
+    if not seen["rows"]:
+        return covered
+    rows, ignored = covered.rows + seen["rows"], covered.ignored + seen["ignored"]
+    extended = Coverage(seen["newest_us"], rows, ignored, covered.gap_ms)
+    if set_aside is not None:
+        # A run that failed between the two writes has left this table ahead of the warehouse.
+        unseen = (Coverage.of(set_aside) or covered).new_rows(lake)
+        set_aside.append(unseen.where(~has_user_and_time()), extended.as_cursor())
+    absorb_events(arrived, warehouse, extended.as_cursor(), covered.gap_ms)
+    logger.info("Merged %d newly landed events", seen["rows"])
+    return extended
 
 
-def _landing_cursor(newest_us: int | None) -> str:
-    return "" if newest_us is None else _LANDED_THROUGH + from_epoch_us(newest_us).isoformat()
+def _landing_measures() -> dict[str, Column]:
+    return {"ignored": F.count_if(~has_user_and_time()), "newest_us": F.max(F.unix_micros("landed_at"))}
 
 
-def _landed_through(warehouse: Table) -> datetime | None:
-    cursor = warehouse.cursor()
-    return utc(cursor.removeprefix(_LANDED_THROUGH)) if cursor.startswith(_LANDED_THROUGH) else None
+def _count_landed(rows: DataFrame) -> dict[str, int | None]:
+    measures = [measure.alias(name) for name, measure in _landing_measures().items()]
+    return rows.agg(F.count("*").alias("rows"), *measures).first().asDict()
+
+
+def _users(events: DataFrame) -> DataFrame:
+    return events.where(has_user_and_time()).select("user_id").distinct()

@@ -15,15 +15,17 @@ def item_communities(events: DataFrame, tolerance: float = 0.01, max_iterations:
 
     Items repeatedly move to the neighbouring community that raises modularity most, as in the first phase of the
     Louvain method (Blondel et al., 2008). Unlike plain label propagation, this charges for a community's size, so
-    bestsellers do not pull the whole catalogue together. It stops when at most ``tolerance`` of the items want to move.
+    bestsellers do not pull the whole catalogue together. It stops once a step raises modularity by under ``tolerance``.
     """
     links = Staged(item_links(events), weight=F.sum("weight"))
     members = Staged(links.rows.select("item_id", "strength", F.col("item_id").alias("community")).distinct())
+    modularity = -1.0
     for iteration in range(max_iterations if links.count else 0):
         with members:
             moved = _move_items(links.rows, members.rows, links.measures["weight"], seed=iteration)
-            members = Staged(moved, restless=F.count_if("restless"))
-        if members.measures["restless"] <= tolerance * members.count:
+            members = Staged(moved, modularity=F.sum("modularity_before"))
+        previous, modularity = modularity, members.measures["modularity"]
+        if modularity - previous < tolerance:
             break
 
     labels = members.rows.select("item_id", "community")
@@ -61,9 +63,10 @@ def _move_items(links: DataFrame, members: DataFrame, total_weight: float, seed:
     tie_break = F.when(is_home, 1).otherwise(F.pmod(F.xxhash64("community"), F.lit(1000)) / 1000) * 1e-6
     gain = F.col("weight") - strength * others_volume / total_weight + tie_break
     home, best = F.max(F.when(is_home, F.col("community"))), F.max_by("community", gain)
+    modularity_share = (F.col("weight") - strength * F.col("volume") / total_weight) / total_weight
     sits_out = F.pmod(F.xxhash64(F.lit(seed), "item_id"), F.lit(4)) == 0
     return options.groupBy("item_id").agg(
         F.max(strength).alias("strength"),
         F.when(sits_out, home).otherwise(best).alias("community"),
-        (best != home).alias("restless"),
+        F.sum(F.when(is_home, modularity_share)).alias("modularity_before"),
     )

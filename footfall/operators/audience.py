@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, period_number, week_start
+from footfall.functions.frames import record
 from footfall.functions.metrics import client_id
 from footfall.operators.graphs import connected_components
 from footfall.operators.sessions import build_sessions, has_user_and_time
@@ -63,11 +64,10 @@ def peak_pace(events: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     chunk_ms = 30 * span_ms
     instants = events.where(has_user_and_time()).groupBy("user_id", "timestamp").agg(F.count("*").alias("events"))
     chunk, offset = period_number("timestamp", chunk_ms), F.pmod("timestamp", F.lit(chunk_ms))
-    own = F.struct(chunk.alias("chunk"), offset.alias("offset"))
-    following = F.struct((chunk + 1).alias("chunk"), (offset - chunk_ms).alias("offset"))
+    own, following = record(chunk=chunk, offset=offset), record(chunk=chunk + 1, offset=offset - chunk_ms)
     places = F.when(offset + span_ms > chunk_ms, F.array(own, following)).otherwise(F.array(own))
-    enters = F.struct(F.col("offset").alias("at"), F.col("events").alias("change"))
-    leaves = F.struct((F.col("offset") + span_ms).alias("at"), (-F.col("events")).alias("change"))
+    enters = record(at=F.col("offset"), change=F.col("events"))
+    leaves = record(at=F.col("offset") + span_ms, change=-F.col("events"))
     so_far = Window.partitionBy("user_id", "chunk").orderBy("at", "change").rowsBetween(Window.unboundedPreceding, 0)
     return (
         instants.select("user_id", "events", F.inline(places))
@@ -78,21 +78,20 @@ def peak_pace(events: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     )
 
 
-def automated_users(events: DataFrame, min_minute_events: int = 30, min_session_events: int = 100) -> DataFrame:
+def automated_users(
+    events: DataFrame, sessions: DataFrame, min_minute_events: int = 30, min_session_events: int = 100
+) -> DataFrame:
     """The users who reach either limit, with their volume, pace and share of all events.
 
-    A minute's events lie in one session, so the pace is measured only for users with a large enough session.
+    ``sessions`` is the session table of ``events``. A minute's events lie in one session, so the pace is measured only
+    for users with a large enough session.
     """
-    users = Staged(
-        build_sessions(events)
-        .groupBy("user_id")
-        .agg(
-            F.sum("total_events").alias("events"),
-            F.count("*").alias("sessions"),
-            F.max("total_events").alias("largest_session"),
-        ),
-        events=F.sum("events"),
+    totals = sessions.groupBy("user_id").agg(
+        F.sum("total_events").alias("events"),
+        F.count("*").alias("sessions"),
+        F.max("total_events").alias("largest_session"),
     )
+    users = Staged(totals, events=F.sum("events"))
     suspects = users.rows.where(F.col("largest_session") >= min(min_minute_events, min_session_events))
     pace = peak_pace(lookup(events, suspects, ["user_id"], "left_semi"))
     return (

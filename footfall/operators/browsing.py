@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import SECOND_MS, period_number
+from footfall.functions.frames import record
 from footfall.functions.metrics import is_type, time_of
 from footfall.operators.graphs import iterate_linear
 from footfall.operators.sessions import (
@@ -114,7 +115,6 @@ def item_rank(events: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     moves = steps.where(F.col("next_item_id").isNotNull())
     outgoing = steps.select("item_id", F.when(F.col("next_item_id").isNotNull(), F.col("moves")).alias("moves_out"))
     incoming = moves.select(F.col("next_item_id").alias("item_id"), F.col("moves").alias("moves_in"))
-    dead_end = F.col("moves_out") == 0
     items = Staged(
         outgoing.unionByName(incoming, allowMissingColumns=True)
         .groupBy("item_id")
@@ -122,28 +122,26 @@ def item_rank(events: DataFrame, damping: float = 0.85, iterations: int = 20) ->
         .fillna(0),
     )
     even_share = 1 / max(items.count, 1)
-    pool = F.lit(None).cast("long")
+    item, pool = F.col("item_id"), F.lit(None).cast("long")
+    dead_ends = items.rows.where(F.col("moves_out") == 0).select(item.alias("node"))
 
     followed = lookup(moves, items.rows, ["item_id"]).select(
-        F.col("item_id").alias("source"),
+        item.alias("source"),
         F.col("next_item_id").alias("node"),
         (damping * F.col("moves") / F.col("moves_out")).alias("weight"),
     )
-    scattered = items.rows.select(
-        pool.alias("source"), F.col("item_id").alias("node"), F.lit(damping * even_share).alias("weight")
-    )
+    scattered = items.rows.select(pool.alias("source"), item.alias("node"), F.lit(damping * even_share).alias("weight"))
     to_items = followed.unionByName(scattered)
     to_pool = (
-        lookup(to_items, items.rows.where(dead_end).select(F.col("item_id").alias("node")), ["node"], "left_semi")
+        lookup(to_items, dead_ends, ["node"], "left_semi")
         .groupBy("source")
         .agg(pool.alias("node"), F.sum("weight").alias("weight"))
     )
-    sizes = items.rows.select(F.col("item_id").alias("node"), F.lit(1).alias("items")).unionByName(
-        items.rows.where(dead_end).agg(pool.alias("node"), F.count("*").alias("items"))
+    starts = items.rows.select(item.alias("node"), F.lit(even_share).alias("start")).unionByName(
+        dead_ends.agg(pool.alias("node"), (F.count("*") * even_share).alias("start"))
     )
-    start = F.col("items") * even_share
-    nodes = sizes.select("node", start.alias("value"), (start * (1 - damping)).alias("constant"))
-    scores = iterate_linear(stage(to_items.unionByName(to_pool)), stage(nodes), iterations)
+    nodes = starts.withColumn("constant", F.col("start") * (1 - damping))
+    scores = iterate_linear(to_items.unionByName(to_pool), nodes, iterations)
     return items.rows.join(scores.toDF("item_id", "score"), "item_id")
 
 
@@ -156,8 +154,8 @@ def item_purchase_odds(events: DataFrame, max_steps: int = 20) -> DataFrame:
     bought = F.col("first_purchase_ms").isNotNull()
     goes_on = F.col("next_ms") <= F.coalesce("first_purchase_ms", "next_ms")
     next_item = F.when(goes_on, F.col("next_item_id"))
-    onward = F.struct(next_item.alias("source"), F.lit(1).alias("steps"), (next_item.isNull() & bought).alias("buys"))
-    repeats = F.struct(F.col("item_id").alias("source"), (F.col("copies") - 1).alias("steps"), F.lit(False).alias("buys"))
+    onward = record(source=next_item, steps=1, buys=next_item.isNull() & bought)
+    repeats = record(source=F.col("item_id"), steps=F.col("copies") - 1, buys=False)
     transitions = stage(
         view_trail(events)
         .where(~bought | (F.col("timestamp") <= F.col("first_purchase_ms")))
@@ -174,5 +172,5 @@ def item_purchase_odds(events: DataFrame, max_steps: int = 20) -> DataFrame:
     links = lookup(transitions.where(F.col("source").isNotNull()), items, ["node"]).select(
         "source", "node", (F.col("steps") / F.col("step_count")).alias("weight")
     )
-    chances = iterate_linear(stage(links), items.withColumn("value", F.col("constant")), max_steps - 1)
+    chances = iterate_linear(links, items.withColumn("start", F.col("constant")), max_steps - 1)
     return items.join(chances, "node").toDF("item_id", "step_count", "direct_chance", "purchase_chance")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup
-from footfall.sources.storage import Staged
+from footfall.sources.storage import Staged, stage
 
 # How many steps of a linear recurrence run as one query before its values are stored.
 STEPS_PER_STAGE = 5
@@ -52,15 +52,18 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def iterate_linear(links: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     """Each node's ``value`` after ``steps`` applications of ``value = constant + sum(weight * value of source)``.
 
-    ``links`` has ``source``, ``node`` and ``weight``; ``nodes`` has ``node``, the starting ``value`` and ``constant``.
-    Both are read in every step, so they should be stored data. Null is a node like any other.
+    ``links`` has ``source``, ``node`` and ``weight``; ``nodes`` has ``node``, its ``start`` value and ``constant``.
+    Null is a node like any other.
     """
-    constants = nodes.select("node", F.col("constant").alias("value"))
-    values, stored = nodes.select("node", "value"), None
+    # Each constant rides on a link from its node to itself, which makes a step one join and one sum.
+    own_links = nodes.select(F.col("node").alias("source"), "node", "constant", "start")
+    terms = stage(links.unionByName(own_links, allowMissingColumns=True))
+    received = F.sum(F.coalesce("constant", F.col("weight") * F.col("value"))).alias("value")
+
+    values = terms.where(F.col("start").isNotNull()).select("node", F.col("start").alias("value"))
+    stored = None
     for step in range(1, steps + 1):
-        passed = lookup(links, values.withColumnRenamed("node", "source"), ["source"])
-        received = passed.select("node", (F.col("weight") * F.col("value")).alias("value"))
-        values = received.unionByName(constants).groupBy("node").agg(F.sum("value").alias("value"))
+        values = lookup(terms, values.withColumnRenamed("node", "source"), ["source"]).groupBy("node").agg(received)
         if step % STEPS_PER_STAGE == 0 and step < steps:
             outdated, stored = stored, Staged(values)
             values = stored.rows

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY_MS, HOUR_MS, period_number
+from footfall.functions.clock import HOUR_MS, period_number, utc_date
 from footfall.operators.skew import with_running
 from footfall.schemas import EVENT_FIELDS, EVENT_TYPES
 
@@ -43,8 +43,7 @@ def quality_by_day(lake: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame:
     """Per UTC day of landing, the rows with each kind of fault. A row can have several."""
     landed_us, time = F.unix_micros("landed_at"), F.col("timestamp")
     landed_floor_ms, landed_ceiling_ms = period_number(landed_us, 1000), -period_number(-landed_us, 1000)
-    landed_date = F.date_from_unix_date(period_number(landed_floor_ms, DAY_MS).cast("int"))
-    distinct = lake.groupBy(landed_date.alias("landed_date"), *EVENT_FIELDS).agg(
+    distinct = lake.groupBy(utc_date("landed_at").alias("landed_date"), *EVENT_FIELDS).agg(
         F.count("*").alias("copies"),
         F.count_if(time < landed_ceiling_ms - late_after_ms).alias("late"),
         F.count_if(time > landed_floor_ms).alias("early"),

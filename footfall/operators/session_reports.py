@@ -1,14 +1,19 @@
 """Reports over a session table. They take the table as it is: every row counts, repeated or not."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, HOUR_MS, SECOND_MS, period_number, period_start
+from footfall.functions.frames import record
 from footfall.functions.metrics import conversion_rate, duration_bucket
 from footfall.operators.skew import lookup, with_running
 from footfall.sources.storage import stage
 
 
+def _type_sums() -> list[Column]:
+    return [F.sum(count).alias(count) for count in ("view_count", "addtocart_count", "transaction_count")]
+
+
 def _funnel_totals() -> list[Column]:
     views, purchases = F.sum("view_count"), F.sum("transaction_count")
     return [
@@ -51,18 +56,28 @@ def conversion_funnel(sessions: DataFrame) -> DataFrame:
 
 def funnel_by_duration(sessions: DataFrame) -> DataFrame:
     """The conversion funnel per duration bucket, and for ``all`` sessions."""
-    per_bucket = sessions.groupBy(duration_bucket(F.col("session_duration_seconds")).alias("bucket")).agg(
-        F.count("*").alias("sessions"),
-        *[F.sum(count).alias(count) for count in ("view_count", "addtocart_count", "transaction_count")],
-    )
     return (
-        per_bucket.rollup("bucket")
+        sessions.groupBy(duration_bucket(F.col("session_duration_seconds")).alias("bucket"))
+        .agg(F.count("*").alias("sessions"), *_type_sums())
+        .rollup("bucket")
         .agg(F.sum("sessions").alias("sessions"), *_funnel_totals())
         .where(F.col("sessions") > 0)
         .fillna("all", ["bucket"])
     )
 
 
+def funnel_by_traffic(sessions: DataFrame, automated: DataFrame) -> DataFrame:
+    """The conversion funnel of the distinct users in ``automated``, and that of everyone else, the ``shoppers``."""
+    users = sessions.groupBy("user_id").agg(F.count("*").alias("sessions"), *_type_sums())
+    labels = automated.select("user_id", F.lit("automated").alias("traffic"))
+    return (
+        users.join(labels, "user_id", "left")
+        .fillna("shoppers", ["traffic"])
+        .groupBy("traffic")
+        .agg(F.count("*").alias("users"), F.sum("sessions").alias("sessions"), *_funnel_totals())
+    )
+
+
 def engaged_sessions(
     sessions: DataFrame, as_of_ms: int, min_score: float = 0.8, days: int = 7, score: str = "engagement_score"
 ) -> DataFrame:
@@ -124,34 +139,34 @@ def daily_report(sessions: DataFrame) -> DataFrame:
 def concurrent_sessions(sessions: DataFrame) -> DataFrame:
     """For each hour in which a session starts: the starts, the most sessions open at once, and when that first was.
 
-    A session is open from its first to its last millisecond. It adds one at its start and takes one away just after
-    its end, and the running sum of these changes is the number open.
+    A session is open from its first to its last millisecond. In every hour that it touches it adds one where it enters
+    and takes one away just after it leaves, so each hour's running sum is the number open and needs no other hour.
     """
-
-    def change(at_ms: Column, opened: int, started: int = 0) -> Column:
-        return F.struct(at_ms.alias("at_ms"), F.lit(opened).alias("opened"), F.lit(started).alias("started"))
-
+    hour = F.col("hour")
+    first_hour, last_hour = period_number("session_start", HOUR_MS), period_number("session_end", HOUR_MS)
+    enters_at = F.when(hour == first_hour, F.pmod("session_start", F.lit(HOUR_MS))).otherwise(0)
+    leaves_at = F.when(hour == last_hour, F.pmod("session_end", F.lit(HOUR_MS)) + 1).otherwise(HOUR_MS)
     changes = F.array(
-        change(F.col("session_start"), 1, started=1),
-        change(F.try_add("session_end", F.lit(1)), -1),
-        # Sessions left over from the hour before can make the hour's first millisecond its peak.
-        change(period_start("session_start", HOUR_MS), 0),
+        record(offset_ms=enters_at, change=1, started=hour == first_hour),
+        record(offset_ms=leaves_at, change=-1, started=False),
     )
-    instants = (
-        sessions.select(F.inline(changes))
-        .where(F.col("at_ms").isNotNull())
-        .groupBy("at_ms")
-        .agg(F.sum("opened").alias("opened"), F.sum("started").alias("started"))
+    levels = (
+        sessions.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+        .select("hour", F.inline(changes))
+        .groupBy("hour", "offset_ms")
+        .agg(F.sum("change").alias("change"), F.count_if("started").alias("started"))
+        .withColumn("open", F.sum("change").over(Window.partitionBy("hour").orderBy("offset_ms")))
     )
-    hour = period_start("at_ms", HOUR_MS)
-    levels = with_running(stage(instants), [], hour, ["at_ms"], {"open": (F.sum, F.col("opened"))}, inclusive=True)
-    highest_then_earliest = F.col("open") * HOUR_MS - F.pmod("at_ms", F.lit(HOUR_MS))
+    hour_ms = F.try_multiply(hour, F.lit(HOUR_MS))
+    highest_then_earliest = F.col("open") * HOUR_MS - F.col("offset_ms")
     return (
-        levels.groupBy(hour.alias("hour_ms"))
+        levels.groupBy("hour")
         .agg(
+            hour_ms.alias("hour_ms"),
             F.sum("started").alias("started"),
             F.max("open").alias("peak_open"),
-            F.max_by("at_ms", highest_then_earliest).alias("peak_at_ms"),
+            (hour_ms + F.max_by("offset_ms", highest_then_earliest)).alias("peak_at_ms"),
         )
         .where(F.col("started") > 0)
+        .drop("hour")
     )

@@ -4,11 +4,13 @@ A late event can extend a session, join two, or start an early one, and so renum
 therefore no basis for an update: these operators always produce all sessions of a user.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, period_number
-from footfall.operators.sessions import build_sessions, merge_spans, to_session_rows
+from footfall.functions.frames import record
+from footfall.functions.metrics import session_label
+from footfall.operators.sessions import build_sessions, merge_spans, number_spans, slot_spans, to_session_rows
 from footfall.operators.skew import lookup, with_running
 from footfall.schemas import SESSION_COUNTS, SESSION_GAP_MS
 from footfall.sources.storage import stage
@@ -30,22 +32,41 @@ def rebuild_users(events: DataFrame, users: DataFrame, gap_ms: int = SESSION_GAP
     return build_sessions(lookup(events, users, ["user_id"], "left_semi"), gap_ms)
 
 
-def session_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes, by session id, that turn one session table into another."""
-    key = ["user_id", "session_id"]
+def session_changes(events: DataFrame, is_new: Column, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """The inserts, updates and deletes, by session id, that the events marked ``is_new`` cause in the session table.
 
-    def side(sessions: DataFrame, age: str) -> DataFrame:
-        values = sessions.select(*key, "session_start", "session_end", "total_events")
-        return values.toDF(*key, f"{age}_start", f"{age}_end", f"{age}_events")
-
-    before, after = F.array("old_start", "old_end", "old_events"), F.array("new_start", "new_end", "new_events")
+    Every span is measured with and without the new events and numbered both ways. Both versions of a user's sessions
+    thus come from one scan and meet in one task, without a join.
+    """
+    old_time = F.when(~is_new, F.col("timestamp"))
+    old_span = record(session_start=F.min(old_time), session_end=F.max(old_time), events=F.count(old_time))
+    numbered_span = F.struct("session_number", "session_start", "session_end", "events")
+    with_new = number_spans(slot_spans(events, [F.count("*").alias("events"), old_span.alias("old")], gap_ms), gap_ms)
+    both = number_spans(with_new.select("user_id", "old.*", numbered_span.alias("new")), gap_ms)
+    versions = F.array(record(version="old", span=numbered_span), record(version="new", span=F.col("new")))
+
+    def measured(version: str) -> list[Column]:
+        span = F.when(F.col("version") == version, F.col("span"))
+        return [
+            F.min(span["session_start"]).alias(f"{version}_start"),
+            F.max(span["session_end"]).alias(f"{version}_end"),
+            F.sum(span["events"]).alias(f"{version}_events"),
+        ]
+
+    before, after = ("old_start", "old_end", "old_events"), ("new_start", "new_end", "new_events")
     change = (
         F.when(F.col("old_events").isNull(), "insert")
         .when(F.col("new_events").isNull(), "delete")
-        .when(before != after, "update")
+        .when(F.array(*before) != F.array(*after), "update")
+    )
+    return (
+        both.select("user_id", F.inline(versions))
+        .where(F.col("span.events") > 0)
+        .groupBy("user_id", "span.session_number")
+        .agg(*measured("old"), *measured("new"))
+        .select("user_id", session_label().alias("session_id"), change.alias("change"), *before, *after)
+        .where(F.col("change").isNotNull())
     )
-    both = side(old, "old").join(side(new, "new"), key, "full")
-    return both.select(*key, change.alias("change"), *both.columns[len(key) :]).where(F.col("change").isNotNull())
 
 
 def split_placeable(loaded: DataFrame) -> tuple[DataFrame, DataFrame]:

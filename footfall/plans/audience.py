@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import audience, sketches
+from footfall.operators import audience, session_reports, sketches
 from footfall.operators.sessions import build_sessions
-from footfall.plans.shared_sql import LAKE_SESSIONS, floored
+from footfall.plans.shared_sql import LAKE_SESSIONS, floored, percent, sessions_of
 from footfall.sources.dataset import read_events
-from footfall.sources.storage import Scratch
+from footfall.sources.storage import Scratch, stage
 from footfall.sources.tables import FolderTable
 
 _USER_DAYS = f"""
@@ -38,8 +38,9 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETENTION_COHORTS_SQL = f"""
 WITH {_USER_DAYS},
-weeks AS (SELECT DISTINCT user_id, {floored("(day_ms + 259200000)", 604_800_000)} - 259200000 AS week_ms FROM user_days),
-members AS (
+weeks AS (
+  SELECT DISTINCT user_id, {floored("(day_ms + 259200000)", 604_800_000)} - 259200000 AS week_ms FROM user_days
+), members AS (
   SELECT user_id, min(week_ms) AS cohort_ms, count(*) OVER (PARTITION BY min(week_ms)) AS cohort_users
   FROM weeks GROUP BY user_id
 )
@@ -50,7 +51,8 @@ FROM weeks JOIN members USING (user_id) GROUP BY cohort_ms, week_ms, cohort_user
 
 def automated_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawlers and scripts: users with 30 events within a minute or 100 in one session."""
-    return audience.automated_users(read_events(spark, data_dir))
+    events = read_events(spark, data_dir)
+    return audience.automated_users(events, build_sessions(events))
 
 
 AUTOMATED_USERS_SQL = f"""
@@ -65,6 +67,22 @@ SELECT user_id, count(*) AS events, max(session_no) AS sessions, max(in_minute)
 FROM paced GROUP BY user_id HAVING peak_minute_events >= 30 OR largest_session >= 100"""
 
 
+def funnel_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion funnel of shoppers beside that of crawlers and scripts, which shows how much these distort it."""
+    events = read_events(spark, data_dir)
+    sessions = stage(build_sessions(events))
+    return session_reports.funnel_by_traffic(sessions, audience.automated_users(events, sessions))
+
+
+FUNNEL_BY_TRAFFIC_SQL = f"""
+WITH automated AS ({AUTOMATED_USERS_SQL}), {sessions_of("lake_events", "visits")}
+SELECT if(user_id IN (SELECT user_id FROM automated), 'automated', 'shoppers') AS traffic,
+       count(DISTINCT user_id) AS users, count(*) AS sessions, sum(view_count)::BIGINT AS total_views,
+       sum(addtocart_count)::BIGINT AS total_atc, sum(transaction_count)::BIGINT AS total_purchases,
+       {percent("total_purchases", "total_views")} AS conversion_rate
+FROM visits GROUP BY 1"""
+
+
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's events against the same hour of the week before, with hours above three times that flagged."""
     return audience.traffic_spikes(read_events(spark, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import ingest, session_load
-from footfall.operators import codec, validation
-from footfall.plans.shared_sql import CHECKED_ENVELOPES, CHECKED_REQUESTS, DECODED, sessions_of
-from footfall.schemas import EVENT_FIELDS
+from footfall.operators import codec, intake, validation
+from footfall.plans.shared_sql import CHECKED_ENVELOPES, CHECKED_REQUESTS, DECODED, EVENT_COLUMNS, floored, sessions_of
+from footfall.schemas import EVENT, EVENT_FIELDS
 from footfall.sources.dataset import read_table, table_path
 from footfall.sources.event_log import FolderLog
 from footfall.sources.lake import read_lake
@@ -16,8 +16,6 @@ from footfall.sources.tables import FolderTable
 from footfall.sources.warehouse import open_warehouse
 from footfall.streaming.landing import land_events
 
-_EVENT_COLUMNS = 'user_id, item_id, event_type, "timestamp", session_id'
-
 
 def _publish_singles(spark: SparkSession, data_dir: str, run: Scratch) -> FolderLog:
     log, quarantine = FolderLog(spark, run / "log"), FolderTable(spark, run / "requests", ingest.REJECTED_REQUEST)
@@ -32,7 +30,9 @@ def _publish_envelopes(spark: SparkSession, data_dir: str, run: Scratch) -> Fold
 
 
 def _published(log: FolderLog) -> DataFrame:
-    return codec.decode_events(log.read()).withColumns({name: F.col(name).cast("string") for name in ("key", "value")})
+    """Records that this library has published, as any consumer with the event schema reads them."""
+    texts = log.read().withColumns({name: F.col(name).cast("string") for name in ("key", "value")})
+    return texts.select("headers", "key", "value", F.inline(F.array(F.from_json("value", EVENT))))
 
 
 def ingest_single_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def ingest_single_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_SINGLE_EVENTS_SQL = f"""
 WITH {CHECKED_REQUESTS}
-SELECT request_id, user_id::VARCHAR AS key, {_EVENT_COLUMNS} FROM requests WHERE errors = ''"""
+SELECT request_id, user_id::VARCHAR AS key, {EVENT_COLUMNS} FROM requests WHERE errors = ''"""
 
 
 def ingest_bulk_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def ingest_bulk_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_BULK_EVENTS_SQL = f"""
 WITH {CHECKED_ENVELOPES}
-SELECT envelope_id, position, user_id::VARCHAR AS key, {_EVENT_COLUMNS}
+SELECT envelope_id, position, user_id::VARCHAR AS key, {EVENT_COLUMNS}
 FROM listed_events JOIN envelopes USING (envelope_id) WHERE ok"""
 
 
@@ -72,6 +72,18 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECTED_EVENTS_SQL = f"WITH {CHECKED_REQUESTS} SELECT request_id, errors, payload FROM requests WHERE errors <> ''"
 
 
+def request_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to each single-event request: the event as it is published, or the fields at fault."""
+    return validation.request_receipts(validation.validate_events(read_table(spark, data_dir, "single_requests")))
+
+
+REQUEST_RECEIPTS_SQL = f"""
+WITH {CHECKED_REQUESTS}
+SELECT request_id, if(errors = '', 'ok', 'rejected') AS status,
+       if(errors = '', to_json(struct_pack({EVENT_COLUMNS}))::VARCHAR, NULL) AS event, nullif(errors, '') AS errors
+FROM requests"""
+
+
 def bulk_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bulk envelope's status and the number of events accepted from it."""
     return validation.envelope_receipts(validation.validate_envelopes(read_table(spark, data_dir, "bulk_requests")))
@@ -82,13 +94,37 @@ WITH {CHECKED_ENVELOPES}
 SELECT envelope_id, if(ok, 'ok', 'rejected') AS status, if(ok, size, 0)::INT AS accepted FROM envelopes"""
 
 
+def request_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and kind of request: the volume, the share rejected and the busiest second, to size the ingest tier."""
+    return intake.request_traffic(
+        validation.validate_events(read_table(spark, data_dir, "single_requests")),
+        validation.validate_envelopes(read_table(spark, data_dir, "bulk_requests")),
+    )
+
+
+REQUEST_TRAFFIC_SQL = f"""
+WITH {CHECKED_REQUESTS}, {CHECKED_ENVELOPES},
+received AS (
+  SELECT 'single' AS kind, received_at, errors = '' AS ok, 1 AS size FROM requests
+  UNION ALL SELECT 'bulk', received_at, ok, size FROM envelopes JOIN bulk_requests USING (envelope_id)
+), paced AS (
+  SELECT *, count(*) OVER same_second AS second_requests, sum(if(ok, size, 0)) OVER same_second AS second_events
+  FROM received WINDOW same_second AS (PARTITION BY kind, {floored("epoch_us(received_at)", 1_000_000)})
+)
+SELECT {floored("epoch_us(received_at)", 3_600_000_000)} // 1000 AS hour_ms, kind, count(*) AS requests,
+       count(*) FILTER (NOT ok) AS rejected, sum(if(ok, size, 0))::BIGINT AS accepted_events,
+       max(second_requests) AS peak_second_requests, max(second_events)::BIGINT AS peak_second_events,
+       count(*) FILTER (NOT ok) / count(*) AS rejected_share
+FROM paced GROUP BY hour_ms, kind"""
+
+
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained log in batch and mark its unreadable records, whose bytes the stored replay keeps."""
     log = FolderLog(spark, table_path(data_dir, "topic_records"))
     return ingest.replay_log(log, Scratch(spark, "replay") / "events").drop("raw_value")
 
 
-DECODE_EVENTS_SQL = f"WITH {DECODED} SELECT partition_id, log_offset, {_EVENT_COLUMNS}, corrupt FROM decoded"
+DECODE_EVENTS_SQL = f"WITH {DECODED} SELECT partition_id, log_offset, {EVENT_COLUMNS}, corrupt FROM decoded"
 
 
 def republish_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +135,7 @@ def republish_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPUBLISH_LAKE_EVENTS_SQL = f"""
-SELECT user_id::VARCHAR AS key, to_json(struct_pack({_EVENT_COLUMNS}))::VARCHAR AS value, {_EVENT_COLUMNS}
+SELECT user_id::VARCHAR AS key, to_json(struct_pack({EVENT_COLUMNS}))::VARCHAR AS value, {EVENT_COLUMNS}
 FROM lake_events WHERE user_id IS NOT NULL"""
 
 
@@ -115,7 +151,7 @@ def land_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAND_EVENT_STREAM_SQL = f"""
 WITH {DECODED}
-SELECT 'index' AS sink, {_EVENT_COLUMNS} FROM decoded
+SELECT 'index' AS sink, {EVENT_COLUMNS} FROM decoded
 UNION ALL SELECT 'lake', user_id, item_id, nullif(event_type, ''), "timestamp", session_id FROM decoded"""
 
 
@@ -128,7 +164,7 @@ def index_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read().select(*EVENT_FIELDS)
 
 
-INDEX_EVENT_STREAM_SQL = f"WITH {DECODED} SELECT {_EVENT_COLUMNS} FROM decoded"
+INDEX_EVENT_STREAM_SQL = f"WITH {DECODED} SELECT {EVENT_COLUMNS} FROM decoded"
 
 
 def requests_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +181,7 @@ def requests_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUESTS_TO_SESSIONS_SQL = f"""
 WITH {CHECKED_REQUESTS}, {CHECKED_ENVELOPES},
 accepted AS (
-  SELECT {_EVENT_COLUMNS} FROM requests WHERE errors = ''
-  UNION ALL SELECT {_EVENT_COLUMNS} FROM listed_events JOIN envelopes USING (envelope_id) WHERE ok
+  SELECT {EVENT_COLUMNS} FROM requests WHERE errors = ''
+  UNION ALL SELECT {EVENT_COLUMNS} FROM listed_events JOIN envelopes USING (envelope_id) WHERE ok
 ), {sessions_of("accepted")}
 SELECT * FROM sessions"""

@@ -15,7 +15,8 @@ from footfall.streaming.live import LiveJob
 from footfall.streaming.sessions import LiveDedupe, LiveSessions
 from footfall.streaming.timeliness import LateEventWatch
 
-_TIMELY = f'{DECODED}, timely AS (SELECT * FROM decoded WHERE "timestamp" BETWEEN sent_ms - 600000 AND sent_ms + 600000)'
+_TIMELY = f"""{DECODED},
+timely AS (SELECT * FROM decoded WHERE "timestamp" BETWEEN sent_ms - 600000 AND sent_ms + 600000)"""
 
 
 def _drain_log(job: type[LiveJob], spark: SparkSession, data_dir: str) -> DataFrame:

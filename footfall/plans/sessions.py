@@ -247,9 +247,7 @@ FROM spread GROUP BY user_id"""
 
 def session_change_feed(spark: SparkSession, data_dir: str, since: Moment = "2026-06-08") -> DataFrame:
     """The session rows that the events landed from ``since`` on insert, update or delete."""
-    lake = read_events(spark, data_dir)
-    earlier = lake.where(F.col("landed_at") < F.lit(utc(since)))
-    return session_upkeep.session_changes(sessions.build_sessions(earlier), sessions.build_sessions(lake))
+    return session_upkeep.session_changes(read_events(spark, data_dir), F.col("landed_at") >= F.lit(utc(since)))
 
 
 SESSION_CHANGE_FEED_SQL = f"""

@@ -3,6 +3,8 @@
 They say what a result is as plainly as SQL can, with no regard for skew or cost.
 """
 
+EVENT_COLUMNS = 'user_id, item_id, event_type, "timestamp", session_id'
+
 
 def floored(value: str, width: int) -> str:
     """SQL for the greatest multiple of ``width`` that is not above ``value``."""

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import Moment, utc
 from footfall.jobs import lake_upkeep
-from footfall.operators import exports, quality
+from footfall.operators import exports, intake, quality
+from footfall.plans.shared_sql import EVENT_COLUMNS
 from footfall.sources.dataset import read_events, read_table, table_path
 from footfall.sources.storage import Scratch
 from footfall.sources.tables import FolderTable
 
-_EVENT_COLUMNS = 'user_id, item_id, event_type, "timestamp", session_id'
-
 
 def _export_integer(position: str) -> str:
     cell = f"cells[{position}]"
@@ -98,7 +97,7 @@ def dedupe_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_LAKE_EVENTS_SQL = f"""
-SELECT {_EVENT_COLUMNS}, count(*) AS copies, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+SELECT {EVENT_COLUMNS}, count(*) AS copies, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
 FROM lake_events GROUP BY ALL"""
 
 
@@ -110,7 +109,7 @@ def reconcile_lake_index(spark: SparkSession, data_dir: str, index_emptied_at: M
 
 RECONCILE_LAKE_INDEX_SQL = f"""
 WITH copies AS (
-  SELECT {_EVENT_COLUMNS}, count(landed_at) AS lake_copies, count(doc_id) AS index_copies
+  SELECT {EVENT_COLUMNS}, count(landed_at) AS lake_copies, count(doc_id) AS index_copies
   FROM (FROM lake_events WHERE landed_at > TIMESTAMPTZ '2026-06-08 00:00:00+00' UNION ALL BY NAME FROM index_documents)
   GROUP BY ALL
 )
@@ -132,10 +131,26 @@ SELECT make_timestamp(epoch_us(landed_at))::DATE AS landed_date, count(*) AS eve
        count(*) FILTER (least(user_id, item_id) < -2147483648 OR greatest(user_id, item_id) > 2147483647) AS wide_id,
        count(*) FILTER ("timestamp"::HUGEINT * 1000 < epoch_us(landed_at) - 3600000000) AS late,
        count(*) FILTER ("timestamp"::HUGEINT * 1000 > epoch_us(landed_at)) AS early,
-       count(*) - count(DISTINCT struct_pack({_EVENT_COLUMNS})) AS repeats
+       count(*) - count(DISTINCT struct_pack({EVENT_COLUMNS})) AS repeats
 FROM lake_events GROUP BY landed_date"""
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh the lake is: the seconds within which 50, 95 and 99% of each day's events had landed."""
+    return intake.landing_delays(read_events(spark, data_dir))
+
+
+LANDING_DELAYS_SQL = """
+WITH delays AS (
+  SELECT make_timestamp(epoch_us(landed_at))::DATE AS landed_date,
+         ((greatest(epoch_us(landed_at) // 1000 - "timestamp"::HUGEINT, 0) + 999) // 1000)::BIGINT AS delay
+  FROM lake_events WHERE "timestamp" IS NOT NULL
+), days AS (SELECT landed_date, count(*) AS events, list(delay ORDER BY delay) AS sorted FROM delays GROUP BY ALL)
+SELECT landed_date, events, sorted[(events * 50 + 99) // 100] AS p50_seconds,
+       sorted[(events * 95 + 99) // 100] AS p95_seconds, sorted[(events * 99 + 99) // 100] AS p99_seconds
+FROM days"""
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets missing from the log, which the landing stream passes over without a word."""
     return quality.offset_gaps(read_table(spark, data_dir, "topic_records"))

@@ -6,8 +6,12 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing, without sorting the large side, wherever the other side's partitions turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the legacy format, this one has statistics, so a refresh can skip files by landed_at.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording each expression's Python call site slows down the planning of every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

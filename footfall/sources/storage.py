@@ -58,6 +58,7 @@ class Location:
 
     def rename(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"Could not create {target.uri}; is another job writing there?")
 

@@ -1,7 +1,7 @@
 """Tables that jobs can write to again and again, with each write taking effect wholly or not at all."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from footfall.sources.storage import Location
 # After this many upserts a folder table is rewritten in one piece, which bounds the cost of reading it.
 MAX_PENDING_UPSERTS = 16
 
+# Commit markers are filed in folders of this many, so a stream that has run for months still finds its last one fast.
+MARKERS_PER_FOLDER = 1000
+
 
 class Sink(Protocol):
     """A table that takes new rows.
@@ -47,7 +50,7 @@ class FolderTable:
     """A :class:`Table` of Parquet files, for one writer and any number of readers.
 
     Every write goes to a folder of its own, ``commit=<number>-<kind>-<random>``, and counts once a small file of
-    that name, holding the cursor, appears in ``_commits``. Nothing is overwritten or removed, so a failed write
+    that name, holding the cursor, appears under ``_commits``. Nothing is overwritten or removed, so a failed write
     leaves the table as it was and a running reader is never disturbed. :meth:`obsolete_folders` tells a
     retention policy what it may expire.
     """
@@ -55,7 +58,7 @@ class FolderTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
         self._spark = spark
         self._root = Location(spark, path)
-        self._commits = self._root / "_commits"
+        self._markers = self._root / "_commits"
         self._schema = schema
         self._key = tuple(key)
 
@@ -73,8 +76,8 @@ class FolderTable:
         return rows.select(*self._schema.names)
 
     def cursor(self) -> str:
-        last = next(self._commits.names_backwards(), None)
-        return (self._commits / last).read_text() if last else ""
+        last = self._last_commit()
+        return self._marker(last).read_text() if last else ""
 
     def append(self, rows: DataFrame, cursor: str = "") -> None:
         self._commit(rows, "append", cursor)
@@ -92,14 +95,24 @@ class FolderTable:
     def obsolete_folders(self) -> list[str]:
         """The folders of finished writes that a later write has replaced."""
         live = set(self._live_commits())
-        return [self._folder(name) for name in self._commits.names_backwards() if name not in live]
+        return [self._folder(name) for name in self._commits_backwards() if name not in live]
 
     def _folder(self, commit: str) -> str:
         return f"{self._root.uri}/commit={commit}"
 
+    def _marker(self, commit: str) -> Location:
+        return self._markers / f"{_number(commit) // MARKERS_PER_FOLDER:012d}/{commit}"
+
+    def _commits_backwards(self) -> Iterator[str]:
+        for folder in self._markers.names_backwards():
+            yield from (self._markers / folder).names_backwards()
+
+    def _last_commit(self) -> str | None:
+        return next(self._commits_backwards(), None)
+
     def _live_commits(self) -> list[str]:
         live = []
-        for name in self._commits.names_backwards():
+        for name in self._commits_backwards():
             live.append(name)
             if "-replace-" in name:
                 break
@@ -110,14 +123,16 @@ class FolderTable:
         return reader.parquet(*[self._folder(name) for name in commits])
 
     def _commit(self, rows: DataFrame, kind: str, cursor: str) -> None:
-        last = next(self._commits.names_backwards(), None)
-        number = int(last.split("-")[0]) + 1 if last else 1
-        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
+        last = self._last_commit()
+        name = f"{_number(last) + 1 if last else 1:012d}-{kind}-{uuid.uuid4().hex}"
         rows.select(*self._schema.names).write.parquet(self._folder(name))
 
-        marker = Location(self._spark, self._folder(name)) / "_cursor"
-        marker.write_text(cursor)
-        self._commits.make_folder()
-        if next(self._commits.names_backwards(), None) != last:
+        draft = Location(self._spark, f"{self._folder(name)}/_cursor")
+        draft.write_text(cursor)
+        if self._last_commit() != last:
             raise RuntimeError(f"Another job wrote to {self._root.uri} in the meantime; this write was not applied")
-        marker.rename(self._commits / name)
+        draft.rename(self._marker(name))
+
+
+def _number(commit: str) -> int:
+    return int(commit.partition("-")[0])

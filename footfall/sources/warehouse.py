@@ -14,8 +14,8 @@ from footfall.sources.tables import FolderTable, Table
 
 DEFAULT_TABLE = "sessions"
 
-# A session id is at most 40 characters and a cursor at most 80. Without a length some databases choose CLOB.
-_TEXT_COLUMN = "VARCHAR(128)"
+# A session id is at most 40 characters and a cursor at most 130. Without a length some databases choose CLOB.
+_TEXT_COLUMN = "VARCHAR(255)"
 
 
 class JdbcTable:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.sources.tables import FolderTable
-from footfall.streaming.runtime import DRAIN
+from footfall.streaming.runtime import DRAIN, supervise
 
 
 class LiveJob(ABC):
@@ -30,7 +30,7 @@ class LiveJob(ABC):
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(stream, DRAIN).awaitTermination()
+        supervise([self.start(stream, DRAIN)])
         return self.result()
 
     @abstractmethod

@@ -23,6 +23,10 @@ STREAM_SETTINGS = {
 }
 
 
+class RecordsTooLate(RuntimeError):
+    """Records arrived behind a watermark, so a live result lacks them."""
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str) -> StreamingQuery:
     """Start a query that runs a batch ``every`` interval, such as ``"5 seconds"``, or drains its input."""
     trigger = {"availableNow": True} if every == DRAIN else {"processingTime": every}
@@ -61,15 +65,18 @@ def start_files(stream: DataFrame, path: str, checkpoint: str, every: str) -> St
     return start(stream.sparkSession, writer, checkpoint, every)
 
 
-def supervise(queries: Sequence[StreamingQuery], draining: bool = False, poll_seconds: float = 0.5) -> None:
+def supervise(queries: Sequence[StreamingQuery], draining: bool = False, poll_seconds: float = 5) -> None:
     """Wait for the queries of one job, and stop them all as soon as one stops or fails. A failure is raised.
 
-    Queries that are ``draining`` stop by themselves, so then only a failure cuts the others short.
+    Queries that are ``draining`` stop by themselves, so then only a failure cuts the others short. Spark drops records
+    that come behind a watermark without a word; here that counts as a failure too.
     """
     running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(poll_seconds)]
+            for query in queries:
+                _check_nothing_dropped(query)
             if len(running) < len(queries) and not draining:
                 return
     finally:
@@ -77,6 +84,15 @@ def supervise(queries: Sequence[StreamingQuery], draining: bool = False, poll_se
             query.stop()
 
 
+def _check_nothing_dropped(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            raise RecordsTooLate(
+                f"Batch {batch.batchId} held records from behind the watermark, and the result lacks them. "
+                "Restart to go on without them, or start anew with a greater allowance for the log's disorder."
+            )
+
+
 def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The rows that a stateful query holds as of its last finished batch."""
     return spark.read.format("statestore").load(hadoop_uri(checkpoint)).select("value.*")

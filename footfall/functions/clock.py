@@ -36,11 +36,6 @@ def epoch_ms(moment: Moment) -> int:
     return (utc(moment) - _EPOCH) // timedelta(milliseconds=1)
 
 
-def from_epoch_us(micros: int) -> datetime:
-    """Epoch microseconds as an aware datetime."""
-    return _EPOCH + timedelta(microseconds=micros)
-
-
 def period_number(value: Column | str, width: int) -> Column:
     """The floor of ``value / width``, exact for every 64-bit value."""
     value = _column(value)

@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 import sys
+import textwrap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from footfall.functions.clock import SECOND_MS, epoch_ms
 from footfall.jobs import ingest, lake_upkeep, session_load
 from footfall.jobs.settings import Settings, SettingsError
 from footfall.operators import panels, session_reports
-from footfall.plans.catalog import QUERIES
+from footfall.plans.catalog import QUERIES, date_parameters
 from footfall.schemas import BULK_REQUEST, LAKE_EVENT, SESSION, SESSION_GAP_MS, SINGLE_REQUEST, WAREHOUSE_SESSION
 from footfall.session import build_session
 from footfall.sources.event_log import EventLog, open_log
@@ -34,7 +35,7 @@ from footfall.streaming.ingest import LiveIngest
 from footfall.streaming.live import LiveJob
 from footfall.streaming.runtime import DRAIN, supervise
 from footfall.streaming.sessions import LiveDedupe, LiveSessions, LiveSessionTable
-from footfall.streaming.timeliness import LateEventWatch
+from footfall.streaming.timeliness import LOG_DISORDER_MS, LateEventWatch
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +50,7 @@ LOG_FOLLOWERS = {
     "late-events": LateEventWatch,
     "cart-outcomes": LiveCartOutcomes,
 }
+NEED_ORDER = (live_panels.TrendingItemsPanel, LiveSessions, LiveDedupe, LiveCartOutcomes)
 PANELS = {
     "event-types": panels.event_type_breakdown,
     "events-over-time": panels.events_over_time,
@@ -80,8 +82,11 @@ class Context:
         table, options = self.settings.get("WAREHOUSE_TABLE", DEFAULT_TABLE), self.settings.options("WAREHOUSE_OPTIONS")
         return open_warehouse(self.spark, self.settings["WAREHOUSE"], table, schema, options)
 
+    def milliseconds(self, seconds_key: str, default_ms: int) -> int:
+        return self.settings.positive(seconds_key, default_ms // SECOND_MS) * SECOND_MS
+
     def gap_ms(self) -> int:
-        return self.settings.positive("GAP_SECONDS", SESSION_GAP_MS // SECOND_MS) * SECOND_MS
+        return self.milliseconds("GAP_SECONDS", SESSION_GAP_MS)
 
     def follow(self, job: LiveJob, stream: DataFrame) -> None:
         supervise([job.start(stream, DRAIN if self.settings.flag("DRAIN") else self.settings.get("EVERY"))])
@@ -218,7 +223,7 @@ def _refresh_sessions(context: Context) -> None:
 @job("backfill-sessions", "LAKE", "WAREHOUSE", "START_DATE", "END_DATE")
 def _backfill_sessions(context: Context) -> None:
     """Rebuild the sessions of all users active in a range of UTC days. Optional: GAP_SECONDS."""
-    days = context.settings["START_DATE"], context.settings["END_DATE"]
+    days = context.settings.moment("START_DATE"), context.settings.moment("END_DATE")
     session_load.backfill_sessions(context.lake(), context.warehouse(), *days, context.gap_ms())
 
 
@@ -246,7 +251,7 @@ def _verify(context: Context) -> None:
 @job("report", "NAME", "WAREHOUSE")
 def _report(context: Context) -> None:
     """Report on the warehouse. NAME: top-users, durations, funnel or engaged. Optional: AS_OF, OUTPUT."""
-    as_of_ms = epoch_ms(context.settings.get("AS_OF") or datetime.now(timezone.utc))
+    as_of_ms = epoch_ms(context.settings.moment("AS_OF") or datetime.now(timezone.utc))
     reports = {
         "top-users": session_reports.top_users,
         "durations": session_reports.duration_distribution,
@@ -264,9 +269,14 @@ def _panel(context: Context) -> None:
 
 @job("live", "NAME", "EVENT_LOG", "FOLDER")
 def _live(context: Context) -> None:
-    """Follow the log. NAME: a panel, trending-items, sessions, dedupe, late-events or cart-outcomes."""
-    follower = LOG_FOLLOWERS[context.settings.choice("NAME", LOG_FOLLOWERS)]
-    context.follow(follower(context.spark, context.settings["FOLDER"]), context.records())
+    """Follow the log. NAME: a panel, trending-items, sessions, dedupe, late-events or cart-outcomes.
+
+    Optional: START, EVERY, DRAIN, and DISORDER_SECONDS, how far one partition of the log may lag behind another.
+    """
+    follower, options = LOG_FOLLOWERS[context.settings.choice("NAME", LOG_FOLLOWERS)], {}
+    if follower in NEED_ORDER:
+        options["log_disorder_ms"] = context.milliseconds("DISORDER_SECONDS", LOG_DISORDER_MS)
+    context.follow(follower(context.spark, context.settings["FOLDER"], **options), context.records())
 
 
 @job("live-result", "NAME", "FOLDER")
@@ -278,22 +288,39 @@ def _live_result(context: Context) -> None:
 
 @job("query", "NAME", "DATA_DIR")
 def _query(context: Context) -> None:
-    """Run a ready-made query over a folder of tables. Optional: OUTPUT."""
-    context.deliver(QUERIES[context.settings.choice("NAME", QUERIES)](context.spark, context.settings["DATA_DIR"]))
+    """Run a ready-made query over a folder of tables. Optional: OUTPUT, and the date that the query takes, if any."""
+    name = context.settings.choice("NAME", QUERIES)
+    given = {parameter: context.settings.moment(parameter.upper()) for parameter in date_parameters(name)}
+    dates = {parameter: moment for parameter, moment in given.items() if moment}
+    context.deliver(QUERIES[name](context.spark, context.settings["DATA_DIR"], **dates))
 
 
 def usage() -> str:
     """The list of jobs with their required settings."""
-    jobs = [f"  {name} {' '.join(entry.required)}\n      {inspect.getdoc(entry.run)}" for name, entry in JOBS.items()]
-    return "\n".join(["usage: footfall JOB [KEY=VALUE ...]", "Settings not given are read from the environment.", *jobs])
+    lines = ["usage: footfall JOB [KEY=VALUE ...] | --queries", "Settings not given are read from the environment."]
+    return "\n".join(lines + [_described([name, *entry.required], entry.run) for name, entry in JOBS.items()])
+
+
+def query_list() -> str:
+    """The list of ready-made queries with their dates' defaults."""
+    entries = []
+    for name, query in QUERIES.items():
+        dates = [f"[{parameter.upper()}={default}]" for parameter, default in date_parameters(name).items()]
+        entries.append(_described([name, *dates], query))
+    return "\n".join(entries)
+
+
+def _described(words: Sequence[str], function: Callable) -> str:
+    text = " ".join(inspect.getdoc(function).split())
+    return f"  {' '.join(words)}\n" + textwrap.indent(textwrap.fill(text, 110), " " * 6)
 
 
 def main(arguments: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> int:
     """Run one job and return its exit status."""
     name, *given = (sys.argv[1:] if arguments is None else arguments) or [""]
     if name not in JOBS:
-        print(usage())
-        return 0 if name in ("-h", "--help") else 2
+        print(query_list() if name == "--queries" else usage())
+        return 0 if name in ("-h", "--help", "--queries") else 2
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)

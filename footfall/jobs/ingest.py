@@ -78,8 +78,7 @@ def republish(events: DataFrame, log: EventLog) -> None:
 
 def replay_log(log: EventLog, path: str) -> DataFrame:
     """Decode all retained records into a new Parquet folder and return it. Corrupt ones keep their ``raw_value``."""
-    decoded = decode_events(log.read()).select(
-        "partition_id", "log_offset", *EVENT_FIELDS, "corrupt", F.when(F.col("corrupt"), F.col("value")).alias("raw_value")
-    )
+    raw_value = F.when(F.col("corrupt"), F.col("value")).alias("raw_value")
+    decoded = decode_events(log.read()).select("partition_id", "log_offset", *EVENT_FIELDS, "corrupt", raw_value)
     decoded.write.parquet(hadoop_uri(path))
     return read_parquet(decoded.sparkSession, path, decoded.schema)

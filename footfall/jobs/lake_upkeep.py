@@ -126,16 +126,12 @@ def compact_lake(
 
 def _with_origin(spark: SparkSession, lake_path: str) -> DataFrame:
     """A lake's rows with the file and the position that each comes from."""
-    return (
-        read_parquet(spark, lake_path, LAKE_EVENT)
-        .select(
-            *LAKE_EVENT.names,
-            F.xxhash64("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("bytes"),
-            F.col("_metadata.row_index").alias("row"),
-        )
-        .withColumn("event_type", F.nullif("event_type", F.lit("")))
-    )
+    origin = [
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("bytes"),
+        F.col("_metadata.row_index").alias("row"),
+    ]
+    return read_lake(spark, lake_path, *origin).withColumn("event_type", F.nullif("event_type", F.lit("")))
 
 
 def _fingerprints(rows: DataFrame) -> Staged:

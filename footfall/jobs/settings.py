@@ -2,6 +2,9 @@
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime
+
+from footfall.functions.clock import utc
 
 
 class SettingsError(ValueError):
@@ -46,6 +49,13 @@ class Settings:
             raise SettingsError(f"{key} must be a positive whole number")
         return int(value)
 
+    def moment(self, key: str) -> datetime | None:
+        """An ISO date or time, taken as UTC unless it names a zone. None if it is not given."""
+        try:
+            return utc(self._values[key]) if key in self._values else None
+        except ValueError:
+            raise SettingsError(f"{key} must be an ISO date or time, such as 2026-06-01") from None
+
     def options(self, key: str) -> dict[str, str]:
         """A JSON object of connector options. It may hold passwords, so errors do not repeat it."""
         try:

@@ -8,6 +8,7 @@ although no step looks at all pairs of items, or of users and items.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import record
 from footfall.functions.metrics import event_weight
 from footfall.operators.browsing import view_trail
 from footfall.operators.sessions import complete_events
@@ -29,27 +30,33 @@ _LAST_TIER = 128
 
 
 def item_links(events: DataFrame) -> DataFrame:
-    """The browsing graph in both directions: ``item_id``, ``other_id``, ``weight`` and the item's total ``strength``."""
+    """The browsing graph in both directions: ``item_id``, ``other_id`` and the ``weight`` of the moves between them."""
     moved = view_trail(events).where(F.col("next_item_id") != F.col("item_id"))
     votes = stage(moved.select("user_id", "item_id", "next_item_id").distinct())
     vote_weight = F.least(F.lit(1.0), VOTES_PER_USER / F.count("*")).alias("weight")
-    forth = F.struct("item_id", F.col("next_item_id").alias("other_id"))
-    back = F.struct(F.col("next_item_id").alias("item_id"), F.col("item_id").alias("other_id"))
-    links = (
+    here, there = F.col("item_id"), F.col("next_item_id")
+    both_ways = F.array(record(item_id=here, other_id=there), record(item_id=there, other_id=here))
+    return (
         lookup(votes, votes.groupBy("user_id").agg(vote_weight), ["user_id"])
-        .select(F.inline(F.array(forth, back)), "weight")
+        .select(F.inline(both_ways), "weight")
         .groupBy("item_id", "other_id")
         .agg(F.sum("weight").alias("weight"))
     )
-    return lookup(links, links.groupBy("item_id").agg(F.sum("weight").alias("strength")), ["item_id"])
+
+
+def link_strengths(links: DataFrame) -> DataFrame:
+    """Each item's ``strength``, the total weight of its links."""
+    return links.groupBy("item_id").agg(F.sum("weight").alias("strength"))
 
 
 def _link_shares(events: DataFrame, doubt: float = 0) -> DataFrame:
-    share = F.col("weight") / (F.col("strength") + doubt)
-    return stage(item_links(events).select("item_id", "other_id", share.alias("share")))
+    """Each link's ``share`` of its item's strength plus ``doubt``."""
+    links, share = item_links(events), F.col("weight") / (F.col("strength") + doubt)
+    return stage(lookup(links, link_strengths(links), ["item_id"]).select("item_id", "other_id", share.alias("share")))
 
 
 def _strongest(links: DataFrame, count: int) -> DataFrame:
+    """Each item's ``count`` links with the greatest share, numbered in ``place``."""
     return stage(top_per_group(links, ["item_id"], [F.desc("share"), "other_id"], count))
 
 

@@ -24,12 +24,13 @@ def session_traits(events: DataFrame) -> DataFrame:
     ``seconds_per_view`` is the mean pause between views and ``pause_variation`` their deviation over that mean, which
     is near 0 for a timer. ``lone_moves`` counts those of its ``moves`` between items that no other user makes.
     """
-    steps = stage(view_trail(events).where(F.col("next_ms").isNotNull()).drop("copies", "is_entry", "first_purchase_ms"))
     link = ["lower_id", "upper_id"]
-    steps = steps.withColumns(dict(zip(link, [F.least("item_id", "next_item_id"), F.greatest("item_id", "next_item_id")])))
+    ends = [F.least("item_id", "next_item_id").alias(link[0]), F.greatest("item_id", "next_item_id").alias(link[1])]
+    pause_ms = (F.col("next_ms") - F.col("timestamp")).alias("pause_ms")
+    steps = stage(view_trail(events).where(F.col("next_ms").isNotNull()).select(*SESSION_KEY, *ends, pause_ms))
     company = steps.groupBy(*link).agg((F.min("user_id") == F.max("user_id")).alias("lone"))
 
-    pause, moved = (F.col("next_ms") - F.col("timestamp")) / SECOND_MS, F.col("lower_id") != F.col("upper_id")
+    pause, moved = F.col("pause_ms") / SECOND_MS, F.col("lower_id") != F.col("upper_id")
     has_rhythm = F.count("*") >= MIN_PAUSES
     browsing = (
         lookup(steps, company, link)

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.models.affinity import item_links
+from footfall.models.affinity import item_links, link_strengths
 from footfall.operators.sessions import complete_events
 from footfall.operators.skew import lookup
 from footfall.schemas import VIEW
 from footfall.sources.storage import Staged
 
+# Far below any real difference in gain. It settles ties in favour of staying, and otherwise by a hash.
+_TIE_MARGIN = 1e-9
 
-def item_communities(events: DataFrame, tolerance: float = 0.01, max_iterations: int = 20) -> DataFrame:
+
+def item_communities(events: DataFrame, tolerance: float = 0.02, max_iterations: int = 20) -> DataFrame:
     """Every viewed item's browsing community, named by its smallest item, and the share of its links that stay inside.
 
     Items repeatedly move to the neighbouring community that raises modularity most, as in the first phase of the
-    Louvain method (Blondel et al., 2008). Unlike plain label propagation, this charges for a community's size, so
-    bestsellers do not pull the whole catalogue together. It stops once a step raises modularity by under ``tolerance``.
+    Louvain method (Blondel et al., 2008). Unlike plain label propagation, this charges for a community's size. The
+    search stops once a step has raised modularity by less than ``tolerance``.
     """
-    links = Staged(item_links(events), weight=F.sum("weight"))
-    members = Staged(links.rows.select("item_id", "strength", F.col("item_id").alias("community")).distinct())
+    with Staged(_discount_popularity(item_links(events))) as discounted:
+        strengths = link_strengths(discounted.rows)
+        links = Staged(lookup(discounted.rows, strengths, ["item_id"]), weight=F.sum("weight"))
+        members = Staged(strengths.withColumn("community", F.col("item_id")))
     modularity = -1.0
     for iteration in range(max_iterations if links.count else 0):
         with members:
@@ -44,8 +49,20 @@ def item_communities(events: DataFrame, tolerance: float = 0.01, max_iterations:
     )
 
 
+def _discount_popularity(links: DataFrame) -> DataFrame:
+    """Weigh each link against the strengths of its ends, so that a bestseller does not pull the catalogue together."""
+    strengths = link_strengths(links)
+    both = lookup(lookup(links, strengths, ["item_id"]), strengths.toDF("other_id", "other_strength"), ["other_id"])
+    weight = F.col("weight") / F.sqrt(F.col("strength") * F.col("other_strength"))
+    return both.select("item_id", "other_id", weight.alias("weight"))
+
+
 def _move_items(links: DataFrame, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    """One parallel step of local moving. A quarter of the items sit it out, or neighbours would swap places forever."""
+    """One parallel step of local moving, with each item's part of the modularity from before it.
+
+    Both ``links`` and ``members`` carry the ``strength`` of their ``item_id``. Half of the moves into a smaller
+    community are put off, or neighbours would swap places forever.
+    """
     placed = lookup(members, members.groupBy("community").agg(F.sum("strength").alias("volume")), ["community"])
     offered = lookup(links, placed.select(F.col("item_id").alias("other_id"), "community", "volume"), ["other_id"])
     staying = placed.select("item_id", "strength", "community", "volume", F.lit(0.0).alias("weight"))
@@ -58,15 +75,14 @@ def _move_items(links: DataFrame, members: DataFrame, total_weight: float, seed:
             F.bool_or(F.col("other_id").isNull()).alias("is_home"),
         )
     )
-    strength, is_home = F.col("strength"), F.col("is_home")
-    others_volume = F.col("volume") - F.when(is_home, strength).otherwise(0)
-    tie_break = F.when(is_home, 1).otherwise(F.pmod(F.xxhash64("community"), F.lit(1000)) / 1000) * 1e-6
-    gain = F.col("weight") - strength * others_volume / total_weight + tie_break
-    home, best = F.max(F.when(is_home, F.col("community"))), F.max_by("community", gain)
-    modularity_share = (F.col("weight") - strength * F.col("volume") / total_weight) / total_weight
-    sits_out = F.pmod(F.xxhash64(F.lit(seed), "item_id"), F.lit(4)) == 0
+    weight, strength, volume, is_home = map(F.col, ("weight", "strength", "volume", "is_home"))
+    others_volume = volume - F.when(is_home, strength).otherwise(0)
+    tie_break = F.when(is_home, 1).otherwise(F.pmod(F.xxhash64("community"), F.lit(2**20)) / 2**20) * _TIE_MARGIN
+    gain = weight - strength * others_volume / total_weight + tie_break
+    goes_up = F.max_by(volume, gain) > F.max_by(volume, is_home)
+    moves = goes_up | (F.xxhash64(F.lit(seed), "item_id") < 0)
     return options.groupBy("item_id").agg(
         F.max(strength).alias("strength"),
-        F.when(sits_out, home).otherwise(best).alias("community"),
-        F.sum(F.when(is_home, modularity_share)).alias("modularity_before"),
+        F.when(moves, F.max_by("community", gain)).otherwise(F.max_by("community", is_home)).alias("community"),
+        (F.max_by(weight - strength * volume / total_weight, is_home) / total_weight).alias("modularity_before"),
     )

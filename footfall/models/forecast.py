@@ -18,9 +18,11 @@ def forecast_week(lake: DataFrame, start_ms: int, history_weeks: int = 6) -> Dat
     first_ms, end_ms = start_ms - history_weeks * WEEK_MS, start_ms + WEEK_MS
     landed = F.col("landed_at")
     rows = lake.where((landed >= F.timestamp_millis(F.lit(first_ms))) & (landed < F.timestamp_millis(F.lit(end_ms))))
-    arrivals = rows.select(period_number(F.unix_millis(landed) - start_ms, HOUR_MS).alias("hour"), F.lit(1).alias("rows"))
-    calendar = lake.sparkSession.range(-history_weeks * _WEEK_HOURS, _WEEK_HOURS, numPartitions=1).withColumn("rows", F.lit(0))
-    hours = arrivals.union(calendar).groupBy("hour").agg(F.sum("rows").alias("actual"))
+    arrivals = rows.select(period_number(F.unix_millis(landed) - start_ms, HOUR_MS).alias("hour"), landed)
+    calendar = lake.sparkSession.range(-history_weeks * _WEEK_HOURS, _WEEK_HOURS, numPartitions=1).toDF("hour")
+    hours = (
+        arrivals.unionByName(calendar, allowMissingColumns=True).groupBy("hour").agg(F.count(landed).alias("actual"))
+    )
 
     hour, day = F.col("hour"), period_number("hour", 24)
     learned_from = (hour < 0) & (F.col("day_rows") > 0)

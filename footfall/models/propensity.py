@@ -73,7 +73,8 @@ def purchase_propensity(events: DataFrame, cutoff_ms: int) -> DataFrame:
         F.log1p(seconds_between("session_start", "added_ms")),
     ]
     added = F.col("added_ms")
-    fit = fit_logistic(carts.where(added < cutoff_ms), features, F.coalesce("last_bought_before_cutoff_ms", added) > added)
+    known_to_be_bought = F.coalesce("last_bought_before_cutoff_ms", added) > added
+    fit = fit_logistic(carts.where(added < cutoff_ms), features, known_to_be_bought)
     return carts.where(added >= cutoff_ms).select(
         "user_id",
         "added_ms",

@@ -82,9 +82,8 @@ def frequent_carts(events: DataFrame, min_users: int = 3) -> DataFrame:
 
 def _single_items(baskets: DataFrame, owners: DataFrame, owner_key: tuple[str, ...]) -> DataFrame:
     """Holdings of one item each. ``owner`` identifies the basket's owner and sorts by the ``size`` in ``owners``."""
-    return lookup(baskets, owners, owner_key).select(
-        *SESSION_KEY, F.struct("size", *owner_key).alias("owner"), F.array().cast("array<long>").alias("prefix"), "item_id"
-    )
+    owner, no_items = F.struct("size", *owner_key).alias("owner"), F.array().cast("array<long>")
+    return lookup(baskets, owners, owner_key).select(*SESSION_KEY, owner, no_items.alias("prefix"), "item_id")
 
 
 def _frequent(holdings: DataFrame, min_owners: int) -> DataFrame:

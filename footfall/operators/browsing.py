@@ -11,7 +11,7 @@ from footfall.operators.sessions import (
     SESSION_KEY,
     SLOT_KEY,
     SORTING_SLOT_MS,
-    has_user_and_time,
+    complete_events,
     number_spans,
     slot_spans,
 )
@@ -29,12 +29,34 @@ def view_trail(events: DataFrame) -> DataFrame:
     Views are sorted per user and slot, never per session, because a crawler's session has no end. Each slot's span
     carries its first view, which gives the slot before it the successor of its last.
     """
-    is_view = is_type(VIEW) & F.col("item_id").isNotNull()
-    view = F.struct("timestamp", "item_id")
-    measures = [F.min(F.when(is_view, view)).alias("first_view"), F.min(time_of(PURCHASE)).alias("first_purchase_ms")]
+    in_slot = Window.partitionBy(*SLOT_KEY).orderBy("timestamp", "item_id")
+    views = (
+        complete_events(events, VIEW)
+        .groupBy("user_id", "timestamp", "item_id")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("slot", period_number("timestamp", SORTING_SLOT_MS))
+        .withColumns({"next_ms": F.lead("timestamp").over(in_slot), "next_item_id": F.lead("item_id").over(in_slot)})
+    )
+    # The window has left the views partitioned and sorted by slot, so the join neither shuffles nor sorts them again.
+    return views.join(_viewing_slots(events), list(SLOT_KEY), "left").select(
+        *SESSION_KEY,
+        "timestamp",
+        "item_id",
+        "copies",
+        F.struct("timestamp", "item_id").eqNullSafe(F.col("entry_view")).alias("is_entry"),
+        F.coalesce("next_item_id", "view_after_slot.item_id").alias("next_item_id"),
+        F.coalesce("next_ms", "view_after_slot.timestamp").alias("next_ms"),
+        "first_purchase_ms",
+    )
+
+
+def _viewing_slots(events: DataFrame) -> DataFrame:
+    """For each user and slot with views, what these views need to know about the rest of their session."""
+    view = F.when(is_type(VIEW) & F.col("item_id").isNotNull(), F.struct("timestamp", "item_id"))
+    measures = [F.min(view).alias("first_view"), F.min(time_of(PURCHASE)).alias("first_purchase_ms")]
     session = Window.partitionBy(*SESSION_KEY).orderBy("slot")
     whole_session = session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slots = (
+    return (
         number_spans(slot_spans(events, measures, SORTING_SLOT_MS))
         .withColumn("first_purchase_ms", F.min("first_purchase_ms").over(whole_session))
         .where(F.col("first_view").isNotNull())
@@ -42,31 +64,10 @@ def view_trail(events: DataFrame) -> DataFrame:
             *SLOT_KEY,
             "session_number",
             "first_purchase_ms",
-            F.lag("slot").over(session).isNull().alias("first_slot"),
+            F.when(F.lag("slot").over(session).isNull(), F.col("first_view")).alias("entry_view"),
             F.lead("first_view").over(session).alias("view_after_slot"),
         )
     )
-    views = (
-        events.where(is_view & has_user_and_time())
-        .groupBy("user_id", "timestamp", "item_id")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slot", period_number("timestamp", SORTING_SLOT_MS))
-    )
-    in_slot = Window.partitionBy(*SLOT_KEY).orderBy("timestamp", "item_id")
-
-    def following(field: str) -> Column:
-        return F.coalesce(F.lead(field).over(in_slot), F.col("view_after_slot")[field])
-
-    return views.join(slots, list(SLOT_KEY), "left").select(
-        *SESSION_KEY,
-        "timestamp",
-        "item_id",
-        "copies",
-        (F.col("first_slot") & F.lag("timestamp").over(in_slot).isNull()).alias("is_entry"),
-        following("item_id").alias("next_item_id"),
-        following("timestamp").alias("next_ms"),
-        "first_purchase_ms",
-    )
 
 
 def item_moves(trail: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def item_moves(trail: DataFrame) -> DataFrame:
 
 
 def item_visit_stats(events: DataFrame) -> DataFrame:
-    """Per item: views, sessions that enter on it, leave on it or view nothing else, and the mean time to the next view."""
+    """Per item: views, the sessions that enter on it, leave on it or view nothing else, and the mean stay."""
     is_exit = F.col("next_ms").isNull()
     dwell_ms = F.sum(F.coalesce(F.col("next_ms") - F.col("timestamp"), F.lit(0)))
     return (

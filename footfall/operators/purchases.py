@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, ms_between, period_number, seconds_between
+from footfall.functions.frames import record
 from footfall.functions.metrics import conversion_rate, event_counts, is_type, session_label, time_of
 from footfall.operators.panels import by_views, item_views
 from footfall.operators.sessions import SESSION_KEY, attach_slots, complete_events, session_index
@@ -13,6 +14,9 @@ from footfall.sources.storage import stage
 
 _VIEWS_PER_CHUNK = 100_000
 
+# The kinds of rows on a user's timeline, in their order at equal times, so that both ends of a lookback count.
+_OPENS, _VIEWED, _CLOSES = 0, 1, 2
+
 
 def item_conversion(events: DataFrame) -> DataFrame:
     """Per item: views, cart adds, purchases, distinct viewers and buyers, and the conversion rate."""
@@ -96,7 +100,7 @@ def abandoned_carts(events: DataFrame, recovery_ms: int = WEEK_MS) -> DataFrame:
 
 
 def cart_purchases(events: DataFrame, within_ms: int) -> DataFrame:
-    """Each distinct cart add, with ``purchased_ms``: the user's first purchase of the item in the ``within_ms`` from it."""
+    """Each distinct cart add, with ``purchased_ms``: when the user next bought the item, if ``within_ms`` of it."""
     instants = (
         complete_events(events, CART, PURCHASE)
         .groupBy("user_id", "item_id", "timestamp")
@@ -166,7 +170,7 @@ def purchase_attribution(events: DataFrame, lookback_ms: int = DAY_MS) -> DataFr
 
     def edge(at: str, sign: int) -> Column:
         rate = sign * copies / (F.col("beyond") - F.col("first"))
-        return F.struct(F.col(at).alias("position"), (sign * copies).alias("purchases"), rate.alias("rate"))
+        return record(position=F.col(at), purchases=sign * copies, rate=rate)
 
     changes = (
         ranges.select("user_id", F.inline(F.array(edge("first", 1), edge("beyond", -1))))
@@ -195,10 +199,6 @@ def purchase_attribution(events: DataFrame, lookback_ms: int = DAY_MS) -> DataFr
     )
 
 
-# The kinds of rows on a user's timeline, in their order at equal times, so that both ends of a lookback count.
-_OPENS, _VIEWED, _CLOSES = 0, 1, 2
-
-
 def _numbered_timeline(events: DataFrame, lookback_ms: int) -> DataFrame:
     """Buyers' views and the two ends of each purchase's lookback, with the number of views before each row.
 
@@ -211,9 +211,8 @@ def _numbered_timeline(events: DataFrame, lookback_ms: int) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.lit(_VIEWED).alias("kind"))
     )
     opening_ms = F.coalesce(F.try_subtract("timestamp", F.lit(lookback_ms)), F.lit(-(2**63)))
-    opens = F.struct(opening_ms.alias("timestamp"), F.lit(_OPENS).alias("kind"))
-    closes = F.struct("timestamp", F.lit(_CLOSES).alias("kind"))
-    ends = purchases.select("user_id", "copies", F.col("timestamp").alias("purchase_ms"), F.inline(F.array(opens, closes)))
+    both_ends = F.array(record(timestamp=opening_ms, kind=_OPENS), record(timestamp=F.col("timestamp"), kind=_CLOSES))
+    ends = purchases.select("user_id", "copies", F.col("timestamp").alias("purchase_ms"), F.inline(both_ends))
 
     viewed = F.col("kind") == _VIEWED
     numbered = with_running(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS, SECOND_MS, period_number
+from footfall.functions.frames import record
 from footfall.functions.metrics import client_id, is_type, time_of
 from footfall.operators.sessions import (
     SESSION_KEY,
@@ -54,8 +55,8 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     reached = [F.count_if(F.col("step") == step) for step in (1, 2, 3)]
     rates = [F.lit(None).cast("double"), F.try_divide(reached[1], reached[0]), F.try_divide(reached[2], reached[1])]
     rows = [
-        F.struct(F.lit(step).alias("step"), F.lit(kind).alias("event_type"), n.alias("sessions"), rate.alias("step_rate"))
-        for step, (kind, n, rate) in enumerate(zip(EVENT_TYPES, reached, rates), start=1)
+        record(step=step, event_type=kind, sessions=sessions, step_rate=rate)
+        for step, (kind, sessions, rate) in enumerate(zip(EVENT_TYPES, reached, rates), start=1)
     ]
     return started.unionByName(finished).agg(F.array(*rows).alias("steps")).select(F.inline("steps"))
 
@@ -65,7 +66,7 @@ def gap_sensitivity(events: DataFrame, gaps_minutes: Sequence[int] = GAP_CHOICES
     gaps = sorted(set(gaps_minutes))
     spans = with_pause(slot_spans(events, [F.count("*").alias("events")], gaps[0] * MINUTE_MS))
     numbered = spans.withColumns({f"number_{gap}": session_ordinal(gap * MINUTE_MS) for gap in gaps})
-    choices = [F.struct(F.lit(gap).alias("gap_minutes"), F.col(f"number_{gap}").alias("session_number")) for gap in gaps]
+    choices = [record(gap_minutes=gap, session_number=F.col(f"number_{gap}")) for gap in gaps]
     sessions = (
         numbered.select("user_id", "session_start", "session_end", "events", F.inline(F.array(*choices)))
         .groupBy(*SESSION_KEY, "gap_minutes")

@@ -96,7 +96,8 @@ def score_sessions(sessions: DataFrame, weights: Weights = SCORE_WEIGHTS) -> Dat
 
 def to_session_rows(numbered: DataFrame) -> DataFrame:
     """Give numbered, scored sessions their id and duration, in the layout of the session table."""
-    derived = {"session_id": session_label(), "session_duration_seconds": seconds_between("session_start", "session_end")}
+    duration = seconds_between("session_start", "session_end")
+    derived = {"session_id": session_label(), "session_duration_seconds": duration}
     return numbered.withColumns(derived).select(*SESSION.names)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, period_start, week_start
+from footfall.functions.frames import record
 from footfall.operators.sessions import has_user_and_time
 from footfall.schemas import BYTES, EVENT_TYPES, LONG, layout
 
@@ -42,7 +43,7 @@ def users_by_period(daily: DataFrame) -> DataFrame:
     A day may have several sketches, so late events can be added to a stored set without rebuilding it.
     """
     periods = {"day": F.col("day_ms"), "week": week_start("day_ms"), "all": F.lit(0).cast("long")}
-    rows = [F.struct(F.lit(grain).alias("grain"), start.alias("period_ms")) for grain, start in periods.items()]
+    rows = [record(grain=grain, period_ms=start) for grain, start in periods.items()]
     events = F.sum("events")
     return (
         daily.select(F.inline(F.array(*rows)), "events", "sketch")
@@ -54,7 +55,8 @@ def users_by_period(daily: DataFrame) -> DataFrame:
 def item_reach(events: DataFrame) -> DataFrame:
     """Per item and known type, the events that have a user and an estimate of their distinct users."""
     return (
-        events.where(F.col("event_type").isin(*EVENT_TYPES) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+        events.where(F.col("event_type").isin(*EVENT_TYPES))
+        .where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
         .groupBy("item_id", "event_type")
         .agg(F.count("*").alias("events"), estimate_users(user_sketch(), F.count("*")).alias("users"))
     )

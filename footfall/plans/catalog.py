@@ -13,3 +13,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def date_parameters(name: str) -> dict[str, str]:
+    """The dates that a query takes after ``spark`` and ``data_dir``, such as a cut-off, with their defaults."""
+    _, _, *dates = inspect.signature(QUERIES[name]).parameters.values()
+    return {date.name: date.default for date in dates}

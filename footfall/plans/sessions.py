@@ -275,7 +275,8 @@ WITH fullest AS (
   SELECT * FROM loaded_sessions WHERE user_id IS NOT NULL AND session_start IS NOT NULL AND session_end IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY user_id, session_start, session_end
-    ORDER BY total_events DESC, view_count DESC, addtocart_count DESC, transaction_count DESC, engagement_score DESC) = 1
+    ORDER BY total_events DESC, view_count DESC, addtocart_count DESC, transaction_count DESC, engagement_score DESC
+  ) = 1
 )
 SELECT * REPLACE (user_id || '_' || row_number() OVER (PARTITION BY user_id ORDER BY session_start) AS session_id,
                   (session_end::HUGEINT - session_start) / 1000 AS session_duration_seconds)

@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the legacy format, this one has statistics, so a refresh can skip files by landed_at.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A repeated JSON key is no error, however deep inside a payload it lies.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording each expression's Python call site slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from footfall.functions.clock import epoch_ms, utc
 from footfall.schemas import BYTES, LOG_RECORD, TEXT, layout
 from footfall.sources.files import read_parquet, stream_parquet
 from footfall.sources.storage import Location
@@ -32,7 +33,10 @@ class EventLog(Protocol):
         """Every retained record, with its ``headers``."""
 
     def stream(self, start: str | None = None) -> DataFrame:
-        """The records as a stream. ``start`` says where a query without a checkpoint begins."""
+        """The records as a stream.
+
+        A query without a checkpoint begins at ``start``: ``earliest``, ``latest`` or an ISO time of sending.
+        """
 
     def publish(self, records: DataFrame, cursor: str = "") -> None:
         """Append rows of ``key``, ``value`` and ``headers``, keeping the order within each task.
@@ -42,7 +46,7 @@ class EventLog(Protocol):
 
 
 class KafkaLog:
-    """A Kafka topic. It needs Spark's Kafka connector, and publishing is at least once.
+    """A Kafka topic. It needs Spark's Kafka connector. Streams start at ``latest``, and publishing is at least once.
 
     ``options`` go to the connector as they are: ``kafka.security.protocol``, ``maxOffsetsPerTrigger`` and so on.
     """
@@ -54,9 +58,13 @@ class KafkaLog:
 
     def source_options(self, start: str) -> dict[str, str]:
         """The reader's settings. Offsets lost to retention are passed over, and busy partitions are split."""
+        if start in (EARLIEST, LATEST):
+            position = {"startingOffsets": start}
+        else:
+            position = {"startingTimestamp": str(epoch_ms(start)), "startingOffsetsByTimestampStrategy": LATEST}
         return {
             "subscribe": self._topic,
-            "startingOffsets": start,
+            **position,
             "failOnDataLoss": "false",
             "includeHeaders": "true",
             "minPartitions": str(self._spark.sparkContext.defaultParallelism),
@@ -106,9 +114,10 @@ class FolderLog:
         return self._positioned(read_parquet(self._spark, self._root.uri, _STORED_RECORD, **self._options))
 
     def stream(self, start: str | None = None) -> DataFrame:
-        if start not in (None, EARLIEST):
-            raise ValueError(f"A folder log is always streamed from its first record, not from {start!r}")
-        return self._positioned(stream_parquet(self._spark, self._root.uri, _STORED_RECORD, **self._options))
+        if start == LATEST:
+            raise ValueError("A folder log has no latest offset; start it at its first record or at a time")
+        records = self._positioned(stream_parquet(self._spark, self._root.uri, _STORED_RECORD, **self._options))
+        return records if start in (None, EARLIEST) else records.where(F.col("sent_at") >= F.lit(utc(start)))
 
     def publish(self, records: DataFrame, cursor: str = "") -> None:
         attempt = uuid.uuid4().hex

@@ -1,22 +1,41 @@
-"""The event lake: append-only Parquet with one folder per event type."""
+"""The event lake: append-only Parquet with one folder per event type.
 
-from pyspark.sql import DataFrame, SparkSession
+Senders can put anything in the type, and one that cannot name a folder would stop the landing stream for good. Such
+events share an overflow folder, and their type is stored in a column instead.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.schemas import LAKE_EVENT
+from footfall.schemas import LAKE_EVENT, TEXT, layout
 from footfall.sources.files import read_parquet, stream_parquet
 from footfall.sources.storage import Location, hadoop_uri
 
+OVERFLOW = "__OVERFLOW__"
+
+# A folder's name holds 255 bytes, and escaping can triple a type's length.
+_LONGEST_TYPE_BYTES = 80
+
+_STORED_EVENT = layout(LAKE_EVENT, overflow_type=TEXT)
+
+
+def read_lake(spark: SparkSession, path: str, *file_columns: Column) -> DataFrame:
+    """All events of a lake, with any ``file_columns`` taken from Spark's ``_metadata``.
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """All events of a lake. The type comes back from the folder names, where an empty type has become null."""
-    return read_parquet(spark, path, LAKE_EVENT).select(*LAKE_EVENT.names)
+    The type comes back from the folder names, where an empty type has become null.
+    """
+    stored = read_parquet(spark, path, _STORED_EVENT).select(*_STORED_EVENT.names, *file_columns)
+    if Location(spark, f"{path}/event_type={OVERFLOW}").exists():
+        # With a scan of its own for the overflow, a filter on the type still skips the other types' folders.
+        overflowed = F.col("event_type").eqNullSafe(OVERFLOW)
+        stored = stored.where(~overflowed).union(_with_true_type(stored.where(overflowed)))
+    return stored.drop("overflow_type")
 
 
 def stream_lake(spark: SparkSession, path: str, **options) -> DataFrame:
     """The events of a lake as a stream, file by file as they land."""
-    return stream_parquet(spark, path, LAKE_EVENT, **options).select(*LAKE_EVENT.names)
+    return _with_true_type(stream_parquet(spark, path, _STORED_EVENT, **options)).select(*LAKE_EVENT.names)
 
 
 def as_landed(events: DataFrame) -> DataFrame:
@@ -26,9 +45,19 @@ def as_landed(events: DataFrame) -> DataFrame:
     return events.select(*LAKE_EVENT.names)
 
 
+def as_stored(events: DataFrame) -> DataFrame:
+    """Events as the lake's files hold them, ready to be partitioned by ``event_type``."""
+    kind = F.col("event_type")
+    # No path can hold a NUL, and the names that Spark and Hadoop reserve all end in an underscore.
+    unfit = (F.octet_length(kind) > _LONGEST_TYPE_BYTES) | kind.contains("\0") | kind.endswith("_")
+    return as_landed(events).withColumns(
+        {"event_type": F.when(unfit, OVERFLOW).otherwise(kind), "overflow_type": F.when(unfit, kind)}
+    )
+
+
 def lake_writer(events: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends a stream of events to a lake exactly once."""
-    return as_landed(events).writeStream.format("parquet").partitionBy("event_type").option("path", hadoop_uri(path))
+    return as_stored(events).writeStream.format("parquet").partitionBy("event_type").option("path", hadoop_uri(path))
 
 
 def write_lake(events: DataFrame, path: str, append: bool = False) -> None:
@@ -36,4 +65,8 @@ def write_lake(events: DataFrame, path: str, append: bool = False) -> None:
     lake = Location(events.sparkSession, path)
     if (lake / "_spark_metadata").exists():
         raise ValueError(f"A stream writes the lake at {path}; readers would not see files that a batch job adds")
-    as_landed(events).write.mode("append" if append else "error").partitionBy("event_type").parquet(lake.uri)
+    as_stored(events).write.mode("append" if append else "error").partitionBy("event_type").parquet(lake.uri)
+
+
+def _with_true_type(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("event_type", F.coalesce("overflow_type", "event_type"))

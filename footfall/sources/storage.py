@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -108,11 +109,17 @@ class Staged:
     def __init__(self, rows: DataFrame, **measures: Column):
         spark = rows.sparkSession
         self._scratch = Scratch(spark, "staged")
-        observed, observation = counted(rows, **measures)
+        observed, self._observation = counted(rows, **measures)
         observed.write.parquet(self._scratch / "rows")
         self.rows = spark.read.schema(rows.schema).parquet(self._scratch / "rows")
-        self.measures = observation.get
-        self.count = self.measures["rows"]
+
+    @cached_property
+    def measures(self) -> dict:
+        return self._observation.get
+
+    @property
+    def count(self) -> int:
+        return self.measures["rows"]
 
     def discard(self) -> None:
         self._scratch.discard()

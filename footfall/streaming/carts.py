@@ -1,5 +1,7 @@
 """Follow cart adds on the stream until the item is bought or the shopper's patience has run out."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,8 @@ from footfall.streaming.live import LiveJob
 from footfall.streaming.runtime import start_batches
 from footfall.streaming.timeliness import LOG_DISORDER_MS, event_disorder_ms, timely_events
 
+logger = logging.getLogger(__name__)
+
 CART_PATIENCE_MS = 30 * MINUTE_MS
 
 _MARK = layout(user_id=LONG, item_id=LONG, event_type=TEXT, timestamp=LONG)
@@ -30,13 +34,17 @@ class LiveCartOutcomes(LiveJob):
     default_every = "1 minute"
 
     def __init__(
-        self, spark: SparkSession, folder: str, patience_ms: int = CART_PATIENCE_MS, log_disorder_ms: int = LOG_DISORDER_MS
+        self,
+        spark: SparkSession,
+        folder: str,
+        patience_ms: int = CART_PATIENCE_MS,
+        log_disorder_ms: int = LOG_DISORDER_MS,
     ):
         super().__init__(spark, folder)
         self.settled = self._table("settled", _OUTCOME)
         self._waiting = self._table("waiting", _MARK)
         self._patience_ms = patience_ms
-        self._log_disorder_ms = log_disorder_ms
+        self._disorder_ms = event_disorder_ms(log_disorder_ms)
 
     def result(self) -> DataFrame:
         """The settled outcomes, and those that the waiting carts would have if nothing more came."""
@@ -53,10 +61,17 @@ class LiveCartOutcomes(LiveJob):
     def _advance(self, batch: DataFrame, cursor: str) -> None:
         if self._waiting.cursor() == cursor:
             return
-        with Staged(batch.unionByName(self._waiting.read()), newest=F.max("timestamp")) as marks:
-            if not marks.count:
+        time, arrived = F.col("timestamp"), F.col("arrived")
+        waiting = self._waiting.read().withColumn("arrived", F.lit(False))
+        lag_ms = F.max(F.when(~arrived, time)) - F.min(F.when(arrived, time))
+        known = batch.withColumn("arrived", F.lit(True)).unionByName(waiting)
+        with Staged(known, newest=F.max(time), lag_ms=lag_ms) as staged:
+            if not staged.count:
                 return
-            undecided_from = marks.measures["newest"] - event_disorder_ms(self._log_disorder_ms) - self._patience_ms
+            if (staged.measures["lag_ms"] or 0) > self._disorder_ms:
+                logger.error("Batch %s is more out of order than allowed; settled outcomes may be wrong", cursor)
+            marks = staged.rows.drop("arrived")
+            undecided_from = staged.measures["newest"] - self._disorder_ms - self._patience_ms
             if self.settled.cursor() != cursor:
-                self.settled.append(self._outcomes(marks.rows).where(F.col("added_ms") < undecided_from), cursor)
-            self._waiting.replace(marks.rows.where(F.col("timestamp") >= undecided_from).distinct(), cursor)
+                self.settled.append(self._outcomes(marks).where(F.col("added_ms") < undecided_from), cursor)
+            self._waiting.replace(marks.where(time >= undecided_from).distinct(), cursor)

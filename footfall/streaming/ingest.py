@@ -35,7 +35,8 @@ class LiveIngest(LiveJob):
             return
         with checked_requests(requests) as checked:
             route_requests(checked.rows, self._log, self.quarantine, cursor)
-            tallies = checked.rows.groupBy(period_start(F.unix_millis("received_at"), MINUTE_MS).alias("minute_ms")).agg(
+            minute = period_start(F.unix_millis("received_at"), MINUTE_MS)
+            tallies = checked.rows.groupBy(minute.alias("minute_ms")).agg(
                 F.count_if(is_valid()).alias("accepted"),
                 F.count_if(~is_valid()).alias("rejected"),
                 F.count_if(is_valid() & F.col("defaulted")).alias("defaulted"),

@@ -78,10 +78,11 @@ class LiveSessions(SessionWindowJob):
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
         events = timely_events(decode_events(records)).where(F.col("user_id").isNotNull())
+        score = F.sum(event_weight(SCORE_WEIGHTS).cast("double"))
         return (
             with_event_watermark(events, self._log_disorder_ms)
             .groupBy("user_id", F.session_window("event_time", self._gap))
-            .agg(F.min("timestamp"), F.max("timestamp"), F.count("*"), F.sum(event_weight(SCORE_WEIGHTS).cast("double")))
+            .agg(F.min("timestamp"), F.max("timestamp"), F.count("*"), score)
         )
 
     def _finish(self, runs: DataFrame) -> DataFrame:
@@ -111,8 +112,8 @@ class LiveDedupe(SessionWindowJob):
         )
 
     def _finish(self, runs: DataFrame) -> DataFrame:
-        named = runs.toDF("key", "value", "first", "copies")
-        return named.select("first.*", "key", "value", (F.col("copies") - 1).alias("dropped")).select(*self.schema.names)
+        kept = runs.toDF("key", "value", "first", "copies").select("first.*", "key", "value", "copies")
+        return kept.withColumn("dropped", F.col("copies") - 1).select(*self.schema.names)
 
 
 class LiveSessionTable(LiveJob):

@@ -72,7 +72,8 @@ class LateEventWatch(LiveJob):
             F.sum(F.when(F.col("timeliness") == kind, F.col("records")).otherwise(0)).alias(kind)
             for kind in (ON_TIME, LATE, EARLY, UNTIMED)
         ]
-        return self._tallies.read().groupBy("hour_ms").agg(*counts, F.count_distinct("late_user_id").alias("late_users"))
+        late_users = F.count_distinct("late_user_id").alias("late_users")
+        return self._tallies.read().groupBy("hour_ms").agg(*counts, late_users)
 
     def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
         classified = decode_events(stream).withColumn("timeliness", timeliness()).select(*self._DIVERTED.names)
@@ -88,4 +89,5 @@ class LateEventWatch(LiveJob):
             if self.diverted.cursor() != cursor:
                 self.diverted.append(seen.rows.where(F.col("stray").isNotNull()).select("stray.*"), cursor)
             late_user = F.when(kind == LATE, F.col("stray.user_id")).alias("late_user_id")
-            self._tallies.append(seen.rows.groupBy("hour_ms", kind, late_user).agg(F.count("*").alias("records")), cursor)
+            tallies = seen.rows.groupBy("hour_ms", kind, late_user).agg(F.count("*").alias("records"))
+            self._tallies.append(tallies, cursor)

@@ -2,13 +2,13 @@
 
 import json
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from footfall.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, epoch_ms, from_epoch_us
+from footfall.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, epoch_ms, utc
 from footfall.schemas import CART, EVENT_FIELDS, LAKE_EVENT, PURCHASE, SESSION_GAP_MS, VIEW
 from footfall.sources.dataset import TABLES, table_path
 
@@ -17,7 +17,7 @@ MIN_LONG, MAX_LONG = -(2**63), 2**63 - 1
 
 
 def at(time_ms: int, micros: int = 0) -> datetime:
-    return from_epoch_us(time_ms * 1000 + micros)
+    return utc("1970-01-01") + timedelta(milliseconds=time_ms, microseconds=micros)
 
 
 def event(user, time_ms, kind=VIEW, item=1, client=None, landed_ms=T0):
@@ -74,13 +74,14 @@ def awkward_log(seed=2):
     """Log records in the order of sending, with holes, retries, broken values and clocks on every edge."""
     rng = random.Random(seed)
     limit = 10 * MINUTE_MS
+    edges = [limit, -limit, limit + 1, -limit - 1]
     # Deliberately corrupted values, made up for the tests.
     broken = [None, b"", b"\xff\xfe", b"[1]", b"null", b'{"user_id": 3, "item', b'{"user_id": "7", "event_type": 5}']
     sent_ms, offsets, rows, value = epoch_ms("2026-06-17 12:00"), {0: 8185, 1: -3, 2: 2**40}, [], b""
     for _ in range(500):
         sent_ms += rng.choice([0, 0, 1, 1000, MINUTE_MS, MINUTE_MS, 5 * MINUTE_MS, limit, limit + 1, SESSION_GAP_MS])
         if rng.random() < 0.75:
-            delay = rng.choice([0] * 9 + [limit, -limit, limit + 1, -limit - 1, 3 * DAY_MS, sent_ms + 5, -(10**16), None])
+            delay = rng.choice([0] * 9 + [*edges, 3 * DAY_MS, sent_ms + 5, -(10**16), None])
             user, kind = rng.choice([None, 1, 1, 1, 2, 2**33]), rng.choice([VIEW, VIEW, CART, PURCHASE, "", None])
             time_ms = None if delay is None else sent_ms - delay
             item = rng.choice([None, 1, 1, 1, 2, *range(3, 9)] if kind == VIEW else [None, 1, 1, 1, 2])
@@ -114,8 +115,9 @@ def awkward_tables():
     payloads += [event_json(client=5), event_json(2**63), "{}", None, "", "[]", good[:-5]]
     lists = [[], payloads[:4], payloads[:5], [good, "null"], [good, "7"]]
     envelopes = [f'{{"events": [{", ".join(events)}]}}' for events in lists] + [None, "{}", f'{{"events": {good}}}']
+    untidy_lines = ['5,1,VIEW,+2,"a,""b"""', "", "x,1.0,addtocart", "5,1, view,2", "5,1,view,2"]
     files = [
-        ["Timestamp,VisitorId,Event,ItemId,Note", '5,1,VIEW,+2,"a,""b"""', "", "x,1.0,addtocart", "5,1, view,2", "5,1,view,2"],
+        ["Timestamp,VisitorId,Event,ItemId,Note", *untidy_lines],
         ['"item_id","itemid",event_type,USER_ID,timestamp', f'"1",2,"Transaction",{2**63},-4,surplus', ",,view,,"],
         ["timestamp,visitorid,event", "5,1,view"],
         ["user_id,item_id,event,timestamp", *[",".join(str(cell) for cell in row[:4]) for row in lake[:60]]],

@@ -2,6 +2,7 @@ import pytest
 
 from footfall.jobs.cli import JOBS, main
 from footfall.jobs.settings import Settings, SettingsError
+from footfall.plans.catalog import QUERIES
 from footfall.plans.ingest import REQUESTS_TO_SESSIONS_SQL
 from footfall.plans.live import LIVE_TOP_ITEMS_SQL
 from footfall.plans.reports import TOP_USERS_SQL
@@ -12,7 +13,8 @@ from tests.compare import assert_matches_sql, assert_rows
 
 
 def test_arguments_override_the_environment():
-    settings = Settings(["LAKE=/given?a=b", "START=", 'OPTIONS={"n": 4, "on": true}'], {"LAKE": "/inherited", "START": "latest"})
+    arguments = ["LAKE=/given?a=b", "START=", 'OPTIONS={"n": 4, "on": true}']
+    settings = Settings(arguments, {"LAKE": "/inherited", "START": "latest"})
     assert (settings["LAKE"], settings["START"], settings.get("OTHER")) == ("/given?a=b", "latest", None)
     assert settings.options("OPTIONS") == {"n": "4", "on": "true"}
 
@@ -23,6 +25,7 @@ def test_arguments_override_the_environment():
         lambda settings: settings["ABSENT"],
         lambda settings: settings.flag("VALUE"),
         lambda settings: settings.positive("VALUE", 1),
+        lambda settings: settings.moment("VALUE"),
         lambda settings: settings.options("VALUE"),
     ],
 )
@@ -43,13 +46,28 @@ def test_usage_lists_every_job(capsys):
     assert all(name in shown for name in JOBS)
 
 
+def test_the_query_list_explains_every_query(capsys):
+    assert main(["--queries"], {}) == 0
+    shown = capsys.readouterr().out
+    assert all(name in shown for name in QUERIES)
+    assert "engaged_sessions [AS_OF=2026-04-13]" in shown
+
+
+def test_a_query_takes_its_date_as_a_setting(spark, tmp_path, awkward_dir):
+    for as_of, any_rows in {"2026-04-13": True, "2026-04-01": False}.items():
+        settings = {"DATA_DIR": awkward_dir, "AS_OF": as_of, "OUTPUT": f"{tmp_path}/{as_of}"}
+        assert main(["query", "NAME=engaged_sessions"], settings) == 0
+        assert spark.read.parquet(settings["OUTPUT"]).isEmpty() != any_rows
+
+
 def test_an_empty_load_signals_failure(spark, tmp_path, empty_dir):
     assert main(["load-sessions", f"LAKE={table_path(empty_dir, 'lake_events')}", f"WAREHOUSE={tmp_path}"], {}) == 1
 
 
 def test_from_requests_to_reports(spark, tmp_path, data_root):
     data_dir = f"{data_root}/sf0.001"
-    stores = {name: f"{tmp_path}/{name.lower()}" for name in ("EVENT_LOG", "LAKE", "SEARCH_INDEX", "CHECKPOINTS", "WAREHOUSE")}
+    names = ("EVENT_LOG", "LAKE", "SEARCH_INDEX", "CHECKPOINTS", "WAREHOUSE")
+    stores = {name: f"{tmp_path}/{name.lower()}" for name in names}
     commands = [
         f"ingest REQUESTS={table_path(data_dir, 'single_requests')} QUARANTINE={tmp_path}/bad",
         "land DRAIN=true",
@@ -59,6 +77,7 @@ def test_from_requests_to_reports(spark, tmp_path, data_root):
         "land DRAIN=true START=earliest",
         "refresh-sessions",
         "backfill-sessions START_DATE=2026-06-22 END_DATE=2026-06-23",
+        "load-sessions",
         f"live-session-table DRAIN=true WAREHOUSE_TABLE=live FOLDER={tmp_path}/live",
         "load-warehouse-layout WAREHOUSE_TABLE=for_sql",
         f"verify OUTPUT={tmp_path}/counts",

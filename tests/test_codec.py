@@ -17,6 +17,8 @@ def test_decoding_undoes_encoding(spark):
 
 def test_odd_values(spark):
     # Deliberately corrupted and mistyped values, made up for this test.
+    mistyped = b'{"user_id": "7", "item_id": 7.0, "timestamp": true, "event_type": "view"}'
+    not_strings = b'{"event_type": 7.0, "session_id": {"b":[true],"a":1}}'
     cases = {
         None: (*NOTHING, True),
         b"": (*NOTHING, True),
@@ -27,11 +29,12 @@ def test_odd_values(spark):
         b"{'user_id': 1}": (*NOTHING, True),
         b'{"user_id": 1, "session_id": "\xff"}': (*NOTHING, True),
         b"{}": (*NOTHING, False),
-        b'{"user_id": "7", "item_id": 7.0, "timestamp": true, "event_type": "view"}': (None, None, "view", None, None, False),
+        mistyped: (None, None, "view", None, None, False),
         b'{"user_id": 9223372036854775808, "item_id": [1], "timestamp": 5}': (None, None, None, 5, None, False),
         b'{"user_id": {"item_id": 4}, "item_id": "", "timestamp": 1e3}': (*NOTHING, False),
+        b'{"user_id": {"a": 1, "a": 2}, "item_id": 3}': (None, 3, None, None, None, False),
         b'{"User_Id": 1, "item_id": 2, "extra": {"user_id": 3}}': (None, 2, None, None, None, False),
-        b'{"event_type": 7.0, "session_id": {"b":[true],"a":1}}': (None, None, "7.0", None, '{"b":[true],"a":1}', False),
+        not_strings: (None, None, "7.0", None, '{"b":[true],"a":1}', False),
         b'{"user_id": 1, "user_id": 2, "item_id": 3, "item_id": "x"}': (2, None, None, None, None, False),
     }
     decoded = decode_events(spark.createDataFrame([(value,) for value in cases], "value binary"))

@@ -21,7 +21,8 @@ def test_linked_users(spark):
         if user is not None and client not in (None, "", "undefined"):
             merged = groups[user] | groups[first_user.setdefault(client, user)]
             groups.update(dict.fromkeys(merged, merged))
-    assert_rows(audience.linked_users(frame(spark, rows)), [(user, min(group), len(group)) for user, group in groups.items()])
+    expected = [(user, min(group), len(group)) for user, group in groups.items()]
+    assert_rows(audience.linked_users(frame(spark, rows)), expected)
 
 
 def test_item_rank(spark):
@@ -39,7 +40,8 @@ def test_item_rank(spark):
         for a, b in moves:
             passed[b] += 0.85 * scores[a] / moves_out[a]
         scores = passed
-    assert_rows(browsing.item_rank(frame(spark, rows)), [(item, moves_in[item], moves_out[item], scores[item]) for item in items])
+    expected = [(item, moves_in[item], moves_out[item], scores[item]) for item in items]
+    assert_rows(browsing.item_rank(frame(spark, rows)), expected)
 
 
 def test_item_purchase_odds(spark):
@@ -53,7 +55,7 @@ def test_item_purchase_odds(spark):
 
     chances = {"bought": 1.0}
     for _ in range(20):
-        onward = {item: sum(chances.get(target, 0) for target in targets) / len(targets) for item, targets in steps.items()}
+        onward = {item: sum(chances.get(target, 0) for target in to) / len(to) for item, to in steps.items()}
         chances = {"bought": 1.0, **onward}
     assert (chances[101], chances[102]) == (0, 1)
     expected = [(item, len(to), to.count("bought") / len(to), chances[item]) for item, to in steps.items()]
@@ -61,7 +63,7 @@ def test_item_purchase_odds(spark):
 
 
 def random_baskets(seed):
-    """``(user, day, items)`` of small overlapping baskets, and of two users who each take thousands of items at once."""
+    """``(user, day, items)`` of small overlapping baskets, and of two users who take thousands of items at once."""
     rng = random.Random(seed)
     small = [(rng.randrange(12), day, set(rng.sample(range(-2, 12), rng.randint(1, 7)))) for day in range(60)]
     return small, [(50, 0, set(range(-2, 3000))), (51, 0, {0, 1, 2, *range(5000, 8000)})]

@@ -10,15 +10,17 @@ from footfall.functions.csv_text import plain_integer, split_fields, unquote
 from footfall.jobs import lake_upkeep
 from footfall.schemas import CART, VIEW
 from footfall.sources.files import read_export_files
-from footfall.sources.lake import read_lake, write_lake
+from footfall.sources.lake import OVERFLOW, lake_writer, read_lake, stream_lake, write_lake
 from footfall.sources.tables import FolderTable
+from footfall.streaming.runtime import DRAIN, start
 from tests.compare import assert_rows
 from tests.samples import MIN_LONG, awkward_lake, event, frame
 
 
 def test_fields_split_like_the_csv_module(spark):
     rng = random.Random(5)
-    lines = ["".join(rng.choices('ab,,"" é', k=rng.randint(1, 12))) for _ in range(3000)] + ['1,"' + 'x""' * 20_000 + '",2']
+    lines = ["".join(rng.choices('ab,,"" é', k=rng.randint(1, 12))) for _ in range(3000)]
+    lines.append('1,"' + 'x""' * 20_000 + '",2')
     split = spark.createDataFrame([(line,) for line in lines], "line string")
     for line, fields in split.select("line", F.transform(split_fields(F.col("line")), unquote)).collect():
         assert fields == next(csv.reader([line])), line
@@ -71,6 +73,20 @@ def test_compaction_keeps_every_row_and_the_old_lake(spark, tmp_path):
         assert partition[1:5] == (len(held), len({row[0] for row in held} - {None}), min(times), max(times))
 
 
+def test_types_that_cannot_name_a_folder_are_kept(spark, tmp_path):
+    kinds = [VIEW, None, "x" * 6000, "%" * 80, "ü" * 130, "a\0b", "a/b=c%2F", "..", "*", "a._COPYING_"]
+    rows = [event(1, 0, kind) for kind in [*kinds, "__HIVE_DEFAULT_PARTITION__", OVERFLOW]]
+    write_lake(frame(spark, rows), f"{tmp_path}/old")
+    report = lake_upkeep.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    assert_rows(report.select("event_type", "events"), [(row[2], 1) for row in rows])
+
+    copying = lake_writer(stream_lake(spark, f"{tmp_path}/new"), f"{tmp_path}/copy")
+    start(spark, copying, f"{tmp_path}/state", DRAIN).awaitTermination()
+    copy = read_lake(spark, f"{tmp_path}/copy")
+    assert_rows(copy, rows)
+    assert_rows(copy.where(F.col("event_type") == VIEW), rows[:1])
+
+
 def test_a_large_partition_of_equal_rows_is_compacted_by_several_tasks(spark, tmp_path):
     write_lake(frame(spark, [event(1, 5)] * 4000).repartition(16), f"{tmp_path}/old")
     [report] = lake_upkeep.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new", 1, min_file_rows=1000).collect()

@@ -62,7 +62,9 @@ def test_engagement_weights_solve_the_ridge_problem(spark):
     assert_rows(propensity.fit_engagement_weights(frame(spark, rows), cutoff), expected)
 
 
-@pytest.mark.parametrize("rows", [awkward_lake(), [event(1, time) for time in (0, 1000, 2000, DAY_MS)]], ids=["many", "few"])
+@pytest.mark.parametrize(
+    "rows", [awkward_lake(), [event(1, time) for time in (0, 1000, 2000, DAY_MS)]], ids=["many", "few"]
+)
 def test_pause_mixture_follows_expectation_maximisation(spark, rows):
     times = defaultdict(set)
     for user, _, _, time, *_ in rows:
@@ -119,7 +121,8 @@ def test_propensities_do_not_look_ahead(spark):
     later = [event(user, T0 + DAY_MS + 1, PURCHASE) for user in range(1, 25, 2)]
     for model, known in ((propensity.purchase_propensity, past + adds), (propensity.return_propensity, past)):
         blind, seeing = [
-            dict(rows_of(model(frame(spark, rows), T0).select("user_id", "probability"))) for rows in (known, known + later)
+            dict(rows_of(model(frame(spark, rows), T0).select("user_id", "probability")))
+            for rows in (known, known + later)
         ]
         assert blind and blind == pytest.approx(seeing, abs=1e-5)
 
@@ -163,15 +166,17 @@ def test_lists_are_short_only_when_items_run_out(spark):
     assert ranked_lists(affinity.similar_items(events)) == {item: {1, 2, 3, 4} - {item} for item in (1, 2, 3, 4)}
 
 
-def test_communities_recover_departments_despite_a_bestseller_and_a_crawler(spark):
+@pytest.mark.parametrize("bestseller_share", [0.15, 0.35])
+def test_communities_recover_departments_despite_a_bestseller_and_a_crawler(spark, bestseller_share):
     rng = random.Random(9)
     departments = [range(first, first + 12) for first in (100, 200, 300, 400)]
     rows = [
-        event(user, step, item=1 if rng.random() < 0.15 else rng.choice(departments[user % 4]))
+        event(user, step, item=1 if rng.random() < bestseller_share else rng.choice(departments[user % 4]))
         for user in range(240)
         for step in range(10)
     ]
-    rows += [event(-1, step, item=rng.choice(rng.choice(departments))) for step in range(3000)] + [event(999, 0, item=7)]
+    rows += [event(-1, step, item=rng.choice(rng.choice(departments))) for step in range(3000)]
+    rows.append(event(999, 0, item=7))
     found = {row.item_id: row for row in communities.item_communities(frame(spark, rows)).collect()}
     labels = [{found[item].community_id for item in department} for department in departments]
     assert all(len(label) == 1 for label in labels) and len(set.union(*labels)) == 4
@@ -186,7 +191,7 @@ def test_segments_are_compact_and_settled(spark, shop_dir):
     groups = [points[users.segment == segment] for segment in range(5)]
     bands = np.array_split(points[points.sum(axis=1).argsort()], 5)
     nearest = np.array([((points - group.mean(axis=0)) ** 2).sum(axis=1) for group in groups]).argmin(axis=0)
-    spread, banded_spread = [sum(((part - part.mean(axis=0)) ** 2).sum() for part in parts) for parts in (groups, bands)]
+    spread, banded_spread = [sum(len(part) * part.var(axis=0).sum() for part in parts) for parts in (groups, bands)]
     assert all(map(len, groups)) and (nearest == users.segment).mean() >= 0.95 and spread < banded_spread
 
 

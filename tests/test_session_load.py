@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY_MS, MINUTE_MS
 from footfall.jobs import session_load
 from footfall.jobs.session_load import LoadCheckFailed, LoadReport, TableReport
-from footfall.schemas import LAKE_EVENT, SESSION
+from footfall.schemas import LAKE_EVENT, SESSION, SESSION_GAP_MS
+from footfall.sources.dataset import read_events
 from footfall.sources.lake import read_lake, write_lake
 from footfall.sources.tables import FolderTable
 from footfall.sources.warehouse import open_warehouse
@@ -30,12 +31,54 @@ def test_a_retried_load_from_a_partitioned_lake_adds_nothing(spark, tmp_path, wa
     reports = LoadReport(len(rows), ignored, len(expected)), TableReport(len(expected), len(rows) - ignored)
 
     assert session_load.hourly_load(lake, warehouse) == reports
-    for _ in range(2):
-        assert session_load.hourly_load(lake, warehouse, set_aside) == reports
+    for rebuild in (True, False, True):
+        assert session_load.hourly_load(lake, warehouse, set_aside, rebuild=rebuild) == reports
     assert_rows(warehouse.read(), expected)
     assert set_aside.read().count() == ignored
 
 
+def test_later_loads_merge_only_the_new_rows_even_after_a_crash(spark, tmp_path, warehouse, monkeypatch):
+    def crash(*arguments):
+        raise OSError("planned failure")
+
+    rows, set_aside = awkward_lake(), FolderTable(spark, f"{tmp_path}/aside", LAKE_EVENT)
+    session_load.hourly_load(frame(spark, landed_before(rows, 8)), warehouse, set_aside)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned failure"):
+        patch.setattr(warehouse, "upsert", crash)
+        session_load.hourly_load(frame(spark, landed_before(rows, 11)), warehouse, set_aside)
+    load, _ = session_load.hourly_load(frame(spark, rows), warehouse, set_aside)
+
+    ignored = [row for row in rows if row[0] is None or row[3] is None]
+    assert load == LoadReport(len(rows), len(ignored), len(session_rows(rows)))
+    assert_rows(warehouse.read(), session_rows(rows))
+    assert_rows(set_aside.read(), ignored)
+    assert not warehouse.obsolete_folders()
+
+
+def test_a_changed_past_or_limit_is_rebuilt(spark, warehouse):
+    rows = [event(1, T0), event(1, T0 + 50 * MINUTE_MS)]
+    session_load.hourly_load(frame(spark, rows), warehouse)
+    rows.append(event(1, T0 + 25 * MINUTE_MS, landed_ms=T0 - 1))
+    for gap_ms in (SESSION_GAP_MS, MINUTE_MS):
+        session_load.hourly_load(frame(spark, rows), warehouse, gap_ms=gap_ms)
+        assert_rows(warehouse.read(), session_rows(rows, gap_ms))
+    with pytest.raises(ValueError, match="inactivity limit"):
+        session_load.backfill_sessions(frame(spark, rows), warehouse, "2026-06-01", "2026-06-01")
+
+
+def test_a_table_that_does_not_add_up_fails_the_load(spark, warehouse):
+    lake = frame(spark, [event(1, T0), event(2, T0)])
+    session_load.hourly_load(lake, warehouse)
+    warehouse.append(warehouse.read(), warehouse.cursor())
+    with pytest.raises(LoadCheckFailed, match="table_events=4"):
+        session_load.hourly_load(lake, warehouse)
+
+
+def test_the_scan_for_new_rows_can_skip_old_files(spark, awkward_dir):
+    arrived = session_load.Coverage(T0 * 1000, 0, 0, SESSION_GAP_MS).new_rows(read_events(spark, awkward_dir))
+    assert "GreaterThan(landed_at" in arrived._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_load_that_leaves_the_table_empty_fails(spark, warehouse):
     with pytest.raises(LoadCheckFailed):
         session_load.hourly_load(frame(spark, [event(None, T0)]), warehouse)

@@ -13,6 +13,8 @@ from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import MAX_LONG, MIN_LONG, at, awkward_lake, event, frame
 
+ANY_EVENT = st.builds(event, st.integers(1, 3), st.integers(-200, 200), st.sampled_from([VIEW, CART, None]))
+
 SHOPPERS = [
     event(1, 0, VIEW, 10, client="ignored"),
     event(1, 60_000, CART, 10),
@@ -63,10 +65,7 @@ def test_conversion_rate_takes_halves_up(spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(
-    gap_ms=st.sampled_from([1, 7, 50]),
-    rows=st.lists(st.builds(event, st.integers(1, 3), st.integers(-200, 200), st.sampled_from([VIEW, CART, None])), min_size=30),
-)
+@given(gap_ms=st.sampled_from([1, 7, 50]), rows=st.lists(ANY_EVENT, min_size=30))
 def test_any_limit_gives_the_brute_force_sessions(spark, gap_ms, rows):
     assert_rows(sessions.build_sessions(frame(spark, rows), gap_ms), brute_force.session_rows(rows, gap_ms))
 
@@ -103,9 +102,11 @@ def test_weights_are_a_parameter(spark):
 
 def test_warehouse_layout_nulls_what_does_not_fit(spark):
     first, last = epoch_ms("1900-01-01"), epoch_ms("9999-12-31 23:59:59.999")
-    rows = [(1, "1_1", first, last, 2**31 - 1, 0, 0, 0, 1.0, 0.0), (1, "1_2", first - 1, last + 1, 2**31, 0, 0, 0, 1.0, 0.0)]
-    shaped = sessions.to_warehouse_layout(frame(spark, rows, SESSION)).select("session_start", "session_end", "total_events")
-    assert_rows(shaped, [(at(first), at(last), 2**31 - 1), (None, None, None)])
+    fitting = (1, "1_1", first, last, 2**31 - 1, 0, 0, 0, 1.0, 0.0)
+    beyond = (1, "1_2", first - 1, last + 1, 2**31, 0, 0, 0, 1.0, 0.0)
+    shaped = sessions.to_warehouse_layout(frame(spark, [fitting, beyond], SESSION))
+    expected = [(at(first), at(last), 2**31 - 1), (None, None, None)]
+    assert_rows(shaped.select("session_start", "session_end", "total_events"), expected)
 
 
 def test_a_limit_below_one_millisecond_is_refused(spark):

@@ -70,4 +70,5 @@ def test_heavy_keys(spark, rows):
         total, reported = counts.total(), {row.key_id: row for row in found if row.key_kind == kind}
         assert reported.keys() >= {key for key, count in counts.items() if count >= 0.005 * total} != set()
         for key, row in reported.items():
-            assert row.total == total and counts[key] >= 0.004 * total and abs(row.events - counts[key]) <= 0.001 * total
+            assert row.total == total and counts[key] >= 0.004 * total
+            assert abs(row.events - counts[key]) <= 0.001 * total

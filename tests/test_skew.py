@@ -40,7 +40,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", key)
     assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 

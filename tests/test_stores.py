@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.codec import encode_events
 from footfall.schemas import LOG_RECORD, LONG, SESSION, TEXT, layout
 from footfall.sources import tables
 from footfall.sources.event_log import FolderLog, KafkaLog, from_kafka_rows, open_log
@@ -13,7 +14,7 @@ from footfall.sources.storage import Location, Scratch, Staged, hadoop_uri
 from footfall.sources.tables import FolderTable
 from footfall.sources.warehouse import open_warehouse
 from tests.compare import assert_rows
-from tests.samples import T0, at, frame
+from tests.samples import T0, at, event, frame
 
 PAIR = layout(key=TEXT, value=LONG)
 
@@ -58,6 +59,7 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
 
 def test_many_upserts_are_folded_into_one_piece(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(tables, "MARKERS_PER_FOLDER", 2)
     table = FolderTable(spark, str(tmp_path), PAIR, key=["key"])
     table.upsert(frame(spark, [("a", 1), (None, 1), ("", 1)], PAIR))
     earlier = table.read()
@@ -80,7 +82,7 @@ def test_staged_rows_live_in_the_shared_folder_until_discarded(spark):
 
 def test_a_named_batch_is_published_once(spark, tmp_path):
     log = FolderLog(spark, f"{tmp_path}/log")
-    records = spark.createDataFrame([(b"1", b"{}", [])], "key binary, value binary, headers array<struct<key string, value binary>>")
+    records = encode_events(frame(spark, [event(1, T0)]))
     for cursor in ("first", "first", "second"):
         log.publish(records, cursor)
     assert log.read().select("partition_id", "log_offset").distinct().count() == log.read().count() == 2
@@ -95,6 +97,8 @@ def test_kafka_settings(spark):
     writing = {"topic": "clicks", "kafka.acks": "all", "kafka.max.in.flight.requests.per.connection": "1"}
     assert isinstance(log, KafkaLog)
     assert log.source_options("latest").items() >= (shared | reading).items()
+    from_a_time = log.source_options("2026-06-01")
+    assert from_a_time["startingTimestamp"] == str(T0) and "startingOffsets" not in from_a_time
     assert log.sink_options().items() >= (shared | writing).items()
     with pytest.raises(ValueError, match="kafka://"):
         open_log(spark, "kafka://one.example:9094")
@@ -103,18 +107,21 @@ def test_kafka_settings(spark):
 def test_kafka_rows_get_the_log_layout(spark):
     connector_layout = """key binary, value binary, topic string, partition int, offset long, timestamp timestamp,
                           timestampType int, headers array<struct<key string, value binary>>"""
-    records = from_kafka_rows(spark.createDataFrame([(b"1", b"{}", "clicks", 2, 40, at(T0), 0, None)], connector_layout))
+    row = (b"1", b"{}", "clicks", 2, 40, at(T0), 0, None)
+    records = from_kafka_rows(spark.createDataFrame([row], connector_layout))
     assert records.drop("headers").dtypes == frame(spark, [], LOG_RECORD).dtypes
     assert_rows(records.drop("headers"), [(2, 40, at(T0), b"1", b"{}")])
 
 
 def test_search_index_settings(spark):
     options = open_index(spark, "https://search.example/clicks", {"opensearch.net.http.auth.user": "made-up"}).options
-    expected = {"nodes": "search.example", "port": "443", "net.ssl": "true", "resource": "clicks", "mapping.id": "doc_id"}
+    expected = {"nodes": "search.example", "port": "443", "net.ssl": "true"}
+    expected |= {"resource": "clicks", "mapping.id": "doc_id"}
     assert options.items() >= {f"opensearch.{name}": value for name, value in expected.items()}.items()
     assert options["opensearch.net.http.auth.user"] == "made-up"
     assert open_index(spark, "http://search.example/clicks").options["opensearch.net.ssl"] == "false"
 
 
 def test_s3_paths_use_the_hadoop_connector():
-    assert [hadoop_uri(path) for path in ("s3://b/lake/", "s3a://b", "/data/s3://x")] == ["s3a://b/lake", "s3a://b", "/data/s3://x"]
+    expected = {"s3://b/lake/": "s3a://b/lake", "s3a://b": "s3a://b", "/data/s3://x": "/data/s3://x"}
+    assert {path: hadoop_uri(path) for path in expected} == expected

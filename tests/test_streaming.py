@@ -1,5 +1,6 @@
 """Streams fed in pieces, stopped after each, and made to repeat a batch, must give the answer of one batch query."""
 
+import os
 import time
 from pathlib import Path
 
@@ -7,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.functions.clock import WEEK_MS, utc
 from footfall.plans import ingest as ingest_plans
 from footfall.plans import live
 from footfall.schemas import EVENT_FIELDS, LAKE_EVENT, LOG_RECORD, SINGLE_REQUEST
+from footfall.sources.dataset import table_path
 from footfall.sources.event_log import FolderLog
 from footfall.sources.files import stream_parquet
 from footfall.sources.lake import read_lake, stream_lake, write_lake
@@ -19,7 +22,7 @@ from footfall.sources.warehouse import open_warehouse
 from footfall.streaming import landing, panels
 from footfall.streaming.carts import LiveCartOutcomes
 from footfall.streaming.ingest import LiveIngest
-from footfall.streaming.runtime import STREAM_SETTINGS, supervise
+from footfall.streaming.runtime import STREAM_SETTINGS, RecordsTooLate, supervise
 from footfall.streaming.sessions import LiveDedupe, LiveSessions, LiveSessionTable
 from footfall.streaming.timeliness import LateEventWatch
 from tests.brute_force import session_rows
@@ -70,7 +73,8 @@ def test_landing_resumes_with_nothing_lost_or_repeated(spark, tmp_path, awkward_
 
     expected = run_sql(ingest_plans.INDEX_EVENT_STREAM_SQL, awkward_dir)[1]
     assert_rows(index.read().select(*EVENT_FIELDS), expected)
-    assert_rows(read_lake(spark, lake).select(*EVENT_FIELDS), [(u, i, kind or None, *rest) for u, i, kind, *rest in expected])
+    in_lake = [(user, item, kind or None, *rest) for user, item, kind, *rest in expected]
+    assert_rows(read_lake(spark, lake).select(*EVENT_FIELDS), in_lake)
     assert index.read().select("doc_id").distinct().count() == len(expected)
     assert Path(lake, "event_type=view").is_dir()
     assert not [name for name in STREAM_SETTINGS if spark.conf.get(name, None)]
@@ -78,6 +82,14 @@ def test_landing_resumes_with_nothing_lost_or_repeated(spark, tmp_path, awkward_
         write_lake(frame(spark, [event(1, 0)]), lake, append=True)
 
 
+def test_landing_can_start_at_a_time(spark, tmp_path, awkward_dir):
+    log, index = FolderLog(spark, table_path(awkward_dir, "topic_records")), open_index(spark, f"{tmp_path}/index")
+    landing.land_events(log.stream("2026-06-18"), f"{tmp_path}/state", index=index, drain=True)
+    later = [(f"{partition}:{offset}",) for partition, offset, sent, *_ in awkward_log() if sent >= utc("2026-06-18")]
+    assert 0 < len(later) < len(awkward_log())
+    assert_rows(index.read().select("doc_id"), later)
+
+
 def test_an_empty_batch_does_not_touch_the_index(spark, tmp_path):
     feed = Feed(tmp_path / "log")
     feed.add([])
@@ -147,6 +159,35 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, awkward_dir
         assert job.diverted.read().count() == sum(row.late + row.early for row in result.collect())
 
 
+def lagging_log(spark, tmp_path):
+    """A stream whose first batch is the later half of the log, as when one partition lags far behind."""
+    feed, records = Feed(tmp_path / "log"), awkward_log()
+    for modified, half in enumerate([records[250:], records[:250]], start=1):
+        feed.add(half)
+        os.utime(f"{feed.folder}/{feed.files}.parquet", (modified, modified))
+    return FolderLog(spark, feed.folder, {"maxFilesPerTrigger": "1"}).stream()
+
+
+@pytest.mark.parametrize("follower", [LiveSessions, LiveDedupe, LiveCartOutcomes, panels.TrendingItemsPanel])
+def test_a_wide_enough_allowance_absorbs_any_disorder(spark, tmp_path, awkward_dir, follower):
+    result = follower(spark, f"{tmp_path}/job", log_disorder_ms=WEEK_MS).drain(lagging_log(spark, tmp_path))
+    assert_matches_sql(result.drop("key", "value"), LOG_FOLLOWERS[follower], awkward_dir)
+
+
+def test_records_behind_the_watermark_fail_the_job(spark, tmp_path):
+    feed, job, records = Feed(tmp_path / "log"), LiveSessions(spark, f"{tmp_path}/job"), awkward_log()
+    feed.add(records[250:])
+    job.drain(FolderLog(spark, feed.folder).stream())
+    feed.add(records[:250])
+    with pytest.raises(RecordsTooLate):
+        job.drain(FolderLog(spark, feed.folder).stream())
+
+
+def test_carts_report_disorder_beyond_their_allowance(spark, tmp_path, caplog):
+    LiveCartOutcomes(spark, f"{tmp_path}/job").drain(lagging_log(spark, tmp_path))
+    assert "more out of order than allowed" in caplog.text
+
+
 def test_a_crash_between_two_outputs_leaves_each_request_in_exactly_one(spark, tmp_path, awkward_dir, monkeypatch):
     def crash(*arguments):
         raise OSError("planned failure")

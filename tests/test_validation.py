@@ -91,19 +91,21 @@ def test_payloads_are_parsed_once(spark, tmp_path):
 
 
 def test_every_request_is_published_or_quarantined(spark, tmp_path):
-    log, quarantine = FolderLog(spark, f"{tmp_path}/log"), FolderTable(spark, f"{tmp_path}/bad", ingest.REJECTED_REQUEST)
+    log = FolderLog(spark, f"{tmp_path}/log")
+    quarantine = FolderTable(spark, f"{tmp_path}/bad", ingest.REJECTED_REQUEST)
     payloads = ['{"user_id": "7", "item_id": 1, "event_type": "view"}', "{}", None]
     assert ingest.ingest_requests(requests(spark, payloads), log, quarantine) == ingest.IngestReport(3, 2, 1)
 
     [(key, value)] = rows_of(log.read().select("key", "value"))
     assert key == b"7"
-    assert json.loads(value) == {"user_id": 7, "item_id": 1, "event_type": "view", "timestamp": T0 + 1, "session_id": None}
+    assert json.loads(value) == dict(user_id=7, item_id=1, event_type="view", timestamp=T0 + 1, session_id=None)
     rejected = quarantine.read().select("request_id", "payload", "errors")
     assert_rows(rejected, [(1, "{}", "user_id,item_id,event_type"), (2, None, "malformed")])
 
 
 def test_an_envelope_is_published_in_list_order(spark, tmp_path):
-    log, quarantine = FolderLog(spark, f"{tmp_path}/log"), FolderTable(spark, f"{tmp_path}/bad", ingest.REJECTED_ENVELOPE)
+    log = FolderLog(spark, f"{tmp_path}/log")
+    quarantine = FolderTable(spark, f"{tmp_path}/bad", ingest.REJECTED_ENVELOPE)
     backwards = ", ".join(event_json(time_ms=T0 - step) for step in range(40))
     payloads = [f'{{"events": [{backwards}]}}', f'{{"events": [{GOOD}, {event_json(None, kind="VIEW")}, null]}}']
     report = ingest.ingest_envelopes(requests(spark, payloads, BULK_REQUEST), log, quarantine)

@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, period_number
 from footfall.operators.exports import EXPORT_FIELDS, export_events, locate_columns
-from footfall.operators.skew import lookup
+from footfall.operators.skew import count_copies, lookup, restore_copies
 from footfall.schemas import LAKE_EVENT, TEXT, layout
 from footfall.sources.files import read_parquet
 from footfall.sources.lake import as_landed, read_lake, write_lake
@@ -60,24 +60,31 @@ def merge_into_lake(exported: DataFrame, lake_path: str, target_path: str | None
     # Exports overlap the lake for only a few hours, so most of the lake is ruled out before it would be shuffled.
     hour = period_number("timestamp", HOUR_MS).alias("hour")
     hours = stage(exported.select(hour).distinct())
-    nearby = lookup(lake.select(*EXPORT_FIELDS, hour), hours, ["hour"], "left_semi")
-    held = nearby.select(*EXPORT_FIELDS, F.lit(True).alias("present")).distinct()
-    matched = stage(lookup(exported, held, EXPORT_FIELDS, "left").fillna(False, ["present"]))
+    nearby = lookup(lake.select(*EXPORT_FIELDS, hour).distinct(), hours, ["hour"], "left_semi")
+    held = nearby.select(*EXPORT_FIELDS, F.lit("skipped").alias("tally"))
+    matched = stage(lookup(count_copies(exported), held, EXPORT_FIELDS, "left").fillna("inserted", ["tally"]))
 
-    new = as_landed(matched.where(~F.col("present")).withColumn("session_id", F.lit(None).cast("string")))
+    missing = restore_copies(matched.where(F.col("tally") == "inserted"))
+    new = as_landed(missing.withColumn("session_id", F.lit(None).cast("string")))
     if target_path is None:
         write_lake(new, lake_path, append=True)
     else:
         write_lake(lake.unionByName(new), target_path)
 
-    kind = F.nullif("event_type", F.lit("")).alias("event_type")
-    tallied = (
-        lake.select(kind, F.lit("rows_before").alias("tally"))
-        .unionByName(matched.select(kind, F.when(F.col("present"), "skipped").otherwise("inserted").alias("tally")))
-        .unionByName(read_lake(spark, target_path or lake_path).select(kind, F.lit("rows_after").alias("tally")))
+    def tallied(events: DataFrame, tally: str) -> DataFrame:
+        kind = F.nullif("event_type", F.lit("")).alias("event_type")
+        return count_copies(events.select(kind)).withColumn("tally", F.lit(tally))
+
+    def total(tally: str) -> Column:
+        return F.sum(F.when(F.col("tally") == tally, F.col("copies")).otherwise(0)).alias(tally)
+
+    return (
+        matched.select("event_type", "copies", "tally")
+        .unionByName(tallied(lake, "rows_before"))
+        .unionByName(tallied(read_lake(spark, target_path or lake_path), "rows_after"))
+        .groupBy("event_type")
+        .agg(*map(total, ("rows_before", "inserted", "skipped", "rows_after")))
     )
-    tallies = ("rows_before", "inserted", "skipped", "rows_after")
-    return tallied.groupBy("event_type").agg(*[F.count_if(F.col("tally") == name).alias(name) for name in tallies])
 
 
 def compact_lake(

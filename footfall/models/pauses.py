@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import SECOND_MS, period_number
+from footfall.functions.clock import SECOND_MS
 from footfall.functions.frames import evaluated_once, no_rows, summary_rows
-from footfall.operators.sessions import SLOT_KEY, SORTING_SLOT_MS, has_user_and_time, slot_spans, with_pause
+from footfall.operators.sessions import SLOT_KEY, SORTING_SLOT_MS, has_user_and_time, slot_of, slot_spans, with_pause
 from footfall.schemas import DOUBLE, LONG, SESSION_GAP_MS, TEXT, layout
 from footfall.sources.storage import Staged
 
@@ -46,7 +46,7 @@ def pause_histogram(events: DataFrame) -> DataFrame:
         events.where(has_user_and_time())
         .select("user_id", "timestamp")
         .distinct()
-        .withColumn("slot", period_number("timestamp", SORTING_SLOT_MS))
+        .withColumn("slot", slot_of("timestamp", SORTING_SLOT_MS))
         .select((F.col("timestamp") - previous).alias("pause_ms"))
     )
     between_slots = with_pause(slot_spans(events, slot_ms=SORTING_SLOT_MS)).select("pause_ms")

@@ -7,8 +7,8 @@ from footfall.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, period
 from footfall.functions.frames import record
 from footfall.functions.metrics import client_id
 from footfall.operators.graphs import connected_components
-from footfall.operators.sessions import build_sessions, has_user_and_time
-from footfall.operators.skew import lookup
+from footfall.operators.sessions import has_user_and_time
+from footfall.operators.skew import count_copies, lookup
 from footfall.sources.storage import Staged, stage
 
 ACTIVITY_WINDOWS_DAYS = (1, 7, 28)
@@ -55,22 +55,22 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
-def peak_pace(events: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
+def peak_pace(instants: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     """Per user, ``peak_events``: the most events in any span of ``span_ms``, wherever it starts.
 
-    An event adds one at its time and takes one away a span later, and the peak is the highest running sum. Time is
-    cut into chunks that are summed independently; events near a chunk's end also count at the start of the next.
+    ``instants`` has the ``copies`` of each ``user_id`` and ``timestamp``. An event adds one at its time and takes one
+    away a span later, and the peak is the highest running sum. Time is cut into chunks that are summed independently;
+    events near a chunk's end also count at the start of the next.
     """
     chunk_ms = 30 * span_ms
-    instants = events.where(has_user_and_time()).groupBy("user_id", "timestamp").agg(F.count("*").alias("events"))
     chunk, offset = period_number("timestamp", chunk_ms), F.pmod("timestamp", F.lit(chunk_ms))
     own, following = record(chunk=chunk, offset=offset), record(chunk=chunk + 1, offset=offset - chunk_ms)
     places = F.when(offset + span_ms > chunk_ms, F.array(own, following)).otherwise(F.array(own))
-    enters = record(at=F.col("offset"), change=F.col("events"))
-    leaves = record(at=F.col("offset") + span_ms, change=-F.col("events"))
+    enters = record(at=F.col("offset"), change=F.col("copies"))
+    leaves = record(at=F.col("offset") + span_ms, change=-F.col("copies"))
     so_far = Window.partitionBy("user_id", "chunk").orderBy("at", "change").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        instants.select("user_id", "events", F.inline(places))
+        instants.select("user_id", "copies", F.inline(places))
         .select("user_id", "chunk", F.inline(F.array(enters, leaves)))
         .withColumn("in_span", F.sum("change").over(so_far))
         .groupBy("user_id")
@@ -92,8 +92,9 @@ def automated_users(
         F.max("total_events").alias("largest_session"),
     )
     users = Staged(totals, events=F.sum("events"))
-    suspects = users.rows.where(F.col("largest_session") >= min(min_minute_events, min_session_events))
-    pace = peak_pace(lookup(events, suspects, ["user_id"], "left_semi"))
+    suspects = stage(users.rows.where(F.col("largest_session") >= min(min_minute_events, min_session_events)))
+    instants = count_copies(events.where(has_user_and_time()).select("user_id", "timestamp"))
+    pace = peak_pace(lookup(instants, suspects, ["user_id"], "left_semi"))
     return (
         suspects.join(pace, "user_id")
         .where((F.col("peak_events") >= min_minute_events) | (F.col("largest_session") >= min_session_events))

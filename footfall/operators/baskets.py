@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.metrics import is_type
-from footfall.operators.sessions import SESSION_KEY, attach_slots, has_user_and_time, session_index
+from footfall.operators.sessions import SESSION_KEY, SLOT_KEY, complete_events, session_index, slot_of
 from footfall.operators.skew import lookup
 from footfall.schemas import CART, PURCHASE
 from footfall.sources.storage import Staged, stage
@@ -27,8 +26,8 @@ _ITEM_SET = ("prefix", "item_id")
 
 def session_baskets(events: DataFrame, event_type: str) -> DataFrame:
     """The distinct items of each session's events of one type."""
-    chosen = events.where(is_type(event_type) & has_user_and_time() & F.col("item_id").isNotNull())
-    return attach_slots(chosen, session_index(events)).select(*SESSION_KEY, "item_id").distinct()
+    in_slots = complete_events(events, event_type).select("user_id", slot_of("timestamp"), "item_id").distinct()
+    return lookup(in_slots, session_index(events), SLOT_KEY).select(*SESSION_KEY, "item_id").distinct()
 
 
 def bought_together(events: DataFrame, min_baskets: int = 2) -> DataFrame:

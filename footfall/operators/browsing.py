@@ -1,9 +1,9 @@
 """How shoppers move from item to item within a session."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import SECOND_MS, period_number
+from footfall.functions.clock import SECOND_MS
 from footfall.functions.frames import record
 from footfall.functions.metrics import is_type, time_of
 from footfall.operators.graphs import iterate_linear
@@ -13,9 +13,10 @@ from footfall.operators.sessions import (
     SORTING_SLOT_MS,
     complete_events,
     number_spans,
+    slot_of,
     slot_spans,
 )
-from footfall.operators.skew import lookup, top_per_group
+from footfall.operators.skew import count_copies, lookup, top_per_group
 from footfall.schemas import PURCHASE, VIEW
 from footfall.sources.storage import Staged, stage
 
@@ -31,10 +32,8 @@ def view_trail(events: DataFrame) -> DataFrame:
     """
     in_slot = Window.partitionBy(*SLOT_KEY).orderBy("timestamp", "item_id")
     views = (
-        complete_events(events, VIEW)
-        .groupBy("user_id", "timestamp", "item_id")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slot", period_number("timestamp", SORTING_SLOT_MS))
+        count_copies(complete_events(events, VIEW).drop("event_type"))
+        .withColumn("slot", slot_of("timestamp", SORTING_SLOT_MS))
         .withColumns({"next_ms": F.lead("timestamp").over(in_slot), "next_item_id": F.lead("item_id").over(in_slot)})
     )
     # The window has left the views partitioned and sorted by slot, so the join neither shuffles nor sorts them again.

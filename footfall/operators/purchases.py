@@ -8,7 +8,7 @@ from footfall.functions.frames import record
 from footfall.functions.metrics import conversion_rate, event_counts, is_type, session_label, time_of
 from footfall.operators.panels import by_views, item_views
 from footfall.operators.sessions import SESSION_KEY, attach_slots, complete_events, session_index
-from footfall.operators.skew import lookup, top_per_group, with_running
+from footfall.operators.skew import count_copies, lookup, top_per_group, with_running
 from footfall.schemas import CART, PURCHASE, VIEW
 from footfall.sources.storage import stage
 
@@ -70,7 +70,7 @@ def daily_top_items(events: DataFrame, k: int = 10) -> DataFrame:
 
 def abandoned_carts(events: DataFrame, recovery_ms: int = WEEK_MS) -> DataFrame:
     """The items that a session put in the cart and did not buy afterwards, and when the user bought them after all."""
-    marks = attach_slots(complete_events(events, CART, PURCHASE), session_index(events))
+    marks = attach_slots(count_copies(complete_events(events, CART, PURCHASE)), session_index(events))
     later_sessions = (
         Window.partitionBy("user_id", "item_id")
         .orderBy(F.desc("session_number"))
@@ -80,7 +80,7 @@ def abandoned_carts(events: DataFrame, recovery_ms: int = WEEK_MS) -> DataFrame:
     return (
         marks.groupBy(*SESSION_KEY, "item_id")
         .agg(
-            F.count_if(is_type(CART)).alias("cart_adds"),
+            F.sum(F.when(is_type(CART), F.col("copies"))).alias("cart_adds"),
             F.max(time_of(CART)).alias("last_added_ms"),
             F.min(time_of(PURCHASE)).alias("first_bought_ms"),
             F.max(time_of(PURCHASE)).alias("last_bought_ms"),
@@ -126,12 +126,13 @@ def cart_purchases(events: DataFrame, within_ms: int) -> DataFrame:
 def time_to_purchase(events: DataFrame) -> DataFrame:
     """For each user's first purchase of an item: the views, seconds and sessions since the item was first viewed."""
     pair = ["user_id", "item_id"]
-    purchases = complete_events(events, PURCHASE).groupBy(*pair).agg(F.min("timestamp").alias("purchase_ms"))
+    purchases = stage(complete_events(events, PURCHASE).groupBy(*pair).agg(F.min("timestamp").alias("purchase_ms")))
+    views = lookup(count_copies(complete_events(events, VIEW).drop("event_type")), purchases, pair, "left_semi")
     run_ups = (
-        lookup(complete_events(events, VIEW), purchases, pair)
+        lookup(views, purchases, pair)
         .where(F.col("timestamp") <= F.col("purchase_ms"))
         .groupBy(*pair)
-        .agg(F.count("*").alias("views_before"), F.min("timestamp").alias("first_view_ms"))
+        .agg(F.sum("copies").alias("views_before"), F.min("timestamp").alias("first_view_ms"))
     )
     index = session_index(events)
     journeys = purchases.join(run_ups, pair, "left")
@@ -200,16 +201,15 @@ def purchase_attribution(events: DataFrame, lookback_ms: int = DAY_MS) -> DataFr
 
 
 def _numbered_timeline(events: DataFrame, lookback_ms: int) -> DataFrame:
-    """Buyers' views and the two ends of each purchase's lookback, with the number of views before each row.
+    """The views near a purchase and the two ends of each lookback, with the number of such views before each row.
 
     The ``item_id`` of an end is that of the last view before it.
     """
-    purchases = complete_events(events, PURCHASE).groupBy("user_id", "timestamp").agg(F.count("*").alias("copies"))
-    views = (
-        lookup(complete_events(events, VIEW), purchases.select("user_id").distinct(), ["user_id"], "left_semi")
-        .groupBy("user_id", "timestamp", "item_id")
-        .agg(F.count("*").alias("copies"), F.lit(_VIEWED).alias("kind"))
-    )
+    purchases = stage(count_copies(complete_events(events, PURCHASE).select("user_id", "timestamp")))
+    period = period_number("timestamp", lookback_ms)
+    looked_at = purchases.select("user_id", F.explode(F.array(period - 1, period)).alias("period")).distinct()
+    all_views = count_copies(complete_events(events, VIEW).drop("event_type").withColumn("period", period))
+    views = lookup(all_views, looked_at, looked_at.columns, "left_semi").withColumn("kind", F.lit(_VIEWED))
     opening_ms = F.coalesce(F.try_subtract("timestamp", F.lit(lookback_ms)), F.lit(-(2**63)))
     both_ends = F.array(record(timestamp=opening_ms, kind=_OPENS), record(timestamp=F.col("timestamp"), kind=_CLOSES))
     ends = purchases.select("user_id", "copies", F.col("timestamp").alias("purchase_ms"), F.inline(both_ends))

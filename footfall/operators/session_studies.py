@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import MINUTE_MS, SECOND_MS, period_number
+from footfall.functions.clock import MINUTE_MS, SECOND_MS
 from footfall.functions.frames import record
 from footfall.functions.metrics import client_id, is_type, time_of
 from footfall.operators.sessions import (
@@ -17,11 +17,12 @@ from footfall.operators.sessions import (
     number_spans,
     session_index,
     session_ordinal,
+    slot_of,
     slot_spans,
     with_pause,
 )
 from footfall.operators.skew import grand_total, lookup
-from footfall.schemas import CART, EVENT_TYPES, PURCHASE, SESSION_GAP_MS, VIEW
+from footfall.schemas import CART, EVENT_TYPES, PURCHASE, VIEW
 from footfall.sources.storage import stage
 
 GAP_CHOICES_MINUTES = (5, 15, 30, 60, 120)
@@ -44,7 +45,7 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     )
     first_steps = F.sequence(F.lit(1), F.when(F.col("last_cart") >= F.col("first_view"), 2).otherwise(1))
     started = slots.where("leads_session").select(F.explode(first_steps).alias("step"))
-    carts = events.where(is_type(CART) & has_user_and_time()).select("user_id", "timestamp")
+    carts = events.where(is_type(CART) & has_user_and_time()).select("user_id", "timestamp").distinct()
     finished = (
         attach_slots(carts, slots.where(F.col("last_purchase") >= F.col("first_view")), how="inner")
         .where(F.col("timestamp").between(F.col("first_view"), F.col("last_purchase")))
@@ -95,7 +96,7 @@ def session_paths(events: DataFrame) -> DataFrame:
     steps = events.where(has_user_and_time()).select("user_id", "timestamp", digit.alias("step")).distinct()
 
     earlier = Window.partitionBy(*SLOT_KEY).orderBy("timestamp", "step").rowsBetween(Window.unboundedPreceding, -1)
-    turns = steps.withColumn("slot", period_number("timestamp", SORTING_SLOT_MS)).withColumn(
+    turns = steps.withColumn("slot", slot_of("timestamp", SORTING_SLOT_MS)).withColumn(
         "turn", F.col("step") != F.coalesce(F.last("step", ignorenulls=True).over(earlier), F.lit(0))
     )
     in_slot = F.sort_array(F.collect_list(F.when(F.col("turn"), F.struct("timestamp", "step"))))["step"]
@@ -129,8 +130,8 @@ def client_agreement(events: DataFrame) -> DataFrame:
     A session is *unlabelled* without a client id and *mixed* with several. An id is *split* if it occurs in several
     of the user's sessions. A session is *matching* if it has one id and that id is not split.
     """
-    slot = period_number("timestamp", SESSION_GAP_MS).alias("slot")
-    sightings = events.where(has_user_and_time()).select("user_id", slot, client_id().alias("client_id")).distinct()
+    sighting = ["user_id", slot_of("timestamp"), client_id().alias("client_id")]
+    sightings = events.where(has_user_and_time()).select(*sighting).distinct()
     labels = stage(lookup(sightings, session_index(events), SLOT_KEY).select(*SESSION_KEY, "client_id").distinct())
 
     ids_in_session = labels.select(*SESSION_KEY, F.col("client_id").isNotNull().alias("labelled"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, period_number
 from footfall.functions.frames import record
-from footfall.functions.metrics import session_label
-from footfall.operators.sessions import build_sessions, merge_spans, number_spans, slot_spans, to_session_rows
+from footfall.functions.metrics import event_counts, session_label
+from footfall.operators.sessions import merge_spans, number_spans, slot_spans, to_session_rows
 from footfall.operators.skew import lookup, with_running
 from footfall.schemas import SESSION_COUNTS, SESSION_GAP_MS
 from footfall.sources.storage import stage
@@ -29,7 +29,7 @@ def absorb_spans(stored: DataFrame, new_spans: DataFrame, gap_ms: int = SESSION_
 
 def rebuild_users(events: DataFrame, users: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """The sessions of the given distinct users, built anew from all their events."""
-    return build_sessions(lookup(events, users, ["user_id"], "left_semi"), gap_ms)
+    return merge_spans(slot_spans(events, event_counts(), gap_ms).join(users, "user_id", "left_semi"), gap_ms)
 
 
 def session_changes(events: DataFrame, is_new: Column, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

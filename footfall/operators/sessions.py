@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS, ms_between, period_number, seconds_between, to_instant
 from footfall.functions.metrics import event_counts, is_type, session_label, weighted_events
-from footfall.operators.skew import EXPANSION_BLOCK, expand_range, lookup, with_running
+from footfall.operators.skew import EXPANSION_BLOCK, count_copies, expand_range, lookup, lookup_counted, with_running
 from footfall.schemas import (
     CART,
     PURCHASE,
@@ -47,6 +47,11 @@ def complete_events(events: DataFrame, *types: str) -> DataFrame:
     return events.where(wanted).select("user_id", "item_id", "event_type", "timestamp")
 
 
+def slot_of(time: str, slot_ms: int = SESSION_GAP_MS) -> Column:
+    """The number of the ``slot`` that a time falls in."""
+    return period_number(time, slot_ms).alias("slot")
+
+
 def slot_spans(events: DataFrame, measures: Sequence[Column] = (), slot_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One span per user and slot, with the given aggregates. Events without a user or a time are left out."""
     return _spans(events.where(has_user_and_time()), measures, slot_ms)
@@ -55,7 +60,7 @@ def slot_spans(events: DataFrame, measures: Sequence[Column] = (), slot_ms: int
 def _spans(events: DataFrame, measures: Sequence[Column], slot_ms: int) -> DataFrame:
     if slot_ms < 1:
         raise ValueError(f"The inactivity limit must be at least 1 ms, not {slot_ms}")
-    return events.groupBy("user_id", period_number("timestamp", slot_ms).alias("slot")).agg(
+    return events.groupBy("user_id", slot_of("timestamp", slot_ms)).agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), *measures
     )
 
@@ -119,7 +124,7 @@ def attach_slots(
     rows: DataFrame, slots: DataFrame, time: str = "timestamp", slot_ms: int = SESSION_GAP_MS, how: str = "left"
 ) -> DataFrame:
     """Add the columns of ``slots``, a table by user and slot, to the rows whose ``time`` falls in each slot."""
-    return lookup(rows.withColumn("slot", period_number(time, slot_ms)), slots, SLOT_KEY, how).drop("slot")
+    return lookup(rows.withColumn("slot", slot_of(time, slot_ms)), slots, SLOT_KEY, how).drop("slot")
 
 
 def session_index(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -133,11 +138,12 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     Events without a user are treated as one user. Each event without a time counts as a session start before all
     others, so a user's n untimed events share the number n and the timed sessions follow from n + 1.
     """
-    untimed = F.count_if(F.col("timestamp").isNull()).alias("untimed")
+    counts = [F.count("*").alias("_events"), F.count_if(F.col("timestamp").isNull()).alias("untimed")]
     untimed_so_far = F.sum("untimed").over(Window.partitionBy("user_id").orderBy("session_start"))
     number = untimed_so_far + F.when(F.col("slot").isNull(), 0).otherwise(session_ordinal(gap_ms))
-    slots = with_pause(_spans(events, [untimed], gap_ms)).select(*SLOT_KEY, number.alias("session_number"))
-    return attach_slots(events, slots, slot_ms=gap_ms).withColumn("session_id", session_label())
+    slots = with_pause(_spans(events, counts, gap_ms)).select(*SLOT_KEY, "_events", number.alias("session_number"))
+    numbered = lookup_counted(events.withColumn("slot", slot_of("timestamp", gap_ms)), slots, SLOT_KEY, "_events")
+    return numbered.drop("slot").withColumn("session_id", session_label())
 
 
 def summarize_sessions(sessionized: DataFrame, weights: Weights = SCORE_WEIGHTS) -> DataFrame:
@@ -163,7 +169,7 @@ def with_event_gaps(events: DataFrame, gap_ms: int = SESSION_GAP_MS, block: int
     """
     time = F.col("timestamp")
     ties = [name for name in events.columns if name not in ("user_id", "timestamp")]
-    distinct = events.groupBy(*events.columns).agg(F.count("*").alias("_copies"))
+    distinct = count_copies(events)
     leading = (
         with_running(
             distinct,
@@ -172,10 +178,10 @@ def with_event_gaps(events: DataFrame, gap_ms: int = SESSION_GAP_MS, block: int
             order=["timestamp", *ties],
             totals={"prev_timestamp": (F.max, time)},
         )
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(block)))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(block)))))
         .withColumn("prev_timestamp", F.when(F.col("_copy") == 1, F.col("prev_timestamp")).otherwise(time))
     )
-    surplus = expand_range(distinct, F.lit(block + 1), F.col("_copies"), "_copy", block)
+    surplus = expand_range(distinct, F.lit(block + 1), F.col("copies"), "_copy", block)
     continues = ms_between("prev_timestamp", time) <= gap_ms
     return leading.unionByName(surplus.withColumn("prev_timestamp", time)).select(
         *events.columns,

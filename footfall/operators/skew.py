@@ -9,9 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.sources.storage import Staged
+
 # The most rows that one input row is expanded to before the work is spread over other tasks.
 EXPANSION_BLOCK = 10_000
 
+# A key is hot if it has more than this share and this number of rows. The share allows for fewer than 1,000 such keys.
+HOT_KEY_SHARE = 0.001
+HOT_KEY_ROWS = 10_000
+
 Running = tuple[Callable[[Column], Column], Column]
 
 
@@ -60,12 +66,44 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits a hot join key only if both sides come straight from a shuffle, and a side that was
     just aggregated by the join keys does not. Null-safe equality partitions by other expressions than the bare
     keys, so both sides are shuffled and the hot key can be split. Spark still broadcasts a side that it finds small.
+
+    Spark tells a hot key by its bytes, and copies of one row compress to almost nothing. Raw events therefore go
+    through :func:`count_copies` first, or through :func:`lookup_counted`.
     """
     aliases = {key: f"_matched_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, whose column ``count`` says how many rows have that key.
+
+    The few hot keys are broadcast, so their rows stay where they are. Only the other rows are shuffled.
+    """
+    staged = Staged(table, total=F.sum(count), most=F.max(count))
+    limit = max((staged.measures["total"] or 0) * HOT_KEY_SHARE, HOT_KEY_ROWS)
+    cold = staged.rows.where(F.col(count) <= limit).drop(count)
+    if (staged.measures["most"] or 0) <= limit:
+        return lookup(rows, cold, keys)
+    hot = F.broadcast(staged.rows.where(F.col(count) > limit).drop(count))
+    return lookup(lookup(rows, hot, keys, "left_anti"), cold, keys).unionByName(lookup(rows, hot, keys))
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number of ``copies``. Each task combines its own before anything is shuffled.
+
+    Spark moves a later semi join ahead of the counting if its other side is small enough to broadcast.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def restore_copies(rows: DataFrame, block: int = EXPANSION_BLOCK) -> DataFrame:
+    """Undo :func:`count_copies`. A row's copies beyond the first ``block`` are written by other tasks."""
+    leading = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(block)))))
+    surplus = expand_range(rows, F.lit(block + 1), F.col("copies"), "_copy", block)
+    return leading.unionByName(surplus).drop("copies", "_copy")
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle rows that are about to multiply. A fixed task count keeps Spark from merging them while they are few."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

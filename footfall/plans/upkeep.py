@@ -8,7 +8,7 @@ from footfall.jobs import lake_upkeep
 from footfall.operators import exports, intake, quality
 from footfall.plans.shared_sql import EVENT_COLUMNS
 from footfall.sources.dataset import read_events, read_table, table_path
-from footfall.sources.storage import Scratch
+from footfall.sources.storage import Scratch, stage
 from footfall.sources.tables import FolderTable
 
 
@@ -52,7 +52,7 @@ IMPORT_CSV_EXPORT_SQL = f"WITH {_EXPORTED} SELECT * EXCLUDE (file_id) FROM expor
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each CSV export, the columns that it lacks and how many of its lines become events."""
     headers, lines = exports.split_headers(read_table(spark, data_dir, "export_lines"))
-    return exports.export_yield(lines, exports.locate_columns(headers))
+    return exports.export_yield(lines, stage(exports.locate_columns(headers)))
 
 
 EXPORT_FILE_REPORT_SQL = f"""

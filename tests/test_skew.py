@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import period_number
-from footfall.operators.skew import expand_range, lookup, top_per_group, with_running
+from footfall.operators.skew import (
+    count_copies,
+    expand_range,
+    lookup,
+    lookup_counted,
+    restore_copies,
+    top_per_group,
+    with_running,
+)
 from tests.compare import assert_rows
 
 
@@ -45,6 +53,21 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
     assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize("hot_key", [None, -1])
+def test_the_rows_of_a_counted_hot_key_are_not_gathered(spark, configure, hot_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(0, 60_000, numPartitions=8).select(key.alias("key"))
+    joined = lookup_counted(rows, count_copies(rows).withColumn("size", F.col("copies")), ["key"], "copies")
+    assert_rows(joined.groupBy("size").count(), [(1, 40_000), (20_000, 20_000)])
+    assert joined.where("size > 1").select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_restoring_undoes_counting(spark):
+    rows = [(1, "a")] * 25 + [(None, None)] * 4 + [(1, "b")]
+    assert_rows(restore_copies(count_copies(spark.createDataFrame(rows, "key long, text string")), block=4), rows)
+
+
 def test_a_long_range_is_expanded_by_several_tasks(spark):
     ranges = spark.createDataFrame([(1, 1000), (2, 3), (3, 0)], "key long, last long")
     expanded = expand_range(ranges, F.lit(1), F.col("last"), "n", block=50)

@@ -13,13 +13,14 @@ from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from footfall import schemas
 from footfall.functions.clock import SECOND_MS, epoch_ms
 from footfall.jobs import ingest, lake_upkeep, session_load
 from footfall.jobs.settings import Settings, SettingsError
 from footfall.operators import panels, session_reports
 from footfall.plans.catalog import QUERIES, date_parameters
-from footfall.schemas import BULK_REQUEST, LAKE_EVENT, SESSION, SESSION_GAP_MS, SINGLE_REQUEST, WAREHOUSE_SESSION
 from footfall.session import build_session
 from footfall.sources.event_log import EventLog, open_log
 from footfall.sources.files import read_export_files, read_parquet, stream_parquet
@@ -78,7 +79,7 @@ class Context:
     def index(self) -> Sink:
         return open_index(self.spark, self.settings["SEARCH_INDEX"], self.settings.options("SEARCH_INDEX_OPTIONS"))
 
-    def warehouse(self, schema=SESSION) -> Table:
+    def warehouse(self, schema: StructType = schemas.SESSION) -> Table:
         table, options = self.settings.get("WAREHOUSE_TABLE", DEFAULT_TABLE), self.settings.options("WAREHOUSE_OPTIONS")
         return open_warehouse(self.spark, self.settings["WAREHOUSE"], table, schema, options)
 
@@ -86,7 +87,7 @@ class Context:
         return self.settings.positive(seconds_key, default_ms // SECOND_MS) * SECOND_MS
 
     def gap_ms(self) -> int:
-        return self.milliseconds("GAP_SECONDS", SESSION_GAP_MS)
+        return self.milliseconds("GAP_SECONDS", schemas.SESSION_GAP_MS)
 
     def follow(self, job: LiveJob, stream: DataFrame) -> None:
         supervise([job.start(stream, DRAIN if self.settings.flag("DRAIN") else self.settings.get("EVERY"))])
@@ -120,24 +121,24 @@ def job(name: str, *required: str) -> Callable[[Callable[[Context], None]], Call
 
 @job("ingest", "REQUESTS", "EVENT_LOG", "QUARANTINE")
 def _ingest(context: Context) -> None:
-    """Validate and publish stored single-event requests."""
-    requests = read_parquet(context.spark, context.settings["REQUESTS"], SINGLE_REQUEST)
+    """Validate and publish stored single-event requests. Optional: BATCH, a name that makes a retry harmless."""
+    requests = read_parquet(context.spark, context.settings["REQUESTS"], schemas.SINGLE_REQUEST)
     quarantine = FolderTable(context.spark, context.settings["QUARANTINE"], ingest.REJECTED_REQUEST)
-    ingest.ingest_requests(requests, context.log(), quarantine)
+    ingest.ingest_requests(requests, context.log(), quarantine, context.settings.get("BATCH", ""))
 
 
 @job("ingest-bulk", "REQUESTS", "EVENT_LOG", "QUARANTINE")
 def _ingest_bulk(context: Context) -> None:
-    """Validate and publish stored bulk envelopes."""
-    envelopes = read_parquet(context.spark, context.settings["REQUESTS"], BULK_REQUEST)
+    """Validate and publish stored bulk envelopes. Optional: BATCH, a name that makes a retry harmless."""
+    envelopes = read_parquet(context.spark, context.settings["REQUESTS"], schemas.BULK_REQUEST)
     quarantine = FolderTable(context.spark, context.settings["QUARANTINE"], ingest.REJECTED_ENVELOPE)
-    ingest.ingest_envelopes(envelopes, context.log(), quarantine)
+    ingest.ingest_envelopes(envelopes, context.log(), quarantine, context.settings.get("BATCH", ""))
 
 
 @job("live-ingest", "REQUESTS", "EVENT_LOG", "FOLDER")
 def _live_ingest(context: Context) -> None:
     """Validate and publish single-event requests as their files arrive. Optional: EVERY, DRAIN."""
-    requests = stream_parquet(context.spark, context.settings["REQUESTS"], SINGLE_REQUEST)
+    requests = stream_parquet(context.spark, context.settings["REQUESTS"], schemas.SINGLE_REQUEST)
     context.follow(LiveIngest(context.spark, context.settings["FOLDER"], context.log()), requests)
 
 
@@ -200,7 +201,7 @@ def _load_sessions(context: Context) -> None:
     """Load the sessions and check the table. Optional: MODE (update, replace, append), SET_ASIDE, GAP_SECONDS."""
     mode = context.settings.choice("MODE", ("update", "replace", "append"), "update")
     folder, warehouse = context.settings.get("SET_ASIDE"), context.warehouse()
-    set_aside = FolderTable(context.spark, folder, LAKE_EVENT) if folder else None
+    set_aside = FolderTable(context.spark, folder, schemas.LAKE_EVENT) if folder else None
     if mode == "append":
         session_load.load_sessions(context.lake(), warehouse, set_aside, append=True, gap_ms=context.gap_ms())
         session_load.check_warehouse(warehouse.read())
@@ -211,7 +212,7 @@ def _load_sessions(context: Context) -> None:
 @job("load-warehouse-layout", "LAKE", "WAREHOUSE", "WAREHOUSE_TABLE")
 def _load_warehouse_layout(context: Context) -> None:
     """Load the sessions with real timestamps and 32-bit counts. Optional: GAP_SECONDS."""
-    session_load.load_warehouse_layout(context.lake(), context.warehouse(WAREHOUSE_SESSION), context.gap_ms())
+    session_load.load_warehouse_layout(context.lake(), context.warehouse(schemas.WAREHOUSE_SESSION), context.gap_ms())
 
 
 @job("refresh-sessions", "LAKE", "WAREHOUSE")
@@ -238,7 +239,8 @@ def _live_session_table(context: Context) -> None:
 @job("repair-sessions", "WAREHOUSE", "SET_ASIDE")
 def _repair_sessions(context: Context) -> None:
     """Reduce a session table that repeated appends have inflated to one row per session."""
-    warehouse, set_aside = context.warehouse(), FolderTable(context.spark, context.settings["SET_ASIDE"], SESSION)
+    warehouse = context.warehouse()
+    set_aside = FolderTable(context.spark, context.settings["SET_ASIDE"], schemas.SESSION)
     session_load.repair_sessions(warehouse.read(), warehouse, set_aside)
 
 
@@ -286,6 +288,13 @@ def _live_result(context: Context) -> None:
     context.deliver(follower(context.spark, context.settings["FOLDER"]).result())
 
 
+@job("list-obsolete", "TABLE")
+def _list_obsolete(context: Context) -> None:
+    """Print the folders of a folder table that later writes have replaced, for a retention policy to expire."""
+    for folder in FolderTable(context.spark, context.settings["TABLE"], schemas.layout()).obsolete_folders():
+        print(folder)
+
+
 @job("query", "NAME", "DATA_DIR")
 def _query(context: Context) -> None:
     """Run a ready-made query over a folder of tables. Optional: OUTPUT, and the date that the query takes, if any."""

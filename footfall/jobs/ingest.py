@@ -41,36 +41,45 @@ def checked_requests(requests: DataFrame) -> Staged:
 def route_requests(checked: DataFrame, log: EventLog, quarantine: Sink, cursor: str = "") -> None:
     """Publish the valid requests' events and quarantine the other requests with their reasons."""
     accepted, rejected = split_valid(checked)
-    log.publish(encode_events(accepted, headers=["request_id"]), cursor)
-    if not cursor or quarantine.cursor() != cursor:
-        quarantine.append(rejected, cursor)
+    _deliver(encode_events(accepted, headers=["request_id"]), rejected, log, quarantine, cursor)
 
 
-def ingest_requests(requests: DataFrame, log: EventLog, quarantine: Sink) -> IngestReport:
-    """Validate single-event requests, publish the valid ones and quarantine the rest."""
+def ingest_requests(requests: DataFrame, log: EventLog, quarantine: Sink, cursor: str = "") -> IngestReport:
+    """Validate single-event requests, publish the valid ones and quarantine the rest.
+
+    ``cursor`` names this set of requests, so that a retry under the same name does not deliver it again.
+    """
     with checked_requests(requests) as checked:
-        route_requests(checked.rows, log, quarantine)
+        route_requests(checked.rows, log, quarantine, cursor)
     rejected = checked.measures["rejected"]
     report = IngestReport(checked.count, rejected, checked.count - rejected)
     logger.info("%s", report)
     return report
 
 
-def ingest_envelopes(envelopes: DataFrame, log: EventLog, quarantine: Sink) -> IngestReport:
+def ingest_envelopes(envelopes: DataFrame, log: EventLog, quarantine: Sink, cursor: str = "") -> IngestReport:
     """Publish the events of wholly valid bulk envelopes, and quarantine the other envelopes.
 
-    Nothing is shuffled between an envelope and its records, so one task publishes them, in list order.
+    Nothing is shuffled between an envelope and its records, so one task publishes them, in list order. ``cursor`` is
+    as in :func:`ingest_requests`.
     """
     measures = {"rejected": F.count_if(~is_valid()), "events": F.sum(F.when(is_valid(), F.size("events")))}
     with Staged(_without_accepted_payloads(validate_envelopes(envelopes)), **measures) as checked:
         accepted, rejected = split_valid(checked.rows)
-        log.publish(encode_events(explode_envelopes(accepted), headers=["envelope_id", "position"]))
-        quarantine.append(rejected)
+        records = encode_events(explode_envelopes(accepted), headers=["envelope_id", "position"])
+        _deliver(records, rejected, log, quarantine, cursor)
     report = IngestReport(checked.count, checked.measures["rejected"], checked.measures["events"] or 0)
     logger.info("%s", report)
     return report
 
 
+def _deliver(records: DataFrame, rejected: DataFrame, log: EventLog, quarantine: Sink, cursor: str) -> None:
+    """Write both outputs. The quarantine comes last, so its cursor shows that both are done."""
+    if not cursor or quarantine.cursor() != cursor:
+        log.publish(records, cursor)
+        quarantine.append(rejected, cursor)
+
+
 def republish(events: DataFrame, log: EventLog) -> None:
     """Publish stored events as they are. Those without a user have no key and are left out."""
     log.publish(encode_events(events.where(F.col("user_id").isNotNull())))

@@ -1,5 +1,6 @@
 """The event log, as a Kafka topic or a folder. Both give records in the layout ``schemas.LOG_RECORD``."""
 
+import hashlib
 import uuid
 from collections.abc import Mapping
 from typing import Protocol
@@ -121,7 +122,8 @@ class FolderLog:
 
     def publish(self, records: DataFrame, cursor: str = "") -> None:
         attempt = uuid.uuid4().hex
-        batch, hidden = self._root / f"batch-{cursor or attempt}", self._root / f"_writing-{attempt}"
+        name = hashlib.sha256(cursor.encode()).hexdigest() if cursor else attempt
+        batch, hidden = self._root / f"batch-{name}", self._root / f"_writing-{attempt}"
         if not batch.exists():
             records.select(F.current_timestamp().alias("sent_at"), "key", "value", "headers").write.parquet(hidden.uri)
             hidden.rename(batch)

@@ -7,6 +7,7 @@ events share an overflow folder, and their type is stored in a column instead.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from footfall.schemas import LAKE_EVENT, TEXT, layout
 from footfall.sources.files import read_parquet, stream_parquet
@@ -17,7 +18,9 @@ OVERFLOW = "__OVERFLOW__"
 # A folder's name holds 255 bytes, and escaping can triple a type's length.
 _LONGEST_TYPE_BYTES = 80
 
-_STORED_EVENT = layout(LAKE_EVENT, overflow_type=TEXT)
+# Spark puts the partition column last once it sees folders. A stream that starts on an empty lake has to expect that.
+_IN_FILES = StructType([field for field in LAKE_EVENT if field.name != "event_type"])
+_STORED_EVENT = layout(_IN_FILES, overflow_type=TEXT, event_type=TEXT)
 
 
 def read_lake(spark: SparkSession, path: str, *file_columns: Column) -> DataFrame:
@@ -25,7 +28,7 @@ def read_lake(spark: SparkSession, path: str, *file_columns: Column) -> DataFram
 
     The type comes back from the folder names, where an empty type has become null.
     """
-    stored = read_parquet(spark, path, _STORED_EVENT).select(*_STORED_EVENT.names, *file_columns)
+    stored = read_parquet(spark, path, _STORED_EVENT).select(*LAKE_EVENT.names, "overflow_type", *file_columns)
     if Location(spark, f"{path}/event_type={OVERFLOW}").exists():
         # With a scan of its own for the overflow, a filter on the type still skips the other types' folders.
         overflowed = F.col("event_type").eqNullSafe(OVERFLOW)

@@ -1,6 +1,7 @@
 """Starting, feeding and ending streaming queries."""
 
 import json
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from footfall.sources.storage import Location, hadoop_uri
 # Given as ``every`` in place of an interval, this processes all that has arrived and then stops.
 DRAIN = "drain"
 
+# How often a running job's recent batches are checked for dropped records. Spark remembers the last hundred.
+DROP_CHECK_SECONDS = 30
+
 # Settings that the streams rely on at scale. They apply unless the session sets them.
 STREAM_SETTINGS = {
     # Merge a busy key's events into sessions before the shuffle, not in the one task that owns the key.
@@ -65,27 +69,29 @@ def start_files(stream: DataFrame, path: str, checkpoint: str, every: str) -> St
     return start(stream.sparkSession, writer, checkpoint, every)
 
 
-def supervise(queries: Sequence[StreamingQuery], draining: bool = False, poll_seconds: float = 5) -> None:
+def supervise(queries: Sequence[StreamingQuery], draining: bool = False, poll_seconds: float = 0.5) -> None:
     """Wait for the queries of one job, and stop them all as soon as one stops or fails. A failure is raised.
 
     Queries that are ``draining`` stop by themselves, so then only a failure cuts the others short. Spark drops records
     that come behind a watermark without a word; here that counts as a failure too.
     """
-    running = list(queries)
+    running, checked_at = list(queries), time.monotonic()
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(poll_seconds)]
-            for query in queries:
-                _check_nothing_dropped(query)
-            if len(running) < len(queries) and not draining:
+            any_stopped = len(running) < len(queries)
+            if any_stopped or time.monotonic() - checked_at >= DROP_CHECK_SECONDS:
+                _check_nothing_dropped(queries)
+                checked_at = time.monotonic()
+            if any_stopped and not draining:
                 return
     finally:
         for query in queries:
             query.stop()
 
 
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    for batch in query.recentProgress:
+def _check_nothing_dropped(queries: Sequence[StreamingQuery]) -> None:
+    for batch in (batch for query in queries for batch in query.recentProgress):
         if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
             raise RecordsTooLate(
                 f"Batch {batch.batchId} held records from behind the watermark, and the result lacks them. "

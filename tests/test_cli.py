@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from footfall.jobs.cli import JOBS, main
@@ -64,15 +66,28 @@ def test_an_empty_load_signals_failure(spark, tmp_path, empty_dir):
     assert main(["load-sessions", f"LAKE={table_path(empty_dir, 'lake_events')}", f"WAREHOUSE={tmp_path}"], {}) == 1
 
 
+def test_a_replaced_load_is_listed_as_obsolete(spark, tmp_path, awkward_dir, capsys):
+    stores = {"LAKE": table_path(awkward_dir, "lake_events"), "WAREHOUSE": str(tmp_path)}
+    for command in ("load-sessions", "load-sessions MODE=replace", f"list-obsolete TABLE={tmp_path}/sessions"):
+        assert main(command.split(), stores) == 0
+    [obsolete] = capsys.readouterr().out.split()
+    assert Path(obsolete).is_dir()
+    assert not any(obsolete in file for file in open_warehouse(spark, str(tmp_path)).read().inputFiles())
+
+
 def test_from_requests_to_reports(spark, tmp_path, data_root):
     data_dir = f"{data_root}/sf0.001"
     names = ("EVENT_LOG", "LAKE", "SEARCH_INDEX", "CHECKPOINTS", "WAREHOUSE")
     stores = {name: f"{tmp_path}/{name.lower()}" for name in names}
+    singles = f"ingest REQUESTS={table_path(data_dir, 'single_requests')} QUARANTINE={tmp_path}/bad BATCH=single/09:00"
+    bulk = f"ingest-bulk REQUESTS={table_path(data_dir, 'bulk_requests')} QUARANTINE={tmp_path}/bad-bulk BATCH=bulk"
     commands = [
-        f"ingest REQUESTS={table_path(data_dir, 'single_requests')} QUARANTINE={tmp_path}/bad",
+        singles,
+        singles,
         "land DRAIN=true",
         f"load-sessions SET_ASIDE={tmp_path}/aside",
-        f"ingest-bulk REQUESTS={table_path(data_dir, 'bulk_requests')} QUARANTINE={tmp_path}/bad-bulk",
+        bulk,
+        bulk,
         "index DRAIN=true",
         "land DRAIN=true START=earliest",
         "refresh-sessions",

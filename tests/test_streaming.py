@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from footfall.functions.clock import WEEK_MS, utc
 from footfall.plans import ingest as ingest_plans
 from footfall.plans import live
-from footfall.schemas import EVENT_FIELDS, LAKE_EVENT, LOG_RECORD, SINGLE_REQUEST
+from footfall.schemas import CART, EVENT_FIELDS, LAKE_EVENT, LOG_RECORD, SINGLE_REQUEST
 from footfall.sources.dataset import table_path
 from footfall.sources.event_log import FolderLog
 from footfall.sources.files import stream_parquet
@@ -218,3 +218,26 @@ def test_the_live_session_table_equals_a_rebuild_after_every_batch(spark, tmp_pa
             forget_last_commit(job.checkpoint)
         arrived = rows[: (piece + 1) * -(-len(rows) // 3)]
         assert_rows(job.drain(stream_lake(spark, feed.folder)), session_rows(arrived))
+
+
+def test_the_live_session_table_can_start_on_an_empty_lake(spark, tmp_path):
+    rows, lake = [event(1, 0, client="a"), event(1, 5, CART)], tmp_path / "lake"
+    lake.mkdir()
+    job = LiveSessionTable(spark, f"{tmp_path}/job", open_warehouse(spark, f"{tmp_path}/warehouse"))
+    query = job.start(stream_lake(spark, str(lake)), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_lake(frame(spark, rows), str(lake), append=True)
+        deadline = time.monotonic() + 120
+        while sum(batch.numInputRows for batch in query.recentProgress) < len(rows) and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), session_rows(rows))
+
+
+def test_the_deduplicated_log_can_be_landed(spark, tmp_path, awkward_dir):
+    job = LiveDedupe(spark, f"{tmp_path}/job")
+    job.drain(FolderLog(spark, table_path(awkward_dir, "topic_records")).stream())
+    landing.land_events(FolderLog(spark, job.output).stream(), f"{tmp_path}/state", f"{tmp_path}/lake", drain=True)
+    assert read_lake(spark, f"{tmp_path}/lake").count() == job.closed().count() > 0

@@ -10,6 +10,7 @@ import sys
 import textwrap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,8 @@ class Context:
         return self.log().stream(self.settings.get("START"))
 
     def lake(self) -> DataFrame:
-        return read_lake(self.spark, self.settings["LAKE"])
+        """The lake's events. ``LAKE`` may list several folders, such as compacted history and the one being landed."""
+        return reduce(DataFrame.unionByName, [read_lake(self.spark, path) for path in self.settings["LAKE"].split(",")])
 
     def index(self) -> Sink:
         return open_index(self.spark, self.settings["SEARCH_INDEX"], self.settings.options("SEARCH_INDEX_OPTIONS"))

@@ -1,5 +1,8 @@
 """Sessions that do not look like a person shopping, also when they stay under any fixed limit on pace."""
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,19 +72,27 @@ def unusual_sessions(events: DataFrame) -> DataFrame:
     ranks = [1 - share for share in _TAIL_SHARES]
     limits = traits.agg(*[F.percentile_approx(value, ranks).alias(name) for name, value in signals.items()]).first()
 
-    def rarity(name: str) -> Column:
-        passed = F.filter(F.lit(limits[name] or []).cast("array<double>"), lambda limit: signals[name] > limit)
-        return F.size(passed) * _BIT_STEP
-
-    strongest = F.array_position("bits", F.array_max("bits")).cast("int")
-    return traits.withColumn("bits", F.array(*map(rarity, signals))).select(
-        "user_id",
-        session_label().alias("session_id"),
-        "session_start",
-        "total_events",
-        "seconds_per_view",
-        "pause_variation",
-        "lone_moves",
-        F.aggregate("bits", F.lit(0.0), lambda total, bits: total + bits).alias("score"),
-        F.when(F.array_max("bits") > 0, F.element_at(F.lit(list(signals)), strongest)).alias("main_signal"),
+    bits = {name: F.col(f"{name}_bits") for name in signals}
+    most = F.greatest(*bits.values())
+    main_signal = F.coalesce(*[F.when(value == most, name) for name, value in bits.items()])
+    return (
+        traits.withColumns(signals)
+        .withColumns({f"{name}_bits": _rarity(F.col(name), limits[name] or []) for name in signals})
+        .select(
+            "user_id",
+            session_label().alias("session_id"),
+            "session_start",
+            "total_events",
+            "seconds_per_view",
+            "pause_variation",
+            "lone_moves",
+            sum(bits.values()).alias("score"),
+            F.when(most > 0, main_signal).alias("main_signal"),
+        )
     )
+
+
+def _rarity(signal: Column, limits: Sequence[float]) -> Column:
+    """A signal's bits: one step for each of the tail's ``limits`` that it lies above."""
+    steps = [F.when(signal > limit, ties).otherwise(0) for limit, ties in Counter(limits).items()]
+    return sum(steps, F.lit(0)) * _BIT_STEP

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.sessions import SESSION_KEY, SLOT_KEY, complete_events, session_index, slot_of
-from footfall.operators.skew import lookup
+from footfall.operators.skew import lookup, spread
 from footfall.schemas import CART, PURCHASE
 from footfall.sources.storage import Staged, stage
 
@@ -99,9 +99,11 @@ def _frequent(holdings: DataFrame, min_owners: int) -> DataFrame:
 
 def _extend(frequent: DataFrame) -> DataFrame:
     """All holdings of each candidate: the union of two frequent sets that differ only in their last item."""
+    # Candidates come only from owners at or below both sets' cutoffs. A basket's lower items are dealt into lanes.
     lanes = F.ceil(F.col("owner.size") / ITEMS_PER_LANE)
     small = frequent.where(F.col("owner") <= F.col("cutoff"))
-    lower = small.withColumn("lane", F.pmod(F.xxhash64("item_id"), lanes))
+    lane_key = [*SESSION_KEY, "prefix", "lane"]
+    lower = spread(small.withColumn("lane", F.pmod(F.xxhash64("item_id"), lanes)), *lane_key)
     upper = small.select(
         *SESSION_KEY,
         "prefix",
@@ -109,7 +111,7 @@ def _extend(frequent: DataFrame) -> DataFrame:
         F.col("item_id").alias("other_id"),
         F.col("cutoff").alias("other_cutoff"),
     )
-    found = lower.join(upper, [*SESSION_KEY, "prefix", "lane"]).where(F.col("item_id") < F.col("other_id"))
+    found = lower.join(upper, lane_key).where(F.col("item_id") < F.col("other_id"))
 
     # The baskets not yet covered belong to the few owners above the lower of the two sets' cutoffs.
     first_is_lower = F.col("cutoff") <= F.col("other_cutoff")

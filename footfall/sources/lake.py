@@ -60,16 +60,24 @@ def as_stored(events: DataFrame) -> DataFrame:
 
 def lake_writer(events: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends a stream of events to a lake exactly once."""
-    return as_stored(events).writeStream.format("parquet").partitionBy("event_type").option("path", hadoop_uri(path))
+    lake = Location(events.sparkSession, path)
+    if not _is_streamed(lake) and any(name.startswith("event_type=") for name in lake.names_backwards()):
+        raise ValueError(f"A batch job wrote the lake at {path}; a stream's file log would hide those files")
+    return as_stored(events).writeStream.format("parquet").partitionBy("event_type").option("path", lake.uri)
 
 
 def write_lake(events: DataFrame, path: str, append: bool = False) -> None:
     """Write a batch of events as a new lake, or ``append`` them to one. No shuffle gathers the rows of a type."""
     lake = Location(events.sparkSession, path)
-    if (lake / "_spark_metadata").exists():
+    if _is_streamed(lake):
         raise ValueError(f"A stream writes the lake at {path}; readers would not see files that a batch job adds")
     as_stored(events).write.mode("append" if append else "error").partitionBy("event_type").parquet(lake.uri)
 
 
+def _is_streamed(lake: Location) -> bool:
+    """Whether the lake has a stream's log of files. Readers then see only the files in that log."""
+    return (lake / "_spark_metadata").exists()
+
+
 def _with_true_type(stored: DataFrame) -> DataFrame:
     return stored.withColumn("event_type", F.coalesce("overflow_type", "event_type"))

@@ -9,9 +9,11 @@ from footfall.plans.ingest import REQUESTS_TO_SESSIONS_SQL
 from footfall.plans.live import LIVE_TOP_ITEMS_SQL
 from footfall.plans.reports import TOP_USERS_SQL
 from footfall.sources.dataset import table_path
-from footfall.sources.lake import read_lake
+from footfall.sources.lake import read_lake, write_lake
 from footfall.sources.warehouse import open_warehouse
+from tests.brute_force import session_rows
 from tests.compare import assert_matches_sql, assert_rows
+from tests.samples import event, frame
 
 
 def test_arguments_override_the_environment():
@@ -66,6 +68,14 @@ def test_an_empty_load_signals_failure(spark, tmp_path, empty_dir):
     assert main(["load-sessions", f"LAKE={table_path(empty_dir, 'lake_events')}", f"WAREHOUSE={tmp_path}"], {}) == 1
 
 
+def test_a_session_can_span_two_lakes(spark, tmp_path):
+    rows = {"history": event(1, 0), "recent": event(1, 1000)}
+    for name, row in rows.items():
+        write_lake(frame(spark, [row]), f"{tmp_path}/{name}")
+    assert main(["load-sessions", f"LAKE={tmp_path}/history,{tmp_path}/recent", f"WAREHOUSE={tmp_path}"], {}) == 0
+    assert_rows(open_warehouse(spark, str(tmp_path)).read(), session_rows(rows.values()))
+
+
 def test_a_replaced_load_is_listed_as_obsolete(spark, tmp_path, awkward_dir, capsys):
     stores = {"LAKE": table_path(awkward_dir, "lake_events"), "WAREHOUSE": str(tmp_path)}
     for command in ("load-sessions", "load-sessions MODE=replace", f"list-obsolete TABLE={tmp_path}/sessions"):

@@ -82,6 +82,14 @@ def test_landing_resumes_with_nothing_lost_or_repeated(spark, tmp_path, awkward_
         write_lake(frame(spark, [event(1, 0)]), lake, append=True)
 
 
+def test_landing_refuses_a_lake_whose_files_it_would_hide(spark, tmp_path):
+    write_lake(frame(spark, [event(1, 0)]), f"{tmp_path}/lake")
+    records = FolderLog(spark, Feed(tmp_path / "log").folder).stream()
+    with pytest.raises(ValueError, match="A batch job wrote"):
+        landing.land_events(records, f"{tmp_path}/state", f"{tmp_path}/lake", drain=True)
+    assert read_lake(spark, f"{tmp_path}/lake").count() == 1
+
+
 def test_landing_can_start_at_a_time(spark, tmp_path, awkward_dir):
     log, index = FolderLog(spark, table_path(awkward_dir, "topic_records")), open_index(spark, f"{tmp_path}/index")
     landing.land_events(log.stream("2026-06-18"), f"{tmp_path}/state", index=index, drain=True)

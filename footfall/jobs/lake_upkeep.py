@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, period_number
@@ -64,27 +64,27 @@ def merge_into_lake(exported: DataFrame, lake_path: str, target_path: str | None
     held = nearby.select(*EXPORT_FIELDS, F.lit("skipped").alias("tally"))
     matched = stage(lookup(count_copies(exported), held, EXPORT_FIELDS, "left").fillna("inserted", ["tally"]))
 
+    # Stored now, since Spark would take scans of one path from before and after the write for the same scan.
+    before = stage(_tallied(lake, "rows_before"))
     missing = restore_copies(matched.where(F.col("tally") == "inserted"))
     new = as_landed(missing.withColumn("session_id", F.lit(None).cast("string")))
     if target_path is None:
         write_lake(new, lake_path, append=True)
     else:
         write_lake(lake.unionByName(new), target_path)
+    after = _tallied(read_lake(spark, target_path or lake_path), "rows_after")
 
-    def tallied(events: DataFrame, tally: str) -> DataFrame:
-        kind = F.nullif("event_type", F.lit("")).alias("event_type")
-        return count_copies(events.select(kind)).withColumn("tally", F.lit(tally))
+    totals = [
+        F.sum(F.when(F.col("tally") == tally, F.col("copies")).otherwise(0)).alias(tally)
+        for tally in ("rows_before", "inserted", "skipped", "rows_after")
+    ]
+    return before.unionByName(matched.select(*before.columns)).unionByName(after).groupBy("event_type").agg(*totals)
 
-    def total(tally: str) -> Column:
-        return F.sum(F.when(F.col("tally") == tally, F.col("copies")).otherwise(0)).alias(tally)
 
-    return (
-        matched.select("event_type", "copies", "tally")
-        .unionByName(tallied(lake, "rows_before"))
-        .unionByName(tallied(read_lake(spark, target_path or lake_path), "rows_after"))
-        .groupBy("event_type")
-        .agg(*map(total, ("rows_before", "inserted", "skipped", "rows_after")))
-    )
+def _tallied(lake: DataFrame, tally: str) -> DataFrame:
+    """A lake's rows per partition, as ``copies`` under the heading ``tally``."""
+    kind = F.nullif("event_type", F.lit("")).alias("event_type")
+    return count_copies(lake.select(kind)).withColumn("tally", F.lit(tally))
 
 
 def compact_lake(

@@ -116,7 +116,7 @@ def test_a_limit_below_one_millisecond_is_refused(spark):
 
 def test_events_are_pruned_and_combined_before_any_shuffle(spark, awkward_dir):
     plan = sessions.build_sessions(read_events(spark, awkward_dir))._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<user_id:bigint,event_type:string,timestamp:bigint>" in plan
+    assert "ReadSchema: struct<user_id:bigint,timestamp:bigint,event_type:string>" in plan
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(timestamp)]" in plan
     operators = re.findall(r"\b(Exchange|HashAggregate|Sort|FileScan)\b", plan)
     assert operators[-6:] == ["Sort", "Exchange", "HashAggregate", "Exchange", "HashAggregate", "FileScan"]

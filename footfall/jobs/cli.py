@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.clock import SECOND_MS, epoch_ms
-from footfall.jobs import ingest, lake_upkeep, session_load
+from footfall.jobs import compaction, export_import, ingest, session_load
 from footfall.jobs.settings import Settings, SettingsError
 from footfall.operators import panels, session_reports
 from footfall.plans.catalog import QUERIES, date_parameters
@@ -148,11 +148,11 @@ def _live_ingest(context: Context) -> None:
 def _import_exports(context: Context) -> None:
     """Import CSV exports. Optional: LAKE, to merge them into it, and NEW_LAKE, to merge into a copy."""
     settings, folder = context.settings, context.settings["FOLDER"]
-    unusable = FolderTable(context.spark, f"{folder}/unusable", lake_upkeep.UNUSABLE_EXPORT)
+    unusable = FolderTable(context.spark, f"{folder}/unusable", export_import.UNUSABLE_EXPORT)
     headers, lines = read_export_files(context.spark, settings["EXPORTS"])
-    events = lake_upkeep.import_exports(headers, lines, f"{folder}/events", unusable)
+    events = export_import.import_exports(headers, lines, f"{folder}/events", unusable)
     if settings.get("LAKE"):
-        context.deliver(lake_upkeep.merge_into_lake(events, settings["LAKE"], settings.get("NEW_LAKE")))
+        context.deliver(export_import.merge_into_lake(events, settings["LAKE"], settings.get("NEW_LAKE")))
 
 
 @job("land", "EVENT_LOG", "LAKE", "SEARCH_INDEX", "CHECKPOINTS")
@@ -195,7 +195,7 @@ def _republish(context: Context) -> None:
 @job("compact-lake", "LAKE", "NEW_LAKE")
 def _compact_lake(context: Context) -> None:
     """Rewrite the lake as few large files and check the copy."""
-    context.deliver(lake_upkeep.compact_lake(context.spark, context.settings["LAKE"], context.settings["NEW_LAKE"]))
+    context.deliver(compaction.compact_lake(context.spark, context.settings["LAKE"], context.settings["NEW_LAKE"]))
 
 
 @job("load-sessions", "LAKE", "WAREHOUSE")

@@ -1,22 +1,13 @@
-"""Add exported history to the lake, and compact the lake's files."""
-
-import logging
+"""Rewrite the small files that frequent commits leave in the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, period_number
-from footfall.operators.exports import EXPORT_FIELDS, export_events, locate_columns
-from footfall.operators.skew import count_copies, lookup, restore_copies
-from footfall.schemas import LAKE_EVENT, TEXT, layout
-from footfall.sources.files import read_parquet
-from footfall.sources.lake import as_landed, read_lake, write_lake
-from footfall.sources.storage import Staged, counted, hadoop_uri, stage
-from footfall.sources.tables import Sink
-
-logger = logging.getLogger(__name__)
-
-UNUSABLE_EXPORT = layout(file_id=TEXT, missing=TEXT)
+from footfall.functions.clock import period_number
+from footfall.operators.skew import lookup
+from footfall.schemas import LAKE_EVENT
+from footfall.sources.lake import read_lake, write_lake
+from footfall.sources.storage import Staged
 
 # Compacted files are made as large as this range allows while still giving every core a file to write.
 MIN_FILE_BYTES = 32 * 1024 * 1024
@@ -30,63 +21,6 @@ class CompactionFailed(RuntimeError):
     """The compacted lake does not hold the same rows as the original."""
 
 
-def import_exports(headers: DataFrame, lines: DataFrame, path: str, unusable: Sink) -> DataFrame:
-    """Write the events of CSV exports to a new Parquet folder and return them.
-
-    Files that lack a needed column yield nothing and are listed in ``unusable``.
-    """
-    # Storing the headers shows Spark how few they are, so that it sends them to the lines instead of shuffling those.
-    lacking = F.col("missing") != ""
-    columns = Staged(locate_columns(headers), lacking=F.count_if(lacking))
-    if columns.measures["lacking"]:
-        unusable.append(columns.rows.where(lacking).select(F.col("file_id").cast("string"), "missing"))
-        logger.warning("%d export files lack a needed column and were passed over", columns.measures["lacking"])
-
-    events, loaded = counted(export_events(lines, columns.rows))
-    events.write.parquet(hadoop_uri(path))
-    logger.info("Loaded %d events from the exports", loaded.get["rows"])
-    return read_parquet(lines.sparkSession, path, events.schema)
-
-
-def merge_into_lake(exported: DataFrame, lake_path: str, target_path: str | None = None) -> DataFrame:
-    """Add the exported events that the lake lacks, in place or into a copy of the lake at ``target_path``.
-
-    An event is present if the lake has a row with the same user, item, type and time, where null equals null, so
-    merging again adds nothing. Returns per type the rows before, inserted and skipped, and the rows then stored.
-    """
-    spark = exported.sparkSession
-    lake = read_lake(spark, lake_path)
-
-    # Exports overlap the lake for only a few hours, so most of the lake is ruled out before it would be shuffled.
-    hour = period_number("timestamp", HOUR_MS).alias("hour")
-    hours = stage(exported.select(hour).distinct())
-    nearby = lookup(lake.select(*EXPORT_FIELDS, hour).distinct(), hours, ["hour"], "left_semi")
-    held = nearby.select(*EXPORT_FIELDS, F.lit("skipped").alias("tally"))
-    matched = stage(lookup(count_copies(exported), held, EXPORT_FIELDS, "left").fillna("inserted", ["tally"]))
-
-    # Stored now, since Spark would take scans of one path from before and after the write for the same scan.
-    before = stage(_tallied(lake, "rows_before"))
-    missing = restore_copies(matched.where(F.col("tally") == "inserted"))
-    new = as_landed(missing.withColumn("session_id", F.lit(None).cast("string")))
-    if target_path is None:
-        write_lake(new, lake_path, append=True)
-    else:
-        write_lake(lake.unionByName(new), target_path)
-    after = _tallied(read_lake(spark, target_path or lake_path), "rows_after")
-
-    totals = [
-        F.sum(F.when(F.col("tally") == tally, F.col("copies")).otherwise(0)).alias(tally)
-        for tally in ("rows_before", "inserted", "skipped", "rows_after")
-    ]
-    return before.unionByName(matched.select(*before.columns)).unionByName(after).groupBy("event_type").agg(*totals)
-
-
-def _tallied(lake: DataFrame, tally: str) -> DataFrame:
-    """A lake's rows per partition, as ``copies`` under the heading ``tally``."""
-    kind = F.nullif("event_type", F.lit("")).alias("event_type")
-    return count_copies(lake.select(kind)).withColumn("tally", F.lit(tally))
-
-
 def compact_lake(
     spark: SparkSession,
     lake_path: str,

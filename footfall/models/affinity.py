@@ -25,7 +25,7 @@ DIRECT_LINK_WEIGHT = 0.1
 # Recommendations trust an item's links by strength / (strength + this), since a handful of moves is mostly chance.
 DOUBT_MOVES = 100
 
-# Shares are grouped by how often they can be doubled before they pass 1. No share in a real graph is this small.
+# The tier of a share of 0. No share in a real graph is as small as 2 to the minus this.
 _LAST_TIER = 128
 
 
@@ -66,7 +66,19 @@ def similar_items(events: DataFrame, k: int = 10) -> DataFrame:
     Most items have too few moves of their own to go by, which is what the second move makes up for. Lists that come
     out short are filled with the most widely viewed items, at similarity 0.
     """
-    links = _link_shares(events)
+    scored = (
+        _likely_routes(_link_shares(events), k)
+        .unionByName(_favourites_for_every_item(events, k + 1))
+        .where(F.col("item_id") != F.col("other_id"))
+        .groupBy("item_id", F.col("other_id").alias("similar_item_id"))
+        .agg(F.max("share").alias("similarity"))
+    )
+    ranked = top_per_group(scored, ["item_id"], [F.desc("similarity"), "similar_item_id"], k)
+    return ranked.select("item_id", "place", "similar_item_id", "similarity")
+
+
+def _likely_routes(links: DataFrame, k: int) -> DataFrame:
+    """Routes of one or two links, in the layout of ``links``. They include the ``k`` best from every item."""
     # One of these may lead back to the start. The others beat every route that ends in a weaker link of the same item.
     last_links = _strongest(links, k + 1)
     direct = last_links.withColumn("share", F.col("share") * DIRECT_LINK_WEIGHT)
@@ -77,21 +89,16 @@ def similar_items(events: DataFrame, k: int = 10) -> DataFrame:
         .withColumn("share", F.col("first") * F.col("share"))
         .where(F.col("share") >= F.coalesce("to_beat", F.lit(0)))
     )
+    return direct.select(*links.columns).union(indirect.select(*links.columns))
 
-    items = stage(complete_events(events, VIEW).groupBy("item_id").agg(F.count_distinct("user_id").alias("viewers")))
-    favourites = items.orderBy(F.desc("viewers"), "item_id").limit(k + 1).agg(F.collect_list("item_id")).scalar()
-    fillers = items.withColumn("others", favourites).select("item_id", F.explode("others"), F.lit(0.0))
 
-    scored = (
-        direct.select(*links.columns)
-        .union(indirect.select(*links.columns))
-        .union(fillers)
-        .where(F.col("item_id") != F.col("other_id"))
-        .groupBy("item_id", F.col("other_id").alias("similar_item_id"))
-        .agg(F.max("share").alias("similarity"))
+def _favourites_for_every_item(events: DataFrame, count: int) -> DataFrame:
+    """A link with a share of 0 from every viewed item to each of the ``count`` items with the most viewers."""
+    items = stage(complete_events(events, VIEW).groupBy("item_id").agg(F.count_distinct("user_id").alias("viewers")))
+    favourites = items.orderBy(F.desc("viewers"), "item_id").limit(count).agg(F.collect_list("item_id")).scalar()
+    return items.withColumn("others", favourites).select(
+        "item_id", F.explode("others").alias("other_id"), F.lit(0.0).alias("share")
     )
-    ranked = top_per_group(scored, ["item_id"], [F.desc("similarity"), "similar_item_id"], k)
-    return ranked.select("item_id", "place", "similar_item_id", "similarity")
 
 
 def recommend_items(events: DataFrame, k: int = 10, first_look: int = 12) -> DataFrame:
@@ -111,31 +118,44 @@ def recommend_items(events: DataFrame, k: int = 10, first_look: int = 12) -> Dat
     )
     links = _link_shares(events, DOUBT_MOVES)
     strongest = _strongest(links, first_look)
-    route_score = F.col("interest") * F.col("share")
-    offer = ["user_id", F.col("other_id").alias("item_id"), route_score.alias("score")]
 
     # A user with n items is offered the n + k most popular ones, which leaves k new ones if there are that many.
     places = expand_range(users.select("user_id", "items"), F.lit(1), F.col("items") + k, "rank")
     popular = lookup(places, _popularity_ranks(interests.rows), ["rank"]).select(
         "user_id", "item_id", (F.col("users") / max(interests.count, 1)).alias("score")
     )
-    linked = lookup(spread(profiles, "user_id", "item_id"), strongest, ["item_id"]).select(*offer)
+    linked = _offers(lookup(spread(profiles, "user_id", "item_id"), strongest, ["item_id"]))
     draft = stage(_best_new_items(linked.unionByName(popular), interests.rows, k))
 
-    last_listed = draft.where(F.col("place") == k).select("user_id", F.col("score").alias("to_beat"))
+    last_followed = lookup(profiles, strongest.where(F.col("place") == first_look), ["item_id"])
+    further = _further_offers(last_followed, draft.where(F.col("place") == k), links)
+    return _best_new_items(draft.drop("place").unionByName(further), interests.rows, k)
+
+
+def _route_score() -> Column:
+    return F.col("interest") * F.col("share")
+
+
+def _offers(routes: DataFrame) -> DataFrame:
+    """The items that links lead to from users' own items, with their scores."""
+    return routes.select("user_id", F.col("other_id").alias("item_id"), _route_score().alias("score"))
+
+
+def _further_offers(last_followed: DataFrame, last_listed: DataFrame, links: DataFrame) -> DataFrame:
+    """Offers along the links that are weaker than the last one followed but might still beat the last item listed."""
+    bars = last_listed.select("user_id", F.col("score").alias("to_beat"))
     to_beat = F.coalesce("to_beat", F.lit(0))
-    unfinished = lookup(profiles, strongest.where(F.col("place") == first_look), ["item_id"])
     tiers = F.sequence(_tier(F.col("share")), _tier(to_beat / F.col("interest")))
     promising = (
-        lookup(unfinished, last_listed, ["user_id"], "left")
-        .where(route_score > to_beat)
+        lookup(last_followed, bars, ["user_id"], "left")
+        .where(_route_score() > to_beat)
         .select("user_id", "item_id", "interest", F.explode(tiers).alias("tier"))
     )
-    further = lookup(links.withColumn("tier", _tier(F.col("share"))), promising, ["item_id", "tier"]).select(*offer)
-    return _best_new_items(draft.drop("place").unionByName(further), interests.rows, k)
+    return _offers(lookup(links.withColumn("tier", _tier(F.col("share"))), promising, ["item_id", "tier"]))
 
 
 def _tier(share: Column) -> Column:
+    """How often a share can be doubled before it passes 1. This turns a range of shares into a few join keys."""
     return F.least(F.floor(-F.log2(share)), F.lit(_LAST_TIER))
 
 

@@ -112,20 +112,12 @@ def item_rank(events: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     """
     successor = F.nullif("next_item_id", "item_id").alias("next_item_id")
     steps = stage(view_trail(events).groupBy("item_id", successor).agg(F.count("*").alias("moves")))
-    moves = steps.where(F.col("next_item_id").isNotNull())
-    outgoing = steps.select("item_id", F.when(F.col("next_item_id").isNotNull(), F.col("moves")).alias("moves_out"))
-    incoming = moves.select(F.col("next_item_id").alias("item_id"), F.col("moves").alias("moves_in"))
-    items = Staged(
-        outgoing.unionByName(incoming, allowMissingColumns=True)
-        .groupBy("item_id")
-        .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
-        .fillna(0),
-    )
+    items = Staged(_moves_per_item(steps))
     even_share = 1 / max(items.count, 1)
     item, pool = F.col("item_id"), F.lit(None).cast("long")
     dead_ends = items.rows.where(F.col("moves_out") == 0).select(item.alias("node"))
 
-    followed = lookup(moves, items.rows, ["item_id"]).select(
+    followed = lookup(steps.where(F.col("next_item_id").isNotNull()), items.rows, ["item_id"]).select(
         item.alias("source"),
         F.col("next_item_id").alias("node"),
         (damping * F.col("moves") / F.col("moves_out")).alias("weight"),
@@ -145,6 +137,19 @@ def item_rank(events: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     return items.rows.join(scores.toDF("item_id", "score"), "item_id")
 
 
+def _moves_per_item(steps: DataFrame) -> DataFrame:
+    """Each item's ``moves_in`` and ``moves_out``. A step without a ``next_item_id`` only makes its item known."""
+    moved = F.col("next_item_id").isNotNull()
+    outgoing = steps.select("item_id", F.when(moved, F.col("moves")).alias("moves_out"))
+    incoming = steps.where(moved).select(F.col("next_item_id").alias("item_id"), F.col("moves").alias("moves_in"))
+    return (
+        outgoing.unionByName(incoming, allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
+        .fillna(0)
+    )
+
+
 def item_purchase_odds(events: DataFrame, max_steps: int = 20) -> DataFrame:
     """Per item, the chance that a shopper who browses on like everyone before them buys at once or in ``max_steps``.
 

@@ -1,10 +1,9 @@
-"""What sells, what is left in the cart, and which views lead up to a purchase."""
+"""What sells, what is left in the cart, and how long shoppers take to buy."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, ms_between, period_number, seconds_between
-from footfall.functions.frames import record
+from footfall.functions.clock import DAY_MS, WEEK_MS, ms_between, period_number, seconds_between
 from footfall.functions.metrics import conversion_rate, event_counts, is_type, session_label, time_of
 from footfall.operators.panels import by_views, item_views
 from footfall.operators.sessions import SESSION_KEY, attach_slots, complete_events, session_index
@@ -12,11 +11,6 @@ from footfall.operators.skew import count_copies, lookup, top_per_group, with_ru
 from footfall.schemas import CART, PURCHASE, VIEW
 from footfall.sources.storage import stage
 
-_VIEWS_PER_CHUNK = 100_000
-
-# The kinds of rows on a user's timeline, in their order at equal times, so that both ends of a lookback count.
-_OPENS, _VIEWED, _CLOSES = 0, 1, 2
-
 
 def item_conversion(events: DataFrame) -> DataFrame:
     """Per item: views, cart adds, purchases, distinct viewers and buyers, and the conversion rate."""
@@ -146,90 +140,3 @@ def time_to_purchase(events: DataFrame) -> DataFrame:
         seconds_between("first_view_ms", "purchase_ms").alias("seconds_to_purchase"),
         (F.col("last_session") - F.col("first_session") + 1).alias("sessions_spanned"),
     )
-
-
-def purchase_attribution(events: DataFrame, lookback_ms: int = DAY_MS) -> DataFrame:
-    """Credit each purchase to the user's views in the ``lookback_ms`` before it: the first, the last, or all equally.
-
-    Pairing purchases with views would be quadratic for a busy user. Instead each user's views are numbered in time
-    order, which makes a purchase's touches a range of numbers. A running sum over the ends of these ranges then gives
-    every view its credit from all purchases at once.
-    """
-    timeline = stage(_numbered_timeline(events, lookback_ms))
-    kind, position, copies = F.col("kind"), F.col("position"), F.col("copies")
-    ranges = stage(
-        timeline.where(kind != _VIEWED)
-        .groupBy("user_id", "purchase_ms")
-        .agg(
-            F.min(position).alias("first"),
-            F.max(position).alias("beyond"),
-            F.max(copies).alias("copies"),
-            F.max(F.when(kind == _CLOSES, F.col("item_id"))).alias("last_item_id"),
-        )
-        .where(F.col("beyond") > F.col("first"))
-    )
-
-    def edge(at: str, sign: int) -> Column:
-        rate = sign * copies / (F.col("beyond") - F.col("first"))
-        return record(position=F.col(at), purchases=sign * copies, rate=rate)
-
-    changes = (
-        ranges.select("user_id", F.inline(F.array(edge("first", 1), edge("beyond", -1))))
-        .unionByName(timeline.where(kind == _VIEWED), allowMissingColumns=True)
-        .groupBy("user_id", "position")
-        .agg(
-            F.max("item_id").alias("item_id"),
-            F.max(copies).alias("copies"),
-            F.sum(F.greatest("purchases", F.lit(0))).alias("first_touch"),
-            F.sum("purchases").alias("purchases"),
-            F.sum("rate").alias("rate"),
-        )
-    )
-    running = {name: (F.sum, F.col(name)) for name in ("purchases", "rate")}
-    touches = (
-        with_running(changes, ["user_id"], period_number(position, _VIEWS_PER_CHUNK), ["position"], running, True)
-        .where(F.col("purchases") > 0)
-        .select("item_id", "first_touch", (copies * F.col("rate")).alias("equal_credit"))
-    )
-    last_touches = ranges.select(F.col("last_item_id").alias("item_id"), copies.alias("last_touch"))
-    return (
-        touches.unionByName(last_touches, allowMissingColumns=True)
-        .groupBy("item_id")
-        .agg(*[F.sum(credit).alias(credit) for credit in ("first_touch", "last_touch", "equal_credit")])
-        .fillna(0)
-    )
-
-
-def _numbered_timeline(events: DataFrame, lookback_ms: int) -> DataFrame:
-    """The views near a purchase and the two ends of each lookback, with the number of such views before each row.
-
-    The ``item_id`` of an end is that of the last view before it.
-    """
-    purchases = stage(count_copies(complete_events(events, PURCHASE).select("user_id", "timestamp")))
-    period = period_number("timestamp", lookback_ms)
-    looked_at = purchases.select("user_id", F.explode(F.array(period - 1, period)).alias("period")).distinct()
-    all_views = count_copies(complete_events(events, VIEW).drop("event_type").withColumn("period", period))
-    views = lookup(all_views, looked_at, looked_at.columns, "left_semi").withColumn("kind", F.lit(_VIEWED))
-    opening_ms = F.coalesce(F.try_subtract("timestamp", F.lit(lookback_ms)), F.lit(-(2**63)))
-    both_ends = F.array(record(timestamp=opening_ms, kind=_OPENS), record(timestamp=F.col("timestamp"), kind=_CLOSES))
-    ends = purchases.select("user_id", "copies", F.col("timestamp").alias("purchase_ms"), F.inline(both_ends))
-
-    viewed = F.col("kind") == _VIEWED
-    numbered = with_running(
-        views.unionByName(ends, allowMissingColumns=True),
-        keys=["user_id"],
-        chunk=period_number("timestamp", HOUR_MS),
-        order=["timestamp", "kind", "item_id"],
-        totals={
-            "position": (F.sum, F.when(viewed, F.col("copies"))),
-            "last_view": (F.max, F.when(viewed, F.struct("timestamp", "item_id"))),
-        },
-    )
-    return numbered.select(
-        "user_id",
-        "kind",
-        "purchase_ms",
-        "copies",
-        F.coalesce("position", F.lit(0)).alias("position"),
-        F.coalesce("item_id", "last_view.item_id").alias("item_id"),
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import baskets, browsing, purchases
+from footfall.operators import attribution, baskets, browsing, purchases
 from footfall.plans.shared_sql import LAKE_SESSIONS, LAKE_VIEWS, floored, percent
 from footfall.sources.dataset import read_events
 
@@ -77,7 +77,7 @@ GROUP BY sales.user_id, sales.item_id, purchase_ms, bought_in"""
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases credited to the items viewed in the day before them, by first, last and equal touch."""
-    return purchases.purchase_attribution(read_events(spark, data_dir))
+    return attribution.purchase_attribution(read_events(spark, data_dir))
 
 
 PURCHASE_ATTRIBUTION_SQL = """

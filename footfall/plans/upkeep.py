@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import Moment, utc
-from footfall.jobs import lake_upkeep
+from footfall.jobs import export_import
 from footfall.operators import exports, intake, quality
 from footfall.plans.shared_sql import EVENT_COLUMNS
 from footfall.sources.dataset import read_events, read_table, table_path
@@ -42,8 +42,8 @@ def import_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of known type in the CSV exports, each file read by its own header."""
     run = Scratch(spark, "import")
     headers, lines = exports.split_headers(read_table(spark, data_dir, "export_lines"))
-    unusable = FolderTable(spark, run / "unusable", lake_upkeep.UNUSABLE_EXPORT)
-    return lake_upkeep.import_exports(headers, lines, run / "events", unusable)
+    unusable = FolderTable(spark, run / "unusable", export_import.UNUSABLE_EXPORT)
+    return export_import.import_exports(headers, lines, run / "events", unusable)
 
 
 IMPORT_CSV_EXPORT_SQL = f"WITH {_EXPORTED} SELECT * EXCLUDE (file_id) FROM exported"
@@ -71,7 +71,7 @@ FROM layouts"""
 def merge_export_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a lake that also holds the exported events missing from this one, and account for every row by type."""
     exported, merged = import_csv_export(spark, data_dir), Scratch(spark, "merge") / "lake"
-    return lake_upkeep.merge_into_lake(exported, table_path(data_dir, "lake_events"), merged)
+    return export_import.merge_into_lake(exported, table_path(data_dir, "lake_events"), merged)
 
 
 MERGE_EXPORT_INTO_LAKE_SQL = f"""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.csv_text import plain_integer, split_fields, unquote
-from footfall.jobs import lake_upkeep
+from footfall.jobs import compaction, export_import
 from footfall.schemas import CART, VIEW
 from footfall.sources.files import read_export_files
 from footfall.sources.lake import OVERFLOW, lake_writer, read_lake, stream_lake, write_lake
@@ -42,8 +42,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, configure):
     (exports / "b.csv").write_text('item_id,note,event_type,user_id,timestamp\n2,"x, y",VIEW,3,4\n2,,wishlist,3,4\n')
     (exports / "c.csv").write_text("timestamp,event,sku\n1,view,2\n")
 
-    unusable = FolderTable(spark, f"{tmp_path}/unusable", lake_upkeep.UNUSABLE_EXPORT)
-    events = lake_upkeep.import_exports(*read_export_files(spark, str(exports)), f"{tmp_path}/events", unusable)
+    unusable = FolderTable(spark, f"{tmp_path}/unusable", export_import.UNUSABLE_EXPORT)
+    events = export_import.import_exports(*read_export_files(spark, str(exports)), f"{tmp_path}/events", unusable)
     assert_rows(events, [(1, 10, CART, time) for time in range(100)] + [(3, 2, VIEW, 4)])
     [(file, missing)] = unusable.read().collect()
     assert file.endswith("c.csv") and missing == "user_id,item_id"
@@ -54,15 +54,15 @@ def test_merging_twice_inserts_nothing_more(spark, tmp_path):
     write_lake(frame(spark, [event(1, 5, client="kept"), event(None, None, item=None), event(2, 5, "VIEW")]), lake)
     lines = [event(1, 5), event(None, None, item=None), event(2, 5), event(2, 5)]
     exported = frame(spark, lines).drop("session_id", "landed_at")
-    assert_rows(lake_upkeep.merge_into_lake(exported, lake), [(VIEW, 2, 2, 2, 4), ("VIEW", 1, 0, 0, 1)])
-    assert_rows(lake_upkeep.merge_into_lake(exported, lake), [(VIEW, 4, 0, 4, 4), ("VIEW", 1, 0, 0, 1)])
+    assert_rows(export_import.merge_into_lake(exported, lake), [(VIEW, 2, 2, 2, 4), ("VIEW", 1, 0, 0, 1)])
+    assert_rows(export_import.merge_into_lake(exported, lake), [(VIEW, 4, 0, 4, 4), ("VIEW", 1, 0, 0, 1)])
 
 
 def test_compaction_keeps_every_row_and_the_old_lake(spark, tmp_path):
     old, new = f"{tmp_path}/old", f"{tmp_path}/new"
     rows = [(user, item, kind or None, *rest) for user, item, kind, *rest in awkward_lake()]
     write_lake(frame(spark, rows).repartition(5), old)
-    report = lake_upkeep.compact_lake(spark, old, new).collect()
+    report = compaction.compact_lake(spark, old, new).collect()
 
     assert_rows(read_lake(spark, new), rows)
     assert_rows(read_lake(spark, old), rows)
@@ -77,7 +77,7 @@ def test_types_that_cannot_name_a_folder_are_kept(spark, tmp_path):
     kinds = [VIEW, None, "x" * 6000, "%" * 80, "ü" * 130, "a\0b", "a/b=c%2F", "..", "*", "a._COPYING_"]
     rows = [event(1, 0, kind) for kind in [*kinds, "__HIVE_DEFAULT_PARTITION__", OVERFLOW]]
     write_lake(frame(spark, rows), f"{tmp_path}/old")
-    report = lake_upkeep.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    report = compaction.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new")
     assert_rows(report.select("event_type", "events"), [(row[2], 1) for row in rows])
 
     copying = lake_writer(stream_lake(spark, f"{tmp_path}/new"), f"{tmp_path}/copy")
@@ -89,7 +89,7 @@ def test_types_that_cannot_name_a_folder_are_kept(spark, tmp_path):
 
 def test_a_large_partition_of_equal_rows_is_compacted_by_several_tasks(spark, tmp_path):
     write_lake(frame(spark, [event(1, 5)] * 4000).repartition(16), f"{tmp_path}/old")
-    [report] = lake_upkeep.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new", 1, min_file_rows=1000).collect()
+    [report] = compaction.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new", 1, min_file_rows=1000).collect()
     assert report.events == 4000 and 1 < report.files_after <= 4
 
 
@@ -98,6 +98,6 @@ def test_compaction_notices_a_changed_row(spark, tmp_path, monkeypatch):
         write_lake(events.withColumns({"user_id": F.col("item_id"), "item_id": F.col("user_id")}), path)
 
     write_lake(frame(spark, [event(None, 5, item=1)]), f"{tmp_path}/old")
-    monkeypatch.setattr(lake_upkeep, "write_lake", write_wrongly)
-    with pytest.raises(lake_upkeep.CompactionFailed):
-        lake_upkeep.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    monkeypatch.setattr(compaction, "write_lake", write_wrongly)
+    with pytest.raises(compaction.CompactionFailed):
+        compaction.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new")

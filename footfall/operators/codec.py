@@ -38,17 +38,17 @@ def header(name: str) -> Column:
     return F.get("headers.value", position - 1).cast("string")
 
 
-def decode_events(records: DataFrame) -> DataFrame:
-    """Add the five event fields of each record's ``value``, and ``corrupt``. No record is dropped or validated.
+def decode_events(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add the given event ``fields`` of each record's ``value``, and ``corrupt``. No record is dropped or validated.
 
     A value that is not one JSON object in UTF-8 is corrupt and gives five nulls. In an object, an id or time that is
     not written as a 64-bit integer becomes null, and a type or session id that is not a string becomes its JSON text.
     """
-    fields = ", ".join(f"{name}: {'variant' if name in INTEGER_FIELDS else 'string'}" for name in EVENT_FIELDS)
+    declared = ", ".join(f"{name}: {'variant' if name in INTEGER_FIELDS else 'string'}" for name in fields)
     event = F.col("_event")
-    values = {name: written_integer(event[name]) if name in INTEGER_FIELDS else event[name] for name in EVENT_FIELDS}
+    values = {name: written_integer(event[name]) if name in INTEGER_FIELDS else event[name] for name in fields}
     return (
-        with_json_object(records, "_event", F.try_validate_utf8(F.col("value").cast("string")), fields)
+        with_json_object(records, "_event", F.try_validate_utf8(F.col("value").cast("string")), declared)
         .withColumns({**values, "corrupt": event.isNull()})
         .drop("_event")
     )

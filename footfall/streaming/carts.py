@@ -51,7 +51,7 @@ class LiveCartOutcomes(LiveJob):
         return self.settled.read().unionByName(self._outcomes(self._waiting.read()))
 
     def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        marks = timely_events(decode_events(stream)).where(F.col("event_type").isin(CART, PURCHASE))
+        marks = timely_events(decode_events(stream, _MARK.names)).where(F.col("event_type").isin(CART, PURCHASE))
         return start_batches(marks.select(*_MARK.names).dropna(), self._advance, self.checkpoint, every)
 
     def _outcomes(self, marks: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ from footfall.streaming.timeliness import LOG_DISORDER_MS, timely_events, with_e
 
 
 class LivePanel(LiveJob):
-    """A streaming aggregate whose changed rows are merged into a table by ``key``."""
+    """A streaming aggregate of some event ``fields``, whose changed rows are merged into a table by ``key``."""
 
+    fields: tuple[str, ...]
     schema: StructType
     key: tuple[str, ...] = ()
 
@@ -44,12 +45,14 @@ class LivePanel(LiveJob):
         self._panel.upsert(changed, cursor)
 
     def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        return start_batches(self._aggregate(decode_events(stream)), self._publish, self.checkpoint, every, "update")
+        totals = self._aggregate(decode_events(stream, self.fields))
+        return start_batches(totals, self._publish, self.checkpoint, every, "update")
 
 
 class EventTypesPanel(LivePanel):
     """The running number of records per event type."""
 
+    fields = ("event_type",)
     schema = layout(event_type=TEXT, events=LONG)
     key = ("event_type",)
 
@@ -60,6 +63,7 @@ class EventTypesPanel(LivePanel):
 class TrafficPanel(LivePanel):
     """Events per bucket of event time. There is no watermark, so an event corrects its bucket however late it is."""
 
+    fields = ("timestamp",)
     schema = layout(bucket_start_ms=LONG, events=LONG)
     key = ("bucket_start_ms",)
 
@@ -74,6 +78,7 @@ class TrafficPanel(LivePanel):
 class UniqueUsersPanel(LivePanel):
     """The events that have a user, and an estimate of their distinct users. The state is one sketch."""
 
+    fields = ("user_id",)
     schema = layout(events=LONG, unique_users=LONG)
 
     def _aggregate(self, events: DataFrame) -> DataFrame:
@@ -91,6 +96,7 @@ class TopItemsPanel(LivePanel):
     the whole catalogue.
     """
 
+    fields = ("item_id", "event_type")
     schema = layout(item_id=LONG, views=LONG)
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
@@ -111,6 +117,7 @@ class TrendingItemsPanel(LivePanel):
     A window is ranked from its first view on. Its counts leave the state once the watermark has passed it.
     """
 
+    fields = ("item_id", "event_type", "timestamp")
     schema = layout(window_start_ms=LONG, place=INT, item_id=LONG, views=LONG)
     key = ("window_start_ms",)
 

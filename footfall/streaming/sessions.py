@@ -77,7 +77,8 @@ class LiveSessions(SessionWindowJob):
         super().__init__(spark, folder, gap_ms, log_disorder_ms)
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
-        events = timely_events(decode_events(records)).where(F.col("user_id").isNotNull())
+        decoded = decode_events(records, ("user_id", "event_type", "timestamp"))
+        events = timely_events(decoded).where(F.col("user_id").isNotNull())
         score = F.sum(event_weight(SCORE_WEIGHTS).cast("double"))
         return (
             with_event_watermark(events, self._log_disorder_ms)

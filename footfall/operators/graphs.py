@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = Staged(_simple(edges))
     while remaining.count:
-        merge = _merge_targets(remaining.rows, seed=len(merges))
+        merge = stage(_merge_targets(remaining.rows, seed=len(merges)))
         merges.append(merge)
         contracted = remaining.rows
         for end in ("a", "b"):

@@ -38,10 +38,10 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=TABLES):
     """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             path = table_path(data_dir, table)
             if os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path

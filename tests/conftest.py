@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from footfall.session import build_session
 from tests.samples import awkward_tables, write_tables
@@ -25,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -54,3 +57,27 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+class Plans(list):
+    """Physical plans as text."""
+
+    def add(self, frame):
+        self.append(frame._jdf.queryExecution().executedPlan().toString())
+
+    def naming(self, *operators):
+        """Those of the given operators that occur in any plan."""
+        return [operator for operator in operators if any(operator in plan for plan in self)]
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The plans of all that a test writes as Parquet, which includes every staged step of a query."""
+    seen, write = Plans(), DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        seen.add(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen

@@ -5,6 +5,7 @@ it. A boundary thus depends only on a few lines nearby, so the inside of a passa
 passage stands. Chunk hashes find the candidates for removal, and only the candidates' bytes are compared.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +16,21 @@ from footfall.llm.expressions import joined_run, let, places, runs_until, total
 from footfall.operators.skew import lookup
 
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2, keep_first: bool = True) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame,
+    min_lines: int = 2,
+    window: int = 2,
+    keep_first: bool = True,
+    fingerprint: Callable[[Column], Column] = F.xxhash64,
+) -> DataFrame:
     """The rows with repeated chunks cut from ``text``, and ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``.
 
     Lines end at line feeds. Chunks have at least ``min_lines`` lines, and the hash rolls over ``window`` lines. A chunk
     is repeated if the same bytes are a chunk anywhere else, in the same text or another. With ``keep_first``, it stays
     at its first place in the document with the smallest id; a null id loses to any other. Chunks without a word and
     texts of fewer than ``min_lines`` lines are left alone, and a null text stays null. A text that loses all its lines
-    becomes empty. Rows that repeat id and text are one document and get the same result.
+    becomes empty. Rows that repeat id and text are one document and get the same result. Collisions of
+    ``fingerprint`` cost time but remove nothing.
     """
     if min_lines < 2 or window < 1:
         raise ValueError("A chunk needs at least two lines, and the rolling hash at least one")
@@ -32,8 +40,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2,
 
     def fingerprints(lines: Column) -> Column:
         def described(run: Column) -> Column:
-            fingerprint = let(joined_run(lines, run, "\n"), lambda chunk: F.when(chunk.rlike(WORD), F.xxhash64(chunk)))
-            return F.struct(run.alias("run"), fingerprint.alias("fingerprint"))
+            printed = let(joined_run(lines, run, "\n"), lambda chunk: F.when(chunk.rlike(WORD), fingerprint(chunk)))
+            return F.struct(run.alias("run"), printed.alias("fingerprint"))
 
         return F.when(F.size(lines) >= min_lines, F.transform(chunks_of(lines), described))
 

@@ -23,11 +23,11 @@ class Mix:
     Sources share ``budget`` times the size of all documents by weight. No target exceeds ``max_copies`` times its
     source's size, and the excess is shared again among the others. A source without a positive weight gets nothing.
 
-    ``preference``, from 0 to 1, makes the inclusion probabilities within a source unequal without changing their
-    size-weighted mean. By default fragments are less likely to be drawn than full texts. A source misses its target
-    by at most half a document. Rows that repeat id and text have the same rank, so they count as one document in this
-    and are drawn or left together. Rows of size 0, such as null texts, are never taken. The same rows and ``seed`` give
-    the same mix in any order and partitioning.
+    If a source is sampled at the rate f, a row's inclusion probability is f + f (1 - f) (p - mean p), where p is its
+    ``preference`` from 0 to 1. By default fragments are less preferred than full texts. A source misses its target by
+    at most half a document. Rows that repeat id and text have the same rank, so they count as one document in this and
+    are drawn or left together. Rows of size 0, such as null texts, are never taken. The same rows and ``seed`` give the
+    same mix in any order and partitioning.
     """
 
     def __init__(
@@ -118,7 +118,7 @@ def _pareto_rank() -> Column:
 
 
 def _cutoffs(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each source's highest rank that is drawn. A source of n rows is sorted in √n ranges of rank, never in one task."""
+    """Each source's highest rank that is drawn. A source of n rows is sorted in √n ranges, never in one task."""
     rows = rows.where(F.col("size") > 0)
     sources = store(lookup(targets.where(F.col("fraction") > 0), rows.groupBy("source").count(), ["source"])).rows
     # Undoing the source's mean odds makes the ranks nearly uniform, and so the ranges nearly equal.

@@ -74,7 +74,7 @@ def _placements(pieces: DataFrame, shard_count: int, capacity: int, search: Sear
     )
     for epoch in range(search.epochs):
         islands = spread(individuals, "shard", "island").groupBy("shard", "island")
-        individuals = islands.applyInArrow(_epoch(epoch, capacity, search), _INDIVIDUAL)
+        individuals = islands.applyInArrow(island_epoch(epoch, capacity, search), _INDIVIDUAL)
     fitness = F.struct(-F.col("sequences"), "unevenness", "bins")
     fittest = individuals.groupBy("shard").agg(F.max(fitness)["bins"].alias("bins"))
 
@@ -87,7 +87,7 @@ def _placements(pieces: DataFrame, shard_count: int, capacity: int, search: Sear
     )
 
 
-def _epoch(epoch: int, capacity: int, search: Search) -> Callable[[pa.Table], pa.Table]:
+def island_epoch(epoch: int, capacity: int, search: Search) -> Callable[[pa.Table], pa.Table]:
     """One island's work in one epoch. Its randomness is seeded by where it stands, so a retried task repeats it."""
 
     def run(rows: pa.Table) -> pa.Table:

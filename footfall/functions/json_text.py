@@ -19,7 +19,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     ``from_json`` alone stops at the first closing brace, so it accepts trailing junk, and it can return the readable
     start of a broken text. Here the text is parsed as the first element of a list whose second element is a seal.
     The seal comes back in its place only if the text before it is one complete value.
+
+    A repeated key is no error, however deep inside a value it lies. Spark has only a session setting for that, and
+    reads it when the query runs, so this turns the setting on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     parsed = F.from_json(sealed, f"{_SEAL} array<struct<{_SEAL}: boolean, {fields}>>, failure string", _STRICT)
     elements = F.col(name)[_SEAL]
@@ -45,7 +49,8 @@ def spelling(value: Column) -> Column:
 
 def coerced_integer(spelled: Column) -> Column:
     """The long that a :func:`spelling` stands for: a whole number, a string of digits or a boolean. Otherwise null."""
-    number = spelled.try_cast("double")
+    # A double has no room for the fraction of a large number, so the digits have to show it.
+    number = F.when(~spelled.rlike(r"\.0*[1-9][0-9]*$"), spelled).try_cast("double")
     unusual = (
         F.when(spelled.rlike(r'^"?-?[0-9]+"?$'), F.btrim(spelled, F.lit('"')).try_cast("long"))
         .when(spelled.isin("true", "false"), (spelled == "true").cast("long"))

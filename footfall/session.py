@@ -12,8 +12,6 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loading the ICU tables costs every executor seconds, and only headers and event types are lower-cased.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A repeated JSON key is no error, however deep inside a payload it lies.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording each expression's Python call site slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

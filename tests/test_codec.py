@@ -15,7 +15,8 @@ def test_decoding_undoes_encoding(spark):
     assert_rows(decode_events(encode_events(frame(spark, rows, EVENT))).select(*EVENT_FIELDS), rows)
 
 
-def test_odd_values(spark):
+def test_odd_values(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
     # Deliberately corrupted and mistyped values, made up for this test.
     mistyped = b'{"user_id": "7", "item_id": 7.0, "timestamp": true, "event_type": "view"}'
     not_strings = b'{"event_type": 7.0, "session_id": {"b":[true],"a":1}}'

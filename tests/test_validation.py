@@ -16,9 +16,10 @@ GOOD = event_json()
 
 VALUES = """
     null true false 0 -0 0.0 -0.0 0e0 7 -5 7.0 7.000 7.5 1e3 1.5e1 1.55e1 1e30 3000000000
+    9007199254740993.5 7.0000000000000000001
     9223372036854775807 9223372036854775808 -9223372036854775808 -9223372036854775809 9223372036854775807.0
     "" "0" "7" "-7" "007" "+7" "7.0" "7\\n" "\\u0037" "true" "null" "abc" "9223372036854775808" "٧"
-    "view" "VIEW" "vie\\u0077" "page_view" "transaction" "\\"view\\"" [] [7] {} {"a":1}
+    "view" "VIEW" "vie\\u0077" "page_view" "transaction" "\\"view\\"" [] [7] {} {"a":1} {"a":1,"a":2}
 """.split()
 
 ODD_BODIES = [
@@ -55,7 +56,8 @@ def requests(spark, payloads, schema=SINGLE_REQUEST):
     return frame(spark, [(number, at(T0 + 1, 999), payload) for number, payload in enumerate(payloads)], schema)
 
 
-def test_single_requests(spark):
+def test_single_requests(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
     for row in validation.validate_events(requests(spark, BODIES)).collect():
         errors, fields = check_event(parse_object(row.payload), T0 + 1)
         assert row.errors == errors, row.payload
@@ -86,7 +88,7 @@ def test_the_vocabulary_is_a_parameter(spark):
 
 def test_payloads_are_parsed_once(spark, tmp_path):
     requests(spark, [GOOD]).write.parquet(f"{tmp_path}/requests")
-    accepted, _ = validation.split_valid(validation.validate_events(spark.read.parquet(f"{tmp_path}/requests")))
+    accepted = validation.validate_events(spark.read.parquet(f"{tmp_path}/requests")).where(validation.is_valid())
     assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 

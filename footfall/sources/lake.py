@@ -15,8 +15,13 @@ from footfall.sources.storage import Location
 
 OVERFLOW = "__OVERFLOW__"
 
-# A folder's name holds 255 bytes, and escaping can triple a type's length.
-_LONGEST_TYPE_BYTES = 80
+# A folder's name holds 255 bytes, and Spark writes each of these characters as three.
+_LONGEST_TYPE_BYTES = 255 - len("event_type=")
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
+
+# Folders that mean something else: Spark's for null, the overflow's own, and Hadoop's for a copy in progress.
+_RESERVED_TYPES = ("__HIVE_DEFAULT_PARTITION__", OVERFLOW)
+_HIDDEN_ENDING = "._COPYING_"
 
 # Spark puts the partition column last once it sees folders. A stream that starts on an empty lake has to expect that.
 _IN_FILES = StructType([field for field in LAKE_EVENT if field.name != "event_type"])
@@ -51,8 +56,9 @@ def as_landed(events: DataFrame) -> DataFrame:
 def as_stored(events: DataFrame) -> DataFrame:
     """Events as the lake's files hold them, ready to be partitioned by ``event_type``."""
     kind = F.col("event_type")
-    # No path can hold a NUL, and the names that Spark and Hadoop reserve all end in an underscore.
-    unfit = (F.octet_length(kind) > _LONGEST_TYPE_BYTES) | kind.contains("\0") | kind.endswith("_")
+    escaped_bytes = F.octet_length(kind) + 2 * F.regexp_count(kind, F.lit(_ESCAPED))
+    too_long = (3 * F.octet_length(kind) > _LONGEST_TYPE_BYTES) & (escaped_bytes > _LONGEST_TYPE_BYTES)
+    unfit = too_long | kind.contains("\0") | kind.isin(*_RESERVED_TYPES) | kind.endswith(_HIDDEN_ENDING)
     return as_landed(events).withColumns(
         {"event_type": F.when(unfit, OVERFLOW).otherwise(kind), "overflow_type": F.when(unfit, kind)}
     )

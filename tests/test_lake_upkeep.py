@@ -87,6 +87,14 @@ def test_types_that_cannot_name_a_folder_are_kept(spark, tmp_path):
     assert_rows(copy.where(F.col("event_type") == VIEW), rows[:1])
 
 
+def test_every_type_that_can_name_a_folder_does(spark, tmp_path):
+    fitting = ["x" * 244, "ü" * 122, "%" * 81 + "x", "ends_", *[chr(code) * 81 for code in range(1, 128)]]
+    too_long = ["x" * 245, "%" * 81 + "xx", *[character * 82 for character in "\x01\x1f\"#'*/:=?[\\]^{\x7f"]]
+    write_lake(frame(spark, [event(1, 0, kind) for kind in fitting + too_long]), f"{tmp_path}/lake")
+    as_others_see_it = spark.read.schema("user_id long, event_type string").parquet(f"{tmp_path}/lake")
+    assert_rows(as_others_see_it, [(1, kind) for kind in fitting + [OVERFLOW] * len(too_long)])
+
+
 def test_a_large_partition_of_equal_rows_is_compacted_by_several_tasks(spark, tmp_path):
     write_lake(frame(spark, [event(1, 5)] * 4000).repartition(16), f"{tmp_path}/old")
     [report] = compaction.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new", 1, min_file_rows=1000).collect()

@@ -1,5 +1,6 @@
 """Small helpers for shaping query plans."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,11 @@ def record(**fields: Column | int | float | str | bool) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
+def constant_array(numbers: Iterable[float], kind: str) -> Column:
+    """Numbers as one array constant. An array of thousands of separate literals would slow down all planning."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{kind}>")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

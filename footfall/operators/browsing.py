@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import SECOND_MS
-from footfall.functions.frames import record
+from footfall.functions.frames import constant_array, record
 from footfall.functions.metrics import is_type, time_of
-from footfall.operators.graphs import iterate_linear
+from footfall.operators.graphs import propagate
 from footfall.operators.sessions import (
     SESSION_KEY,
     SLOT_KEY,
@@ -106,35 +106,27 @@ def viewed_next(events: DataFrame, k: int = 5) -> DataFrame:
 def item_rank(events: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Every viewed item's moves and its PageRank ``score`` in the graph of moves.
 
-    Items without a successor share their score among all items. A null node, the pool, receives a copy of everything
-    that flows into such dead ends and passes it on evenly. That makes each iteration one join and one sum, with no
-    separate pass to total the dead ends.
+    In each iteration the score that does not follow a move, by damping or from a dead end, is shared evenly among all
+    items. The result is therefore a weighted sum of even shares that have followed 0, 1, 2, ... moves since. Only an
+    even share is sent through the graph, and the weights follow from how much of it is left after each step.
     """
     successor = F.nullif("next_item_id", "item_id").alias("next_item_id")
     steps = stage(view_trail(events).groupBy("item_id", successor).agg(F.count("*").alias("moves")))
     items = Staged(_moves_per_item(steps))
-    even_share = 1 / max(items.count, 1)
-    item, pool = F.col("item_id"), F.lit(None).cast("long")
-    dead_ends = items.rows.where(F.col("moves_out") == 0).select(item.alias("node"))
-
-    followed = lookup(steps.where(F.col("next_item_id").isNotNull()), items.rows, ["item_id"]).select(
-        item.alias("source"),
+    links = lookup(steps.where(F.col("next_item_id").isNotNull()), items.rows, ["item_id"]).select(
+        F.col("item_id").alias("source"),
         F.col("next_item_id").alias("node"),
         (damping * F.col("moves") / F.col("moves_out")).alias("weight"),
     )
-    scattered = items.rows.select(pool.alias("source"), item.alias("node"), F.lit(damping * even_share).alias("weight"))
-    to_items = followed.unionByName(scattered)
-    to_pool = (
-        lookup(to_items, dead_ends, ["node"], "left_semi")
-        .groupBy("source")
-        .agg(pool.alias("node"), F.sum("weight").alias("weight"))
-    )
-    starts = items.rows.select(item.alias("node"), F.lit(even_share).alias("start")).unionByName(
-        dead_ends.agg(pool.alias("node"), (F.count("*") * even_share).alias("start"))
-    )
-    nodes = starts.withColumn("constant", F.col("start") * (1 - damping))
-    scores = iterate_linear(to_items.unionByName(to_pool), nodes, iterations)
-    return items.rows.join(scores.toDF("item_id", "score"), "item_id")
+    even = items.rows.select(F.col("item_id").alias("node"), F.lit(1 / max(items.count, 1)).alias("value"))
+    shares = propagate(links, even, iterations)
+
+    left = dict(shares.groupBy("step").sum("value").collect())
+    weights = [1.0]
+    for _ in range(iterations):
+        weights = [1 - sum(weight * left.get(step, 0) for step, weight in enumerate(weights, start=1)), *weights]
+    score = F.sum(F.col("value") * constant_array(weights, "double")[F.col("step")]).alias("score")
+    return items.rows.join(shares.groupBy(F.col("node").alias("item_id")).agg(score), "item_id")
 
 
 def _moves_per_item(steps: DataFrame) -> DataFrame:
@@ -171,11 +163,11 @@ def item_purchase_odds(events: DataFrame, max_steps: int = 20) -> DataFrame:
     )
     items = stage(
         transitions.groupBy("node").agg(
-            F.sum("steps").alias("step_count"), (F.sum("buys") / F.sum("steps")).alias("constant")
+            F.sum("steps").alias("step_count"), (F.sum("buys") / F.sum("steps")).alias("value")
         )
     )
     links = lookup(transitions.where(F.col("source").isNotNull()), items, ["node"]).select(
         "source", "node", (F.col("steps") / F.col("step_count")).alias("weight")
     )
-    chances = iterate_linear(links, items.withColumn("start", F.col("constant")), max_steps - 1)
+    chances = propagate(links, items, max_steps - 1).groupBy("node").sum("value")
     return items.join(chances, "node").toDF("item_id", "step_count", "direct_chance", "purchase_chance")

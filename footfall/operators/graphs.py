@@ -1,9 +1,11 @@
 """Iterative computations on graphs held as DataFrames. Lineage is cut in shared scratch space as they go."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import lookup
+from footfall.operators.skew import hot_key_limit, lookup, spread
 from footfall.sources.storage import Staged, stage
 
 # How many steps of a linear recurrence run as one query before its values are stored.
@@ -49,24 +51,39 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def iterate_linear(links: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
-    """Each node's ``value`` after ``steps`` applications of ``value = constant + sum(weight * value of source)``.
+def propagate(links: DataFrame, start: DataFrame, steps: int) -> DataFrame:
+    """Each ``node``'s ``value`` at every ``step`` from 0, where a step is ``value = sum(weight * value of source)``.
+
+    ``links`` has ``source``, ``node`` and ``weight``, and ``start`` has ``node`` and ``value``. A node that receives
+    nothing in a step has no row for it.
 
-    ``links`` has ``source``, ``node`` and ``weight``; ``nodes`` has ``node``, its ``start`` value and ``constant``.
-    Null is a node like any other.
+    The links are partitioned by source once. A step's sums come out partitioned in the same way, so each step shuffles
+    nothing but its partial sums. The links of the few hubs stay spread out, and only the hubs' values are broadcast.
     """
-    # Each constant rides on a link from its node to itself, which makes a step one join and one sum.
-    own_links = nodes.select(F.col("node").alias("source"), "node", "constant", "start")
-    terms = stage(links.unionByName(own_links, allowMissingColumns=True))
-    received = F.sum(F.coalesce("constant", F.col("weight") * F.col("value"))).alias("value")
-
-    values = terms.where(F.col("start").isNotNull()).select("node", F.col("start").alias("value"))
-    stored = None
-    for step in range(1, steps + 1):
-        values = lookup(terms, values.withColumnRenamed("node", "source"), ["source"]).groupBy("node").agg(received)
-        if step % STEPS_PER_STAGE == 0 and step < steps:
-            outdated, stored = stored, Staged(values)
-            values = stored.rows
-            if outdated:
-                outdated.discard()
-    return values
+    stored = Staged(links)
+    is_hub = F.col("count") > hot_key_limit(stored.count)
+    hubs = Staged(stored.rows.groupBy("source").count().where(is_hub).select("source"))
+    hub_links, usual = (stored.rows.join(F.broadcast(hubs.rows), "source", how) for how in ("left_semi", "left_anti"))
+    usual = spread(usual, "source").sortWithinPartitions("source").persist()
+
+    def advance(values: DataFrame) -> DataFrame:
+        sources = values.select(F.col("node").alias("source"), "value")
+        flows = usual.join(sources, "source")
+        if hubs.count:
+            of_hubs = sources.join(F.broadcast(hubs.rows), "source")
+            flows = flows.unionByName(hub_links.join(F.broadcast(of_hubs), "source"))
+        return flows.groupBy("node").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+
+    # With hubs a step reads its values twice, and a plan of several steps would double with each.
+    steps_per_stage = 1 if hubs.count else STEPS_PER_STAGE
+    stages = [stage(start.select("node", "value", F.lit(0).alias("step")))]
+    try:
+        for done in range(0, steps, steps_per_stage):
+            values, reached = stages[-1].where(F.col("step") == done), []
+            for step in range(done + 1, min(done + steps_per_stage, steps) + 1):
+                values = advance(values).where(F.col("node").isNotNull())
+                reached.append(values.withColumn("step", F.lit(step)))
+            stages.append(stage(reduce(DataFrame.union, reached)))
+    finally:
+        usual.unpersist()
+    return reduce(DataFrame.union, stages)

@@ -5,10 +5,12 @@ the whole job, so the other operators use these helpers wherever a key's rows ha
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import constant_array
 from footfall.sources.storage import Staged
 
 # The most rows that one input row is expanded to before the work is spread over other tasks.
@@ -18,6 +20,9 @@ EXPANSION_BLOCK = 10_000
 HOT_KEY_SHARE = 0.001
 HOT_KEY_ROWS = 10_000
 
+# Spark puts the task's number above this many bits of a monotonically increasing id.
+_TASK_ID_SHIFT = 33
+
 Running = tuple[Callable[[Column], Column], Column]
 
 
@@ -60,6 +65,24 @@ def with_running(
     )
 
 
+def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``place`` from 1 in ``order`` among the rows of its key, however many these are.
+
+    One range sort, which may split a key among tasks, gives every row a position. A place is the distance from the
+    first position of the key. Only one count per task is fetched.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _TASK_ID_SHIFT)
+    ranged = Staged(ordered.withColumns({"_range": F.spark_partition_id(), "place": in_task + 1})).rows
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    placed = ranged.withColumn("place", constant_array(starts, "long")[F.col("_range")] + F.col("place")).drop("_range")
+    if not keys:
+        return placed
+    firsts = placed.groupBy(*keys).agg(F.min("place").alias("_first"))
+    return lookup(placed, firsts, keys).withColumn("place", F.col("place") - F.col("_first") + 1).drop("_first")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``table``. Null keys match each other.
 
@@ -75,13 +98,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def hot_key_limit(total_rows: int) -> float:
+    """The most rows that a key can have without being hot."""
+    return max(total_rows * HOT_KEY_SHARE, HOT_KEY_ROWS)
+
+
 def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, whose column ``count`` says how many rows have that key.
 
     The few hot keys are broadcast, so their rows stay where they are. Only the other rows are shuffled.
     """
     staged = Staged(table, total=F.sum(count), most=F.max(count))
-    limit = max((staged.measures["total"] or 0) * HOT_KEY_SHARE, HOT_KEY_ROWS)
+    limit = hot_key_limit(staged.measures["total"] or 0)
     cold = staged.rows.where(F.col(count) <= limit).drop(count)
     if (staged.measures["most"] or 0) <= limit:
         return lookup(rows, cold, keys)

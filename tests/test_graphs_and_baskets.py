@@ -1,9 +1,12 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import pytest
+
 from footfall.functions.clock import DAY_MS
-from footfall.operators import audience, baskets, browsing
+from footfall.operators import audience, baskets, browsing, graphs, skew
 from footfall.schemas import CART, PURCHASE
 from tests import brute_force
 from tests.compare import assert_rows
@@ -25,7 +28,22 @@ def test_linked_users(spark):
     assert_rows(audience.linked_users(frame(spark, rows)), expected)
 
 
-def test_item_rank(spark):
+def test_propagation_shuffles_the_links_once_and_only_sums_afterwards(spark, configure, plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    links = spark.range(50).selectExpr("id AS source", "(id + 1) % 50 AS node", "0.5D AS weight")
+    values = graphs.propagate(links, spark.range(1).selectExpr("id AS node", "1D AS value"), steps=3)
+    assert_rows(values, [(step, 0.5**step, step) for step in range(4)])
+    shuffles = re.findall(r"- Exchange hashpartitioning\((\w+)#.*?, (\w+), \[plan_id=(\d+)", plans[-1])
+    assert Counter((key, cause) for key, cause, _ in set(shuffles)) == {
+        ("source", "REPARTITION_BY_NUM"): 1,
+        ("source", "ENSURE_REQUIREMENTS"): 1,
+        ("node", "ENSURE_REQUIREMENTS"): 3,
+    }
+
+
+@pytest.mark.parametrize("hub_links", [8, skew.HOT_KEY_ROWS])
+def test_item_rank(spark, monkeypatch, hub_links):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hub_links)
     dead_ends = [event(90, 0, item=1), event(90, 1, item=77), event(91, 0, item=78)]
     rows = awkward_lake() + dead_ends
     trails = [brute_force.viewed_items(events) for events in brute_force.sessions(rows).values()]

@@ -12,6 +12,7 @@ from footfall.operators.skew import (
     lookup_counted,
     restore_copies,
     top_per_group,
+    with_places,
     with_running,
 )
 from tests.compare import assert_rows
@@ -80,3 +81,11 @@ def test_groups_are_trimmed_to_their_top_before_the_shuffle(spark):
     top = top_per_group(rows, ["key"], [F.desc("id")], 2)
     assert_rows(top, [(999, 1, 1), (997, 1, 2), (998, 0, 1), (996, 0, 2)])
     assert "row_number(), 2, Partial" in executed_plan(top)
+
+
+def test_places_run_on_across_the_tasks_that_share_a_key(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(key, value) for key, size in ((None, 40), (1, 300), (2, 1)) for value in range(size)]
+    table = spark.createDataFrame(rows[::-1], "key long, value long")
+    assert_rows(with_places(table, ["key"], ["value"]), [(key, value, value + 1) for key, value in rows])
+    assert_rows(with_places(table, [], ["key", "value"]), [(*row, place) for place, row in enumerate(rows, start=1)])

@@ -12,12 +12,12 @@ from footfall.functions.frames import record
 from footfall.functions.metrics import event_weight
 from footfall.operators.browsing import view_trail
 from footfall.operators.sessions import complete_events
-from footfall.operators.skew import expand_range, lookup, spread, top_per_group, with_running
+from footfall.operators.skew import expand_range, lookup, spread, top_per_group, with_places
 from footfall.schemas import EVENT_TYPES, SCORE_WEIGHTS, VIEW
 from footfall.sources.storage import Staged, stage
 
-# A user's distinct moves weigh 1 each up to this many and share this weight beyond it, so no crawler outvotes the shop.
-VOTES_PER_USER = 200
+# Each of a user's n distinct moves weighs this / (this + n). No crawler can then outvote the shop.
+VOTE_SCALE = 200
 
 # What a direct link counts against a route of two links, whose two shares multiply to a far smaller number.
 DIRECT_LINK_WEIGHT = 0.1
@@ -33,7 +33,7 @@ def item_links(events: DataFrame) -> DataFrame:
     """The browsing graph in both directions: ``item_id``, ``other_id`` and the ``weight`` of the moves between them."""
     moved = view_trail(events).where(F.col("next_item_id") != F.col("item_id"))
     votes = stage(moved.select("user_id", "item_id", "next_item_id").distinct())
-    vote_weight = F.least(F.lit(1.0), VOTES_PER_USER / F.count("*")).alias("weight")
+    vote_weight = (VOTE_SCALE / (VOTE_SCALE + F.count("*"))).alias("weight")
     here, there = F.col("item_id"), F.col("next_item_id")
     both_ways = F.array(record(item_id=here, other_id=there), record(item_id=there, other_id=here))
     return (
@@ -107,29 +107,33 @@ def recommend_items(events: DataFrame, k: int = 10, first_look: int = 12) -> Dat
     An item's score is its best link from one of the user's items, weighted by the user's interest in that item, or
     its share of all interest if that is greater.
 
-    A first pass follows each item's ``first_look`` strongest links. A second follows all further links that could
-    still enter the user's list, so ``first_look`` divides the work between them and does not affect the scores.
+    A first pass follows each item's ``first_look`` strongest links. A second follows the further links that could
+    still enter the user's list, so ``first_look`` divides the work between them and does not affect the scores. Among
+    the n + k best of any ranking, k are new to a user with n items, which bounds how far either pass has to look.
     """
     interest = F.log1p(F.sum(event_weight(SCORE_WEIGHTS))).alias("interest")
     interests = Staged(complete_events(events, *EVENT_TYPES).groupBy("user_id", "item_id").agg(interest))
     users = interests.rows.groupBy("user_id").agg(F.count("*").alias("items"), F.max("interest").alias("keenest"))
     profiles = lookup(interests.rows, users, ["user_id"]).select(
-        "user_id", "item_id", (F.col("interest") / F.col("keenest")).alias("interest")
+        "user_id", "item_id", "items", (F.col("interest") / F.col("keenest")).alias("interest")
     )
     links = _link_shares(events, DOUBT_MOVES)
     strongest = _strongest(links, first_look)
 
-    # A user with n items is offered the n + k most popular ones, which leaves k new ones if there are that many.
-    places = expand_range(users.select("user_id", "items"), F.lit(1), F.col("items") + k, "rank")
-    popular = lookup(places, _popularity_ranks(interests.rows), ["rank"]).select(
-        "user_id", "item_id", (F.col("users") / max(interests.count, 1)).alias("score")
+    popularity = with_places(interests.rows.groupBy("item_id").count(), [], [F.desc("count"), "item_id"])
+    places = expand_range(users.select("user_id", "items"), F.lit(1), F.col("items") + k, "place")
+    popular = lookup(places, popularity, ["place"]).select(
+        "user_id", "item_id", (F.col("count") / max(interests.count, 1)).alias("score")
     )
     linked = _offers(lookup(spread(profiles, "user_id", "item_id"), strongest, ["item_id"]))
     draft = stage(_best_new_items(linked.unionByName(popular), interests.rows, k))
 
     last_followed = lookup(profiles, strongest.where(F.col("place") == first_look), ["item_id"])
-    further = _further_offers(last_followed, draft.where(F.col("place") == k), links)
-    return _best_new_items(draft.drop("place").unionByName(further), interests.rows, k)
+    further = stage(_further_offers(last_followed, draft.where(F.col("place") == k), links, k))
+    reopened = stage(further.select("user_id").distinct())
+    known, listed = (rows.join(reopened, "user_id", "left_semi") for rows in (interests.rows, draft.drop("place")))
+    settled = draft.join(reopened, "user_id", "left_anti")
+    return settled.unionByName(_best_new_items(listed.unionByName(further), known, k))
 
 
 def _route_score() -> Column:
@@ -141,21 +145,29 @@ def _offers(routes: DataFrame) -> DataFrame:
     return routes.select("user_id", F.col("other_id").alias("item_id"), _route_score().alias("score"))
 
 
-def _further_offers(last_followed: DataFrame, last_listed: DataFrame, links: DataFrame) -> DataFrame:
-    """Offers along the links that are weaker than the last one followed but might still beat the last item listed."""
+def _further_offers(last_followed: DataFrame, last_listed: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """Offers along the links that are weaker than the last one followed but still beat the last item listed.
+
+    Each user and item asks for a range of places among the item's links, so every request meets exactly one link.
+    """
     bars = last_listed.select("user_id", F.col("score").alias("to_beat"))
     to_beat = F.coalesce("to_beat", F.lit(0))
-    tiers = F.sequence(_tier(F.col("share")), _tier(to_beat / F.col("interest")))
-    promising = (
-        lookup(last_followed, bars, ["user_id"], "left")
-        .where(_route_score() > to_beat)
-        .select("user_id", "item_id", "interest", F.explode(tiers).alias("tier"))
+    promising = lookup(last_followed, bars, ["user_id"], "left").where(_route_score() > to_beat)
+
+    tiers = links.groupBy("item_id", _tier(F.col("share")).alias("tier")).count()
+    tiers = tiers.groupBy("item_id").agg(F.collect_list(F.struct("tier", "count")).alias("tiers"))
+    strong = F.filter("tiers", lambda entry: entry["tier"] <= _tier(to_beat / F.col("interest")))
+    depth = F.least(F.aggregate(strong["count"], F.lit(0).cast("long"), lambda a, b: a + b), F.col("items") + k)
+    ranges = lookup(promising, tiers, ["item_id"]).select(
+        "user_id", "item_id", "interest", "to_beat", (F.col("place") + 1).alias("first"), depth.alias("last")
     )
-    return _offers(lookup(links.withColumn("tier", _tier(F.col("share"))), promising, ["item_id", "tier"]))
+    requests = expand_range(ranges, F.col("first"), F.col("last"), "place")
+    ranked = with_places(links, ["item_id"], [F.desc("share"), "other_id"])
+    return _offers(lookup(requests, ranked, ["item_id", "place"]).where(_route_score() > to_beat))
 
 
 def _tier(share: Column) -> Column:
-    """How often a share can be doubled before it passes 1. This turns a range of shares into a few join keys."""
+    """How often a share can be doubled before it passes 1. This sums an item's links up in a few counts."""
     return F.least(F.floor(-F.log2(share)), F.lit(_LAST_TIER))
 
 
@@ -169,11 +181,3 @@ def _best_new_items(offers: DataFrame, known: DataFrame, k: int) -> DataFrame:
     )
     listed = top_per_group(new, ["user_id"], [F.desc("best"), "item_id"], k)
     return listed.select("user_id", "place", "item_id", F.col("best").alias("score"))
-
-
-def _popularity_ranks(interests: DataFrame) -> DataFrame:
-    """Every item's ``users`` and its ``rank`` by them. The long tail ties, so ties are cut into lanes by hash."""
-    lanes = 64
-    items = interests.groupBy("item_id").agg(F.count("*").alias("users"))
-    tiers = items.withColumn("tier", F.pmod(F.xxhash64("item_id"), F.lit(lanes)) - F.col("users") * lanes)
-    return with_running(tiers, [], F.col("tier"), ["item_id"], {"rank": (F.sum, F.lit(1))}, inclusive=True)

@@ -1,31 +1,31 @@
 """Sessions that do not look like a person shopping, also when they stay under any fixed limit on pace."""
 
-from collections import Counter
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import SECOND_MS
+from footfall.functions.frames import constant_array
 from footfall.functions.metrics import event_counts, session_label
 from footfall.operators.browsing import view_trail
 from footfall.operators.sessions import SESSION_KEY, number_spans, roll_up, slot_spans
-from footfall.operators.skew import lookup
+from footfall.operators.skew import count_copies, lookup
 from footfall.sources.storage import stage
 
-# A session needs this many pauses between views before its rhythm says anything.
-MIN_PAUSES = 4
+# The rhythm of a session with this many pauses between views counts half. With more, it counts ever more fully.
+HALF_TRUSTED_PAUSES = 4
 
-# Rarity is measured in half bits, down to one session in 4,096.
-_BIT_STEP = 0.5
-_TAIL_SHARES = [2 ** (-_BIT_STEP * step) for step in range(1, 25)]
+_RHYTHM_SIGNALS = ("haste", "steady_rhythm")
 
 
 def session_traits(events: DataFrame) -> DataFrame:
     """Each session's counts and how it browses.
 
-    ``seconds_per_view`` is the mean pause between views and ``pause_variation`` their deviation over that mean, which
-    is near 0 for a timer. ``lone_moves`` counts those of its ``moves`` between items that no other user makes.
+    ``seconds_per_view`` is the mean of its ``pauses`` between views and ``pause_variation`` their deviation over that
+    mean, which is near 0 for a timer. ``lone_moves`` counts those of its ``moves`` between items that no other
+    user makes.
     """
     link = ["lower_id", "upper_id"]
     ends = [F.least("item_id", "next_item_id").alias(link[0]), F.greatest("item_id", "next_item_id").alias(link[1])]
@@ -34,19 +34,19 @@ def session_traits(events: DataFrame) -> DataFrame:
     company = steps.groupBy(*link).agg((F.min("user_id") == F.max("user_id")).alias("lone"))
 
     pause, moved = F.col("pause_ms") / SECOND_MS, F.col("lower_id") != F.col("upper_id")
-    has_rhythm = F.count("*") >= MIN_PAUSES
     browsing = (
         lookup(steps, company, link)
         .groupBy(*SESSION_KEY)
         .agg(
-            F.when(has_rhythm, F.avg(pause)).alias("seconds_per_view"),
-            F.when(has_rhythm, F.try_divide(F.stddev_samp(pause), F.avg(pause))).alias("pause_variation"),
+            F.count("*").alias("pauses"),
+            F.avg(pause).alias("seconds_per_view"),
+            F.try_divide(F.stddev_samp(pause), F.avg(pause)).alias("pause_variation"),
             F.count_if(moved).alias("moves"),
             F.count_if(moved & F.col("lone")).alias("lone_moves"),
         )
     )
     sessions = roll_up(number_spans(slot_spans(events, event_counts())))
-    return sessions.join(browsing, list(SESSION_KEY), "left").fillna(0, ["moves", "lone_moves"])
+    return sessions.join(browsing, list(SESSION_KEY), "left").fillna(0, ["pauses", "moves", "lone_moves"])
 
 
 def _signals() -> dict[str, Column]:
@@ -69,15 +69,20 @@ def unusual_sessions(events: DataFrame) -> DataFrame:
     comes from the shop's own traffic, and several mildly odd traits add up where no single limit would trip.
     """
     traits, signals = stage(session_traits(events)), _signals()
-    ranks = [1 - share for share in _TAIL_SHARES]
-    limits = traits.agg(*[F.percentile_approx(value, ranks).alias(name) for name, value in signals.items()]).first()
+    binned = traits.select(*[_bin(value).alias(name) for name, value in signals.items()])
+    histograms = defaultdict(Counter)
+    for name, number, count in count_copies(binned.unpivot([], list(signals), "signal", "bin").dropna()).collect():
+        histograms[name][number] = count
+    rarities = {name: _rarity(F.col(name), histograms[name]) for name in signals}
+    for name in _RHYTHM_SIGNALS:
+        rarities[name] *= F.col("pauses") / (F.col("pauses") + HALF_TRUSTED_PAUSES)
 
     bits = {name: F.col(f"{name}_bits") for name in signals}
     most = F.greatest(*bits.values())
     main_signal = F.coalesce(*[F.when(value == most, name) for name, value in bits.items()])
     return (
         traits.withColumns(signals)
-        .withColumns({f"{name}_bits": _rarity(F.col(name), limits[name] or []) for name in signals})
+        .withColumns({f"{name}_bits": rarity for name, rarity in rarities.items()})
         .select(
             "user_id",
             session_label().alias("session_id"),
@@ -92,7 +97,16 @@ def unusual_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def _rarity(signal: Column, limits: Sequence[float]) -> Column:
-    """A signal's bits: one step for each of the tail's ``limits`` that it lies above."""
-    steps = [F.when(signal > limit, ties).otherwise(0) for limit, ties in Counter(limits).items()]
-    return sum(steps, F.lit(0)) * _BIT_STEP
+def _bin(signal: Column) -> Column:
+    """A signal on a logarithmic scale in steps of 3%, on which all 64-bit values fit a few thousand bins."""
+    return F.floor(32 * F.asinh(1000 * signal)).cast("int")
+
+
+def _rarity(signal: Column, histogram: Counter) -> Column:
+    """A signal's bits, from the share of all sessions that reach its bin or a higher one. The scale has no ceiling."""
+    lowest, sessions = min(histogram, default=0), histogram.total()
+    bits, reaching = [], sessions
+    for number in range(lowest, max(histogram, default=-1) + 1):
+        bits.append(math.log2(sessions / reaching))
+        reaching -= histogram[number]
+    return F.coalesce(F.get(constant_array(bits, "double"), _bin(signal) - lowest), F.lit(0.0))

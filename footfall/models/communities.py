@@ -1,5 +1,8 @@
 """Groups of items that are browsed together, as stand-ins for catalogue categories."""
 
+import logging
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,29 +12,25 @@ from footfall.operators.skew import lookup
 from footfall.schemas import VIEW
 from footfall.sources.storage import Staged
 
+logger = logging.getLogger(__name__)
+
 # Far below any real difference in gain. It settles ties in favour of staying, and otherwise by a hash.
 _TIE_MARGIN = 1e-9
 
 
-def item_communities(events: DataFrame, tolerance: float = 0.02, max_iterations: int = 20) -> DataFrame:
+def item_communities(events: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Every viewed item's browsing community, named by its smallest item, and the share of its links that stay inside.
 
     Items repeatedly move to the neighbouring community that raises modularity most, as in the first phase of the
     Louvain method (Blondel et al., 2008). Unlike plain label propagation, this charges for a community's size. The
-    search stops once a step has raised modularity by less than ``tolerance``.
+    search goes on until a step no longer raises modularity. If ``max_steps`` ends it before that, a warning says so.
     """
     with Staged(_discount_popularity(item_links(events))) as discounted:
         strengths = link_strengths(discounted.rows)
         links = Staged(lookup(discounted.rows, strengths, ["item_id"]), weight=F.sum("weight"))
         members = Staged(strengths.withColumn("community", F.col("item_id")))
-    modularity = -1.0
-    for iteration in range(max_iterations if links.count else 0):
-        with members:
-            moved = _move_items(links.rows, members.rows, links.measures["weight"], seed=iteration)
-            members = Staged(moved, modularity=F.sum("modularity_before"))
-        previous, modularity = modularity, members.measures["modularity"]
-        if modularity - previous < tolerance:
-            break
+    if links.count:
+        members = _settled(links, members, max_steps)
 
     labels = members.rows.select("item_id", "community")
     ends = lookup(lookup(links.rows, labels, ["item_id"]), labels.toDF("other_id", "other_community"), ["other_id"])
@@ -49,6 +48,23 @@ def item_communities(events: DataFrame, tolerance: float = 0.02, max_iterations:
     )
 
 
+def _settled(links: Staged, members: Staged, max_steps: int | None) -> Staged:
+    """The best grouping found. A step reveals the modularity of the grouping that it starts from."""
+    best, modularity = None, -1.0
+    for step in count():
+        moved = _move_items(links.rows, members.rows, links.measures["weight"], seed=step)
+        moved = Staged(moved, modularity=F.sum("modularity_before"))
+        if moved.measures["modularity"] <= modularity + _TIE_MARGIN:
+            logger.info("Communities settled at modularity %.4f after %d steps", modularity, step - 1)
+            return best
+        if best:
+            best.discard()
+        best, modularity, members = members, moved.measures["modularity"], moved
+        if step == max_steps:
+            logger.warning("Communities were still improving after %d steps, at modularity %.4f", step, modularity)
+            return best
+
+
 def _discount_popularity(links: DataFrame) -> DataFrame:
     """Weigh each link against the strengths of its ends, so that a bestseller does not pull the catalogue together."""
     strengths = link_strengths(links)

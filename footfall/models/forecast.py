@@ -3,30 +3,32 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, WEEK_MS, period_number
+from footfall.functions.clock import HOUR_MS, WEEK_MS, period_number, period_start
+from footfall.sources.storage import stage
 
 _WEEK_HOURS = WEEK_MS // HOUR_MS
 
 
-def forecast_week(lake: DataFrame, start_ms: int, history_weeks: int = 6) -> DataFrame:
+def forecast_week(lake: DataFrame, start_ms: int, half_weight_days: int = 42) -> DataFrame:
     """Each hour of the week from ``start_ms``: its ``actual`` rows, those a week before, and the ``forecast``.
 
     The forecast is the weekday's median volume times the hour's median share of a day. Pooling the daily shape over
     all days averages out noise, and medians keep a past campaign or outage from being predicted again. Days without
-    any rows are taken to be missing, not quiet.
+    any rows are taken to be missing, not quiet. All earlier days count, one that is ``half_weight_days`` old by half.
     """
-    first_ms, end_ms = start_ms - history_weeks * WEEK_MS, start_ms + WEEK_MS
     landed = F.col("landed_at")
-    rows = lake.where((landed >= F.timestamp_millis(F.lit(first_ms))) & (landed < F.timestamp_millis(F.lit(end_ms))))
-    arrivals = rows.select(period_number(F.unix_millis(landed) - start_ms, HOUR_MS).alias("hour"), landed)
-    calendar = lake.sparkSession.range(-history_weeks * _WEEK_HOURS, _WEEK_HOURS, numPartitions=1).toDF("hour")
-    hours = (
-        arrivals.unionByName(calendar, allowMissingColumns=True).groupBy("hour").agg(F.count(landed).alias("actual"))
-    )
+    rows = lake.where(landed < F.timestamp_millis(F.lit(start_ms + WEEK_MS)))
+    arrivals = stage(rows.groupBy(period_number(F.unix_millis(landed) - start_ms, HOUR_MS).alias("hour")).count())
+    midnight = period_start("hour", 24)
+    whole_days = arrivals.select(F.explode(F.sequence(midnight, midnight + 23)).alias("hour"))
+    calendar = whole_days.union(lake.sparkSession.range(-_WEEK_HOURS, _WEEK_HOURS, numPartitions=1))
+    hours = arrivals.union(calendar.withColumn("count", F.lit(0))).groupBy("hour").agg(F.sum("count").alias("actual"))
 
     hour, day = F.col("hour"), period_number("hour", 24)
     learned_from = (hour < 0) & (F.col("day_rows") > 0)
-    volume = F.median(F.when(learned_from, F.col("day_rows"))).over(Window.partitionBy(F.pmod(day, F.lit(7))))
+    weight = F.ceil(10**6 / (1 + (day / half_weight_days) ** 2))
+    same_weekday = Window.partitionBy(F.pmod(day, F.lit(7)))
+    volume = F.percentile(F.when(learned_from, F.col("day_rows")), 0.5, weight).over(same_weekday)
     share = F.when(learned_from, F.try_divide("actual", "day_rows"))
     same_hour = Window.partitionBy(F.pmod(hour, F.lit(24)))
     return (
@@ -35,7 +37,7 @@ def forecast_week(lake: DataFrame, start_ms: int, history_weeks: int = 6) -> Dat
             (hour * HOUR_MS + start_ms).alias("hour_ms"),
             "actual",
             F.lag("actual", 7).over(same_hour.orderBy("hour")).alias("baseline"),
-            F.coalesce(volume * F.median(share).over(same_hour), F.lit(0.0)).alias("forecast"),
+            F.coalesce(volume * F.percentile(share, 0.5, weight).over(same_hour), F.lit(0.0)).alias("forecast"),
         )
         .where(F.col("hour_ms") >= start_ms)
     )

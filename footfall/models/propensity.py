@@ -4,7 +4,7 @@ Every model learns before a cut-off and scores after it. The true outcome stands
 is its own back-test.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, WEEK_MS, ms_between, period_number, seconds_between
@@ -15,8 +15,12 @@ from footfall.operators.sessions import has_user_and_time, number_spans, roll_up
 from footfall.schemas import CART, DOUBLE, EVENT_TYPES, LONG, PURCHASE, TEXT, layout
 from footfall.sources.storage import stage
 
-# Absences are measured up to this many days, so that a clock set to 1970 is no extreme case for a model.
-LONGEST_ABSENCE_DAYS = 60
+# Absences much longer than this differ less and less, so that a clock set to 1970 is no extreme case for a model.
+LONG_ABSENCE_DAYS = 60
+
+
+def _absence(days: Column) -> Column:
+    return F.log1p(days / (1 + days / LONG_ABSENCE_DAYS))
 
 
 def fit_engagement_weights(events: DataFrame, before_ms: int, horizon_ms: int = WEEK_MS) -> DataFrame:
@@ -69,7 +73,7 @@ def purchase_propensity(events: DataFrame, cutoff_ms: int) -> DataFrame:
         F.log1p("earlier_purchases"),
         F.log1p("earlier_abandonments"),
         F.log("session_number"),
-        F.log1p(F.least(days_away, F.lit(LONGEST_ABSENCE_DAYS))),
+        _absence(days_away),
         F.log1p(seconds_between("session_start", "added_ms")),
     ]
     added = F.col("added_ms")
@@ -106,6 +110,6 @@ def return_propensity(events: DataFrame, cutoff_ms: int, horizon_days: int = 14)
         )
         return users.where(F.col("last_seen_ms").isNotNull())
 
-    features = [F.log1p(F.least("days_away", F.lit(LONGEST_ABSENCE_DAYS))), F.log1p("activity")]
+    features = [_absence(F.col("days_away")), F.log1p("activity")]
     fit = fit_logistic(stage(users_as_of(-horizon_days)), features, F.col("returned"))
     return users_as_of(0).select("user_id", "last_seen_ms", "returned", fit.probability(features).alias("probability"))

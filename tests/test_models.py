@@ -184,6 +184,12 @@ def test_communities_recover_departments_despite_a_bestseller_and_a_crawler(spar
     assert found[1].inside_share < 0.5 < found[100].inside_share
 
 
+def test_a_limit_that_ends_the_community_search_is_reported(spark, caplog):
+    events = frame(spark, [event(user, step, item=user + step) for user in range(30) for step in range(3)])
+    assert communities.item_communities(events, max_steps=0).count() == 32
+    assert "still improving after 0 steps" in caplog.text
+
+
 def test_segments_are_compact_and_settled(spark, shop_dir):
     users = learning.user_segments(spark, shop_dir).toPandas()
     points = np.log1p(users[list(segments.TOTALS)].to_numpy())
@@ -221,6 +227,19 @@ def test_the_forecast_ignores_a_past_spike_and_the_week_itself(spark):
     assert [row.forecast for row in week.collect()] == [{9: 1, 20: 3}.get(hour % 24, 0) for hour in range(168)]
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    rows = [event(None, None, landed_ms=T0 - 100 * WEEK_MS + 9 * HOUR_MS)] * 4
+    week = forecast.forecast_week(frame(spark, rows), T0)
+    assert_rows(week.where("forecast > 0"), [(T0 + 9 * HOUR_MS, 0, 0, 4.0)])
+
+
+def test_rarity_has_no_ceiling(spark):
+    sizes = {-1: 4, -2: 2} | dict.fromkeys(range(2**14 - 2), 1)
+    events = frame(spark, [event(user, 0, item=None) for user, size in sizes.items() for _ in range(size)])
+    unusual = anomalies.unusual_sessions(events).where("score > 0")
+    assert_rows(unusual.select("user_id", "score", "main_signal"), [(-1, 14.0, "size"), (-2, 13.0, "size")])
+
+
 def test_slow_scripts_score_above_shoppers(spark):
     rng = random.Random(10)
     rows = [event(None, 0), event(1, None), event(5000, 0, None, None)]
@@ -245,8 +264,9 @@ def browsing_shop():
     trails[-1] = list(range(55))
     weights = np.zeros((60, 60))
     for trail in trails.values():
-        for a, b in set(pairwise(trail)):
-            weights[[a, b], [b, a]] += a != b
+        moves = {(a, b) for a, b in pairwise(trail) if a != b}
+        for a, b in moves:
+            weights[[a, b], [b, a]] += affinity.VOTE_SCALE / (affinity.VOTE_SCALE + len(moves))
     rows = [event(user, step, item=item) for user, trail in trails.items() for step, item in enumerate(trail)]
     return rows + [event(None, 0), event(1, None), event(1, 0, item=None)], trails, weights
 

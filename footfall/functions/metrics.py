@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.schemas import CART, EVENT_TYPES, PURCHASE, VIEW, Weights
+from footfall.schemas import EVENT_TYPES, SESSION_COUNTS, Vocabulary, Weights
 
 # Each duration bucket's exclusive upper limit in seconds, and the label of everything else.
 DURATION_BUCKETS = ((60, "< 1 min"), (300, "1-5 min"), (1800, "5-30 min"))
@@ -23,14 +23,10 @@ def time_of(event_type: str) -> Column:
     return F.when(is_type(event_type), F.col("timestamp"))
 
 
-def event_counts() -> list[Column]:
+def event_counts(vocabulary: Vocabulary = Vocabulary()) -> list[Column]:
     """Aggregates for all events and for those of each known type, named as in the session table."""
-    return [
-        F.count("*").alias("total_events"),
-        F.count_if(is_type(VIEW)).alias("view_count"),
-        F.count_if(is_type(CART)).alias("addtocart_count"),
-        F.count_if(is_type(PURCHASE)).alias("transaction_count"),
-    ]
+    counts = [F.count("*"), *[F.count_if(F.col("event_type").isin(*names)) for names in vocabulary]]
+    return [count.alias(name) for name, count in zip(SESSION_COUNTS, counts)]
 
 
 def event_weight(weights: Weights) -> Column:

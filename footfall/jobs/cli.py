@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.clock import SECOND_MS, epoch_ms
-from footfall.jobs import compaction, export_import, ingest, session_load
+from footfall.jobs import compaction, export_import, index_restore, ingest, session_load, vocabulary, warehouse_reports
 from footfall.jobs.settings import Settings, SettingsError
 from footfall.operators import panels, session_reports
 from footfall.plans.catalog import QUERIES, date_parameters
@@ -26,18 +26,18 @@ from footfall.session import build_session
 from footfall.sources.event_log import EventLog, open_log
 from footfall.sources.files import read_export_files, read_parquet, stream_parquet
 from footfall.sources.lake import read_lake, stream_lake
-from footfall.sources.search_index import open_index
+from footfall.sources.search_index import SearchIndex, open_index
 from footfall.sources.storage import hadoop_uri
-from footfall.sources.tables import FolderTable, Sink, Table
-from footfall.sources.warehouse import DEFAULT_TABLE, open_warehouse
+from footfall.sources.tables import FolderTable, Periods
+from footfall.sources.warehouse import DEFAULT_TABLE, Warehouse, open_warehouse
 from footfall.streaming import landing
 from footfall.streaming import panels as live_panels
 from footfall.streaming.carts import LiveCartOutcomes
-from footfall.streaming.ingest import LiveIngest
+from footfall.streaming.ingest import LiveBulkIngest, LiveIngest
 from footfall.streaming.live import LiveJob
 from footfall.streaming.runtime import DRAIN, supervise
 from footfall.streaming.sessions import LiveDedupe, LiveSessions, LiveSessionTable
-from footfall.streaming.timeliness import LOG_DISORDER_MS, LateEventWatch
+from footfall.streaming.timeliness import LateEventWatch
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +52,6 @@ LOG_FOLLOWERS = {
     "late-events": LateEventWatch,
     "cart-outcomes": LiveCartOutcomes,
 }
-NEED_ORDER = (live_panels.TrendingItemsPanel, LiveSessions, LiveDedupe, LiveCartOutcomes)
 PANELS = {
     "event-types": panels.event_type_breakdown,
     "events-over-time": panels.events_over_time,
@@ -68,8 +67,8 @@ class Context:
         self.spark = spark
         self.settings = settings
 
-    def log(self) -> EventLog:
-        return open_log(self.spark, self.settings["EVENT_LOG"], self.settings.options("EVENT_LOG_OPTIONS"))
+    def log(self, key: str = "EVENT_LOG") -> EventLog:
+        return open_log(self.spark, self.settings[key], self.settings.options("EVENT_LOG_OPTIONS"))
 
     def records(self) -> DataFrame:
         return self.log().stream(self.settings.get("START"))
@@ -78,21 +77,27 @@ class Context:
         """The lake's events. ``LAKE`` may list several folders, such as compacted history and the one being landed."""
         return reduce(DataFrame.unionByName, [read_lake(self.spark, path) for path in self.settings["LAKE"].split(",")])
 
-    def index(self) -> Sink:
-        return open_index(self.spark, self.settings["SEARCH_INDEX"], self.settings.options("SEARCH_INDEX_OPTIONS"))
+    def index(self, key: str = "SEARCH_INDEX") -> SearchIndex:
+        return open_index(self.spark, self.settings[key], self.settings.options("SEARCH_INDEX_OPTIONS"))
 
-    def warehouse(self, schema: StructType = schemas.SESSION) -> Table:
+    def quarantine(self, schema: StructType) -> FolderTable:
+        return FolderTable(self.spark, self.settings["QUARANTINE"], schema, Periods("received_at"))
+
+    def warehouse(self, schema: StructType = schemas.SESSION) -> Warehouse:
         table, options = self.settings.get("WAREHOUSE_TABLE", DEFAULT_TABLE), self.settings.options("WAREHOUSE_OPTIONS")
         return open_warehouse(self.spark, self.settings["WAREHOUSE"], table, schema, options)
 
-    def milliseconds(self, seconds_key: str, default_ms: int) -> int:
-        return self.settings.positive(seconds_key, default_ms // SECOND_MS) * SECOND_MS
+    def vocabulary(self) -> schemas.Vocabulary:
+        return self.settings.vocabulary("VOCABULARY")
 
-    def gap_ms(self) -> int:
-        return self.milliseconds("GAP_SECONDS", schemas.SESSION_GAP_MS)
+    def session_rules(self) -> dict:
+        """The inactivity limit and the vocabulary, as every job that builds sessions takes them."""
+        gap_seconds = self.settings.positive("GAP_SECONDS", schemas.SESSION_GAP_MS // SECOND_MS)
+        return {"gap_ms": gap_seconds * SECOND_MS, "vocabulary": self.vocabulary()}
 
     def follow(self, job: LiveJob, stream: DataFrame) -> None:
-        supervise([job.start(stream, DRAIN if self.settings.flag("DRAIN") else self.settings.get("EVERY"))])
+        drain = self.settings.flag("DRAIN")
+        supervise(job.start(stream, DRAIN if drain else self.settings.get("EVERY")), draining=drain)
 
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the new Parquet folder ``OUTPUT``, or else show its first rows."""
@@ -123,25 +128,50 @@ def job(name: str, *required: str) -> Callable[[Callable[[Context], None]], Call
 
 @job("ingest", "REQUESTS", "EVENT_LOG", "QUARANTINE")
 def _ingest(context: Context) -> None:
-    """Validate and publish stored single-event requests. Optional: BATCH, a name that makes a retry harmless."""
+    """Validate and publish stored single-event requests. Optional: VOCABULARY, and BATCH to make a retry harmless."""
     requests = read_parquet(context.spark, context.settings["REQUESTS"], schemas.SINGLE_REQUEST)
-    quarantine = FolderTable(context.spark, context.settings["QUARANTINE"], ingest.REJECTED_REQUEST)
-    ingest.ingest_requests(requests, context.log(), quarantine, context.settings.get("BATCH", ""))
+    quarantine, batch = context.quarantine(ingest.REJECTED_REQUEST), context.settings.get("BATCH", "")
+    ingest.ingest_requests(requests, context.log(), quarantine, batch, context.vocabulary())
 
 
 @job("ingest-bulk", "REQUESTS", "EVENT_LOG", "QUARANTINE")
 def _ingest_bulk(context: Context) -> None:
-    """Validate and publish stored bulk envelopes. Optional: BATCH, a name that makes a retry harmless."""
+    """Validate and publish stored bulk envelopes. Optional: VOCABULARY, and BATCH to make a retry harmless."""
     envelopes = read_parquet(context.spark, context.settings["REQUESTS"], schemas.BULK_REQUEST)
-    quarantine = FolderTable(context.spark, context.settings["QUARANTINE"], ingest.REJECTED_ENVELOPE)
-    ingest.ingest_envelopes(envelopes, context.log(), quarantine, context.settings.get("BATCH", ""))
+    quarantine, batch = context.quarantine(ingest.REJECTED_ENVELOPE), context.settings.get("BATCH", "")
+    ingest.ingest_envelopes(envelopes, context.log(), quarantine, batch, context.vocabulary())
 
 
 @job("live-ingest", "REQUESTS", "EVENT_LOG", "FOLDER")
 def _live_ingest(context: Context) -> None:
-    """Validate and publish single-event requests as their files arrive. Optional: EVERY, DRAIN."""
-    requests = stream_parquet(context.spark, context.settings["REQUESTS"], schemas.SINGLE_REQUEST)
-    context.follow(LiveIngest(context.spark, context.settings["FOLDER"], context.log()), requests)
+    """Validate and publish single-event requests as their files arrive. Optional: EVERY, DRAIN, VOCABULARY."""
+    intake = LiveIngest(context.spark, context.settings["FOLDER"], context.log(), context.vocabulary())
+    context.follow(intake, stream_parquet(context.spark, context.settings["REQUESTS"], schemas.SINGLE_REQUEST))
+
+
+@job("live-ingest-bulk", "REQUESTS", "EVENT_LOG", "FOLDER")
+def _live_ingest_bulk(context: Context) -> None:
+    """Validate and publish bulk envelopes as their files arrive. Optional: EVERY, DRAIN, VOCABULARY."""
+    intake = LiveBulkIngest(context.spark, context.settings["FOLDER"], context.log(), context.vocabulary())
+    context.follow(intake, stream_parquet(context.spark, context.settings["REQUESTS"], schemas.BULK_REQUEST))
+
+
+@job("widen-vocabulary", "VOCABULARY", "REQUESTS", "BULK_REQUESTS", "LAKE", "WAREHOUSE", "FOLDER")
+def _widen_vocabulary(context: Context) -> None:
+    """Recover the requests that only VOCABULARY admits into FOLDER/lake, and rescore all sessions.
+
+    Optional: OLD_VOCABULARY, under which the requests were first checked, and GAP_SECONDS.
+    """
+    settings = context.settings
+    vocabulary.widen_vocabulary(
+        read_parquet(context.spark, settings["REQUESTS"], schemas.SINGLE_REQUEST),
+        read_parquet(context.spark, settings["BULK_REQUESTS"], schemas.BULK_REQUEST),
+        context.lake(),
+        context.warehouse(),
+        settings["FOLDER"],
+        previous=settings.vocabulary("OLD_VOCABULARY"),
+        **context.session_rules(),
+    )
 
 
 @job("import-exports", "EXPORTS", "FOLDER")
@@ -180,6 +210,13 @@ def _land_in(context: Context, lake: str | None) -> None:
     )
 
 
+@job("restore-index", "LAKE", "SEARCH_INDEX", "NEW_INDEX", "SET_ASIDE")
+def _restore_index(context: Context) -> None:
+    """Fill NEW_INDEX with one document per lake row, keeping the old index's ids and setting its surplus aside."""
+    set_aside = FolderTable(context.spark, context.settings["SET_ASIDE"], schemas.INDEX_DOCUMENT)
+    index_restore.restore_index(context.lake(), context.index().read(), context.index("NEW_INDEX"), set_aside)
+
+
 @job("replay-log", "EVENT_LOG", "OUTPUT")
 def _replay_log(context: Context) -> None:
     """Decode the retained log into Parquet, keeping the bytes of unreadable records."""
@@ -200,42 +237,43 @@ def _compact_lake(context: Context) -> None:
 
 @job("load-sessions", "LAKE", "WAREHOUSE")
 def _load_sessions(context: Context) -> None:
-    """Load the sessions and check the table. Optional: MODE (update, replace, append), SET_ASIDE, GAP_SECONDS."""
+    """Load and check the sessions. Optional: MODE (update, replace, append), SET_ASIDE, GAP_SECONDS, VOCABULARY."""
     mode = context.settings.choice("MODE", ("update", "replace", "append"), "update")
-    folder, warehouse = context.settings.get("SET_ASIDE"), context.warehouse()
-    set_aside = FolderTable(context.spark, folder, schemas.LAKE_EVENT) if folder else None
+    folder, warehouse, rules = context.settings.get("SET_ASIDE"), context.warehouse(), context.session_rules()
+    set_aside = FolderTable(context.spark, folder, schemas.LAKE_EVENT, Periods("landed_at")) if folder else None
     if mode == "append":
-        session_load.load_sessions(context.lake(), warehouse, set_aside, append=True, gap_ms=context.gap_ms())
-        session_load.check_warehouse(warehouse.read())
+        session_load.load_sessions(context.lake(), warehouse, set_aside, append=True, **rules)
+        session_load.check_warehouse(warehouse)
     else:
-        session_load.hourly_load(context.lake(), warehouse, set_aside, context.gap_ms(), rebuild=mode == "replace")
+        session_load.hourly_load(context.lake(), warehouse, set_aside, rebuild=mode == "replace", **rules)
 
 
 @job("load-warehouse-layout", "LAKE", "WAREHOUSE", "WAREHOUSE_TABLE")
 def _load_warehouse_layout(context: Context) -> None:
-    """Load the sessions with real timestamps and 32-bit counts. Optional: GAP_SECONDS."""
-    session_load.load_warehouse_layout(context.lake(), context.warehouse(schemas.WAREHOUSE_SESSION), context.gap_ms())
+    """Load the sessions with real timestamps and 32-bit counts. Optional: GAP_SECONDS, VOCABULARY."""
+    warehouse = context.warehouse(schemas.WAREHOUSE_SESSION)
+    session_load.load_warehouse_layout(context.lake(), warehouse, **context.session_rules())
 
 
 @job("refresh-sessions", "LAKE", "WAREHOUSE")
 def _refresh_sessions(context: Context) -> None:
-    """Merge newly landed events into the session table. Optional: GAP_SECONDS."""
-    session_load.refresh_sessions(context.lake(), context.warehouse(), context.gap_ms())
+    """Merge newly landed events into the session table. Optional: GAP_SECONDS, VOCABULARY."""
+    session_load.refresh_sessions(context.lake(), context.warehouse(), **context.session_rules())
 
 
 @job("backfill-sessions", "LAKE", "WAREHOUSE", "START_DATE", "END_DATE")
 def _backfill_sessions(context: Context) -> None:
-    """Rebuild the sessions of all users active in a range of UTC days. Optional: GAP_SECONDS."""
+    """Rebuild the sessions of all users active in a range of UTC days. Optional: GAP_SECONDS, VOCABULARY."""
     days = context.settings.moment("START_DATE"), context.settings.moment("END_DATE")
-    session_load.backfill_sessions(context.lake(), context.warehouse(), *days, context.gap_ms())
+    session_load.backfill_sessions(context.lake(), context.warehouse(), *days, **context.session_rules())
 
 
 @job("live-session-table", "LAKE", "WAREHOUSE", "FOLDER")
 def _live_session_table(context: Context) -> None:
-    """Keep a new session table current from the lake's files. Optional: EVERY, DRAIN, GAP_SECONDS, LAKE_OPTIONS."""
+    """Keep a new session table current from the lake. Optional: EVERY, DRAIN, GAP_SECONDS, VOCABULARY, LAKE_OPTIONS."""
     settings = context.settings
-    landed = stream_lake(context.spark, settings["LAKE"], **settings.options("LAKE_OPTIONS"))
-    context.follow(LiveSessionTable(context.spark, settings["FOLDER"], context.warehouse(), context.gap_ms()), landed)
+    keeper = LiveSessionTable(context.spark, settings["FOLDER"], context.warehouse(), **context.session_rules())
+    context.follow(keeper, stream_lake(context.spark, settings["LAKE"], **settings.options("LAKE_OPTIONS")))
 
 
 @job("repair-sessions", "WAREHOUSE", "SET_ASIDE")
@@ -249,7 +287,7 @@ def _repair_sessions(context: Context) -> None:
 @job("verify", "WAREHOUSE", "SEARCH_INDEX")
 def _verify(context: Context) -> None:
     """Count the warehouse and the index, and fail if the warehouse is empty."""
-    context.deliver(session_load.verify_load(context.warehouse().read(), context.index().read()))
+    context.deliver(session_load.verify_load(context.warehouse(), context.index().read()))
 
 
 @job("report", "NAME", "WAREHOUSE")
@@ -257,12 +295,12 @@ def _report(context: Context) -> None:
     """Report on the warehouse. NAME: top-users, durations, funnel or engaged. Optional: AS_OF, OUTPUT."""
     as_of_ms = epoch_ms(context.settings.moment("AS_OF") or datetime.now(timezone.utc))
     reports = {
-        "top-users": session_reports.top_users,
-        "durations": session_reports.duration_distribution,
-        "funnel": session_reports.conversion_funnel,
-        "engaged": lambda sessions: session_reports.engaged_sessions(sessions, as_of_ms),
+        "top-users": warehouse_reports.top_users,
+        "durations": warehouse_reports.duration_distribution,
+        "funnel": warehouse_reports.conversion_funnel,
+        "engaged": lambda warehouse: session_reports.engaged_sessions(warehouse.read(), as_of_ms),
     }
-    context.deliver(reports[context.settings.choice("NAME", reports)](context.warehouse().read()))
+    context.deliver(reports[context.settings.choice("NAME", reports)](context.warehouse()))
 
 
 @job("panel", "NAME", "SEARCH_INDEX")
@@ -275,11 +313,11 @@ def _panel(context: Context) -> None:
 def _live(context: Context) -> None:
     """Follow the log. NAME: a panel, trending-items, sessions, dedupe, late-events or cart-outcomes.
 
-    Optional: START, EVERY, DRAIN, and DISORDER_SECONDS, how far one partition of the log may lag behind another.
+    Optional: START, EVERY, DRAIN, and for dedupe FORWARD_TO, a log for the records that are kept.
     """
     follower, options = LOG_FOLLOWERS[context.settings.choice("NAME", LOG_FOLLOWERS)], {}
-    if follower in NEED_ORDER:
-        options["log_disorder_ms"] = context.milliseconds("DISORDER_SECONDS", LOG_DISORDER_MS)
+    if follower is LiveDedupe and context.settings.get("FORWARD_TO"):
+        options["forward_to"] = context.log("FORWARD_TO")
     context.follow(follower(context.spark, context.settings["FOLDER"], **options), context.records())
 
 

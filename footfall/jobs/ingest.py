@@ -1,14 +1,15 @@
 """Bring events into the log from requests and from the lake, and read the log back in batch."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.codec import decode_events, encode_events
-from footfall.operators.validation import explode_envelopes, is_valid, split_valid, validate_envelopes, validate_events
-from footfall.schemas import BULK_REQUEST, EVENT_FIELDS, SINGLE_REQUEST, TEXT, layout
+from footfall.operators.validation import explode_envelopes, is_valid, validate_envelopes, validate_events
+from footfall.schemas import BULK_REQUEST, EVENT_FIELDS, SINGLE_REQUEST, TEXT, Vocabulary, layout
 from footfall.sources.event_log import EventLog
 from footfall.sources.files import read_parquet
 from footfall.sources.storage import Staged, hadoop_uri
@@ -29,57 +30,56 @@ class IngestReport:
     published_events: int
 
 
-def _without_accepted_payloads(checked: DataFrame) -> DataFrame:
-    return checked.withColumn("payload", F.when(~is_valid(), F.col("payload")))
+def request_records(checked: DataFrame) -> DataFrame:
+    """The log record of each valid single-event request."""
+    return encode_events(checked.where(is_valid()), headers=["request_id"])
 
 
-def checked_requests(requests: DataFrame) -> Staged:
-    """Validate single-event requests once, for all the outputs that depend on the verdict."""
-    return Staged(_without_accepted_payloads(validate_events(requests)), rejected=F.count_if(~is_valid()))
+def envelope_records(checked: DataFrame) -> DataFrame:
+    """The log records of each valid envelope. Nothing is shuffled, so one task publishes them, in list order."""
+    return encode_events(explode_envelopes(checked), headers=["envelope_id", "position"])
 
 
-def route_requests(checked: DataFrame, log: EventLog, quarantine: Sink, cursor: str = "") -> None:
-    """Publish the valid requests' events and quarantine the other requests with their reasons."""
-    accepted, rejected = split_valid(checked)
-    _deliver(encode_events(accepted, headers=["request_id"]), rejected, log, quarantine, cursor)
-
-
-def ingest_requests(requests: DataFrame, log: EventLog, quarantine: Sink, cursor: str = "") -> IngestReport:
+def ingest_requests(
+    requests: DataFrame, log: EventLog, quarantine: Sink, cursor: str = "", vocabulary: Vocabulary = Vocabulary()
+) -> IngestReport:
     """Validate single-event requests, publish the valid ones and quarantine the rest.
 
     ``cursor`` names this set of requests, so that a retry under the same name does not deliver it again.
     """
-    with checked_requests(requests) as checked:
-        route_requests(checked.rows, log, quarantine, cursor)
-    rejected = checked.measures["rejected"]
-    report = IngestReport(checked.count, rejected, checked.count - rejected)
-    logger.info("%s", report)
-    return report
+    return _ingest(validate_events(requests, vocabulary.names), request_records, F.lit(1), log, quarantine, cursor)
 
 
-def ingest_envelopes(envelopes: DataFrame, log: EventLog, quarantine: Sink, cursor: str = "") -> IngestReport:
+def ingest_envelopes(
+    envelopes: DataFrame, log: EventLog, quarantine: Sink, cursor: str = "", vocabulary: Vocabulary = Vocabulary()
+) -> IngestReport:
     """Publish the events of wholly valid bulk envelopes, and quarantine the other envelopes.
 
-    Nothing is shuffled between an envelope and its records, so one task publishes them, in list order. ``cursor`` is
-    as in :func:`ingest_requests`.
+    ``cursor`` is as in :func:`ingest_requests`.
     """
-    measures = {"rejected": F.count_if(~is_valid()), "events": F.sum(F.when(is_valid(), F.size("events")))}
-    with Staged(_without_accepted_payloads(validate_envelopes(envelopes)), **measures) as checked:
-        accepted, rejected = split_valid(checked.rows)
-        records = encode_events(explode_envelopes(accepted), headers=["envelope_id", "position"])
-        _deliver(records, rejected, log, quarantine, cursor)
+    verdicts = validate_envelopes(envelopes, vocabulary.names)
+    return _ingest(verdicts, envelope_records, F.size("events"), log, quarantine, cursor)
+
+
+def _ingest(
+    verdicts: DataFrame,
+    records: Callable[[DataFrame], DataFrame],
+    event_count: Column,
+    log: EventLog,
+    quarantine: Sink,
+    cursor: str,
+) -> IngestReport:
+    """Validate once and write both outputs. The quarantine comes last, so its cursor shows that both are done."""
+    measures = {"rejected": F.count_if(~is_valid()), "events": F.sum(F.when(is_valid(), event_count))}
+    with Staged(verdicts.withColumn("payload", F.when(~is_valid(), F.col("payload"))), **measures) as checked:
+        if not cursor or quarantine.cursor() != cursor:
+            log.publish(records(checked.rows), cursor)
+            quarantine.append(checked.rows.where(~is_valid()), cursor)
     report = IngestReport(checked.count, checked.measures["rejected"], checked.measures["events"] or 0)
     logger.info("%s", report)
     return report
 
 
-def _deliver(records: DataFrame, rejected: DataFrame, log: EventLog, quarantine: Sink, cursor: str) -> None:
-    """Write both outputs. The quarantine comes last, so its cursor shows that both are done."""
-    if not cursor or quarantine.cursor() != cursor:
-        log.publish(records, cursor)
-        quarantine.append(rejected, cursor)
-
-
 def republish(events: DataFrame, log: EventLog) -> None:
     """Publish stored events as they are. Those without a user have no key and are left out."""
     log.publish(encode_events(events.where(F.col("user_id").isNotNull())))

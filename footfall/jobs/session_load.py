@@ -2,19 +2,21 @@
 
 import json
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, Moment, epoch_ms
 from footfall.functions.metrics import event_counts
+from footfall.jobs import warehouse_reports
+from footfall.operators import session_upkeep
 from footfall.operators.session_reports import run_counts
-from footfall.operators.session_upkeep import absorb_spans, final_sessions, rebuild_users, split_placeable
 from footfall.operators.sessions import build_sessions, has_user_and_time, slot_spans, to_warehouse_layout
-from footfall.schemas import SESSION_GAP_MS
-from footfall.sources.storage import Staged, counted
-from footfall.sources.tables import Sink, Table
+from footfall.schemas import SESSION_GAP_MS, Vocabulary
+from footfall.sources.storage import Staged, counted, stage
+from footfall.sources.tables import Sink, Table, Tails
+from footfall.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +50,7 @@ class Coverage:
     rows: int
     ignored: int
     gap_ms: int
+    vocabulary: str
 
     @classmethod
     def of(cls, table: Sink) -> "Coverage | None":
@@ -58,6 +61,10 @@ class Coverage:
     def as_cursor(self) -> str:
         return json.dumps(asdict(self))
 
+    def follows(self, gap_ms: int, vocabulary: Vocabulary) -> bool:
+        """Whether the table was built under these rules."""
+        return (self.gap_ms, self.vocabulary) == (gap_ms, str(vocabulary))
+
     def old_rows(self, lake: DataFrame) -> DataFrame:
         """The rows that are covered. Those without a landing time date from before the lake recorded it."""
         landed = F.col("landed_at")
@@ -74,6 +81,7 @@ def load_sessions(
     set_aside: Table | None = None,
     append: bool = False,
     gap_ms: int = SESSION_GAP_MS,
+    vocabulary: Vocabulary = Vocabulary(),
 ) -> LoadReport:
     """Build the sessions of the whole lake and load them.
 
@@ -87,25 +95,28 @@ def load_sessions(
         set_aside.replace(observed.where(~has_user_and_time()))
         seen = observation.get
 
-    sessions, written = counted(build_sessions(lake, gap_ms))
+    sessions, written = counted(build_sessions(lake, gap_ms, vocabulary=vocabulary))
     if append:
         warehouse.append(sessions)
     else:
-        cursor = "" if seen["newest_us"] is None else Coverage(**seen, gap_ms=gap_ms).as_cursor()
-        warehouse.replace(sessions, cursor)
+        covered = Coverage(**seen, gap_ms=gap_ms, vocabulary=str(vocabulary))
+        warehouse.replace(sessions, "" if covered.newest_us is None else covered.as_cursor())
     report = LoadReport(seen["rows"], seen["ignored"], written.get["rows"])
     logger.info("%s", report)
     return report
 
 
-def load_warehouse_layout(lake: DataFrame, warehouse: Table, gap_ms: int = SESSION_GAP_MS) -> None:
+def load_warehouse_layout(
+    lake: DataFrame, warehouse: Table, gap_ms: int = SESSION_GAP_MS, vocabulary: Vocabulary = Vocabulary()
+) -> None:
     """Load the lake's sessions in the layout ``schemas.WAREHOUSE_SESSION``."""
-    warehouse.replace(to_warehouse_layout(build_sessions(lake, gap_ms)))
+    warehouse.replace(to_warehouse_layout(build_sessions(lake, gap_ms, vocabulary=vocabulary)))
 
 
-def check_warehouse(sessions: DataFrame, min_rows: int = 1) -> TableReport:
-    """Count a session table, and fail if it has fewer than ``min_rows`` rows."""
-    events, rows = run_counts(sessions).first()
+def check_warehouse(sessions: Table | DataFrame, min_rows: int = 1) -> TableReport:
+    """Count a session table, inside its database if it has one, and fail if it has fewer than ``min_rows`` rows."""
+    count = run_counts if isinstance(sessions, DataFrame) else warehouse_reports.run_counts
+    events, rows = count(sessions).first()
     if rows < min_rows:
         raise LoadCheckFailed(f"The warehouse's session table has {rows} rows; expected {min_rows} or more")
     report = TableReport(rows, events)
@@ -113,7 +124,7 @@ def check_warehouse(sessions: DataFrame, min_rows: int = 1) -> TableReport:
     return report
 
 
-def verify_load(sessions: DataFrame, documents: DataFrame) -> DataFrame:
+def verify_load(sessions: Table | DataFrame, documents: DataFrame) -> DataFrame:
     """The row counts of the warehouse and the index. An empty warehouse fails at once; an empty index counts 0."""
     counts = {"warehouse": F.lit(check_warehouse(sessions).table_rows).cast("long"), "index": F.count("*")}
     both = documents.agg(*[count.alias(target) for target, count in counts.items()])
@@ -122,50 +133,63 @@ def verify_load(sessions: DataFrame, documents: DataFrame) -> DataFrame:
 
 def hourly_load(
     lake: DataFrame,
-    warehouse: Table,
+    warehouse: Warehouse,
     set_aside: Table | None = None,
     gap_ms: int = SESSION_GAP_MS,
+    vocabulary: Vocabulary = Vocabulary(),
     rebuild: bool = False,
 ) -> tuple[LoadReport, TableReport]:
     """The scheduled run: make the table hold the lake's sessions, and fail if it is then empty or does not add up.
 
-    Usually only the newly landed rows are merged in. All sessions are built anew on the first run, on ``rebuild``,
-    under another inactivity limit, and when rows have appeared in or vanished from the part of the lake loaded before.
+    Usually this is a refresh. All sessions are built anew on the first run, on ``rebuild``, and under other rules.
     """
     covered = None if rebuild else Coverage.of(warehouse)
-    if covered and covered.gap_ms == gap_ms and covered.old_rows(lake).count() == covered.rows:
-        covered = _merge_new_rows(lake, warehouse, covered, set_aside)
-        table = check_warehouse(warehouse.read())
+    if covered and covered.follows(gap_ms, vocabulary):
+        covered, _ = _catch_up(lake, warehouse, covered, set_aside)
+        table = check_warehouse(warehouse)
         load = LoadReport(covered.rows, covered.ignored, table.table_rows)
     else:
-        load = load_sessions(lake, warehouse, set_aside, gap_ms=gap_ms)
-        table = check_warehouse(warehouse.read())
+        load = load_sessions(lake, warehouse, set_aside, gap_ms=gap_ms, vocabulary=vocabulary)
+        table = check_warehouse(warehouse)
     if table != TableReport(load.session_count, load.event_count - load.ignored_count):
         raise LoadCheckFailed(f"The warehouse holds {table} after {load}")
     return load, table
 
 
-def absorb_events(events: DataFrame, warehouse: Table, cursor: str, gap_ms: int = SESSION_GAP_MS) -> None:
-    """Merge new events into the stored sessions of their users, unless ``cursor`` shows that this was done already."""
+def absorb_events(
+    events: DataFrame,
+    warehouse: Warehouse,
+    cursor: str,
+    gap_ms: int = SESSION_GAP_MS,
+    vocabulary: Vocabulary = Vocabulary(),
+) -> None:
+    """Merge new events into the stored sessions of their users, unless ``cursor`` shows that this was done already.
+
+    Of a user's stored sessions, only those are read and written that end near the user's earliest new event or later.
+    """
     if warehouse.cursor() == cursor:
         return
-    with Staged(slot_spans(events, event_counts(), gap_ms)) as spans:
+    with Staged(slot_spans(events, event_counts(vocabulary), gap_ms)) as spans:
         if spans.count:
-            warehouse.upsert(absorb_spans(warehouse.read(), spans.rows, gap_ms), cursor)
+            with Tails(spans.rows, ["user_id"], F.try_subtract("session_start", F.lit(gap_ms))) as tails:
+                recent, counts = warehouse.read_tails(tails), warehouse.session_counts()
+                warehouse.replace_tails(tails, session_upkeep.absorb_spans(recent, spans.rows, counts, gap_ms), cursor)
 
 
-def refresh_sessions(lake: DataFrame, warehouse: Table, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Bring the table up to date with the rows landed since its last load or refresh, and return their users.
+def refresh_sessions(
+    lake: DataFrame, warehouse: Warehouse, gap_ms: int = SESSION_GAP_MS, vocabulary: Vocabulary = Vocabulary()
+) -> DataFrame:
+    """Make the table equal to a rebuild from the lake by changing only what is out of date, and return those users.
 
-    Only those rows are read and only their users' sessions are written. A table that does not record how far it
-    reaches, or was built under another inactivity limit, is loaded in full.
+    Of the rows loaded before, only the landing times are read, to count them. If rows have appeared among them, as
+    from a slow import, or have vanished, their users are rebuilt. A table that does not record how far it reaches, or
+    was built under other rules, is loaded in full.
     """
     covered = Coverage.of(warehouse)
-    if covered is None or covered.gap_ms != gap_ms:
-        load_sessions(lake, warehouse, gap_ms=gap_ms)
+    if covered is None or not covered.follows(gap_ms, vocabulary):
+        load_sessions(lake, warehouse, gap_ms=gap_ms, vocabulary=vocabulary)
         return _users(lake)
-    _merge_new_rows(lake, warehouse, covered)
-    return _users(covered.new_rows(lake))
+    return _catch_up(lake, warehouse, covered)[1]
 
 
 def in_days(first_day: Moment, last_day: Moment) -> Column:
@@ -177,43 +201,73 @@ def in_days(first_day: Moment, last_day: Moment) -> Column:
 
 
 def backfill_sessions(
-    lake: DataFrame, warehouse: Table, first_day: Moment, last_day: Moment, gap_ms: int = SESSION_GAP_MS
+    lake: DataFrame,
+    warehouse: Warehouse,
+    first_day: Moment,
+    last_day: Moment,
+    gap_ms: int = SESSION_GAP_MS,
+    vocabulary: Vocabulary = Vocabulary(),
 ) -> DataFrame:
     """Rebuild the whole history of every user who was active in a range of days, and return those users.
 
-    Rows that landed after the table's last refresh are left for the next one, which would otherwise count them twice.
+    If the table records how far it reaches, the rows that have landed since are merged in first, so that the next
+    refresh neither misses them nor counts them twice.
     """
     covered = Coverage.of(warehouse)
+    if covered and not covered.follows(gap_ms, vocabulary):
+        raise ValueError(f"The table has an inactivity limit of {covered.gap_ms} ms and the types {covered.vocabulary}")
+    users = stage(_users(lake.where(in_days(first_day, last_day))))
     if covered:
-        if covered.gap_ms != gap_ms:
-            raise ValueError(f"The table was built with an inactivity limit of {covered.gap_ms} ms, not {gap_ms}")
-        lake = covered.old_rows(lake)
-    users = Staged(_users(lake.where(in_days(first_day, last_day))))
-    if users.count:
-        warehouse.upsert(rebuild_users(lake, users.rows, gap_ms), warehouse.cursor())
-    logger.info("Rebuilt the sessions of %d users", users.count)
-    return users.rows
+        _merge_new_rows(lake, warehouse, covered)
+    _rebuild(lake, warehouse, users, gap_ms, vocabulary, warehouse.cursor())
+    return users
 
 
 def repair_sessions(loaded: DataFrame, warehouse: Table, set_aside: Sink) -> None:
     """Write the final form of each session in an inflated table. Rows without a user or a time are set aside first."""
-    set_aside.append(split_placeable(loaded)[1])
-    warehouse.replace(final_sessions(loaded))
-
-
-def _merge_new_rows(lake: DataFrame, warehouse: Table, covered: Coverage, set_aside: Sink | None = None) -> Coverage:
+    set_aside.append(session_upkeep.split_placeable(loaded)[1])
+    warehouse.replace(session_upkeep.final_sessions(loaded))
+
+
+def _catch_up(
+    lake: DataFrame, warehouse: Warehouse, covered: Coverage, set_aside: Table | None = None
+) -> tuple[Coverage, DataFrame]:
+    """Mend the covered part of the lake if it has changed, and merge the rest. Returns the coverage and the users."""
+    old_rows, changed = covered.old_rows(lake), _users(covered.new_rows(lake))
+    if old_rows.count() != covered.rows:
+        seen = _count_landed(old_rows)
+        covered = replace(covered, rows=seen["rows"], ignored=seen["ignored"])
+        if set_aside is not None:
+            set_aside.replace(old_rows.where(~has_user_and_time()))
+        stale = stage(session_upkeep.miscounted_users(old_rows, warehouse.read()))
+        _rebuild(old_rows, warehouse, stale, covered.gap_ms, Vocabulary.parse(covered.vocabulary), covered.as_cursor())
+        changed = changed.union(stale).distinct()
+    return _merge_new_rows(lake, warehouse, covered, set_aside), changed
+
+
+def _rebuild(
+    lake: DataFrame, warehouse: Warehouse, users: DataFrame, gap_ms: int, vocabulary: Vocabulary, cursor: str
+) -> None:
+    with Tails(users, ["user_id"]) as histories:
+        warehouse.replace_tails(histories, session_upkeep.rebuild_users(lake, users, gap_ms, vocabulary), cursor)
+        logger.info("Rebuilt the sessions of %d users", histories.count)
+
+
+def _merge_new_rows(
+    lake: DataFrame, warehouse: Warehouse, covered: Coverage, set_aside: Sink | None = None
+) -> Coverage:
     """Merge the rows beyond the table's coverage into it, and return its coverage afterwards."""
     arrived = covered.new_rows(lake)
     seen = _count_landed(arrived)
     if not seen["rows"]:
         return covered
     rows, ignored = covered.rows + seen["rows"], covered.ignored + seen["ignored"]
-    extended = Coverage(seen["newest_us"], rows, ignored, covered.gap_ms)
+    extended = replace(covered, newest_us=seen["newest_us"], rows=rows, ignored=ignored)
     if set_aside is not None:
         # A run that failed between the two writes has left this table ahead of the warehouse.
         unseen = (Coverage.of(set_aside) or covered).new_rows(lake)
         set_aside.append(unseen.where(~has_user_and_time()), extended.as_cursor())
-    absorb_events(arrived, warehouse, extended.as_cursor(), covered.gap_ms)
+    absorb_events(arrived, warehouse, extended.as_cursor(), covered.gap_ms, Vocabulary.parse(covered.vocabulary))
     logger.info("Merged %d newly landed events", seen["rows"])
     return extended
 

@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from footfall.functions.clock import utc
+from footfall.schemas import Vocabulary
 
 
 class SettingsError(ValueError):
@@ -56,6 +57,13 @@ class Settings:
         except ValueError:
             raise SettingsError(f"{key} must be an ISO date or time, such as 2026-06-01") from None
 
+    def vocabulary(self, key: str) -> Vocabulary:
+        """The names of the event types, or the usual ones if none are given."""
+        try:
+            return Vocabulary.parse(self.get(key, str(Vocabulary())))
+        except ValueError as problem:
+            raise SettingsError(f"{key}: {problem}") from None
+
     def options(self, key: str) -> dict[str, str]:
         """A JSON object of connector options. It may hold passwords, so errors do not repeat it."""
         try:

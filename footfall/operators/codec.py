@@ -15,16 +15,18 @@ def encode_events(events: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     The value is UTF-8 JSON with all five fields, nulls included. The columns named in ``headers`` travel as record
     headers, for example to trace a record back to its request.
     """
+    value = event_json().cast("binary").alias("value")
+    return events.select(_utf8("user_id").alias("key"), value, record_headers(headers).alias("headers"))
 
-    def utf8(name: str) -> Column:
-        return F.col(name).cast("string").cast("binary")
 
-    carried = [F.struct(F.lit(name), utf8(name)) for name in headers]
-    return events.select(
-        utf8("user_id").alias("key"),
-        event_json().cast("binary").alias("value"),
-        F.array(*carried).cast("array<struct<key: string, value: binary>>").alias("headers"),
-    )
+def record_headers(columns: Sequence[str]) -> Column:
+    """The given columns as the headers of a log record."""
+    carried = [F.struct(F.lit(name), _utf8(name)) for name in columns]
+    return F.array(*carried).cast("array<struct<key: string, value: binary>>")
+
+
+def _utf8(column: str) -> Column:
+    return F.col(column).cast("string").cast("binary")
 
 
 def event_json() -> Column:

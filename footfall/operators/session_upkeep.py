@@ -1,35 +1,52 @@
 """Keep a stored session table right as events arrive late.
 
 A late event can extend a session, join two, or start an early one, and so renumber all that follow. Session ids are
-therefore no basis for an update: these operators always produce all sessions of a user.
+therefore no basis for an update: these operators produce all sessions of a user from some time on.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, period_number
 from footfall.functions.frames import record
 from footfall.functions.metrics import event_counts, session_label
-from footfall.operators.sessions import merge_spans, number_spans, slot_spans, to_session_rows
-from footfall.operators.skew import lookup, with_running
-from footfall.schemas import SESSION_COUNTS, SESSION_GAP_MS
+from footfall.operators.sessions import merge_spans, number_spans, roll_up, score_sessions, slot_spans, to_session_rows
+from footfall.operators.skew import with_running
+from footfall.schemas import SESSION_COUNTS, SESSION_GAP_MS, Vocabulary
 from footfall.sources.storage import stage
 
 _SPAN = ("user_id", "session_start", "session_end", *SESSION_COUNTS)
 
 
-def absorb_spans(stored: DataFrame, new_spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """The sessions of the users in ``new_spans`` once these are merged with their stored ones.
+def absorb_spans(
+    recent: DataFrame, new_spans: DataFrame, session_counts: DataFrame, gap_ms: int = SESSION_GAP_MS
+) -> DataFrame:
+    """The sessions that take the place of the ``recent`` stored ones once ``new_spans`` are merged with them.
 
-    The old events are not needed. The spans must come from events that the stored sessions do not count yet.
+    ``recent`` holds each user's stored sessions from the first that a new span can reach. ``session_counts`` says how
+    many ``sessions`` each user has in all, which gives the ordinal to go on from. Neither the earlier sessions nor the
+    old events are needed. The spans must come from events that the stored sessions do not count yet.
     """
-    touched = lookup(stored, new_spans.select("user_id").distinct(), ["user_id"], "left_semi")
-    return merge_spans(touched.select(*_SPAN).unionByName(new_spans.select(*_SPAN)), gap_ms)
+    spans = recent.select(*_SPAN, F.lit(1).alias("stored")).unionByName(new_spans.select(*_SPAN), True)
+    sessions = roll_up(number_spans(spans, gap_ms), F.count("stored").alias("stored"))
+    earlier = F.coalesce("sessions", F.lit(0)) - F.sum("stored").over(Window.partitionBy("user_id"))
+    numbered = sessions.join(session_counts, "user_id", "left")
+    return to_session_rows(score_sessions(numbered.withColumn("session_number", earlier + F.col("session_number"))))
 
 
-def rebuild_users(events: DataFrame, users: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def rebuild_users(
+    events: DataFrame, users: DataFrame, gap_ms: int = SESSION_GAP_MS, vocabulary: Vocabulary = Vocabulary()
+) -> DataFrame:
     """The sessions of the given distinct users, built anew from all their events."""
-    return merge_spans(slot_spans(events, event_counts(), gap_ms).join(users, "user_id", "left_semi"), gap_ms)
+    return merge_spans(slot_spans(events, event_counts(vocabulary), gap_ms).join(users, "user_id", "left_semi"), gap_ms)
+
+
+def miscounted_users(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The users whose stored sessions hold more or fewer events than they have in ``events``."""
+    stored = sessions.where(F.col("user_id").isNotNull()).select("user_id", (-F.col("total_events")).alias("events"))
+    landed = events.dropna(subset=["user_id", "timestamp"]).select("user_id", F.lit(1).alias("events"))
+    balances = landed.unionByName(stored).groupBy("user_id").agg(F.sum("events").alias("events"))
+    return balances.where(F.col("events") != 0).select("user_id")
 
 
 def session_changes(events: DataFrame, is_new: Column, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -26,6 +26,7 @@ from footfall.schemas import (
     SESSION_GAP_MS,
     VIEW,
     WAREHOUSE_SESSION,
+    Vocabulary,
     Weights,
 )
 
@@ -111,13 +112,18 @@ def merge_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS, weights: Weights
     return to_session_rows(score_sessions(roll_up(number_spans(spans, gap_ms)), weights))
 
 
-def build_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, weights: Weights = SCORE_WEIGHTS) -> DataFrame:
+def build_sessions(
+    events: DataFrame,
+    gap_ms: int = SESSION_GAP_MS,
+    weights: Weights = SCORE_WEIGHTS,
+    vocabulary: Vocabulary = Vocabulary(),
+) -> DataFrame:
     """The session table of a set of events.
 
     Repeated events count each time. Events of unknown type extend a session and count in ``total_events`` only.
     Events without a user or a time are left out.
     """
-    return merge_spans(slot_spans(events, event_counts(), gap_ms), gap_ms, weights)
+    return merge_spans(slot_spans(events, event_counts(vocabulary), gap_ms), gap_ms, weights)
 
 
 def attach_slots(

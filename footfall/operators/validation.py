@@ -99,11 +99,6 @@ def is_valid() -> Column:
     return F.col("errors") == ""
 
 
-def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checked requests or envelopes as ``(accepted, rejected)``. Each row is in exactly one of the two."""
-    return checked.where(is_valid()), checked.where(~is_valid())
-
-
 def explode_envelopes(checked: DataFrame) -> DataFrame:
     """One row per event of each valid envelope, in list order, with its ``position`` from 0."""
     return (
@@ -113,7 +108,8 @@ def explode_envelopes(checked: DataFrame) -> DataFrame:
     )
 
 
-def _status() -> Column:
+def status() -> Column:
+    """A checked request's or envelope's verdict in a word."""
     return F.when(is_valid(), "ok").otherwise("rejected").alias("status")
 
 
@@ -121,7 +117,7 @@ def request_receipts(checked: DataFrame) -> DataFrame:
     """The answer to each checked request: its ``status``, and the ``event`` as it is published or its ``errors``."""
     return checked.select(
         "request_id",
-        _status(),
+        status(),
         F.when(is_valid(), event_json()).alias("event"),
         F.when(~is_valid(), F.col("errors")).alias("errors"),
     )
@@ -129,4 +125,4 @@ def request_receipts(checked: DataFrame) -> DataFrame:
 
 def envelope_receipts(checked: DataFrame) -> DataFrame:
     """The answer to each checked envelope: its ``status`` and the number of events ``accepted``."""
-    return checked.select("envelope_id", _status(), F.when(is_valid(), F.size("events")).otherwise(0).alias("accepted"))
+    return checked.select("envelope_id", status(), F.when(is_valid(), F.size("events")).otherwise(0).alias("accepted"))

@@ -3,17 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs import ingest, session_load
+from footfall.jobs import index_restore, ingest, session_load, vocabulary
 from footfall.operators import codec, intake, validation
-from footfall.plans.shared_sql import CHECKED_ENVELOPES, CHECKED_REQUESTS, DECODED, EVENT_COLUMNS, floored, sessions_of
-from footfall.schemas import EVENT, EVENT_FIELDS
-from footfall.sources.dataset import read_table, table_path
+from footfall.plans.shared_sql import (
+    CHECKED_ENVELOPES,
+    CHECKED_REQUESTS,
+    DECODED,
+    EVENT_COLUMNS,
+    checked_envelopes,
+    checked_requests,
+    floored,
+    sessions_of,
+)
+from footfall.schemas import BULK_REQUEST, EVENT, EVENT_FIELDS, INDEX_DOCUMENT, SESSION_COUNTS, WIDE_VOCABULARY
+from footfall.sources.dataset import read_events, read_table, table_path
 from footfall.sources.event_log import FolderLog
+from footfall.sources.files import stream_parquet
 from footfall.sources.lake import read_lake
 from footfall.sources.search_index import open_index
 from footfall.sources.storage import Scratch
 from footfall.sources.tables import FolderTable
 from footfall.sources.warehouse import open_warehouse
+from footfall.streaming.ingest import LiveBulkIngest
 from footfall.streaming.landing import land_events
 
 
@@ -35,6 +46,15 @@ def _published(log: FolderLog) -> DataFrame:
     return texts.select("headers", "key", "value", F.inline(F.array(F.from_json("value", EVENT))))
 
 
+def _published_from_envelopes(log: FolderLog) -> DataFrame:
+    return _published(log).select(
+        codec.header("envelope_id").cast("long").alias("envelope_id"),
+        codec.header("position").cast("int").alias("position"),
+        "key",
+        *EVENT_FIELDS,
+    )
+
+
 def ingest_single_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and publish the single-event requests, and return what the log then holds for each accepted one."""
     log = _publish_singles(spark, data_dir, Scratch(spark, "ingest-single"))
@@ -48,13 +68,7 @@ SELECT request_id, user_id::VARCHAR AS key, {EVENT_COLUMNS} FROM requests WHERE
 
 def ingest_bulk_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and publish the bulk envelopes, all or nothing, and return the log's record of each accepted event."""
-    log = _publish_envelopes(spark, data_dir, Scratch(spark, "ingest-bulk"))
-    return _published(log).select(
-        codec.header("envelope_id").cast("long").alias("envelope_id"),
-        codec.header("position").cast("int").alias("position"),
-        "key",
-        *EVENT_FIELDS,
-    )
+    return _published_from_envelopes(_publish_envelopes(spark, data_dir, Scratch(spark, "ingest-bulk")))
 
 
 INGEST_BULK_EVENTS_SQL = f"""
@@ -63,6 +77,22 @@ SELECT envelope_id, position, user_id::VARCHAR AS key, {EVENT_COLUMNS}
 FROM listed_events JOIN envelopes USING (envelope_id) WHERE ok"""
 
 
+def live_bulk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the bulk envelopes as a stream, and return each published event and each envelope that gave none."""
+    run = Scratch(spark, "live")
+    log, envelopes = FolderLog(spark, run / "log"), table_path(data_dir, "bulk_requests")
+    receipts = LiveBulkIngest(spark, run / "job", log).drain(stream_parquet(spark, envelopes, BULK_REQUEST))
+    fruitless = receipts.where(F.col("accepted") == 0).select("envelope_id", validation.status())
+    events = _published_from_envelopes(log).withColumn("status", F.lit("ok"))
+    return fruitless.unionByName(events, allowMissingColumns=True)
+
+
+LIVE_BULK_INGEST_SQL = f"""
+WITH {CHECKED_ENVELOPES}
+SELECT envelope_id, if(ok, 'ok', 'rejected') AS status, position, user_id::VARCHAR AS key, {EVENT_COLUMNS}
+FROM envelopes LEFT JOIN (SELECT *, true AS ok FROM listed_events) USING (envelope_id, ok)"""
+
+
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-event requests that fail validation, with every field at fault."""
     checked = validation.validate_events(read_table(spark, data_dir, "single_requests"))
@@ -167,6 +197,25 @@ def index_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 INDEX_EVENT_STREAM_SQL = f"WITH {DECODED} SELECT {EVENT_COLUMNS} FROM decoded"
 
 
+def restore_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the index to one document per lake row, and return its documents with the ids of those that stayed."""
+    run, documents = Scratch(spark, "restore"), read_table(spark, data_dir, "index_documents")
+    restored, set_aside = open_index(spark, run / "index"), FolderTable(spark, run / "set-aside", INDEX_DOCUMENT)
+    index_restore.restore_index(read_events(spark, data_dir), documents, restored, set_aside)
+    stayed = documents.select("doc_id", F.col("doc_id").alias("kept_doc_id"))
+    return restored.read().join(stayed, "doc_id", "left").select("kept_doc_id", *EVENT_FIELDS)
+
+
+RESTORE_SEARCH_INDEX_SQL = f"""
+WITH copies AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id IS NULL, {EVENT_COLUMNS} ORDER BY doc_id) AS copy_no
+  FROM (SELECT NULL AS doc_id, {EVENT_COLUMNS} FROM lake_events
+        UNION ALL SELECT doc_id, {EVENT_COLUMNS} FROM index_documents)
+)
+SELECT max(doc_id) AS kept_doc_id, {EVENT_COLUMNS} FROM copies
+GROUP BY copy_no, {EVENT_COLUMNS} HAVING bool_or(doc_id IS NULL)"""
+
+
 def requests_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all requests through the log and the lake into the warehouse, check it, and return its sessions."""
     run = Scratch(spark, "flow")
@@ -185,3 +234,28 @@ accepted AS (
   UNION ALL SELECT {EVENT_COLUMNS} FROM listed_events JOIN envelopes USING (envelope_id) WHERE ok
 ), {sessions_of("accepted")}
 SELECT * FROM sessions"""
+
+
+def widen_event_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit page_view, add_to_cart and purchase, recover the requests rejected for them, and rescore all sessions."""
+    run = Scratch(spark, "vocabulary")
+    warehouse = open_warehouse(spark, run / "warehouse")
+    requests = [read_table(spark, data_dir, table) for table in ("single_requests", "bulk_requests")]
+    vocabulary.widen_vocabulary(*requests, read_events(spark, data_dir), warehouse, run / "recovered", WIDE_VOCABULARY)
+    return warehouse.read().select("user_id", "session_start", *SESSION_COUNTS, "engagement_score")
+
+
+WIDEN_EVENT_VOCABULARY_SQL = f"""
+WITH {checked_requests(WIDE_VOCABULARY.names)}, {checked_envelopes(WIDE_VOCABULARY.names)},
+synonyms (event_type, known_as) AS (
+  VALUES ('page_view', 'view'), ('add_to_cart', 'addtocart'), ('purchase', 'transaction')
+), widened AS (
+  SELECT user_id, "timestamp", coalesce(known_as, event_type) AS event_type FROM (
+    SELECT {EVENT_COLUMNS} FROM lake_events
+    UNION ALL SELECT {EVENT_COLUMNS} FROM requests JOIN synonyms USING (event_type) WHERE errors = ''
+    UNION ALL SELECT {EVENT_COLUMNS} FROM listed_events JOIN envelopes USING (envelope_id)
+    WHERE ok AND envelope_id IN (SELECT envelope_id FROM listed_events JOIN synonyms USING (event_type))
+  ) LEFT JOIN synonyms USING (event_type)
+), {sessions_of("widened")}
+SELECT user_id, session_start, total_events, view_count, addtocart_count, transaction_count, engagement_score
+FROM sessions"""

@@ -3,6 +3,10 @@
 They say what a result is as plainly as SQL can, with no regard for skew or cost.
 """
 
+from collections.abc import Sequence
+
+from footfall.schemas import EVENT_TYPES
+
 EVENT_COLUMNS = 'user_id, item_id, event_type, "timestamp", session_id'
 
 
@@ -77,7 +81,7 @@ def _coerced_integer(field: str) -> str:
            ELSE CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS BIGINT) END END"""
 
 
-def _checked(source: str) -> str:
+def _checked(source: str, types: Sequence[str]) -> str:
     """The rows of ``source``, which has a JSON ``body`` and ``received_at``, with event fields and ``errors``."""
     return f"""
   SELECT *,
@@ -91,29 +95,36 @@ def _checked(source: str) -> str:
          CASE WHEN json_type(body) = 'OBJECT' THEN concat_ws(',',
            CASE WHEN user_id IS NULL THEN 'user_id' END,
            CASE WHEN item_id IS NULL THEN 'item_id' END,
-           CASE WHEN coalesce(event_type, '') NOT IN ('view', 'addtocart', 'transaction') THEN 'event_type' END,
+           CASE WHEN coalesce(event_type, '') NOT IN {tuple(types)} THEN 'event_type' END,
            CASE WHEN "timestamp" IS NULL THEN 'timestamp' END,
            CASE WHEN json_type(body, '$.session_id') NOT IN ('NULL', 'VARCHAR') THEN 'session_id' END)
          ELSE 'malformed' END AS errors
   FROM {source}"""
 
 
-# The single-event requests with their verdicts.
-CHECKED_REQUESTS = f"""
+def checked_requests(types: Sequence[str]) -> str:
+    """CTEs for the single-event ``requests`` with their verdicts, if these are the known types."""
+    return f"""
 request_bodies AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM single_requests),
-requests AS ({_checked("request_bodies")})"""
+requests AS ({_checked("request_bodies", types)})"""
+
 
-# The bulk envelopes with their verdicts, and their events.
-CHECKED_ENVELOPES = f"""
+def checked_envelopes(types: Sequence[str]) -> str:
+    """CTEs for the bulk ``envelopes`` with their verdicts and their ``listed_events``, if these are the known types."""
+    return f"""
 lists AS (
   SELECT envelope_id, received_at,
          CASE WHEN json_type(body, '$.events') = 'ARRAY' THEN json_extract(body, '$.events[*]') END AS bodies
   FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM bulk_requests)
 ), listed AS (
   SELECT envelope_id, received_at, unnest(range(len(bodies)))::INT AS position, unnest(bodies) AS body FROM lists
-), listed_events AS ({_checked("listed")}
+), listed_events AS ({_checked("listed", types)}
 ), envelopes AS (
   SELECT envelope_id, len(bodies) AS size,
          bodies IS NOT NULL AND envelope_id NOT IN (SELECT envelope_id FROM listed_events WHERE errors <> '') AS ok
   FROM lists
 )"""
+
+
+CHECKED_REQUESTS = checked_requests(EVENT_TYPES)
+CHECKED_ENVELOPES = checked_envelopes(EVENT_TYPES)

@@ -20,6 +20,34 @@ CART = "addtocart"
 PURCHASE = "transaction"
 EVENT_TYPES = (VIEW, CART, PURCHASE)
 
+
+class Vocabulary(NamedTuple):
+    """The names under which each known type is accepted and counted. Names match exactly."""
+
+    view: tuple[str, ...] = (VIEW,)
+    cart: tuple[str, ...] = (CART,)
+    purchase: tuple[str, ...] = (PURCHASE,)
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return (*self.view, *self.cart, *self.purchase)
+
+    def __str__(self) -> str:
+        return ",".join("|".join(names) for names in self)
+
+    @classmethod
+    def parse(cls, text: str) -> "Vocabulary":
+        """The three types in funnel order, separated by commas, with a bar between the names of one type."""
+        kinds = [tuple(names.split("|")) for names in text.split(",")]
+        names = [name for kind in kinds for name in kind]
+        if len(kinds) != len(cls._fields) or not all(names) or len(set(names)) < len(names):
+            raise ValueError(f"Expected distinct names for three types, such as {WIDE_VOCABULARY}")
+        return cls(*kinds)
+
+
+# The known types together with the names that many web trackers use for them.
+WIDE_VOCABULARY = Vocabulary((VIEW, "page_view"), (CART, "add_to_cart"), (PURCHASE, "purchase"))
+
 # A pause longer than this ends a session.
 SESSION_GAP_MS = 30 * 60 * 1000
 

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from footfall.functions.clock import HOUR_MS, period_start
+from footfall.functions.frames import no_rows
 from footfall.sources.storage import Location, hadoop_uri
 
 
@@ -23,6 +26,19 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     return spark.readStream.schema(schema).options(**options).parquet(source)
 
 
+def hourly_file_sink(stream: DataFrame, path: str, instant: str) -> DataStreamWriter:
+    """A writer that appends a stream to Parquet files exactly once, in a folder per hour of the column ``instant``."""
+    hourly = stream.withColumn("hour_ms", period_start(F.unix_millis(instant), HOUR_MS))
+    return hourly.writeStream.format("parquet").partitionBy("hour_ms").option("path", hadoop_uri(path))
+
+
+def read_file_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a file sink has committed so far, which is nothing before its stream has started."""
+    if not Location(spark, path).exists():
+        return no_rows(spark, schema)
+    return read_parquet(spark, path, schema).select(*schema.names)
+
+
 def read_export_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The ``(headers, lines)`` of the UTF-8 CSV files under ``path``, both with the columns ``file_id`` and ``line``.
 

@@ -1,26 +1,42 @@
 """The search index behind the dashboard, as an OpenSearch index or a folder of documents."""
 
 from collections.abc import Mapping
+from typing import Protocol
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.schemas import EVENT_FIELDS, INDEX_DOCUMENT
-from footfall.sources.tables import FolderTable, Sink
+from footfall.sources.files import hourly_file_sink, read_file_sink
+from footfall.sources.tables import FolderTable
 
 
 def to_documents(decoded: DataFrame) -> DataFrame:
-    """Decoded log records as index documents. The id is the record's place in the log, so a replay finds its own."""
+    """Decoded log records as documents, with ``sent_at``. The id is the place in the log, so a replay finds its own."""
     place = [F.col(name).cast("string") for name in ("partition_id", "log_offset")]
-    return decoded.select(F.concat_ws(":", *place).alias("doc_id"), *EVENT_FIELDS)
+    return decoded.select(F.concat_ws(":", *place).alias("doc_id"), *EVENT_FIELDS, "sent_at")
+
+
+class SearchIndex(Protocol):
+    """Documents in the layout ``schemas.INDEX_DOCUMENT``."""
+
+    def read(self) -> DataFrame:
+        """All documents."""
+
+    def fill(self, documents: DataFrame) -> None:
+        """Write the documents of a new index. Writing the same ones again changes nothing."""
+
+    def writer(self, documents: DataFrame) -> DataStreamWriter:
+        """A writer that adds each document of a stream once, and writes nothing for an empty batch."""
 
 
 class OpenSearchIndex:
     """An index at ``http(s)://host[:port]/name``. It needs the OpenSearch connector for Spark.
 
-    It keeps no cursor: a replayed batch overwrites its own documents by id. ``options`` go to the connector as they
-    are, for example ``opensearch.net.http.auth.user``. Certificates are checked unless an option says otherwise.
+    A replayed batch overwrites its own documents by id. ``options`` go to the connector as they are, for example
+    ``opensearch.net.http.auth.user``. Certificates are checked unless an option says otherwise.
     """
 
     FORMAT = "opensearch"
@@ -44,15 +60,36 @@ class OpenSearchIndex:
     def read(self) -> DataFrame:
         return self._spark.read.format(self.FORMAT).schema(INDEX_DOCUMENT).options(**self.options).load()
 
-    def cursor(self) -> str:
-        return ""
+    def fill(self, documents: DataFrame) -> None:
+        if not documents.isEmpty():
+            documents.select(*INDEX_DOCUMENT.names).write.save(format=self.FORMAT, mode="append", **self.options)
+
+    def writer(self, documents: DataFrame) -> DataStreamWriter:
+        return documents.writeStream.foreachBatch(lambda batch, batch_id: self.fill(batch))
+
+
+class FolderIndex:
+    """An index as Parquet files: the documents that it was filled with, and those that a stream has added since."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._filled = FolderTable(spark, f"{path}/filled", INDEX_DOCUMENT)
+        self._streamed = f"{path}/streamed"
+
+    def read(self) -> DataFrame:
+        return self._filled.read().unionByName(read_file_sink(self._spark, self._streamed, INDEX_DOCUMENT))
+
+    def fill(self, documents: DataFrame) -> None:
+        if not read_file_sink(self._spark, self._streamed, INDEX_DOCUMENT).isEmpty():
+            raise ValueError(f"A stream has written to {self._streamed}; fill a new index instead")
+        self._filled.replace(documents)
 
-    def append(self, rows: DataFrame, cursor: str = "") -> None:
-        rows.write.save(format=self.FORMAT, mode="append", **self.options)
+    def writer(self, documents: DataFrame) -> DataStreamWriter:
+        return hourly_file_sink(documents, self._streamed, "sent_at")
 
 
-def open_index(spark: SparkSession, location: str, options: Mapping[str, str] | None = None) -> Sink:
+def open_index(spark: SparkSession, location: str, options: Mapping[str, str] | None = None) -> SearchIndex:
     """The index at an HTTP address or in a folder."""
     if location.startswith(("http://", "https://")):
         return OpenSearchIndex(spark, location, options)
-    return FolderTable(spark, location, INDEX_DOCUMENT)
+    return FolderIndex(spark, location)

@@ -65,6 +65,10 @@ class Location:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
+    def remove(self) -> None:
+        """Remove this file or folder, which the caller must itself have made in this run."""
+        self._fs.delete(self._path, True)
+
     def rename(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
         self._fs.mkdirs(target._path.getParent())
@@ -95,7 +99,7 @@ class Scratch:
         return f"{self._folder.uri}/{name}"
 
     def discard(self) -> None:
-        self._folder._fs.delete(self._folder._path, True)
+        self._folder.remove()
         self._folder._fs.cancelDeleteOnExit(self._folder._path)
 
 

@@ -1,22 +1,63 @@
 """Tables that jobs can write to again and again, with each write taking effect wholly or not at all."""
 
+import json
+import time
 import uuid
-from collections.abc import Iterator, Sequence
-from typing import Protocol
+from collections.abc import Collection, Sequence
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.clock import DAY_MS, epoch_ms, period_number
 from footfall.functions.frames import no_rows
-from footfall.schemas import TEXT, layout
-from footfall.sources.storage import Location
+from footfall.operators.skew import lookup
+from footfall.schemas import INSTANT
+from footfall.sources.storage import Location, Staged, counted
 
-# After this many upserts a folder table is rewritten in one piece, which bounds the cost of reading it.
-MAX_PENDING_UPSERTS = 16
+# How long a running job keeps a folder that it has replaced, for the sake of readers that have begun on it.
+READER_GRACE_SECONDS = 600
 
-# Commit markers are filed in folders of this many, so a stream that has run for months still finds its last one fast.
-MARKERS_PER_FOLDER = 1000
+# Times outside these years come from broken clocks. They share the first or last period, instead of getting one each.
+_EARLIEST_MS, _LATEST_MS = epoch_ms("2000-01-01"), epoch_ms("2100-01-01")
+
+
+class Periods(NamedTuple):
+    """Partitioning by a ``column`` of epoch milliseconds or timestamps. Rows without a time are in the first period."""
+
+    column: str
+    length_ms: int = DAY_MS
+
+    def time_ms(self, schema: StructType) -> Column:
+        return F.unix_millis(self.column) if schema[self.column].dataType == INSTANT else F.col(self.column)
+
+    def of_rows(self, schema: StructType) -> Column:
+        plausible = F.least(F.greatest(self.time_ms(schema), F.lit(_EARLIEST_MS)), F.lit(_LATEST_MS))
+        return period_number(plausible, self.length_ms)
+
+    def at(self, time_ms: int) -> int:
+        return min(max(time_ms, _EARLIEST_MS), _LATEST_MS) // self.length_ms
+
+
+class Tails(Staged):
+    """The part of a table that some new ``rows`` can change: for each of their ``keys``, all from a time on."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], since_ms: Column | None = None):
+        since = F.coalesce(F.lit(since_ms), F.lit(-(2**63)))
+        super().__init__(rows.groupBy(*keys).agg(F.min(since).alias("since_ms")), since_ms=F.min("since_ms"))
+        self.keys = list(keys)
+
+    @property
+    def since_ms(self) -> int:
+        """The earliest time of any key, or the end of time if there is none."""
+        return self.measures["since_ms"] if self.count else 2**63 - 1
+
+    def split(self, stored: DataFrame, time_ms: Column) -> tuple[DataFrame, DataFrame]:
+        """Stored rows as ``(those in the tails, the others)``. A row without a time counts as the earliest."""
+        marked = lookup(stored, self.rows, self.keys, "left")
+        inside = F.coalesce(time_ms, F.lit(-(2**63))) >= F.col("since_ms")
+        return marked.where(inside).drop("since_ms"), marked.where(~inside.eqNullSafe(True)).drop("since_ms")
 
 
 class Sink(Protocol):
@@ -42,97 +83,113 @@ class Table(Sink, Protocol):
     def replace(self, rows: DataFrame, cursor: str = "") -> None:
         """Make these the only rows. They may be computed from the table itself."""
 
-    def upsert(self, rows: DataFrame, cursor: str = "") -> None:
-        """Replace all stored rows of each key that occurs in ``rows``, and leave the other keys alone."""
+
+class _Version(NamedTuple):
+    number: int
+    cursor: str
+    folders: dict[int, str]
 
 
 class FolderTable:
-    """A :class:`Table` of Parquet files, for one writer and any number of readers.
+    """A :class:`Table` of Parquet files, optionally partitioned into ``periods``, for one writer and any readers.
 
-    Every write goes to a folder of its own, ``commit=<number>-<kind>-<random>``, and counts once a small file of
-    that name, holding the cursor, appears under ``_commits``. Nothing is overwritten or removed, so a failed write
-    leaves the table as it was and a running reader is never disturbed. :meth:`obsolete_folders` tells a
-    retention policy what it may expire.
+    A write puts the whole of each period that it changes into a new folder. One small marker file then publishes it,
+    by naming the cursor and the present folder of every period. Reading is a plain scan of those folders, and a failed
+    write leaves the table as it was. A running job removes the folders that it has itself written and replaced.
+    :meth:`obsolete_folders` tells a retention policy about all others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, periods: Periods | None = None):
         self._spark = spark
         self._root = Location(spark, path)
-        self._markers = self._root / "_commits"
+        self._markers = self._root / "_versions"
         self._schema = schema
-        self._key = tuple(key)
-
-    def read(self) -> DataFrame:
-        live = self._live_commits()
-        if not live:
+        self._periods = periods
+        self._own_writes: dict[str, Location] = {}
+        self._replaced_at: dict[str, float] = {}
+
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows as of the last finished write, of all periods or of those given."""
+        folders = self._version().folders
+        wanted = sorted(folders.keys() if periods is None else folders.keys() & set(periods))
+        if not wanted:
             return no_rows(self._spark, self._schema)
-        rows = self._scan(live)
-        upserts = [name for name in live[1:] if "-upsert-" in name]
-        if upserts:
-            newest = self._scan(upserts).groupBy(*self._key).agg(F.max("commit").alias("commit")).alias("newest")
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self._key]
-            outdated = F.col("stored.commit") < F.col("newest.commit")
-            rows = rows.alias("stored").join(newest, [*same_key, outdated], "left_anti")
-        return rows.select(*self._schema.names)
+        paths = [f"{self._root.uri}/{folders[period]}/period={period}" for period in wanted]
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def cursor(self) -> str:
-        last = self._last_commit()
-        return self._marker(last).read_text() if last else ""
+        return self._version().cursor
+
+    def version(self) -> int:
+        """How many writes have finished."""
+        return self._version().number
+
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        """The periods that rows belong to, of which a century has a bounded number."""
+        return rows.agg(F.collect_set(self._period())).first()[0]
+
+    def replace(self, rows: DataFrame, cursor: str = "", periods: Collection[int] | None = None) -> None:
+        """Make these the only rows of the table, or of the given periods, which must include all of theirs."""
+        last = self._version()
+        name = f"{last.number + 1:012d}"
+        folder = f"write-{name}-{uuid.uuid4().hex}"
+        placed = rows.select(*self._schema.names, self._period().alias("period"))
+        gathered = placed.hint("rebalance", "period") if self._periods else placed
+        observed, written = counted(gathered, periods=F.collect_set("period"))
+        observed.write.partitionBy("period").parquet((self._root / folder).uri)
+
+        kept = [] if periods is None else last.folders.keys() - set(periods)
+        folders = {period: last.folders[period] for period in kept} | dict.fromkeys(written.get["periods"], folder)
+        draft = self._root / f"{folder}/_marker"
+        draft.write_text(json.dumps({"cursor": cursor, "folders": sorted(folders.items())}))
+        draft.rename(self._markers / name)
+        self._remove_own_replaced(set(folders.values()))
+        self._own_writes[folder] = self._markers / name
 
     def append(self, rows: DataFrame, cursor: str = "") -> None:
-        self._commit(rows, "append", cursor)
-
-    def replace(self, rows: DataFrame, cursor: str = "") -> None:
-        self._commit(rows, "replace", cursor)
-
-    def upsert(self, rows: DataFrame, cursor: str = "") -> None:
-        if not self._key:
-            raise ValueError(f"The table at {self._root.uri} was opened without a key")
-        self._commit(rows, "upsert", cursor)
-        if sum("-upsert-" in name for name in self._live_commits()) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read(), cursor)
+        if not self._version().folders:
+            self.replace(rows, cursor)
+            return
+        with Staged(rows.select(*self._schema.names)) as added:
+            touched = self.periods_of(added.rows)
+            self.replace(self.read(touched).unionByName(added.rows), cursor, touched)
+
+    def read_tails(self, tails: Tails) -> DataFrame:
+        """The rows in ``tails``. Periods before the earliest tail are not read."""
+        first = self._periods.at(tails.since_ms)
+        recent = self.read([period for period in self._version().folders if period >= first])
+        return tails.split(recent, self._periods.time_ms(self._schema))[0]
+
+    def replace_tails(self, tails: Tails, rows: DataFrame, cursor: str = "") -> None:
+        """Put ``rows`` in the place of those in ``tails``. Only periods that lose or gain a row are written."""
+        with Staged(rows.select(*self._schema.names)) as new:
+            self._exchange(tails, new.rows, cursor)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of finished writes that a later write has replaced."""
-        live = set(self._live_commits())
-        return [self._folder(name) for name in self._commits_backwards() if name not in live]
-
-    def _folder(self, commit: str) -> str:
-        return f"{self._root.uri}/commit={commit}"
-
-    def _marker(self, commit: str) -> Location:
-        return self._markers / f"{_number(commit) // MARKERS_PER_FOLDER:012d}/{commit}"
-
-    def _commits_backwards(self) -> Iterator[str]:
-        for folder in self._markers.names_backwards():
-            yield from (self._markers / folder).names_backwards()
-
-    def _last_commit(self) -> str | None:
-        return next(self._commits_backwards(), None)
-
-    def _live_commits(self) -> list[str]:
-        live = []
-        for name in self._commits_backwards():
-            live.append(name)
-            if "-replace-" in name:
-                break
-        return live[::-1]
-
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(layout(self._schema, commit=TEXT)).option("basePath", self._root.uri)
-        return reader.parquet(*[self._folder(name) for name in commits])
-
-    def _commit(self, rows: DataFrame, kind: str, cursor: str) -> None:
-        last = self._last_commit()
-        name = f"{_number(last) + 1 if last else 1:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.select(*self._schema.names).write.parquet(self._folder(name))
-
-        draft = Location(self._spark, f"{self._folder(name)}/_cursor")
-        draft.write_text(cursor)
-        if self._last_commit() != last:
-            raise RuntimeError(f"Another job wrote to {self._root.uri} in the meantime; this write was not applied")
-        draft.rename(self._marker(name))
-
-
-def _number(commit: str) -> int:
-    return int(commit.partition("-")[0])
+        """The folders of earlier writes that no period uses any more."""
+        present = self._version()
+        earlier = [name for name in self._root.names_backwards() if "write-" < name < f"write-{present.number:012d}"]
+        return [f"{self._root.uri}/{name}" for name in sorted(set(earlier) - set(present.folders.values()))]
+
+    def _exchange(self, tails: Tails, staged_rows: DataFrame, cursor: str) -> None:
+        touched = self.periods_of(self.read_tails(tails).unionByName(staged_rows))
+        _, others = tails.split(self.read(touched), self._periods.time_ms(self._schema))
+        self.replace(others.unionByName(staged_rows), cursor, touched)
+
+    def _period(self) -> Column:
+        return self._periods.of_rows(self._schema) if self._periods else F.lit(0)
+
+    def _version(self) -> _Version:
+        name = next(self._markers.names_backwards(), None)
+        if name is None:
+            return _Version(0, "", {})
+        marker = json.loads((self._markers / name).read_text())
+        return _Version(int(name), marker["cursor"], dict(marker["folders"]))
+
+    def _remove_own_replaced(self, in_use: set[str]) -> None:
+        now = time.monotonic()
+        for folder in self._own_writes.keys() - in_use:
+            if now - self._replaced_at.setdefault(folder, now) >= READER_GRACE_SECONDS:
+                (self._root / folder).remove()
+                self._own_writes.pop(folder).remove()
+                del self._replaced_at[folder]

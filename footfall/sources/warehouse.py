@@ -3,23 +3,67 @@
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.frames import no_rows
-from footfall.schemas import SESSION, TEXT
-from footfall.sources.tables import FolderTable, Table
+from footfall.schemas import LONG, SESSION, TEXT, layout
+from footfall.sources.storage import Staged
+from footfall.sources.tables import FolderTable, Periods, Table, Tails
 
 DEFAULT_TABLE = "sessions"
 
-# A session id is at most 40 characters and a cursor at most 130. Without a length some databases choose CLOB.
-_TEXT_COLUMN = "VARCHAR(255)"
+# Room for a session id or a cursor. Without a length some databases choose CLOB.
+_TEXT_COLUMN = "VARCHAR(1000)"
+
+_SESSION_COUNT = layout(user_id=LONG, sessions=LONG)
+
+
+class Warehouse(Table, Protocol):
+    """A session table in which the sessions of some users can be replaced from a time on, going by their ends."""
+
+    def read_tails(self, tails: Tails) -> DataFrame:
+        """The sessions in ``tails``."""
+
+    def replace_tails(self, tails: Tails, rows: DataFrame, cursor: str = "") -> None:
+        """Put ``rows`` in the place of the sessions in ``tails``."""
+
+    def session_counts(self) -> DataFrame:
+        """Each ``user_id`` and its number of ``sessions``."""
+
+
+class SessionFolder(FolderTable):
+    """A :class:`Warehouse` in a folder, partitioned by the day on which a session ends.
+
+    To number new sessions without reading old days, it keeps each user's count in a second, narrow table. That table
+    names the version that it was counted from, and is counted anew whenever it is out of date.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = SESSION):
+        super().__init__(spark, path, schema, Periods("session_end"))
+        self._counts = FolderTable(spark, f"{path}/session_counts", _SESSION_COUNT)
+
+    def session_counts(self) -> DataFrame:
+        if self._counts.cursor() != str(self.version()):
+            self._store_counts(self.read().select("user_id", F.lit(1).alias("sessions")))
+        return self._counts.read()
+
+    def replace_tails(self, tails: Tails, rows: DataFrame, cursor: str = "") -> None:
+        removed = self.read_tails(tails).select("user_id", F.lit(-1).alias("sessions"))
+        left = self.session_counts().unionByName(removed)
+        with Staged(rows) as new:
+            self._exchange(tails, new.rows, cursor)
+            self._store_counts(left.unionByName(new.rows.select("user_id", F.lit(1).alias("sessions"))))
+
+    def _store_counts(self, changes: DataFrame) -> None:
+        self._counts.replace(changes.groupBy("user_id").agg(F.sum("sessions").alias("sessions")), str(self.version()))
 
 
 class JdbcTable:
-    """A :class:`~footfall.sources.tables.Table` in a SQL database, for rows that are all different.
+    """A :class:`Warehouse` in a SQL database, for rows that are all different.
 
     Executors fill a staging table in parallel, and one transaction then moves its rows and the cursor into place.
     Readers never see half a load, and a task that is repeated after a lost executor adds nothing twice.
@@ -27,20 +71,13 @@ class JdbcTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        name: str,
-        schema: StructType,
-        key: str,
-        options: Mapping[str, str] | None = None,
+        self, spark: SparkSession, url: str, name: str, schema: StructType, options: Mapping[str, str] | None = None
     ):
         self._spark = spark
         self._url = url
         self._name = name
         self._cursor_table = f"{name}_cursor"
         self._schema = schema
-        self._key = key
         self._options = dict(options or {})
 
     def create(self) -> "JdbcTable":
@@ -50,32 +87,52 @@ class JdbcTable:
         return self
 
     def read(self) -> DataFrame:
-        """The table's rows, fetched over one connection per remainder of the key."""
+        """The table's rows, fetched over one connection per remainder of the user id."""
         parts = int(self._options.get("numPartitions", 8))
-        key = self._quote(self._key)
+        key = self._quote("user_id")
         slices = [f"ABS(MOD(COALESCE({key}, 0), {parts})) = {part}" for part in range(parts)]
         rows = self._spark.read.jdbc(self._url, self._name, predicates=slices, properties=self._options)
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
 
+    def select(self, statement: str, schema: StructType, limit: int | None = None) -> DataFrame:
+        """Have the database run a query, in which ``{table}`` and column names in braces stand for their own."""
+        text = statement.format(table=self._name, **{name: self._quote(name) for name in self._schema.names})
+        if limit is not None:
+            text += " " + (self._dialect().getLimitClause(limit) or f"FETCH FIRST {limit} ROWS ONLY")
+        rows = self._spark.read.jdbc(self._url, f"({text}) answer", properties=self._options).toDF(*schema.names)
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+
+    def session_counts(self) -> DataFrame:
+        counts = "SELECT {user_id}, COUNT(*) AS session_count FROM {table} GROUP BY {user_id}"
+        return self.select(counts, _SESSION_COUNT)
+
     def cursor(self) -> str:
         stored = self._spark.read.jdbc(self._url, self._cursor_table, properties=self._options).first()
         return stored[0] if stored else ""
 
     def append(self, rows: DataFrame, cursor: str = "") -> None:
-        with self._staging(rows) as staging:
+        with self._staging(rows, self._schema) as staging:
             self._move(staging, cursor)
 
     def replace(self, rows: DataFrame, cursor: str = "") -> None:
-        with self._staging(rows) as staging:
+        with self._staging(rows, self._schema) as staging:
             self._move(staging, cursor, f"DELETE FROM {self._name}")
 
-    def upsert(self, rows: DataFrame, cursor: str = "") -> None:
-        key = self._quote(self._key)
-        with self._staging(rows) as staging:
-            self._move(staging, cursor, f"DELETE FROM {self._name} WHERE {key} IN (SELECT {key} FROM {staging})")
+    def read_tails(self, tails: Tails) -> DataFrame:
+        return tails.split(self.read().where(F.col("session_end") >= tails.since_ms), F.col("session_end"))[0]
+
+    def replace_tails(self, tails: Tails, rows: DataFrame, cursor: str = "") -> None:
+        user, end, since = map(self._quote, ("user_id", "session_end", "since_ms"))
+        with self._staging(rows, self._schema) as staging, self._staging(tails.rows, tails.rows.schema) as outdated:
+            inside = f"tail.{user} = {self._name}.{user} AND tail.{since} <= COALESCE({self._name}.{end}, {-(2**63)})"
+            removal = f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {outdated} tail WHERE {inside})"
+            self._move(staging, cursor, removal)
+
+    def _dialect(self):
+        return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
 
     def _quote(self, column: str) -> str:
-        return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).quoteIdentifier(column)
+        return self._dialect().quoteIdentifier(column)
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         texts = ", ".join(f"{field.name} {_TEXT_COLUMN}" for field in rows.schema if field.dataType == TEXT)
@@ -83,11 +140,13 @@ class JdbcTable:
         writer.jdbc(self._url, table, mode, self._options)
 
     @contextmanager
-    def _staging(self, rows: DataFrame) -> Iterator[str]:
+    def _staging(self, rows: DataFrame, schema: StructType) -> Iterator[str]:
         staging = f"{self._name}_load_{uuid.uuid4().hex[:12]}"
-        self._save(no_rows(self._spark, self._schema), staging, "error")
+        self._save(no_rows(self._spark, schema), staging, "error")
         try:
-            self._save(rows.select(*self._schema.names), staging, "append")
+            # Spark reports no observed counts from a JDBC write, so the rows are computed into files first.
+            with Staged(rows.select(*schema.names)) as computed:
+                self._save(computed.rows, staging, "append")
             yield staging
         finally:
             self._transaction([f"DROP TABLE {staging}"])
@@ -128,8 +187,8 @@ def open_warehouse(
     table: str = DEFAULT_TABLE,
     schema: StructType = SESSION,
     options: Mapping[str, str] | None = None,
-) -> Table:
-    """A session table at a ``jdbc:`` URL or under a folder. Upserts replace all sessions of a user."""
+) -> Warehouse:
+    """A session table at a ``jdbc:`` URL or under a folder."""
     if location.startswith("jdbc:"):
-        return JdbcTable(spark, location, table, schema, "user_id", options).create()
-    return FolderTable(spark, f"{location}/{table}", schema, key=["user_id"])
+        return JdbcTable(spark, location, table, schema, options).create()
+    return SessionFolder(spark, f"{location}/{table}", schema)

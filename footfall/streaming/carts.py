@@ -1,77 +1,52 @@
 """Follow cart adds on the stream until the item is bought or the shopper's patience has run out."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import MINUTE_MS
+from footfall.functions.clock import HOUR_MS, MINUTE_MS
+from footfall.functions.metrics import is_type
 from footfall.operators.codec import decode_events
 from footfall.operators.purchases import cart_purchases
+from footfall.operators.sessions import complete_events
 from footfall.schemas import CART, LONG, PURCHASE, TEXT, layout
-from footfall.sources.storage import Staged
-from footfall.streaming.live import LiveJob
-from footfall.streaming.runtime import start_batches
-from footfall.streaming.timeliness import LOG_DISORDER_MS, event_disorder_ms, timely_events
-
-logger = logging.getLogger(__name__)
+from footfall.sources.tables import Periods
+from footfall.streaming.live import RevisingJob
+from footfall.streaming.timeliness import timely_events
 
 CART_PATIENCE_MS = 30 * MINUTE_MS
 
 _MARK = layout(user_id=LONG, item_id=LONG, event_type=TEXT, timestamp=LONG)
-_OUTCOME = layout(user_id=LONG, item_id=LONG, added_ms=LONG, purchased_ms=LONG, outcome=TEXT)
 
 
-class LiveCartOutcomes(LiveJob):
-    """Says for each timely cart add whether the user ``bought`` the item in time or ``abandoned`` it.
+class LiveCartOutcomes(RevisingJob):
+    """Says for each timely cart add whether the user ``bought`` the item in time or has so far ``abandoned`` it.
 
-    An outcome goes to ``settled`` once no event still to come can change it. Until then the recent adds and purchases
-    wait in a table and are matched again with the next batch. A stream-to-stream join would pair every add of a busy
-    user and item with every purchase, in one task; this matches them in one pass, across tasks.
+    The table holds the purchases, and the adds with their outcomes. Whichever of the two arrives later, however much
+    later, corrects the outcome. A stream-to-stream join would pair every add of a busy user and item with every
+    purchase, in one task; this matches them in one pass, across tasks.
     """
 
-    default_every = "1 minute"
+    schema = layout(_MARK, purchased_ms=LONG)
+    keys = ("user_id", "item_id")
+    periods = Periods("timestamp", HOUR_MS)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        patience_ms: int = CART_PATIENCE_MS,
-        log_disorder_ms: int = LOG_DISORDER_MS,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, patience_ms: int = CART_PATIENCE_MS):
         super().__init__(spark, folder)
-        self.settled = self._table("settled", _OUTCOME)
-        self._waiting = self._table("waiting", _MARK)
         self._patience_ms = patience_ms
-        self._disorder_ms = event_disorder_ms(log_disorder_ms)
 
     def result(self) -> DataFrame:
-        """The settled outcomes, and those that the waiting carts would have if nothing more came."""
-        return self.settled.read().unionByName(self._outcomes(self._waiting.read()))
+        outcome = F.when(F.col("purchased_ms").isNull(), "abandoned").otherwise("bought").alias("outcome")
+        adds = self._table.read().where(is_type(CART))
+        return adds.select(*self.keys, F.col("timestamp").alias("added_ms"), "purchased_ms", outcome)
 
-    def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        marks = timely_events(decode_events(stream, _MARK.names)).where(F.col("event_type").isin(CART, PURCHASE))
-        return start_batches(marks.select(*_MARK.names).dropna(), self._advance, self.checkpoint, every)
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        return complete_events(timely_events(decode_events(records, _MARK.names)), CART, PURCHASE).distinct()
 
-    def _outcomes(self, marks: DataFrame) -> DataFrame:
-        outcome = F.when(F.col("purchased_ms").isNull(), "abandoned").otherwise("bought")
-        return cart_purchases(marks, self._patience_ms).withColumn("outcome", outcome)
+    def _reach_ms(self) -> Column:
+        return F.col("timestamp") - self._patience_ms
 
-    def _advance(self, batch: DataFrame, cursor: str) -> None:
-        if self._waiting.cursor() == cursor:
-            return
-        time, arrived = F.col("timestamp"), F.col("arrived")
-        waiting = self._waiting.read().withColumn("arrived", F.lit(False))
-        lag_ms = F.max(F.when(~arrived, time)) - F.min(F.when(arrived, time))
-        known = batch.withColumn("arrived", F.lit(True)).unionByName(waiting)
-        with Staged(known, newest=F.max(time), lag_ms=lag_ms) as staged:
-            if not staged.count:
-                return
-            if (staged.measures["lag_ms"] or 0) > self._disorder_ms:
-                logger.error("Batch %s is more out of order than allowed; settled outcomes may be wrong", cursor)
-            marks = staged.rows.drop("arrived")
-            undecided_from = staged.measures["newest"] - self._disorder_ms - self._patience_ms
-            if self.settled.cursor() != cursor:
-                self.settled.append(self._outcomes(marks).where(F.col("added_ms") < undecided_from), cursor)
-            self._waiting.replace(marks.where(time >= undecided_from).distinct(), cursor)
+    def _merge(self, stored: DataFrame, new: DataFrame, cursor: str) -> DataFrame:
+        marks = stored.select(*_MARK.names).unionByName(new)
+        adds = cart_purchases(marks, self._patience_ms).withColumnRenamed("added_ms", "timestamp")
+        purchases = marks.where(is_type(PURCHASE)).distinct()
+        return adds.withColumn("event_type", F.lit(CART)).unionByName(purchases, allowMissingColumns=True)

@@ -1,44 +1,86 @@
-"""Validate and publish requests as they arrive."""
+"""Validate and publish requests as they arrive.
+
+Every output is a query with a checkpoint of its own. A request's verdict depends on nothing but the request, so each
+request ends up in exactly one of log and quarantine, wherever a crash falls.
+"""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.clock import MINUTE_MS, period_start
-from footfall.jobs.ingest import REJECTED_REQUEST, checked_requests, route_requests
-from footfall.operators.validation import is_valid
-from footfall.schemas import LONG, layout
+from footfall.jobs.ingest import REJECTED_ENVELOPE, REJECTED_REQUEST, envelope_records, request_records
+from footfall.operators.skew import count_copies
+from footfall.operators.validation import is_valid, validate_envelopes, validate_events
+from footfall.schemas import INT, LONG, TEXT, Vocabulary, layout
 from footfall.sources.event_log import EventLog
+from footfall.sources.files import hourly_file_sink, read_file_sink
 from footfall.streaming.live import LiveJob
-from footfall.streaming.runtime import start_batches
-
-_OUTCOMES = ("accepted", "rejected", "defaulted")
+from footfall.streaming.runtime import batch_writer, counts_writer, held_counts
 
 
-class LiveIngest(LiveJob):
-    """Sends each single-event request either to the log or to ``quarantine``, and counts both per minute of receipt."""
-
-    def __init__(self, spark: SparkSession, folder: str, log: EventLog):
+class _Intake(LiveJob):
+    def __init__(self, spark: SparkSession, folder: str, log: EventLog, vocabulary: Vocabulary = Vocabulary()):
         super().__init__(spark, folder)
-        self.quarantine = self._table("quarantine", REJECTED_REQUEST)
-        self._tallies = self._table("tallies", layout(minute_ms=LONG, **dict.fromkeys(_OUTCOMES, LONG)))
         self._log = log
+        self._allowed = vocabulary.names
+
+    def _publisher(self, records: DataFrame) -> tuple[str, DataStreamWriter]:
+        return "log", batch_writer(records, self._log.publish, self.checkpoint("log"))
+
+    def _files(self, name: str, rows: DataFrame) -> tuple[str, DataStreamWriter]:
+        return name, hourly_file_sink(rows, f"{self.folder}/{name}", "received_at")
+
+
+class LiveIngest(_Intake):
+    """Sends each single-event request either to the log or to the quarantine, and counts both per minute of receipt."""
+
+    _TALLY = layout(minute_ms=LONG, outcome=TEXT, requests=LONG)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected requests with their reasons."""
+        return read_file_sink(self.spark, f"{self.folder}/quarantine", REJECTED_REQUEST)
 
     def result(self) -> DataFrame:
-        return self._tallies.read().groupBy("minute_ms").agg(*[F.sum(name).alias(name) for name in _OUTCOMES])
-
-    def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        return start_batches(stream, self._ingest, self.checkpoint, every)
-
-    def _ingest(self, requests: DataFrame, cursor: str) -> None:
-        if self._tallies.cursor() == cursor:
-            return
-        with checked_requests(requests) as checked:
-            route_requests(checked.rows, self._log, self.quarantine, cursor)
-            minute = period_start(F.unix_millis("received_at"), MINUTE_MS)
-            tallies = checked.rows.groupBy(minute.alias("minute_ms")).agg(
-                F.count_if(is_valid()).alias("accepted"),
-                F.count_if(~is_valid()).alias("rejected"),
-                F.count_if(is_valid() & F.col("defaulted")).alias("defaulted"),
-            )
-            self._tallies.append(tallies, cursor)
+        outcomes = {"accepted": ["timed", "defaulted"], "rejected": ["rejected"], "defaulted": ["defaulted"]}
+        counts = [
+            F.sum(F.when(F.col("outcome").isin(included), F.col("requests")).otherwise(0)).alias(name)
+            for name, included in outcomes.items()
+        ]
+        return held_counts(self.spark, self.checkpoint("tallies"), self._TALLY).groupBy("minute_ms").agg(*counts)
+
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        checked = validate_events(stream, self._allowed)
+        minute = period_start(F.unix_millis("received_at"), MINUTE_MS).alias("minute_ms")
+        outcome = F.when(~is_valid(), "rejected").when(F.col("defaulted"), "defaulted").otherwise("timed")
+        yield self._publisher(request_records(checked))
+        yield self._files("quarantine", checked.where(~is_valid()).select(*REJECTED_REQUEST.names))
+        yield "tallies", counts_writer(count_copies(checked.select(minute, outcome.alias("outcome"))))
+
+
+class LiveBulkIngest(_Intake):
+    """Publishes the events of each wholly valid envelope in list order, and keeps a receipt for every envelope.
+
+    The receipt of a rejected envelope holds its payload and reasons, and so is its entry in the quarantine.
+    """
+
+    _RECEIPT = layout(REJECTED_ENVELOPE, accepted=INT)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected envelopes with their reasons."""
+        return self.result().where(~is_valid()).drop("accepted")
+
+    def result(self) -> DataFrame:
+        """The receipts, with the number of events ``accepted``. A valid envelope has empty ``errors``."""
+        return read_file_sink(self.spark, f"{self.folder}/receipts", self._RECEIPT)
+
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        checked = validate_envelopes(stream, self._allowed)
+        receipt = {
+            "payload": F.when(~is_valid(), F.col("payload")),
+            "accepted": F.when(is_valid(), F.size("events")).otherwise(0),
+        }
+        yield self._publisher(envelope_records(checked))
+        yield self._files("receipts", checked.withColumns(receipt).select(*self._RECEIPT.names))

@@ -9,49 +9,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.codec import decode_events
 from footfall.sources.lake import lake_writer
-from footfall.sources.search_index import to_documents
-from footfall.sources.tables import Sink
-from footfall.streaming.runtime import DRAIN, start, start_batches, supervise
+from footfall.sources.search_index import SearchIndex, to_documents
+from footfall.streaming.runtime import DRAIN, start_all, supervise
 
 # The lake favours fewer files and the index favours freshness.
 LAKE_EVERY = "30 seconds"
 INDEX_EVERY = "5 seconds"
 
 
-def start_lake_sink(records: DataFrame, lake: str, checkpoint: str, every: str = LAKE_EVERY) -> StreamingQuery:
-    """Append one event per log record to the lake."""
-    return start(records.sparkSession, lake_writer(decode_events(records), lake), checkpoint, every)
-
-
-def start_index_sink(records: DataFrame, index: Sink, checkpoint: str, every: str = INDEX_EVERY) -> StreamingQuery:
-    """Append one document per log record to the index. Empty batches do not contact it."""
-
-    def write(batch: DataFrame, cursor: str) -> None:
-        if not batch.isEmpty() and index.cursor() != cursor:
-            index.append(to_documents(decode_events(batch)), cursor)
-
-    return start_batches(records.select("partition_id", "log_offset", "value"), write, checkpoint, every)
+def start_landing(
+    records: DataFrame,
+    checkpoints: str,
+    lake: str | None = None,
+    index: SearchIndex | None = None,
+    lake_every: str = LAKE_EVERY,
+    index_every: str = INDEX_EVERY,
+) -> list[StreamingQuery]:
+    """Start appending one event per log record to the lake, and one document to the index, as far as they are given."""
+    events, outputs = decode_events(records), []
+    if lake is not None:
+        outputs.append((lake_writer(events, lake), f"{checkpoints}/lake", lake_every))
+    if index is not None:
+        outputs.append((index.writer(to_documents(events)), f"{checkpoints}/index", index_every))
+    return start_all(records.sparkSession, outputs)
 
 
 def land_events(
     records: DataFrame,
     checkpoints: str,
     lake: str | None = None,
-    index: Sink | None = None,
+    index: SearchIndex | None = None,
     lake_every: str = LAKE_EVERY,
     index_every: str = INDEX_EVERY,
     drain: bool = False,
 ) -> None:
     """Feed the given sinks from a stream of log records until either stops or, with ``drain``, until caught up."""
-    if drain:
-        lake_every = index_every = DRAIN
-    queries = []
-    try:
-        if lake is not None:
-            queries.append(start_lake_sink(records, lake, f"{checkpoints}/lake", lake_every))
-        if index is not None:
-            queries.append(start_index_sink(records, index, f"{checkpoints}/index", index_every))
-        supervise(queries, draining=drain)
-    finally:
-        for query in queries:
-            query.stop()
+    cadences = (DRAIN, DRAIN) if drain else (lake_every, index_every)
+    supervise(start_landing(records, checkpoints, lake, index, *cadences), draining=drain)

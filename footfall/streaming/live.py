@@ -1,18 +1,23 @@
-"""The common shape of jobs that keep a result current."""
+"""The common shapes of jobs that keep a result current.
+
+No job has a watermark. A log gives no bound on how far a partition may lag or a replay may reach back, so every job
+delivers early and corrects itself afterwards, and its result does not depend on the order of batches.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from footfall.sources.tables import FolderTable
-from footfall.streaming.runtime import DRAIN, supervise
+from footfall.sources.storage import Staged
+from footfall.sources.tables import FolderTable, Periods, Tails
+from footfall.streaming.runtime import DRAIN, batch_writer, start_all, supervise
 
 
 class LiveJob(ABC):
-    """A streaming job that keeps its checkpoint and its output under one folder.
+    """A streaming job that keeps its checkpoints and its output under one folder.
 
     Another process can open the same folder and call :meth:`result` while the job runs.
     """
@@ -22,24 +27,69 @@ class LiveJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.checkpoint = f"{folder}/checkpoint"
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job, or resume it where its checkpoint left off."""
-        return self._start(stream, every or self.default_every)
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start the job's queries, or resume them where their checkpoints left off."""
+        every = every or self.default_every
+        return start_all(self.spark, [(writer, self.checkpoint(name), every) for name, writer in self._writers(stream)])
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        supervise([self.start(stream, DRAIN)])
+        supervise(self.start(stream, DRAIN), draining=True)
         return self.result()
 
+    def checkpoint(self, output: str) -> str:
+        """The checkpoint of one of the job's outputs."""
+        return f"{self.folder}/checkpoints/{output}"
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
     @abstractmethod
-    def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        """Start the job's query."""
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        """Yield the name and the writer of each output."""
+
+
+class RevisingJob(LiveJob):
+    """A job whose only state is its output, a table partitioned by time.
+
+    Each batch is reduced to rows of the table's ``schema``, and merged with the stored rows that it can affect: those
+    with the same ``keys``, from shortly before its own time on. A batch that comes in order thus touches only the
+    latest periods, and a late one reaches back just as far as it needs to.
+    """
+
+    default_every = "1 minute"
+
+    schema: StructType
+    keys: Sequence[str]
+    periods: Periods
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._table = FolderTable(spark, f"{folder}/table", self.schema, self.periods)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+    @abstractmethod
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        """A batch of log records as rows of the table."""
+
+    @abstractmethod
+    def _reach_ms(self) -> Column:
+        """For a new row, the earliest time of a stored row that it can change."""
+
+    @abstractmethod
+    def _merge(self, stored: DataFrame, new: DataFrame, cursor: str) -> DataFrame:
+        """The rows that take the place of the stored ones."""
+
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        yield "table", batch_writer(stream, self._revise, self.checkpoint("table"))
 
-    def _table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> FolderTable:
-        return FolderTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _revise(self, records: DataFrame, cursor: str) -> None:
+        if self._table.cursor() == cursor:
+            return
+        with Staged(self._reduce(records)) as new, Tails(new.rows, self.keys, self._reach_ms()) as tails:
+            if tails.count:
+                self._table.replace_tails(tails, self._merge(self._table.read_tails(tails), new.rows, cursor), cursor)

@@ -1,81 +1,96 @@
-"""The dashboard's panels, kept current from a stream of log records.
-
-Spark's state store holds the counts. A batch hands over only the counts that changed, as totals rather than
-increments, so writing a replayed batch again does no harm.
-"""
+"""The dashboard's panels, kept current from a stream of log records. No event is too late for any of them."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from footfall.functions.clock import HOUR_MS
 from footfall.operators.codec import decode_events
 from footfall.operators.panels import TRAFFIC_BUCKET_MS, by_views, events_over_time, item_views, type_counts
 from footfall.operators.sketches import estimate_users, user_sketch
-from footfall.operators.skew import lookup, top_per_group
+from footfall.operators.skew import top_per_group
 from footfall.schemas import INT, LONG, TEXT, layout
 from footfall.sources.storage import Staged
-from footfall.sources.tables import FolderTable
+from footfall.sources.tables import FolderTable, Periods
 from footfall.streaming.live import LiveJob
-from footfall.streaming.runtime import start_batches
-from footfall.streaming.timeliness import LOG_DISORDER_MS, timely_events, with_event_watermark
+from footfall.streaming.runtime import batch_writer, counts_writer, held_counts
+from footfall.streaming.timeliness import timely_events
 
 
-class LivePanel(LiveJob):
-    """A streaming aggregate of some event ``fields``, whose changed rows are merged into a table by ``key``."""
+class CountPanel(LiveJob):
+    """A streaming count of some event ``fields``. It is read straight from Spark's state, so it writes no files."""
 
     fields: tuple[str, ...]
     schema: StructType
-    key: tuple[str, ...] = ()
 
     def result(self) -> DataFrame:
-        return self._panel.read()
-
-    @property
-    def _panel(self) -> FolderTable:
-        return self._table("panel", self.schema, self.key)
+        return held_counts(self.spark, self.checkpoint("counts"), self.schema)
 
     @abstractmethod
-    def _aggregate(self, events: DataFrame) -> DataFrame:
-        """The panel's streaming aggregate."""
+    def _count(self, events: DataFrame) -> DataFrame:
+        """The panel's streaming count."""
 
-    def _publish(self, changed: DataFrame, cursor: str) -> None:
-        self._panel.upsert(changed, cursor)
-
-    def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        totals = self._aggregate(decode_events(stream, self.fields))
-        return start_batches(totals, self._publish, self.checkpoint, every, "update")
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        yield "counts", counts_writer(self._count(decode_events(stream, self.fields)))
 
 
-class EventTypesPanel(LivePanel):
+class EventTypesPanel(CountPanel):
     """The running number of records per event type."""
 
     fields = ("event_type",)
     schema = layout(event_type=TEXT, events=LONG)
-    key = ("event_type",)
 
-    def _aggregate(self, events: DataFrame) -> DataFrame:
+    def _count(self, events: DataFrame) -> DataFrame:
         return type_counts(events)
 
 
-class TrafficPanel(LivePanel):
-    """Events per bucket of event time. There is no watermark, so an event corrects its bucket however late it is."""
+class TrafficPanel(CountPanel):
+    """Events per bucket of event time. An event corrects its bucket however late it is."""
 
     fields = ("timestamp",)
     schema = layout(bucket_start_ms=LONG, events=LONG)
-    key = ("bucket_start_ms",)
 
     def __init__(self, spark: SparkSession, folder: str, bucket_ms: int = TRAFFIC_BUCKET_MS):
         super().__init__(spark, folder)
         self._bucket_ms = bucket_ms
 
-    def _aggregate(self, events: DataFrame) -> DataFrame:
+    def _count(self, events: DataFrame) -> DataFrame:
         return events_over_time(events, self._bucket_ms)
 
 
-class UniqueUsersPanel(LivePanel):
+class SummaryPanel(LiveJob):
+    """A streaming aggregate of some event ``fields``, of which each batch publishes a few rows.
+
+    A batch hands over the aggregates that changed as totals, not as increments, so replaying it does no harm.
+    """
+
+    fields: tuple[str, ...]
+    schema: StructType
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._panel = FolderTable(spark, f"{folder}/panel", self.schema)
+
+    def result(self) -> DataFrame:
+        return self._panel.read()
+
+    @abstractmethod
+    def _aggregate(self, events: DataFrame) -> DataFrame:
+        """The panel's streaming aggregate."""
+
+    def _publish(self, changed: DataFrame, cursor: str) -> None:
+        self._panel.replace(changed, cursor)
+
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        totals = self._aggregate(decode_events(stream, self.fields))
+        yield "panel", batch_writer(totals, self._publish, self.checkpoint("panel"), "update")
+
+
+class UniqueUsersPanel(SummaryPanel):
     """The events that have a user, and an estimate of their distinct users. The state is one sketch."""
 
     fields = ("user_id",)
@@ -85,11 +100,8 @@ class UniqueUsersPanel(LivePanel):
         counted = F.count("user_id")
         return events.agg(counted.alias("events"), estimate_users(user_sketch(), counted).alias("unique_users"))
 
-    def _publish(self, changed: DataFrame, cursor: str) -> None:
-        self._panel.replace(changed, cursor)
 
-
-class TopItemsPanel(LivePanel):
+class TopItemsPanel(SummaryPanel):
     """The ``k`` most-viewed items so far.
 
     Counts only rise, so the new leaders are among the old leaders and the items that changed. No batch has to rank
@@ -108,43 +120,44 @@ class TopItemsPanel(LivePanel):
 
     def _publish(self, changed: DataFrame, cursor: str) -> None:
         contenders = changed.unionByName(self.result()).groupBy("item_id").agg(F.max("views").alias("views"))
-        self._panel.replace(contenders.orderBy(*by_views()).limit(self._k), cursor)
+        super()._publish(contenders.orderBy(*by_views()).limit(self._k), cursor)
 
 
-class TrendingItemsPanel(LivePanel):
+class TrendingItemsPanel(LiveJob):
     """The ``k`` most-viewed items of each sliding window of event time, from timely events.
 
-    A window is ranked from its first view on. Its counts leave the state once the watermark has passed it.
+    A window is ranked from its first view on. Counts and rankings are tables partitioned by the hour in which a window
+    starts. A batch adds to the counts of the hours that it touches, and ranks those anew.
     """
 
-    fields = ("item_id", "event_type", "timestamp")
-    schema = layout(window_start_ms=LONG, place=INT, item_id=LONG, views=LONG)
-    key = ("window_start_ms",)
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        k: int = 5,
-        length: str = "1 hour",
-        slide: str = "15 minutes",
-        log_disorder_ms: int = LOG_DISORDER_MS,
-    ):
+    default_every = "1 minute"
+
+    _WINDOW = "window_start_ms"
+
+    def __init__(self, spark: SparkSession, folder: str, k: int = 5, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(spark, folder)
         self._k = k
-        self._length = length
-        self._slide = slide
-        self._log_disorder_ms = log_disorder_ms
+        self._windows = (length, slide)
+        window, hours = layout(window_start_ms=LONG), Periods(self._WINDOW, HOUR_MS)
+        self._counts = FolderTable(spark, f"{folder}/counts", layout(window, item_id=LONG, views=LONG), hours)
+        self._panel = FolderTable(spark, f"{folder}/panel", layout(window, place=INT, item_id=LONG, views=LONG), hours)
 
-    def _aggregate(self, events: DataFrame) -> DataFrame:
-        timely = with_event_watermark(timely_events(events), self._log_disorder_ms)
-        counts = item_views(timely, F.window("event_time", self._length, self._slide))
-        return counts.select(F.unix_millis("window.start").alias("window_start_ms"), "item_id", "views")
+    def result(self) -> DataFrame:
+        return self._panel.read()
 
-    def _publish(self, changed: DataFrame, cursor: str) -> None:
-        with Staged(top_per_group(changed, self.key, by_views(), self._k)) as risers:
-            if risers.count:
-                leaders = lookup(self.result(), risers.rows.select(*self.key), self.key, "left_semi")
-                contenders = risers.rows.unionByName(leaders).groupBy(*self.key, "item_id")
-                latest = contenders.agg(F.max("views").alias("views"))
-                self._panel.upsert(top_per_group(latest, self.key, by_views(), self._k), cursor)
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        yield "panel", batch_writer(stream, self._rank, self.checkpoint("panel"))
+
+    def _rank(self, records: DataFrame, cursor: str) -> None:
+        if self._panel.cursor() == cursor:
+            return
+        timely = timely_events(decode_events(records, ("item_id", "event_type", "timestamp")))
+        windowed = item_views(timely, F.window(F.timestamp_millis("timestamp"), *self._windows))
+        with Staged(windowed.select(F.unix_millis("window.start").alias(self._WINDOW), "item_id", "views")) as new:
+            if not new.count:
+                return
+            hours = self._counts.periods_of(new.rows)
+            if self._counts.cursor() != cursor:
+                together = self._counts.read(hours).unionByName(new.rows).groupBy(self._WINDOW, "item_id")
+                self._counts.replace(together.agg(F.sum("views").alias("views")), cursor, hours)
+        self._panel.replace(top_per_group(self._counts.read(hours), [self._WINDOW], by_views(), self._k), cursor, hours)

@@ -1,25 +1,21 @@
 """Starting, feeding and ending streaming queries."""
 
 import json
-import time
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from footfall.functions.frames import no_rows
 from footfall.sources.storage import Location, hadoop_uri
 
 # Given as ``every`` in place of an interval, this processes all that has arrived and then stops.
 DRAIN = "drain"
 
-# How often a running job's recent batches are checked for dropped records. Spark remembers the last hundred.
-DROP_CHECK_SECONDS = 30
-
-# Settings that the streams rely on at scale. They apply unless the session sets them.
+# Keep state off the heap, and checkpoint only what a batch changed. These apply unless the session sets them.
 STREAM_SETTINGS = {
-    # Merge a busy key's events into sessions before the shuffle, not in the one task that owns the key.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Keep state off the heap, and checkpoint only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,10 +23,6 @@ STREAM_SETTINGS = {
 }
 
 
-class RecordsTooLate(RuntimeError):
-    """Records arrived behind a watermark, so a live result lacks them."""
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str) -> StreamingQuery:
     """Start a query that runs a batch ``every`` interval, such as ``"5 seconds"``, or drains its input."""
     trigger = {"availableNow": True} if every == DRAIN else {"processingTime": every}
@@ -45,10 +37,23 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
             spark.conf.unset(name)
 
 
-def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str, mode: str = "append"
-) -> StreamingQuery:
-    """Start a query that calls ``handle(batch, cursor)`` for each micro-batch.
+def start_all(spark: SparkSession, outputs: Iterable[tuple[DataStreamWriter, str, str]]) -> list[StreamingQuery]:
+    """Start a query for each writer, checkpoint and interval. If one cannot start, none is left running."""
+    queries = []
+    try:
+        for output in outputs:
+            queries.append(start(spark, *output))
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+    return queries
+
+
+def batch_writer(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, mode: str = "append"
+) -> DataStreamWriter:
+    """A writer that calls ``handle(batch, cursor)`` for each micro-batch of the query with this checkpoint.
 
     After a failure Spark delivers the last batch again, with the same cursor. A handler that stores the cursor with
     its output can tell, and so writes exactly once. The cursor includes the query's id, because a query with a new
@@ -60,45 +65,40 @@ def start_batches(
         query_id = json.loads((Location(spark, checkpoint) / "metadata").read_text())["id"]
         handle(batch, f"{query_id}-{batch_id}")
 
-    return start(spark, stream.writeStream.outputMode(mode).foreachBatch(deliver), checkpoint, every)
+    return stream.writeStream.outputMode(mode).foreachBatch(deliver)
+
 
+def of_same_query(cursor: str, other: str) -> bool:
+    """Whether two cursors name batches of one query."""
+    return cursor.rpartition("-")[0] == other.rpartition("-")[0]
 
-def start_files(stream: DataFrame, path: str, checkpoint: str, every: str) -> StreamingQuery:
-    """Start a query that appends a stream to a Parquet folder exactly once."""
-    writer = stream.writeStream.format("parquet").option("path", hadoop_uri(path))
-    return start(stream.sparkSession, writer, checkpoint, every)
+
+def counts_writer(counts: DataFrame) -> DataStreamWriter:
+    """A writer for a streaming count that stays in Spark's state, where :func:`held_counts` reads it.
+
+    Several keys must be plain columns, since the state gives all computed keys the same name.
+    """
+    return counts.writeStream.outputMode("update").format("noop")
+
+
+def held_counts(spark: SparkSession, checkpoint: str, schema: StructType) -> DataFrame:
+    """A streaming count as of its last finished batch. ``schema`` names the keys and then the count."""
+    if not any(name.isdigit() for name in (Location(spark, checkpoint) / "commits").names_backwards()):
+        return no_rows(spark, schema)
+    # The reader needs a service that a process starts only when it first asks about its streams.
+    spark.streams.get(str(uuid.uuid4()))
+    return spark.read.format("statestore").load(hadoop_uri(checkpoint)).select("key.*", "value.*").toDF(*schema.names)
 
 
 def supervise(queries: Sequence[StreamingQuery], draining: bool = False, poll_seconds: float = 0.5) -> None:
     """Wait for the queries of one job, and stop them all as soon as one stops or fails. A failure is raised.
 
-    Queries that are ``draining`` stop by themselves, so then only a failure cuts the others short. Spark drops records
-    that come behind a watermark without a word; here that counts as a failure too.
+    Queries that are ``draining`` stop by themselves, so then only a failure cuts the others short.
     """
-    running, checked_at = list(queries), time.monotonic()
+    running = list(queries)
     try:
-        while running:
+        while running and (draining or len(running) == len(queries)):
             running = [query for query in running if not query.awaitTermination(poll_seconds)]
-            any_stopped = len(running) < len(queries)
-            if any_stopped or time.monotonic() - checked_at >= DROP_CHECK_SECONDS:
-                _check_nothing_dropped(queries)
-                checked_at = time.monotonic()
-            if any_stopped and not draining:
-                return
     finally:
         for query in queries:
             query.stop()
-
-
-def _check_nothing_dropped(queries: Sequence[StreamingQuery]) -> None:
-    for batch in (batch for query in queries for batch in query.recentProgress):
-        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            raise RecordsTooLate(
-                f"Batch {batch.batchId} held records from behind the watermark, and the result lacks them. "
-                "Restart to go on without them, or start anew with a greater allowance for the log's disorder."
-            )
-
-
-def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The rows that a stateful query holds as of its last finished batch."""
-    return spark.read.format("statestore").load(hadoop_uri(checkpoint)).select("value.*")

@@ -1,140 +1,144 @@
 """Runs of related records on a stream: shoppers' sessions, and the copies that publishing retries leave."""
 
-from abc import abstractmethod
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.clock import MINUTE_MS
+from footfall.functions.clock import HOUR_MS, MINUTE_MS, period_number
 from footfall.functions.metrics import event_weight
 from footfall.jobs.session_load import absorb_events
-from footfall.operators.codec import decode_events
-from footfall.schemas import DOUBLE, LOG_RECORD, LONG, SCORE_WEIGHTS, SESSION_GAP_MS, layout
-from footfall.sources.files import read_parquet
-from footfall.sources.tables import Table
-from footfall.streaming.live import LiveJob
-from footfall.streaming.runtime import held_state, start_batches, start_files
-from footfall.streaming.timeliness import LOG_DISORDER_MS, timely_events, with_event_watermark
+from footfall.operators.codec import decode_events, record_headers
+from footfall.operators.sessions import SESSION_KEY, number_spans, slot_spans
+from footfall.schemas import DOUBLE, INSTANT, LOG_RECORD, LONG, SCORE_WEIGHTS, SESSION_GAP_MS, Vocabulary, layout
+from footfall.sources.event_log import EventLog
+from footfall.sources.tables import Periods
+from footfall.sources.warehouse import Warehouse
+from footfall.streaming.live import LiveJob, RevisingJob
+from footfall.streaming.runtime import batch_writer, of_same_query
+from footfall.streaming.timeliness import timely_events
 
 # A record that comes again within this time of its last copy is taken for a retry.
 RETRY_WINDOW_MS = 10 * MINUTE_MS
 
 
-class SessionWindowJob(LiveJob):
-    """An aggregate over Spark's session windows.
+class LiveSessions(RevisingJob):
+    """Scored sessions from the log's timely events, each in the table from its first event on."""
 
-    A run is written out once the watermark has passed its end. Until then it lives in the state store, where it
-    survives restarts and from where :meth:`still_open` reads it.
-    """
-
-    default_every = "30 seconds"
-    schema: StructType
+    schema = layout(user_id=LONG, session_start=LONG, session_end=LONG, total_events=LONG, engagement_score=DOUBLE)
+    keys = ("user_id",)
+    periods = Periods("session_end", HOUR_MS)
 
-    def __init__(self, spark: SparkSession, folder: str, gap_ms: int, log_disorder_ms: int):
+    def __init__(self, spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS):
         super().__init__(spark, folder)
-        self._gap = f"{gap_ms} milliseconds"
-        self._log_disorder_ms = log_disorder_ms
-        self.output = f"{folder}/closed"
+        self._gap_ms = gap_ms
 
     def closed(self) -> DataFrame:
-        """The runs that have been delivered."""
-        return read_parquet(self.spark, self.output, self.schema)
-
-    def still_open(self) -> DataFrame:
-        """The runs that can still grow."""
-        return self._finish(held_state(self.spark, self.checkpoint).drop("session_window"))
-
-    def result(self) -> DataFrame:
-        return self.closed().unionByName(self.still_open())
-
-    @abstractmethod
-    def _aggregate(self, records: DataFrame) -> DataFrame:
-        """The windowed aggregate.
-
-        It may use ``min``, ``max``, ``count`` and ``sum``, whose state is their value, and each only once, because
-        the state store names a column after its function.
-        """
-
-    @abstractmethod
-    def _finish(self, runs: DataFrame) -> DataFrame:
-        """The output rows, from the aggregate's keys and values by position."""
-
-    def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        runs = self._finish(self._aggregate(stream).drop("session_window"))
-        return start_files(runs, self.output, self.checkpoint, every)
-
+        """The sessions that ended more than the inactivity limit before the newest event. Only laggards change them."""
+        sessions = self.result()
+        return sessions.where(F.col("session_end") + self._gap_ms < sessions.agg(F.max("session_end")).scalar())
 
-class LiveSessions(SessionWindowJob):
-    """Scored sessions from the log's timely events, delivered soon after they end."""
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        events = timely_events(decode_events(records, ("user_id", "event_type", "timestamp")))
+        score = F.sum(event_weight(SCORE_WEIGHTS).cast("double")).alias("engagement_score")
+        return slot_spans(events, [F.count("*").alias("total_events"), score], self._gap_ms).drop("slot")
 
-    schema = layout(user_id=LONG, session_start=LONG, session_end=LONG, total_events=LONG, engagement_score=DOUBLE)
-
-    def __init__(
-        self, spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS, log_disorder_ms: int = LOG_DISORDER_MS
-    ):
-        super().__init__(spark, folder, gap_ms, log_disorder_ms)
-
-    def _aggregate(self, records: DataFrame) -> DataFrame:
-        decoded = decode_events(records, ("user_id", "event_type", "timestamp"))
-        events = timely_events(decoded).where(F.col("user_id").isNotNull())
-        score = F.sum(event_weight(SCORE_WEIGHTS).cast("double"))
-        return (
-            with_event_watermark(events, self._log_disorder_ms)
-            .groupBy("user_id", F.session_window("event_time", self._gap))
-            .agg(F.min("timestamp"), F.max("timestamp"), F.count("*"), score)
-        )
+    def _reach_ms(self) -> Column:
+        return F.col("session_start") - self._gap_ms
 
-    def _finish(self, runs: DataFrame) -> DataFrame:
-        return runs.toDF(*self.schema.names)
+    def _merge(self, stored: DataFrame, new: DataFrame, cursor: str) -> DataFrame:
+        combined = {"session_start": F.min, "session_end": F.max, "total_events": F.sum, "engagement_score": F.sum}
+        sessions = number_spans(stored.unionByName(new), self._gap_ms).groupBy(*SESSION_KEY)
+        return sessions.agg(*[combine(name).alias(name) for name, combine in combined.items()])
 
 
-class LiveDedupe(SessionWindowJob):
+class LiveDedupe(RevisingJob):
     """Keeps the first of each run of records with equal key and value, and counts the copies ``dropped`` after it.
 
-    Every copy extends the run, so a publisher that keeps retrying is deduplicated for as long as it does. The output
-    folder has the layout of the log and can be landed in its place.
+    Every copy extends the run, so a publisher that keeps retrying is deduplicated for as long as it does. With
+    ``forward_to``, each run's record is also published to that log when the run is first seen, so that it can be
+    landed in the place of this one. A late copy that joins two runs corrects the table, but cannot recall a record.
     """
 
-    schema = layout(LOG_RECORD, dropped=LONG)
+    schema = layout(LOG_RECORD, dropped=LONG, last_sent_at=INSTANT)
+    keys = ("key", "value")
+    periods = Periods("last_sent_at", HOUR_MS)
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap_ms: int = RETRY_WINDOW_MS, log_disorder_ms: int = LOG_DISORDER_MS
+        self, spark: SparkSession, folder: str, gap_ms: int = RETRY_WINDOW_MS, forward_to: EventLog | None = None
     ):
-        super().__init__(spark, folder, gap_ms, log_disorder_ms)
-
-    def _aggregate(self, records: DataFrame) -> DataFrame:
-        return (
-            records.where(F.length("value") > 0)
-            .withWatermark("sent_at", f"{self._log_disorder_ms + 1} milliseconds")
-            .groupBy("key", "value", F.session_window("sent_at", self._gap))
-            .agg(F.min(F.struct("sent_at", "partition_id", "log_offset")), F.count("*"))
-        )
+        super().__init__(spark, folder)
+        self._gap_ms = gap_ms
+        self._forward_to = forward_to
 
-    def _finish(self, runs: DataFrame) -> DataFrame:
-        kept = runs.toDF("key", "value", "first", "copies").select("first.*", "key", "value", "copies")
-        return kept.withColumn("dropped", F.col("copies") - 1).select(*self.schema.names)
+    def result(self) -> DataFrame:
+        return self._table.read().drop("last_sent_at")
+
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        alone = {"dropped": F.lit(0), "last_sent_at": F.col("sent_at"), "known": F.lit(False)}
+        slot = period_number(F.unix_millis("sent_at"), self._gap_ms)
+        return self._joined(records.where(F.length("value") > 0).withColumns(alone), slot)
+
+    def _reach_ms(self) -> Column:
+        return F.unix_millis("sent_at") - self._gap_ms
+
+    def _merge(self, stored: DataFrame, new: DataFrame, cursor: str) -> DataFrame:
+        in_order = Window.partitionBy(*self.keys).orderBy("sent_at")
+        reached = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        parts = (
+            stored.withColumn("known", F.lit(True))
+            .unionByName(new)
+            .withColumn("pause_us", F.unix_micros("sent_at") - F.unix_micros(reached))
+            .withColumn("run", F.count_if(F.col("pause_us") > self._gap_ms * 1000).over(in_order))
+        )
+        runs = self._joined(parts, F.col("run"))
+        if self._forward_to is not None:
+            unseen = runs.where(~F.col("known")).withColumn("headers", record_headers(["partition_id", "log_offset"]))
+            self._forward_to.publish(unseen, cursor)
+        return runs
+
+    def _joined(self, parts: DataFrame, run: Column) -> DataFrame:
+        """One row for all parts of a run. It is ``known`` if an earlier batch held any of them."""
+        totals = {
+            "first": F.min(F.struct("sent_at", "partition_id", "log_offset")),
+            "dropped": F.sum(F.col("dropped") + 1) - 1,
+            "last_sent_at": F.max("last_sent_at"),
+            "known": F.bool_or("known"),
+        }
+        runs = parts.groupBy(*self.keys, run).agg(*[total.alias(name) for name, total in totals.items()])
+        return runs.select(*self.keys, "first.*", "dropped", "last_sent_at", "known")
 
 
 class LiveSessionTable(LiveJob):
-    """Merges each batch of landed events into the warehouse's session table.
+    """Merges each batch of landed events into the warehouse's session table, which no other job may have written.
 
     The table is the only state, so no event is too late and the order of batches does not matter.
     """
 
     default_every = "5 minutes"
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: Table, gap_ms: int = SESSION_GAP_MS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        warehouse: Warehouse,
+        gap_ms: int = SESSION_GAP_MS,
+        vocabulary: Vocabulary = Vocabulary(),
+    ):
         super().__init__(spark, folder)
         self._warehouse = warehouse
         self._gap_ms = gap_ms
+        self._vocabulary = vocabulary
 
     def result(self) -> DataFrame:
         return self._warehouse.read()
 
-    def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        return start_batches(stream.select("user_id", "event_type", "timestamp"), self._merge, self.checkpoint, every)
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        events = stream.select("user_id", "event_type", "timestamp")
+        yield "warehouse", batch_writer(events, self._merge, self.checkpoint("warehouse"))
 
     def _merge(self, events: DataFrame, cursor: str) -> None:
-        absorb_events(events, self._warehouse, cursor, self._gap_ms)
+        if not of_same_query(self._warehouse.cursor(), cursor) and not self._warehouse.read().isEmpty():
+            raise ValueError("Another job has loaded this session table; the stream would count its events twice")
+        absorb_events(events, self._warehouse, cursor, self._gap_ms, self._vocabulary)

@@ -1,26 +1,26 @@
 """How far an event's own clock is from the time at which it was published.
 
-One client clock that is years ahead would push a watermark past all real events. Jobs with event-time state therefore
-take only *timely* events, and :class:`LateEventWatch` diverts the others for the next batch refresh.
+A client's clock can be wrong by years. The live jobs that group by event time therefore take only *timely* events,
+and :class:`LateEventWatch` diverts the others for the next batch refresh.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.clock import HOUR_MS, MINUTE_MS, period_start
 from footfall.operators.codec import decode_events
+from footfall.operators.skew import count_copies
 from footfall.schemas import EVENT, INSTANT, LONG, TEXT, layout
-from footfall.sources.storage import Staged
+from footfall.sources.files import hourly_file_sink, read_file_sink
 from footfall.streaming.live import LiveJob
-from footfall.streaming.runtime import start_batches
+from footfall.streaming.runtime import counts_writer, held_counts
 
 # An event is timely if its timestamp is at most this far from its record's sent_at, either way.
 CLOCK_TOLERANCE_MS = 10 * MINUTE_MS
 
-# How much older than the newest record of earlier batches a record may be, for instance from a lagging partition.
-LOG_DISORDER_MS = HOUR_MS
-
 ON_TIME, LATE, EARLY, UNTIMED = "on_time", "late", "early", "untimed"
 
 
@@ -40,54 +40,33 @@ def timely_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(timeliness() == ON_TIME)
 
 
-def event_disorder_ms(log_disorder_ms: int) -> int:
-    """How far a timely event can lie behind an earlier one: the log's disorder and both events' clock errors."""
-    return log_disorder_ms + 2 * CLOCK_TOLERANCE_MS
-
-
-def with_event_watermark(timely: DataFrame, log_disorder_ms: int) -> DataFrame:
-    """Add ``event_time``, with a watermark that stays strictly behind every timely event still to come."""
-    delay = f"{event_disorder_ms(log_disorder_ms) + 1} milliseconds"
-    return timely.withColumn("event_time", F.timestamp_millis("timestamp")).withWatermark("event_time", delay)
-
-
 class LateEventWatch(LiveJob):
-    """Counts each hour's log records by timeliness, and copies the late and early ones to ``diverted``.
-
-    Each batch appends its own tallies, so the job keeps no state and is exact whatever the order of records.
-    """
+    """Counts each hour's log records by timeliness, and copies the late and early ones to a side output."""
 
     default_every = "30 seconds"
 
     _DIVERTED = layout(EVENT, partition_id=LONG, log_offset=LONG, sent_at=INSTANT, timeliness=TEXT)
     _TALLY = layout(hour_ms=LONG, timeliness=TEXT, late_user_id=LONG, records=LONG)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.diverted = self._table("diverted", self._DIVERTED)
-        self._tallies = self._table("tallies", self._TALLY)
+    def diverted(self) -> DataFrame:
+        """The late and early events, with their places in the log."""
+        return read_file_sink(self.spark, f"{self.folder}/diverted", self._DIVERTED)
 
     def result(self) -> DataFrame:
         counts = [
             F.sum(F.when(F.col("timeliness") == kind, F.col("records")).otherwise(0)).alias(kind)
             for kind in (ON_TIME, LATE, EARLY, UNTIMED)
         ]
-        late_users = F.count_distinct("late_user_id").alias("late_users")
-        return self._tallies.read().groupBy("hour_ms").agg(*counts, late_users)
-
-    def _start(self, stream: DataFrame, every: str) -> StreamingQuery:
-        classified = decode_events(stream).withColumn("timeliness", timeliness()).select(*self._DIVERTED.names)
-        return start_batches(classified, self._record, self.checkpoint, every)
-
-    def _record(self, batch: DataFrame, cursor: str) -> None:
-        if self._tallies.cursor() == cursor:
-            return
-        kind = F.col("timeliness")
-        hour = period_start(F.unix_millis("sent_at"), HOUR_MS)
-        stray = F.when(kind.isin(LATE, EARLY), F.struct(*batch.columns))
-        with Staged(batch.select(hour.alias("hour_ms"), kind, stray.alias("stray"))) as seen:
-            if self.diverted.cursor() != cursor:
-                self.diverted.append(seen.rows.where(F.col("stray").isNotNull()).select("stray.*"), cursor)
-            late_user = F.when(kind == LATE, F.col("stray.user_id")).alias("late_user_id")
-            tallies = seen.rows.groupBy("hour_ms", kind, late_user).agg(F.count("*").alias("records"))
-            self._tallies.append(tallies, cursor)
+        tallies = held_counts(self.spark, self.checkpoint("tallies"), self._TALLY)
+        return tallies.groupBy("hour_ms").agg(*counts, F.count("late_user_id").alias("late_users"))
+
+    def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
+        strays = decode_events(stream).where(timeliness().isin(LATE, EARLY)).withColumn("timeliness", timeliness())
+        yield "diverted", hourly_file_sink(strays.select(*self._DIVERTED.names), f"{self.folder}/diverted", "sent_at")
+
+        classified = decode_events(stream, ("user_id", "timestamp")).select(
+            period_start(F.unix_millis("sent_at"), HOUR_MS).alias("hour_ms"),
+            timeliness().alias("timeliness"),
+            F.when(timeliness() == LATE, F.col("user_id")).alias("late_user_id"),
+        )
+        yield "tallies", counts_writer(count_copies(classified))

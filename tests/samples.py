@@ -113,7 +113,9 @@ def awkward_tables():
     # Deliberately faulty requests and export lines, made up for the tests.
     payloads = [good, good, event_json("-7", 0), event_json(True, "0", CART, 7.0, "é"), event_json(7.5, "soon", "VIEW")]
     payloads += [event_json(client=5), event_json(2**63), "{}", None, "", "[]", good[:-5]]
-    lists = [[], payloads[:4], payloads[:5], [good, "null"], [good, "7"]]
+    synonyms = [event_json(kind=kind) for kind in ("page_view", "add_to_cart", "purchase", "Purchase")]
+    payloads += [*synonyms, event_json(None, kind="purchase")]
+    lists = [[], payloads[:4], payloads[:5], [good, "null"], [good, "7"], [good, *synonyms[:3]], synonyms]
     envelopes = [f'{{"events": [{", ".join(events)}]}}' for events in lists] + [None, "{}", f'{{"events": {good}}}']
     untidy_lines = ['5,1,VIEW,+2,"a,""b"""', "", "x,1.0,addtocart", "5,1, view,2", "5,1,view,2"]
     files = [

@@ -8,12 +8,15 @@ from footfall.plans.catalog import QUERIES
 from footfall.plans.ingest import REQUESTS_TO_SESSIONS_SQL
 from footfall.plans.live import LIVE_TOP_ITEMS_SQL
 from footfall.plans.reports import TOP_USERS_SQL
-from footfall.sources.dataset import table_path
+from footfall.schemas import INDEX_DOCUMENT, WIDE_VOCABULARY
+from footfall.sources.dataset import read_table, table_path
 from footfall.sources.lake import read_lake, write_lake
+from footfall.sources.search_index import open_index
+from footfall.sources.tables import FolderTable
 from footfall.sources.warehouse import open_warehouse
 from tests.brute_force import session_rows
-from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import event, frame
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.samples import T0, at, event, event_json, frame, read_rows, write_tables
 
 
 def test_arguments_override_the_environment():
@@ -140,3 +143,39 @@ def test_live_jobs_and_queries_by_name(spark, tmp_path, awkward_dir):
     assert main(["query", "NAME=top_users", f"DATA_DIR={awkward_dir}", f"OUTPUT={tmp_path}/users"], {}) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/users"), TOP_USERS_SQL, awkward_dir)
     assert main(["query", "NAME=unheard_of", f"DATA_DIR={awkward_dir}"], {}) == 2
+
+
+def test_a_restored_index_can_be_restored_again_without_change(spark, tmp_path, awkward_dir):
+    documents = read_table(spark, awkward_dir, "index_documents")
+    open_index(spark, f"{tmp_path}/0").fill(documents)
+    stores = {"LAKE": table_path(awkward_dir, "lake_events"), "SET_ASIDE": f"{tmp_path}/aside"}
+    for old, new in ((0, 1), (0, 1), (1, 2)):
+        assert main(["restore-index", f"SEARCH_INDEX={tmp_path}/{old}", f"NEW_INDEX={tmp_path}/{new}"], stores) == 0
+    first, second = (rows_of(open_index(spark, f"{tmp_path}/{number}").read()) for number in (1, 2))
+    assert_rows(first, second)
+    assert len({row[0] for row in first}) == len(read_rows(awkward_dir, "lake_events"))
+    removed = set(rows_of(documents)) - set(first)
+    assert removed
+    assert_rows(FolderTable(spark, stores["SET_ASIDE"], INDEX_DOCUMENT).read(), removed)
+
+
+def test_one_vocabulary_setting_serves_validation_and_scoring(spark, tmp_path):
+    kinds = ["view", "page_view", "purchase", "Purchase"]
+    requests = [(number, at(T0), event_json(kind=kind)) for number, kind in enumerate(kinds)]
+    data_dir = write_tables(tmp_path, single_requests=requests)
+    stores = {name: f"{tmp_path}/{name}" for name in ("EVENT_LOG", "LAKE", "SEARCH_INDEX", "CHECKPOINTS", "WAREHOUSE")}
+    stores |= {"REQUESTS": table_path(data_dir, "single_requests"), "QUARANTINE": f"{tmp_path}/bad"}
+    wide, bulk = f"VOCABULARY={WIDE_VOCABULARY}", table_path(data_dir, "bulk_requests")
+    widen = f"widen-vocabulary {wide} BULK_REQUESTS={bulk} FOLDER={tmp_path}/recovered"
+    both_lakes = f"LAKE={stores['LAKE']},{tmp_path}/recovered/lake"
+    steps = [
+        (["ingest", "land DRAIN=true", "load-sessions"], (1, 1.0)),
+        ([widen, widen], (3, 7.0)),
+        ([f"ingest {wide}", "land DRAIN=true", f"load-sessions {wide} {both_lakes}"], (6, 14.0)),
+        ([f"load-sessions {both_lakes}"], (6, 2.0)),
+    ]
+    for commands, expected in steps:
+        assert [main(command.split(), stores) for command in commands] == [0] * len(commands)
+        sessions = open_warehouse(spark, stores["WAREHOUSE"]).read()
+        assert_rows(sessions.select("total_events", "engagement_score"), [expected])
+    assert main(["load-sessions", "VOCABULARY=view,view,buy"], stores) == 2

@@ -1,5 +1,7 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, MINUTE_MS
 from footfall.jobs import session_load
@@ -44,15 +46,15 @@ def test_later_loads_merge_only_the_new_rows_even_after_a_crash(spark, tmp_path,
     rows, set_aside = awkward_lake(), FolderTable(spark, f"{tmp_path}/aside", LAKE_EVENT)
     session_load.hourly_load(frame(spark, landed_before(rows, 8)), warehouse, set_aside)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="planned failure"):
-        patch.setattr(warehouse, "upsert", crash)
+        patch.setattr(warehouse, "replace_tails", crash)
         session_load.hourly_load(frame(spark, landed_before(rows, 11)), warehouse, set_aside)
+    monkeypatch.setattr(session_load, "build_sessions", crash)
     load, _ = session_load.hourly_load(frame(spark, rows), warehouse, set_aside)
 
     ignored = [row for row in rows if row[0] is None or row[3] is None]
     assert load == LoadReport(len(rows), len(ignored), len(session_rows(rows)))
     assert_rows(warehouse.read(), session_rows(rows))
     assert_rows(set_aside.read(), ignored)
-    assert not warehouse.obsolete_folders()
 
 
 def test_a_changed_past_or_limit_is_rebuilt(spark, warehouse):
@@ -75,7 +77,7 @@ def test_a_table_that_does_not_add_up_fails_the_load(spark, warehouse):
 
 
 def test_the_scan_for_new_rows_can_skip_old_files(spark, awkward_dir):
-    arrived = session_load.Coverage(T0 * 1000, 0, 0, SESSION_GAP_MS).new_rows(read_events(spark, awkward_dir))
+    arrived = session_load.Coverage(T0 * 1000, 0, 0, SESSION_GAP_MS, "").new_rows(read_events(spark, awkward_dir))
     assert "GreaterThan(landed_at" in arrived._jdf.queryExecution().executedPlan().toString()
 
 
@@ -84,16 +86,39 @@ def test_a_load_that_leaves_the_table_empty_fails(spark, warehouse):
         session_load.hourly_load(frame(spark, [event(None, T0)]), warehouse)
 
 
-def test_a_late_event_joins_two_sessions_and_leaves_other_users_alone(spark, warehouse):
-    early = [event(1, T0), event(1, T0 + 50 * MINUTE_MS), event(1, T0 + DAY_MS), event(2, T0)]
-    late = [event(1, T0 + 25 * MINUTE_MS, landed_ms=T0 + 1)]
+def test_a_refresh_needs_neither_old_events_nor_old_days(spark, warehouse):
+    old = [event(user, T0 - 9 * DAY_MS) for user in (1, 2, 3)]
+    early = [*old, event(1, T0), event(1, T0 + 50 * MINUTE_MS), event(1, T0 + DAY_MS), event(2, T0)]
+    late = [event(1, T0 + 25 * MINUTE_MS, landed_ms=T0 + 1), event(3, T0, landed_ms=T0 + 1)]
     session_load.load_sessions(frame(spark, early), warehouse)
-    [file_of_other_user] = warehouse.read().where("user_id = 2").select(F.input_file_name()).first()
+    assert_rows(warehouse.session_counts(), [(1, 4), (2, 2), (3, 1)])
+    old_day = Path(urlsplit(min(warehouse.read().inputFiles())).path)
+    content = old_day.read_bytes()
+
+    # For the time of the refresh, the old day's file is deliberately corrupted and the earlier events are blanked.
+    old_day.write_bytes(bytes(len(content)))
+    refreshed = session_load.refresh_sessions(frame(spark, [event(None, None)] * len(early) + late), warehouse)
+    old_day.write_bytes(content)
 
-    # The earlier events are not passed again, which shows that a refresh does not need them.
-    assert_rows(session_load.refresh_sessions(frame(spark, late), warehouse), [(1,)])
+    assert_rows(refreshed, [(1,), (3,)])
     assert_rows(warehouse.read(), session_rows(early + late))
-    assert file_of_other_user in warehouse.read().inputFiles()
+    assert any(file.endswith(str(old_day)) for file in warehouse.read().inputFiles())
+
+
+@pytest.mark.parametrize("landed_ms", [T0, T0 - 1])
+def test_a_refresh_finds_rows_that_appear_behind_its_cursor(spark, warehouse, landed_ms):
+    rows = [event(1, T0), event(2, T0)]
+    session_load.load_sessions(frame(spark, rows), warehouse)
+    rows += [event(1, T0 - DAY_MS, landed_ms=landed_ms), event(1, T0 + 1, landed_ms=T0 + 1)]
+    for users in ([(1,)], []):
+        assert_rows(session_load.refresh_sessions(frame(spark, rows), warehouse), users)
+        assert_rows(warehouse.read(), session_rows(rows))
+
+
+def test_a_refresh_removes_a_user_who_was_erased_from_the_lake(spark, warehouse):
+    session_load.load_sessions(frame(spark, [event(1, T0), event(2, T0)]), warehouse)
+    session_load.refresh_sessions(frame(spark, [event(2, T0)]), warehouse)
+    assert_rows(warehouse.read(), session_rows([event(2, T0)]))
 
 
 def test_refreshes_equal_a_rebuild_and_can_be_repeated(spark, warehouse):
@@ -103,14 +128,25 @@ def test_refreshes_equal_a_rebuild_and_can_be_repeated(spark, warehouse):
         assert_rows(warehouse.read(), session_rows(landed_before(rows, day)))
 
 
-def test_a_backfill_equals_a_rebuild_and_can_be_repeated(spark, warehouse):
+def test_a_backfill_covers_an_outage_whose_rows_land_after_the_last_load(spark, warehouse):
+    rows = [event(1, T0 - DAY_MS), event(1, T0 + 3 * DAY_MS), event(2, T0 - 1)]
+    session_load.load_sessions(frame(spark, rows), warehouse)
+    rows += [event(user, time, landed_ms=T0 + 1) for user, time in ((1, T0), (3, T0 + DAY_MS - 1), (4, T0 + DAY_MS))]
+    assert_rows(session_load.backfill_sessions(frame(spark, rows), warehouse, "2026-06-01", "2026-06-01"), [(1,), (3,)])
+    assert_rows(warehouse.read(), session_rows(rows))
+
+
+@pytest.mark.parametrize("append", [False, True])
+def test_a_backfill_equals_a_rebuild_and_can_be_repeated(spark, warehouse, append):
     rows, days = awkward_lake(), ("2026-06-01", "2026-06-02")
     lake = frame(spark, rows)
-    session_load.load_sessions(lake.where(~session_load.in_days(*days)), warehouse, append=True)
+    session_load.load_sessions(lake.where(~session_load.in_days(*days)), warehouse, append=append)
     assert warehouse.read().count() < len(session_rows(rows))
     for _ in range(2):
         session_load.backfill_sessions(lake, warehouse, *days)
         assert_rows(warehouse.read(), session_rows(rows))
+    session_load.hourly_load(lake, warehouse)
+    assert_rows(warehouse.read(), session_rows(rows))
 
 
 def test_a_refresh_after_a_backfill_counts_nothing_twice(spark, warehouse):

@@ -3,36 +3,44 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import DAY_MS
+from footfall.jobs import session_load, warehouse_reports
+from footfall.operators import session_reports
 from footfall.operators.codec import encode_events
 from footfall.schemas import LOG_RECORD, LONG, SESSION, TEXT, layout
 from footfall.sources import tables
 from footfall.sources.event_log import FolderLog, KafkaLog, from_kafka_rows, open_log
 from footfall.sources.search_index import open_index
 from footfall.sources.storage import Location, Scratch, Staged, hadoop_uri
-from footfall.sources.tables import FolderTable
+from footfall.sources.tables import FolderTable, Periods, Tails
 from footfall.sources.warehouse import open_warehouse
-from tests.compare import assert_rows
-from tests.samples import T0, at, event, frame
+from tests.brute_force import session_rows
+from tests.compare import assert_rows, rows_of
+from tests.samples import MAX_LONG, MIN_LONG, T0, at, awkward_sessions, event, frame
 
 PAIR = layout(key=TEXT, value=LONG)
 
 
 def session(user, number):
-    return user, f"{user}_{number}", T0, T0 + 1500, 2, 1, 1, 0, 1.5, 4.0
+    return user, f"{user}_{number}", T0 + number * DAY_MS, T0 + number * DAY_MS + 1500, 2, 1, 1, 0, 1.5, 4.0
 
 
-@pytest.fixture(params=["folder", "database"])
-def warehouse(request, spark, tmp_path):
-    """A session table in a folder, and one in Derby, which Spark ships and which runs in this process's memory."""
-    if request.param == "folder":
-        return open_warehouse(spark, str(tmp_path))
+@pytest.fixture
+def database(spark, tmp_path):
+    """A session table in Derby, which Spark ships and which runs in this process's memory."""
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
     return open_warehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", options={"numPartitions": "2"})
 
 
-def test_append_upsert_and_replace(spark, warehouse):
+@pytest.fixture(params=["folder", "database"])
+def warehouse(request, spark, tmp_path):
+    return open_warehouse(spark, str(tmp_path)) if request.param == "folder" else request.getfixturevalue("database")
+
+
+def test_append_and_replace_in_whole_or_in_part(spark, warehouse):
     assert warehouse.read().dtypes == frame(spark, [], SESSION).dtypes
     assert warehouse.read().isEmpty() and warehouse.cursor() == ""
 
@@ -40,14 +48,45 @@ def test_append_upsert_and_replace(spark, warehouse):
     warehouse.append(frame(spark, [session(-3, 1), session(None, 1)], SESSION), "it's 2")
     assert warehouse.read().count() == 5 and warehouse.cursor() == "it's 2"
 
-    warehouse.upsert(frame(spark, [session(1, 7), session(2, 1)], SESSION))
-    assert_rows(warehouse.read(), [session(1, 7), session(2, 1), session(-3, 1), session(-3, 1), session(None, 1)])
+    with Tails(frame(spark, [session(1, 2), session(2, 1)], SESSION), ["user_id"], F.col("session_end")) as tails:
+        assert_rows(warehouse.read_tails(tails), [session(1, 2)])
+        warehouse.replace_tails(tails, frame(spark, [session(1, 7), session(2, 1)], SESSION))
+    untouched = [session(1, 1), session(-3, 1), session(-3, 1), session(None, 1)]
+    assert_rows(warehouse.read(), [session(1, 7), session(2, 1), *untouched])
+    assert_rows(warehouse.session_counts(), [(1, 2), (2, 1), (-3, 2), (None, 1)])
 
     warehouse.replace(warehouse.read().where("user_id = 2"), "last")
     assert_rows(warehouse.read(), [session(2, 1)])
+    assert_rows(warehouse.session_counts(), [(2, 1)])
     assert warehouse.cursor() == "last"
 
 
+def test_a_database_is_refreshed_like_a_folder(spark, database):
+    early = [event(1, T0 - DAY_MS), event(1, T0), event(2, T0)]
+    late = [event(1, T0 + 5, landed_ms=T0 + 1), event(2, T0 + DAY_MS, landed_ms=T0 + 1), event(3, T0)]
+    for rows in (early, early + late):
+        session_load.hourly_load(frame(spark, rows), database)
+        assert_rows(database.read(), session_rows(rows))
+
+
+def test_only_a_reports_own_rows_leave_the_database(spark, database, monkeypatch):
+    sessions = frame(spark, awkward_sessions(), SESSION).distinct()
+    database.replace(sessions)
+    fetched, fetch = [], DataFrameReader.jdbc
+
+    def recording(*arguments, **options):
+        fetched.append(fetch(*arguments, **options))
+        return fetched[-1]
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", recording)
+    for name in ("run_counts", "top_users", "duration_distribution", "conversion_funnel"):
+        pushed, expected = getattr(warehouse_reports, name)(database), getattr(session_reports, name)(sessions)
+        assert pushed.dtypes == expected.dtypes
+        assert_rows(pushed, expected)
+    session_load.check_warehouse(database)
+    assert [len(rows_of(rows)) for rows in fetched] == [1, 10, 4, 1, 1]
+
+
 def test_a_failed_write_changes_nothing(spark, warehouse):
     warehouse.replace(frame(spark, [session(1, 1)], SESSION), "good")
     failing = warehouse.read().withColumn("total_events", F.raise_error("planned failure").cast("long"))
@@ -57,17 +96,30 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
     assert warehouse.cursor() == "good"
 
 
-def test_many_upserts_are_folded_into_one_piece(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
-    monkeypatch.setattr(tables, "MARKERS_PER_FOLDER", 2)
-    table = FolderTable(spark, str(tmp_path), PAIR, key=["key"])
-    table.upsert(frame(spark, [("a", 1), (None, 1), ("", 1)], PAIR))
+def test_a_write_touches_only_its_periods_and_disturbs_no_reader(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), PAIR, Periods("value"))
+    rows = [("old", T0 - 1), ("new", T0), *[("broken clock", time) for time in (None, MIN_LONG, 5, 10**16, MAX_LONG)]]
+    table.replace(frame(spark, rows, PAIR))
     earlier = table.read()
-    for value in (2, 3, 4):
-        table.upsert(frame(spark, [(None, value)], PAIR), cursor=str(value))
-    assert_rows(table.read(), [("a", 1), ("", 1), (None, 4)])
-    assert_rows(earlier, [("a", 1), ("", 1), (None, 1)])
-    assert table.cursor() == "4" and len(table.obsolete_folders()) == 3
+    table.append(frame(spark, [("newer", T0 + 1)], PAIR))
+    assert_rows(table.read(), [*rows, ("newer", T0 + 1)])
+    assert len(earlier.inputFiles()) == 4 and len(set(table.read().inputFiles()) - set(earlier.inputFiles())) == 1
+    assert not table.obsolete_folders()
+
+    table.replace(frame(spark, [], PAIR))
+    assert table.read().isEmpty() and len(table.obsolete_folders()) == 2
+    assert_rows(earlier, rows)
+
+
+def test_a_running_job_removes_only_its_own_replaced_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    FolderTable(spark, str(tmp_path), PAIR).replace(frame(spark, [("earlier run", 0)], PAIR))
+    [of_earlier_run] = tmp_path.glob("write-*")
+    table = FolderTable(spark, str(tmp_path), PAIR)
+    for value in range(4):
+        table.replace(frame(spark, [("this run", value)], PAIR))
+    assert_rows(table.read(), [("this run", 3)])
+    assert len(list(tmp_path.glob("write-*"))) == 2 and table.obsolete_folders() == [str(of_earlier_run)]
 
 
 def test_staged_rows_live_in_the_shared_folder_until_discarded(spark):

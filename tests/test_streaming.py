@@ -1,6 +1,7 @@
 """Streams fed in pieces, stopped after each, and made to repeat a batch, must give the answer of one batch query."""
 
 import os
+import random
 import time
 from pathlib import Path
 
@@ -8,26 +9,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.functions.clock import WEEK_MS, utc
+from footfall.functions.clock import MINUTE_MS, utc
+from footfall.jobs.session_load import load_sessions
+from footfall.operators.codec import header
 from footfall.plans import ingest as ingest_plans
 from footfall.plans import live
-from footfall.schemas import CART, EVENT_FIELDS, LAKE_EVENT, LOG_RECORD, SINGLE_REQUEST
+from footfall.schemas import BULK_REQUEST, CART, EVENT_FIELDS, LAKE_EVENT, LOG_RECORD, PURCHASE, SINGLE_REQUEST, VIEW
 from footfall.sources.dataset import table_path
 from footfall.sources.event_log import FolderLog
 from footfall.sources.files import stream_parquet
 from footfall.sources.lake import read_lake, stream_lake, write_lake
 from footfall.sources.search_index import open_index
-from footfall.sources.tables import FolderTable
 from footfall.sources.warehouse import open_warehouse
 from footfall.streaming import landing, panels
 from footfall.streaming.carts import LiveCartOutcomes
-from footfall.streaming.ingest import LiveIngest
-from footfall.streaming.runtime import STREAM_SETTINGS, RecordsTooLate, supervise
+from footfall.streaming.ingest import LiveBulkIngest, LiveIngest
+from footfall.streaming.runtime import STREAM_SETTINGS, supervise
 from footfall.streaming.sessions import LiveDedupe, LiveSessions, LiveSessionTable
 from footfall.streaming.timeliness import LateEventWatch
 from tests.brute_force import session_rows
-from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.samples import arrow_table, awkward_lake, awkward_log, event, frame, read_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.samples import T0, arrow_table, at, awkward_lake, awkward_log, event, event_json, frame, read_rows
 
 
 class Feed:
@@ -49,12 +51,12 @@ class Feed:
             yield piece
 
 
-def forget_last_commit(checkpoint):
-    """Leave a checkpoint as a crash would between writing a batch's output and recording that it is done."""
-    commits = Path(checkpoint, "commits")
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+def forget_last_commits(checkpoints):
+    """Leave each checkpoint as a crash would between writing a batch's output and recording that it is done."""
+    for checkpoint in Path(checkpoints).iterdir():
+        last = max(int(file.name) for file in (checkpoint / "commits").iterdir() if file.name.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            (checkpoint / "commits" / name).unlink(missing_ok=True)
 
 
 def test_landing_resumes_with_nothing_lost_or_repeated(spark, tmp_path, awkward_dir):
@@ -67,8 +69,7 @@ def test_landing_resumes_with_nothing_lost_or_repeated(spark, tmp_path, awkward_
     for _ in feed.in_pieces(awkward_log(), 2):
         files = run()
     assert run() == files
-    for sink in ("lake", "index"):
-        forget_last_commit(f"{tmp_path}/state/{sink}")
+    forget_last_commits(f"{tmp_path}/state")
     assert run() == files
 
     expected = run_sql(ingest_plans.INDEX_EVENT_STREAM_SQL, awkward_dir)[1]
@@ -98,22 +99,41 @@ def test_landing_can_start_at_a_time(spark, tmp_path, awkward_dir):
     assert_rows(index.read().select("doc_id"), later)
 
 
-def test_an_empty_batch_does_not_touch_the_index(spark, tmp_path):
+def test_an_empty_batch_writes_no_file_to_the_index(spark, tmp_path):
     feed = Feed(tmp_path / "log")
     feed.add([])
     index = open_index(spark, f"{tmp_path}/index")
     landing.land_events(FolderLog(spark, feed.folder).stream(), f"{tmp_path}/state", index=index, drain=True)
-    assert not (tmp_path / "index").exists()
+    assert index.read().isEmpty() and not list(tmp_path.glob("index/**/*.parquet"))
+
+
+def test_opening_the_index_takes_no_more_calls_after_many_batches(spark, tmp_path, monkeypatch):
+    feed, index = Feed(tmp_path / "log"), open_index(spark, f"{tmp_path}/index")
+    client = spark.sparkContext._gateway._gateway_client
+    records, send, calls = FolderLog(spark, feed.folder, {"maxFilesPerTrigger": "1"}).stream(), client.send_command, []
+
+    def counting(command, *arguments, **options):
+        calls[-1] += command.startswith("c")
+        return send(command, *arguments, **options)
+
+    for batches in (awkward_log()[:1], awkward_log()[1:25]):
+        for record in batches:
+            feed.add([record])
+        landing.land_events(records, f"{tmp_path}/state", index=index, drain=True)
+        calls.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", counting)
+            documents = index.read()
+    assert documents.count() == 25 and 0 < calls[1] <= calls[0]
 
 
 def test_the_job_ends_when_either_sink_stops(spark, tmp_path):
     feed, index = Feed(tmp_path / "log"), open_index(spark, f"{tmp_path}/index")
     records = FolderLog(spark, feed.folder).stream()
     feed.add(awkward_log()[:5])
-    to_lake = landing.start_lake_sink(records, f"{tmp_path}/lake", f"{tmp_path}/a")
-    to_index = landing.start_index_sink(records, index, f"{tmp_path}/b", every="100 milliseconds")
+    to_lake, to_index = landing.start_landing(records, f"{tmp_path}/state", f"{tmp_path}/lake", index)
     deadline = time.monotonic() + 120
-    while not (index.cursor() and to_lake.lastProgress) and time.monotonic() < deadline:
+    while not (to_index.lastProgress and to_lake.lastProgress) and time.monotonic() < deadline:
         time.sleep(0.1)
     assert index.read().count() == 5
     to_index.stop()
@@ -127,7 +147,7 @@ def test_a_failing_sink_fails_the_job(spark, tmp_path, monkeypatch):
 
     feed, index = Feed(tmp_path / "log"), open_index(spark, f"{tmp_path}/index")
     feed.add(awkward_log()[:5])
-    monkeypatch.setattr(index, "append", refuse)
+    monkeypatch.setattr(index, "writer", lambda documents: documents.writeStream.foreachBatch(refuse))
     with pytest.raises(StreamingQueryException, match="planned failure"):
         landing.land_events(FolderLog(spark, feed.folder).stream(), f"{tmp_path}/state", f"{tmp_path}/lake", index)
     assert not spark.streams.active
@@ -155,75 +175,120 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, awkward_dir
     for piece in feed.in_pieces(awkward_log()):
         job = follower(spark, f"{tmp_path}/job")
         if piece == 2:
-            forget_last_commit(job.checkpoint)
+            forget_last_commits(f"{job.folder}/checkpoints")
         result = job.drain(FolderLog(spark, feed.folder).stream())
     assert_matches_sql(result.drop("key", "value"), LOG_FOLLOWERS[follower], awkward_dir)
 
-    if follower in (LiveSessions, LiveDedupe):
-        assert job.closed().count() > job.still_open().count() > 0
-    if follower is LiveCartOutcomes:
-        assert job.settled.read().count() > result.count() / 2
+    if follower is LiveSessions:
+        assert result.count() > job.closed().count() > result.count() / 2
     if follower is LateEventWatch:
-        assert job.diverted.read().count() == sum(row.late + row.early for row in result.collect())
-
-
-def lagging_log(spark, tmp_path):
-    """A stream whose first batch is the later half of the log, as when one partition lags far behind."""
-    feed, records = Feed(tmp_path / "log"), awkward_log()
-    for modified, half in enumerate([records[250:], records[:250]], start=1):
-        feed.add(half)
-        os.utime(f"{feed.folder}/{feed.files}.parquet", (modified, modified))
-    return FolderLog(spark, feed.folder, {"maxFilesPerTrigger": "1"}).stream()
+        assert job.diverted().count() == sum(row.late + row.early for row in result.collect())
+    if issubclass(follower, panels.CountPanel):
+        assert os.listdir(job.folder) == ["checkpoints"]
 
 
+@pytest.mark.parametrize("disorder", ["reversed", "shuffled"])
 @pytest.mark.parametrize("follower", [LiveSessions, LiveDedupe, LiveCartOutcomes, panels.TrendingItemsPanel])
-def test_a_wide_enough_allowance_absorbs_any_disorder(spark, tmp_path, awkward_dir, follower):
-    result = follower(spark, f"{tmp_path}/job", log_disorder_ms=WEEK_MS).drain(lagging_log(spark, tmp_path))
+def test_the_order_of_batches_does_not_matter(spark, tmp_path, awkward_dir, follower, disorder):
+    feed, records = Feed(tmp_path / "log"), awkward_log()[::-1]
+    if disorder == "shuffled":
+        random.Random(4).shuffle(records)
+    for _ in feed.in_pieces(records):
+        result = follower(spark, f"{tmp_path}/job").drain(FolderLog(spark, feed.folder).stream())
     assert_matches_sql(result.drop("key", "value"), LOG_FOLLOWERS[follower], awkward_dir)
 
 
-def test_records_behind_the_watermark_fail_the_job(spark, tmp_path):
-    feed, job, records = Feed(tmp_path / "log"), LiveSessions(spark, f"{tmp_path}/job"), awkward_log()
-    feed.add(records[250:])
-    job.drain(FolderLog(spark, feed.folder).stream())
-    feed.add(records[:250])
-    with pytest.raises(RecordsTooLate):
-        job.drain(FolderLog(spark, feed.folder).stream())
+def minute(number):
+    return T0 + number * MINUTE_MS
+
+
+# For each job: the batches as (minute, user, type), in which the last lags far behind the first, and the result.
+LAGGING_BATCHES = {
+    LiveCartOutcomes: (
+        [[(0, 1, CART), (180, 2, CART)], [(30, 1, PURCHASE)], [(0, 1, CART)]],
+        [(1, 10, minute(0), minute(30), "bought"), (2, 10, minute(180), None, "abandoned")],
+    ),
+    LiveSessions: (
+        [[(0, 1, VIEW), (60, 1, VIEW), (215, 2, VIEW)], [(30, 1, CART)]],
+        [(1, minute(0), minute(60), 3, 5.0), (2, minute(215), minute(215), 1, 1.0)],
+    ),
+    LiveDedupe: (
+        [[(0, 1, None), (20, 1, None), (172, 2, None)], [(10, 1, None)]],
+        [(0, 0, at(minute(0)), 2), (0, 2, at(minute(172)), 0)],
+    ),
+    panels.TrendingItemsPanel: (
+        [[(0, 1, VIEW), (120, 1, VIEW)], [(1, 1, VIEW)]],
+        [(minute(last - before), 1, 10, views) for last, views in ((0, 2), (120, 1)) for before in (0, 15, 30, 45)],
+    ),
+}
 
 
-def test_carts_report_disorder_beyond_their_allowance(spark, tmp_path, caplog):
-    LiveCartOutcomes(spark, f"{tmp_path}/job").drain(lagging_log(spark, tmp_path))
-    assert "more out of order than allowed" in caplog.text
+@pytest.mark.parametrize("follower", LAGGING_BATCHES)
+def test_a_lagging_record_corrects_what_was_delivered(spark, tmp_path, follower):
+    feed, (batches, expected) = Feed(tmp_path / "log"), LAGGING_BATCHES[follower]
+    for partition, batch in enumerate(batches):
+        values = [(time, event_json(user, kind and minute(time), kind).encode()) for time, user, kind in batch]
+        feed.add([(partition, offset, at(minute(time)), None, value) for offset, (time, value) in enumerate(values)])
+        result = follower(spark, f"{tmp_path}/job").drain(FolderLog(spark, feed.folder).stream())
+        assert not result.isEmpty()
+    assert_rows(result.drop("key", "value"), expected)
 
 
-def test_a_crash_between_two_outputs_leaves_each_request_in_exactly_one(spark, tmp_path, awkward_dir, monkeypatch):
+def ingest_with_a_crash_and_a_replay(spark, tmp_path, monkeypatch, intake, rows, schema):
     def crash(*arguments):
         raise OSError("planned failure")
 
-    feed, log = Feed(tmp_path / "requests", SINGLE_REQUEST), FolderLog(spark, f"{tmp_path}/log")
-    requests = stream_parquet(spark, feed.folder, SINGLE_REQUEST)
-    for piece in feed.in_pieces(read_rows(awkward_dir, "single_requests")):
-        job = LiveIngest(spark, f"{tmp_path}/job", log)
+    feed, log = Feed(tmp_path / "requests", schema), FolderLog(spark, f"{tmp_path}/log")
+    requests = stream_parquet(spark, feed.folder, schema)
+    for piece in feed.in_pieces(rows):
+        job = intake(spark, f"{tmp_path}/job", log)
         if piece == 0:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned failure"):
-                patch.setattr(FolderTable, "append", crash)
+                patch.setattr(log, "publish", crash)
                 job.drain(requests)
         if piece == 2:
-            forget_last_commit(job.checkpoint)
-        result = job.drain(requests)
+            forget_last_commits(f"{job.folder}/checkpoints")
+        job.drain(requests)
+    return job, log
+
 
-    assert_matches_sql(result, live.LIVE_INGEST_SQL, awkward_dir)
-    rejected = job.quarantine.read().select("request_id", "errors", "payload")
+def test_a_crash_leaves_each_request_in_exactly_one_output(spark, tmp_path, awkward_dir, monkeypatch):
+    rows = read_rows(awkward_dir, "single_requests")
+    job, log = ingest_with_a_crash_and_a_replay(spark, tmp_path, monkeypatch, LiveIngest, rows, SINGLE_REQUEST)
+    assert_matches_sql(job.result(), live.LIVE_INGEST_SQL, awkward_dir)
+    rejected = job.quarantine().select("request_id", "errors", "payload")
     assert_matches_sql(rejected, ingest_plans.REJECTED_EVENTS_SQL, awkward_dir)
     assert log.read().count() == len(run_sql(ingest_plans.INGEST_SINGLE_EVENTS_SQL, awkward_dir)[1])
 
 
+def test_a_crash_leaves_each_envelope_in_exactly_one_output_and_in_order(spark, tmp_path, awkward_dir, monkeypatch):
+    rows = read_rows(awkward_dir, "bulk_requests")
+    job, log = ingest_with_a_crash_and_a_replay(spark, tmp_path, monkeypatch, LiveBulkIngest, rows, BULK_REQUEST)
+    receipts = run_sql(ingest_plans.BULK_RECEIPTS_SQL, awkward_dir)[1]
+    assert_rows(job.result().select("envelope_id", "accepted"), [(number, size) for number, _, size in receipts])
+    rejected = [rows[number] for number, status, _ in receipts if status == "rejected"]
+    assert_rows(job.quarantine().where("errors != ''").drop("errors"), rejected)
+
+    published = rows_of(log.read().orderBy("log_offset").select(header("envelope_id"), header("position")))
+    for number, _, size in receipts:
+        assert [int(position) for envelope, position in published if envelope == str(number)] == list(range(size))
+
+
+def test_the_live_session_table_refuses_a_table_that_is_already_loaded(spark, tmp_path):
+    rows, warehouse = [event(1, 0), event(1, 5)], open_warehouse(spark, f"{tmp_path}/warehouse")
+    write_lake(frame(spark, rows), f"{tmp_path}/lake")
+    load_sessions(frame(spark, rows), warehouse)
+    with pytest.raises(StreamingQueryException, match="Another job has loaded"):
+        LiveSessionTable(spark, f"{tmp_path}/job", warehouse).drain(stream_lake(spark, f"{tmp_path}/lake"))
+    assert_rows(warehouse.read(), session_rows(rows))
+
+
 def test_the_live_session_table_equals_a_rebuild_after_every_batch(spark, tmp_path):
     rows, feed = awkward_lake(), Feed(tmp_path / "lake", LAKE_EVENT)
     for piece in feed.in_pieces(rows):
         job = LiveSessionTable(spark, f"{tmp_path}/job", open_warehouse(spark, f"{tmp_path}/warehouse"))
         if piece == 2:
-            forget_last_commit(job.checkpoint)
+            forget_last_commits(f"{job.folder}/checkpoints")
         arrived = rows[: (piece + 1) * -(-len(rows) // 3)]
         assert_rows(job.drain(stream_lake(spark, feed.folder)), session_rows(arrived))
 
@@ -232,7 +297,7 @@ def test_the_live_session_table_can_start_on_an_empty_lake(spark, tmp_path):
     rows, lake = [event(1, 0, client="a"), event(1, 5, CART)], tmp_path / "lake"
     lake.mkdir()
     job = LiveSessionTable(spark, f"{tmp_path}/job", open_warehouse(spark, f"{tmp_path}/warehouse"))
-    query = job.start(stream_lake(spark, str(lake)), every="200 milliseconds")
+    [query] = job.start(stream_lake(spark, str(lake)), every="200 milliseconds")
     try:
         query.processAllAvailable()
         write_lake(frame(spark, rows), str(lake), append=True)
@@ -244,8 +309,10 @@ def test_the_live_session_table_can_start_on_an_empty_lake(spark, tmp_path):
     assert_rows(job.result(), session_rows(rows))
 
 
-def test_the_deduplicated_log_can_be_landed(spark, tmp_path, awkward_dir):
-    job = LiveDedupe(spark, f"{tmp_path}/job")
-    job.drain(FolderLog(spark, table_path(awkward_dir, "topic_records")).stream())
-    landing.land_events(FolderLog(spark, job.output).stream(), f"{tmp_path}/state", f"{tmp_path}/lake", drain=True)
-    assert read_lake(spark, f"{tmp_path}/lake").count() == job.closed().count() > 0
+def test_the_deduplicated_log_can_be_landed(spark, tmp_path):
+    feed, kept = Feed(tmp_path / "log"), FolderLog(spark, f"{tmp_path}/kept")
+    for _ in feed.in_pieces(awkward_log(), 2):
+        result = LiveDedupe(spark, f"{tmp_path}/job", forward_to=kept).drain(FolderLog(spark, feed.folder).stream())
+    assert_rows(kept.read().select("key", "value"), result.select("key", "value"))
+    landing.land_events(kept.stream(), f"{tmp_path}/state", f"{tmp_path}/lake", drain=True)
+    assert read_lake(spark, f"{tmp_path}/lake").count() == result.count() > 0

@@ -17,13 +17,14 @@ NEED_SESSIONS = ("verify_load", "requests_to_sessions")
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_root, name):
+@pytest.mark.parametrize("name", QUERIES)
+def test_sample_tables(spark, data_root, plans, name):
     data_dir = f"{data_root}/sf0.001"
     result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, SQL[name], data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    if SQL[name]:
+        assert_matches_sql(result, SQL[name], data_dir)
+    plans.add(result)
+    assert not plans.naming(*UNSCALABLE_OPERATORS)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

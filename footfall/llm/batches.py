@@ -5,7 +5,6 @@ import zipfile
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +18,20 @@ from footfall.sources.storage import Location, Scratch
 # The golden ratio's first 64 fractional bits: a multiplier that spreads its input over the high bits.
 _SPREADER = 0x9E3779B97F4A7C15
 
-_supplied_contexts = WeakSet()
+_PACKAGE_ARCHIVE = "footfall-tasks.zip"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let this application's Python tasks import the library even where it is not installed."""
-    if spark.sparkContext in _supplied_contexts:
+    if any(file.endswith(_PACKAGE_ARCHIVE) for file in spark.sparkContext.listFiles):
         return
     package, content = Path(footfall.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    target = Location(spark, Scratch(spark, "code") / "footfall-tasks.zip")
+    target = Location(spark, Scratch(spark, "code") / _PACKAGE_ARCHIVE)
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.qualified_uri)
-    _supplied_contexts.add(spark.sparkContext)
 
 
 def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:

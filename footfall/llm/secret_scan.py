@@ -5,7 +5,6 @@ the one before it: one in random strings, one in ordinary identifiers. A long to
 explains it much better than the second.
 """
 
-import json
 import math
 import string
 from collections import Counter
@@ -14,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import constant_array, record
 from footfall.llm.documents import training_sample, whole_text
 from footfall.llm.expressions import let, places, running_totals
 
@@ -60,8 +60,7 @@ class MarkovModels(NamedTuple):
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """How much likelier a string is as a random one, in nats. Characters outside the alphabet add nothing."""
-        # Spark folds this into one constant. An array of thousands of literals would slow down all planning.
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        table = constant_array(self.log_ratios, "double")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda ratio, transition: ratio + table[transition])
 
 
@@ -137,13 +136,13 @@ def _identifier_styles(words: Column, number: Column) -> list[Column]:
 
 
 def find_secrets(docs: DataFrame, models: MarkovModels, min_ratio: float = 8.0) -> DataFrame:
-    """Add ``secrets``, an array of ``kind``, ``start``, ``end`` and the models' log-likelihood ``ratio``.
+    """Add ``secrets``, an array of ``kind``, ``start``, ``end``, ``value_start`` and the log-likelihood ``ratio``.
 
     Places count code points from 0, and ends are exclusive. Each kind's matches are leftmost and do not overlap, but
-    kinds may overlap each other. Matches of ``KNOWN_SHAPES`` are always reported; for an assignment the span is its
-    value. Any token of 16 characters or more is reported as ``random`` if its ratio reaches ``min_ratio``. Spans are
-    ordered by start, then by kind in that order. A null or empty text has none. Each row is scanned by itself, without
-    a shuffle, so ids and repeated rows make no difference.
+    kinds may overlap each other. Matches of ``KNOWN_SHAPES`` are always reported. An assignment's span includes its
+    name, and the secret itself begins at ``value_start``. Any token of 16 characters or more is reported as ``random``
+    if its ratio reaches ``min_ratio``. Spans are ordered by start, then by kind in that order. A null or empty text has
+    none. Each row is scanned by itself, without a shuffle, so ids and repeated rows make no difference.
     """
 
     def scan(text: Column) -> Column:
@@ -152,7 +151,7 @@ def find_secrets(docs: DataFrame, models: MarkovModels, min_ratio: float = 8.0)
 
     def rated(span: Column) -> Column:
         ratio = models.log_likelihood_ratio(span["secret"]).alias("ratio")
-        return F.struct(*[span[field].alias(field) for field in ("kind", "start", "end")], ratio)
+        return F.struct(*[span[field].alias(field) for field in ("kind", "start", "end", "value_start")], ratio)
 
     def reported(span: Column) -> Column:
         return (span["kind"] != RANDOM_TOKEN.kind) | (span["ratio"] >= min_ratio)
@@ -164,14 +163,24 @@ def _spans(text: Column, shape: Shape, rank: int) -> Column:
     """Spark's patterns give no places, so these are added up from the lengths of the matches and the gaps between."""
     pattern = F.lit(shape.pattern)
 
-    def span(secret: Column, end: Column) -> Column:
-        start, kind = (end - F.length(secret)).alias("start"), F.lit(shape.kind).alias("kind")
-        return F.struct(start, F.lit(rank).alias("rank"), kind, end.alias("end"), secret.alias("secret"))
+    def span(match: Column, end: Column) -> Column:
+        return record(
+            start=end - F.length(match["whole"]),
+            rank=rank,
+            kind=shape.kind,
+            end=end,
+            value_start=end - F.length(match["secret"]),
+            secret=match["secret"],
+        )
+
+    def placed(matches: Column) -> Column:
+        steps = F.transform(matches, lambda match: F.length(match["gap"]) + F.length(match["whole"]))
+        return F.zip_with(matches, running_totals(steps), span)
 
     def located(secrets: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(secrets))
-        steps = F.zip_with(gaps, F.regexp_extract_all(text, pattern, 0), lambda gap, hit: F.length(gap) + F.length(hit))
-        spans = F.zip_with(secrets, running_totals(steps), span)
+        matches = F.arrays_zip(gaps, F.regexp_extract_all(text, pattern, 0), secrets)
+        spans = let(matches.cast("array<struct<gap: string, whole: string, secret: string>>"), placed)
         long_enough = F.filter(spans, lambda found: F.length(found["secret"]) >= shape.min_length)
         return F.when(F.size(secrets) > 0, long_enough).otherwise(F.array())
 

@@ -16,7 +16,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 
 def brute_force(text):
     text = text or ""
-    found = [("assign", *hit.span(2)) for hit in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(hit[2]) >= 6]
+    found = [("assign", *hit.span()) for hit in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(hit[2]) >= 6]
     found += [("access", *hit.span()) for hit in re.finditer("AKIA[A-Z0-9]+", text) if len(hit[0]) >= 20]
     found += [("hex", *hit.span()) for hit in re.finditer("[0-9a-f]+", text) if len(hit[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -69,4 +69,4 @@ def test_an_empty_table_trains_models_that_leave_only_the_known_shapes(spark):
     untrained = train_markov_models(labelled_samples(documents(spark, [])))
     assert find_secrets(documents(spark, []), untrained).isEmpty()
     [row] = find_secrets(documents(spark, [(1, "token=q8ZxV2mK7pLw4RtY9b")]), untrained).collect()
-    assert [tuple(span) for span in row.secrets] == [("assign", 6, 24, 0.0)]
+    assert [tuple(span) for span in row.secrets] == [("assign", 0, 24, 6, 0.0)]

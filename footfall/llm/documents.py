@@ -47,6 +47,11 @@ def store(rows: DataFrame, **measures: Column) -> Staged:
         settings.set(_FREE_SHUFFLE_FILES, previous)
 
 
+def shuffled(per_document: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus, so that it is broadcast at no size."""
+    return per_document.hint("shuffle_hash")
+
+
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each of the distinct ``keys``.
 
@@ -54,7 +59,7 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     firsts = top_per_group(rows, ["key"], [F.to_json(F.col("row").dropFields("text"))], 1)
-    return firsts.join(keys.select("key"), "key").select("row.*")
+    return firsts.join(shuffled(keys.select("key")), "key").select("row.*")
 
 
 def training_sample(docs: DataFrame, label: Column, max_documents: int, max_bytes: int) -> DataFrame:

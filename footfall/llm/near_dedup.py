@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import offsets_of, owners_of, portions, ship_package
-from footfall.llm.documents import document_key, keep_documents, store, whole_text
+from footfall.llm.documents import document_key, keep_documents, shuffled, store, whole_text
 from footfall.llm.expressions import places
 from footfall.llm.minhash import Similarity, reaches, skip_merge
 from footfall.operators.graphs import connected_components
@@ -70,7 +70,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     with nodes, store(_shared_coordinates(nodes.rows, similarity)) as shared:
-        with store(_with_sets(nodes.rows.join(shared.rows, "node"), texts, similarity)) as suspects:
+        with store(_with_sets(nodes.rows.join(shuffled(shared.rows), "node"), texts, similarity)) as suspects:
             labels = _components(suspects.rows, similarity, block_nodes)
         labelled = _labelled(nodes.rows.select("node", "content", "key"), labels)
         keepers = lookup(labelled, labelled.groupBy("label").agg(first_key.alias("keeper")), ["label"])
@@ -106,7 +106,8 @@ def _shared_coordinates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = nodes.select("node", F.posexplode("signature").alias(*_LIST))
     lists = postings.groupBy(*_LIST).count().where(F.col("count") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "coordinate")))["coordinate"].alias("shared")
-    shared = lookup(postings, lists, _LIST).groupBy("node").agg(rarest_first, F.sum("count").alias("company"))
+    company = F.sum("count").alias("company")
+    shared = lookup(postings, shuffled(lists), _LIST).groupBy("node").agg(rarest_first, company)
     return shared.where(F.size("shared") >= similarity.min_collisions)
 
 
@@ -118,7 +119,7 @@ def _with_sets(suspects: DataFrame, texts: DataFrame, similarity: Similarity) ->
         sets = (members for part in portions(texts, _PORTION_BYTES) for members in similarity.shingle_sets(texts[part]))
         return pa.array([members.tobytes() for members in sets], pa.binary())
 
-    needed = lookup(texts, suspects.select("key", "node"), ["key"]).groupBy("node").agg(F.first("text").alias("text"))
+    needed = lookup(texts, shuffled(suspects.select("key", "node")), ["key"]).drop("key").dropDuplicates(["node"])
     return suspects.drop("key", "content").join(needed, "node").withColumn("shingles", shingles("text")).drop("text")
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import store
+from footfall.llm.documents import shuffled, store
 from footfall.llm.expressions import places
 from footfall.llm.tokens import token_pieces
 from footfall.operators.skew import spread
@@ -50,7 +50,7 @@ def pack_documents(
     shards = max(1, round((pieces.measures["partial"] or 0) / search.shard_pieces))
     placements = store(_placements(pieces.rows.where(partial), shards, capacity, search)).rows
     full = pieces.rows.where(~partial).withColumns({"sequence_id": F.col("number"), "offset": F.lit(0).cast("long")})
-    return full.unionByName(pieces.rows.where(partial).join(placements, "number")).drop("number")
+    return full.unionByName(pieces.rows.where(partial).join(shuffled(placements), "number")).drop("number")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

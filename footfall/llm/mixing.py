@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.documents import WORD, document_key, store, whole_text
 from footfall.llm.expressions import places
-from footfall.operators.skew import lookup, with_running
+from footfall.operators.skew import lookup, with_places, with_running
 
 # By default, a document of this size is halfway between the least and the most preferred.
 FRAGMENT_SIZE = 50
@@ -73,9 +73,7 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """Deal the weights of ``cycle``, again and again, to the sources in order of their code points, null last."""
-    sources = docs.select(F.isnull("source").alias("unnamed"), "source").distinct()
-    ranged = store(sources.repartitionByRange("unnamed", "source").withColumn("range", F.spark_partition_id())).rows
-    numbered = with_running(ranged, [], F.col("range"), ["unnamed", "source"], {"place": (F.sum, F.lit(1))}, True)
+    numbered = with_places(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
     return numbered.select("source", F.lit(list(cycle))[(F.col("place") - 1) % len(cycle)].alias("weight"))
 
 

@@ -3,8 +3,12 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read back as the next
 stage's documents, so no stage is ever computed twice. All but the last return the columns that they were given, and an
 empty table passes through all of them.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,10 @@ from footfall.llm.exact_dedup import drop_exact_duplicates
 from footfall.llm.language_id import identify_languages, train_language_model
 from footfall.llm.mixing import Mix, cyclic_weights
 from footfall.llm.near_dedup import drop_near_duplicates
-from footfall.llm.packing import pack_documents
+from footfall.llm.packing import assemble_sequences, pack_documents
 from footfall.llm.queries import SOURCE_WEIGHTS, read_documents, tokenizer_file, training_rows, with_checksums
+from footfall.session import build_session
+from footfall.sources.storage import hadoop_uri
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session("footfall corpus"), arguments.data_dir)
+    assemble_sequences(pieces).write.parquet(hadoop_uri(arguments.output))
+
+
+if __name__ == "__main__":
+    main()

@@ -95,13 +95,13 @@ def load_sessions(
         set_aside.replace(observed.where(~has_user_and_time()))
         seen = observation.get
 
-    sessions, written = counted(build_sessions(lake, gap_ms, vocabulary=vocabulary))
+    sessions = build_sessions(lake, gap_ms, vocabulary=vocabulary)
     if append:
-        warehouse.append(sessions)
+        written = warehouse.append(sessions)
     else:
         covered = Coverage(**seen, gap_ms=gap_ms, vocabulary=str(vocabulary))
-        warehouse.replace(sessions, "" if covered.newest_us is None else covered.as_cursor())
-    report = LoadReport(seen["rows"], seen["ignored"], written.get["rows"])
+        written = warehouse.replace(sessions, "" if covered.newest_us is None else covered.as_cursor())
+    report = LoadReport(seen["rows"], seen["ignored"], written)
     logger.info("%s", report)
     return report
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from footfall.functions.clock import HOUR_MS, period_start
+from footfall.functions.clock import utc_date
 from footfall.functions.frames import no_rows
 from footfall.sources.storage import Location, hadoop_uri
 
@@ -26,10 +26,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     return spark.readStream.schema(schema).options(**options).parquet(source)
 
 
-def hourly_file_sink(stream: DataFrame, path: str, instant: str) -> DataStreamWriter:
-    """A writer that appends a stream to Parquet files exactly once, in a folder per hour of the column ``instant``."""
-    hourly = stream.withColumn("hour_ms", period_start(F.unix_millis(instant), HOUR_MS))
-    return hourly.writeStream.format("parquet").partitionBy("hour_ms").option("path", hadoop_uri(path))
+def daily_file_sink(stream: DataFrame, path: str, instant: str) -> DataStreamWriter:
+    """A writer that appends a stream to Parquet files exactly once, in a folder per UTC day of ``instant``."""
+    dated = stream.withColumn("date", utc_date(instant))
+    return dated.writeStream.format("parquet").partitionBy("date").option("path", hadoop_uri(path))
 
 
 def read_file_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.schemas import EVENT_FIELDS, INDEX_DOCUMENT
-from footfall.sources.files import hourly_file_sink, read_file_sink
+from footfall.sources.files import daily_file_sink, read_file_sink
 from footfall.sources.tables import FolderTable
 
 
@@ -85,7 +85,7 @@ class FolderIndex:
         self._filled.replace(documents)
 
     def writer(self, documents: DataFrame) -> DataStreamWriter:
-        return hourly_file_sink(documents, self._streamed, "sent_at")
+        return daily_file_sink(documents, self._streamed, "sent_at")
 
 
 def open_index(spark: SparkSession, location: str, options: Mapping[str, str] | None = None) -> SearchIndex:

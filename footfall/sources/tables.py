@@ -73,15 +73,15 @@ class Sink(Protocol):
     def cursor(self) -> str:
         """The cursor of the last finished write, or an empty text."""
 
-    def append(self, rows: DataFrame, cursor: str = "") -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, cursor: str = "") -> int:
+        """Add rows, and return their number."""
 
 
 class Table(Sink, Protocol):
     """A sink whose rows can also be replaced."""
 
-    def replace(self, rows: DataFrame, cursor: str = "") -> None:
-        """Make these the only rows. They may be computed from the table itself."""
+    def replace(self, rows: DataFrame, cursor: str = "") -> int:
+        """Make these the only rows, and return their number. They may be computed from the table itself."""
 
 
 class _Version(NamedTuple):
@@ -128,7 +128,7 @@ class FolderTable:
         """The periods that rows belong to, of which a century has a bounded number."""
         return rows.agg(F.collect_set(self._period())).first()[0]
 
-    def replace(self, rows: DataFrame, cursor: str = "", periods: Collection[int] | None = None) -> None:
+    def replace(self, rows: DataFrame, cursor: str = "", periods: Collection[int] | None = None) -> int:
         """Make these the only rows of the table, or of the given periods, which must include all of theirs."""
         last = self._version()
         name = f"{last.number + 1:012d}"
@@ -145,14 +145,15 @@ class FolderTable:
         draft.rename(self._markers / name)
         self._remove_own_replaced(set(folders.values()))
         self._own_writes[folder] = self._markers / name
+        return written.get["rows"]
 
-    def append(self, rows: DataFrame, cursor: str = "") -> None:
+    def append(self, rows: DataFrame, cursor: str = "") -> int:
         if not self._version().folders:
-            self.replace(rows, cursor)
-            return
+            return self.replace(rows, cursor)
         with Staged(rows.select(*self._schema.names)) as added:
             touched = self.periods_of(added.rows)
             self.replace(self.read(touched).unionByName(added.rows), cursor, touched)
+        return added.count
 
     def read_tails(self, tails: Tails) -> DataFrame:
         """The rows in ``tails``. Periods before the earliest tail are not read."""

@@ -110,23 +110,21 @@ class JdbcTable:
         stored = self._spark.read.jdbc(self._url, self._cursor_table, properties=self._options).first()
         return stored[0] if stored else ""
 
-    def append(self, rows: DataFrame, cursor: str = "") -> None:
-        with self._staging(rows, self._schema) as staging:
-            self._move(staging, cursor)
+    def append(self, rows: DataFrame, cursor: str = "") -> int:
+        return self._load(rows, cursor)
 
-    def replace(self, rows: DataFrame, cursor: str = "") -> None:
-        with self._staging(rows, self._schema) as staging:
-            self._move(staging, cursor, f"DELETE FROM {self._name}")
+    def replace(self, rows: DataFrame, cursor: str = "") -> int:
+        return self._load(rows, cursor, f"DELETE FROM {self._name}")
 
     def read_tails(self, tails: Tails) -> DataFrame:
         return tails.split(self.read().where(F.col("session_end") >= tails.since_ms), F.col("session_end"))[0]
 
     def replace_tails(self, tails: Tails, rows: DataFrame, cursor: str = "") -> None:
         user, end, since = map(self._quote, ("user_id", "session_end", "since_ms"))
-        with self._staging(rows, self._schema) as staging, self._staging(tails.rows, tails.rows.schema) as outdated:
+        with self._staging(tails.rows, tails.rows.schema) as outdated:
             inside = f"tail.{user} = {self._name}.{user} AND tail.{since} <= COALESCE({self._name}.{end}, {-(2**63)})"
             removal = f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {outdated} tail WHERE {inside})"
-            self._move(staging, cursor, removal)
+            self._load(rows, cursor, removal)
 
     def _dialect(self):
         return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
@@ -144,24 +142,24 @@ class JdbcTable:
         staging = f"{self._name}_load_{uuid.uuid4().hex[:12]}"
         self._save(no_rows(self._spark, schema), staging, "error")
         try:
-            # Spark reports no observed counts from a JDBC write, so the rows are computed into files first.
-            with Staged(rows.select(*schema.names)) as computed:
-                self._save(computed.rows, staging, "append")
+            self._save(rows, staging, "append")
             yield staging
         finally:
             self._transaction([f"DROP TABLE {staging}"])
 
-    def _move(self, staging: str, cursor: str, *first: str) -> None:
+    def _load(self, rows: DataFrame, cursor: str, *first: str) -> int:
         columns = ", ".join(self._quote(name) for name in self._schema.names)
         escaped = cursor.replace("'", "''")
-        self._transaction(
-            [
-                *first,
-                f"INSERT INTO {self._name} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
-                f"DELETE FROM {self._cursor_table}",
-                f"INSERT INTO {self._cursor_table} VALUES ('{escaped}')",
-            ]
-        )
+        with Staged(rows.select(*self._schema.names)) as new, self._staging(new.rows, self._schema) as staging:
+            self._transaction(
+                [
+                    *first,
+                    f"INSERT INTO {self._name} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+                    f"DELETE FROM {self._cursor_table}",
+                    f"INSERT INTO {self._cursor_table} VALUES ('{escaped}')",
+                ]
+            )
+        return new.count
 
     def _transaction(self, statements: Sequence[str]) -> None:
         java = self._spark._jvm.java

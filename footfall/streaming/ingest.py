@@ -16,7 +16,7 @@ from footfall.operators.skew import count_copies
 from footfall.operators.validation import is_valid, validate_envelopes, validate_events
 from footfall.schemas import INT, LONG, TEXT, Vocabulary, layout
 from footfall.sources.event_log import EventLog
-from footfall.sources.files import hourly_file_sink, read_file_sink
+from footfall.sources.files import daily_file_sink, read_file_sink
 from footfall.streaming.live import LiveJob
 from footfall.streaming.runtime import batch_writer, counts_writer, held_counts
 
@@ -31,7 +31,7 @@ class _Intake(LiveJob):
         return "log", batch_writer(records, self._log.publish, self.checkpoint("log"))
 
     def _files(self, name: str, rows: DataFrame) -> tuple[str, DataStreamWriter]:
-        return name, hourly_file_sink(rows, f"{self.folder}/{name}", "received_at")
+        return name, daily_file_sink(rows, f"{self.folder}/{name}", "received_at")
 
 
 class LiveIngest(_Intake):

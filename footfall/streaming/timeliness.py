@@ -14,7 +14,7 @@ from footfall.functions.clock import HOUR_MS, MINUTE_MS, period_start
 from footfall.operators.codec import decode_events
 from footfall.operators.skew import count_copies
 from footfall.schemas import EVENT, INSTANT, LONG, TEXT, layout
-from footfall.sources.files import hourly_file_sink, read_file_sink
+from footfall.sources.files import daily_file_sink, read_file_sink
 from footfall.streaming.live import LiveJob
 from footfall.streaming.runtime import counts_writer, held_counts
 
@@ -62,7 +62,7 @@ class LateEventWatch(LiveJob):
 
     def _writers(self, stream: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
         strays = decode_events(stream).where(timeliness().isin(LATE, EARLY)).withColumn("timeliness", timeliness())
-        yield "diverted", hourly_file_sink(strays.select(*self._DIVERTED.names), f"{self.folder}/diverted", "sent_at")
+        yield "diverted", daily_file_sink(strays.select(*self._DIVERTED.names), f"{self.folder}/diverted", "sent_at")
 
         classified = decode_events(stream, ("user_id", "timestamp")).select(
             period_start(F.unix_millis("sent_at"), HOUR_MS).alias("hour_ms"),

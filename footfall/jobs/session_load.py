@@ -14,8 +14,9 @@ from footfall.operators import session_upkeep
 from footfall.operators.session_reports import run_counts
 from footfall.operators.sessions import build_sessions, has_user_and_time, slot_spans, to_warehouse_layout
 from footfall.schemas import SESSION_GAP_MS, Vocabulary
+from footfall.sources.revisions import Tails
 from footfall.sources.storage import Staged, counted, stage
-from footfall.sources.tables import Sink, Table, Tails
+from footfall.sources.tables import Sink, Table
 from footfall.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

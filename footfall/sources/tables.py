@@ -3,7 +3,7 @@
 import json
 import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.clock import DAY_MS, epoch_ms, period_number
 from footfall.functions.frames import no_rows
-from footfall.operators.skew import lookup
 from footfall.schemas import INSTANT
 from footfall.sources.storage import Location, Staged, counted
 
@@ -40,26 +39,6 @@ class Periods(NamedTuple):
         return min(max(time_ms, _EARLIEST_MS), _LATEST_MS) // self.length_ms
 
 
-class Tails(Staged):
-    """The part of a table that some new ``rows`` can change: for each of their ``keys``, all from a time on."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], since_ms: Column | None = None):
-        since = F.coalesce(F.lit(since_ms), F.lit(-(2**63)))
-        super().__init__(rows.groupBy(*keys).agg(F.min(since).alias("since_ms")), since_ms=F.min("since_ms"))
-        self.keys = list(keys)
-
-    @property
-    def since_ms(self) -> int:
-        """The earliest time of any key, or the end of time if there is none."""
-        return self.measures["since_ms"] if self.count else 2**63 - 1
-
-    def split(self, stored: DataFrame, time_ms: Column) -> tuple[DataFrame, DataFrame]:
-        """Stored rows as ``(those in the tails, the others)``. A row without a time counts as the earliest."""
-        marked = lookup(stored, self.rows, self.keys, "left")
-        inside = F.coalesce(time_ms, F.lit(-(2**63))) >= F.col("since_ms")
-        return marked.where(inside).drop("since_ms"), marked.where(~inside.eqNullSafe(True)).drop("since_ms")
-
-
 class Sink(Protocol):
     """A table that takes new rows.
 
@@ -155,28 +134,12 @@ class FolderTable:
             self.replace(self.read(touched).unionByName(added.rows), cursor, touched)
         return added.count
 
-    def read_tails(self, tails: Tails) -> DataFrame:
-        """The rows in ``tails``. Periods before the earliest tail are not read."""
-        first = self._periods.at(tails.since_ms)
-        recent = self.read([period for period in self._version().folders if period >= first])
-        return tails.split(recent, self._periods.time_ms(self._schema))[0]
-
-    def replace_tails(self, tails: Tails, rows: DataFrame, cursor: str = "") -> None:
-        """Put ``rows`` in the place of those in ``tails``. Only periods that lose or gain a row are written."""
-        with Staged(rows.select(*self._schema.names)) as new:
-            self._exchange(tails, new.rows, cursor)
-
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier writes that no period uses any more."""
         present = self._version()
         earlier = [name for name in self._root.names_backwards() if "write-" < name < f"write-{present.number:012d}"]
         return [f"{self._root.uri}/{name}" for name in sorted(set(earlier) - set(present.folders.values()))]
 
-    def _exchange(self, tails: Tails, staged_rows: DataFrame, cursor: str) -> None:
-        touched = self.periods_of(self.read_tails(tails).unionByName(staged_rows))
-        _, others = tails.split(self.read(touched), self._periods.time_ms(self._schema))
-        self.replace(others.unionByName(staged_rows), cursor, touched)
-
     def _period(self) -> Column:
         return self._periods.of_rows(self._schema) if self._periods else F.lit(0)
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.frames import no_rows
 from footfall.schemas import LONG, SESSION, TEXT, layout
+from footfall.sources.revisions import RevisableTable, Tails
 from footfall.sources.storage import Staged
-from footfall.sources.tables import FolderTable, Periods, Table, Tails
+from footfall.sources.tables import FolderTable, Periods, Table
 
 DEFAULT_TABLE = "sessions"
 
@@ -35,7 +36,7 @@ class Warehouse(Table, Protocol):
         """Each ``user_id`` and its number of ``sessions``."""
 
 
-class SessionFolder(FolderTable):
+class SessionFolder(RevisableTable):
     """A :class:`Warehouse` in a folder, partitioned by the day on which a session ends.
 
     To number new sessions without reading old days, it keeps each user's count in a second, narrow table. That table
@@ -51,12 +52,10 @@ class SessionFolder(FolderTable):
             self._store_counts(self.read().select("user_id", F.lit(1).alias("sessions")))
         return self._counts.read()
 
-    def replace_tails(self, tails: Tails, rows: DataFrame, cursor: str = "") -> None:
-        removed = self.read_tails(tails).select("user_id", F.lit(-1).alias("sessions"))
-        left = self.session_counts().unionByName(removed)
-        with Staged(rows) as new:
-            self._exchange(tails, new.rows, cursor)
-            self._store_counts(left.unionByName(new.rows.select("user_id", F.lit(1).alias("sessions"))))
+    def _exchange(self, tails: Tails, old: DataFrame, new: DataFrame, cursor: str) -> None:
+        left = self.session_counts().unionByName(old.select("user_id", F.lit(-1).alias("sessions")))
+        super()._exchange(tails, old, new, cursor)
+        self._store_counts(left.unionByName(new.select("user_id", F.lit(1).alias("sessions"))))
 
     def _store_counts(self, changes: DataFrame) -> None:
         self._counts.replace(changes.groupBy("user_id").agg(F.sum("sessions").alias("sessions")), str(self.version()))

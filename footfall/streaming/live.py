@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from footfall.sources.revisions import RevisableTable, Tails
 from footfall.sources.storage import Staged
-from footfall.sources.tables import FolderTable, Periods, Tails
+from footfall.sources.tables import Periods
 from footfall.streaming.runtime import DRAIN, batch_writer, start_all, supervise
 
 
@@ -67,7 +68,7 @@ class RevisingJob(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = FolderTable(spark, f"{folder}/table", self.schema, self.periods)
+        self._table = RevisableTable(spark, f"{folder}/table", self.schema, self.periods)
 
     def result(self) -> DataFrame:
         return self._table.read()

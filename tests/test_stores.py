@@ -13,9 +13,10 @@ from footfall.operators.codec import encode_events
 from footfall.schemas import LOG_RECORD, LONG, SESSION, TEXT, layout
 from footfall.sources import tables
 from footfall.sources.event_log import FolderLog, KafkaLog, from_kafka_rows, open_log
+from footfall.sources.revisions import Tails
 from footfall.sources.search_index import open_index
 from footfall.sources.storage import Location, Scratch, Staged, hadoop_uri
-from footfall.sources.tables import FolderTable, Periods, Tails
+from footfall.sources.tables import FolderTable, Periods
 from footfall.sources.warehouse import open_warehouse
 from tests.brute_force import session_rows
 from tests.compare import assert_rows, rows_of

@@ -41,6 +41,11 @@ def runs_until(ends: Column) -> Column:
     return let(ends, lambda bound: F.transform(bound, lambda end, place: run(bound, end, place)))
 
 
+def part_of(values: Column, start: Column, length: Column) -> Column:
+    """``length`` elements from ``start``, counted from 0. Spark's ``slice`` copies the whole array for each part."""
+    return F.transform(places(length), lambda step: values[start + step])
+
+
 def joined_run(parts: Column, run: Column, separator: str) -> Column:
     """The strings of ``parts`` that lie in one of the runs of :func:`runs_until`, joined again."""
-    return F.concat_ws(separator, F.slice(parts, run["start"] + 1, run["length"]))
+    return F.concat_ws(separator, part_of(parts, run["start"], run["length"]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.frames import constant_array, record
 from footfall.llm.documents import training_sample, whole_text
-from footfall.llm.expressions import let, places, running_totals
+from footfall.llm.expressions import let, part_of, places, running_totals
 
 # The characters that tokens are made of, and that the models know.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -106,7 +106,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500, max_bytes: int =
     plain_words = F.regexp_extract_all("text", F.lit(r"\b[A-Z]?[a-z]{2,20}\b"), 0)
 
     def triples(words: Column) -> Column:
-        return F.transform(places(F.ceil(F.size(words) / 3).cast("int")), lambda at: F.slice(words, 3 * at + 1, 3))
+        return F.transform(places((F.size(words) / 3).cast("int")), lambda at: part_of(words, 3 * at, F.lit(3)))
 
     sample = training_sample(docs, F.lit(False), max_documents, max_bytes)
     names = sample.select("draw", F.posexplode(let(plain_words, triples)).alias("place", "words"))

@@ -43,7 +43,8 @@ def test_the_whole_text_decides_and_not_its_start(spark, language_model):
 
 def test_unknown_languages_are_rejected_but_still_get_the_nearest(spark, language_model):
     rng = random.Random(19)
-    texts = ["".join(rng.choices(letters, k=1500)) for letters in ("αβγδεζηθικλμνξο  ", "abcdefghijklmnopqrstuvwxyz   ")]
+    alphabets = ("αβγδεζηθικλμνξο  ", "abcdefghijklmnopqrstuvwxyz   ")
+    texts = ["".join(rng.choices(letters, k=1500)) for letters in alphabets]
     found = identify_languages(documents(spark, list(enumerate(texts))), language_model).collect()
     assert all(row.rejected and row.lang_pred in SYLLABLES for row in found)
 

@@ -55,6 +55,13 @@ def test_chunks_rebuild_the_text_and_survive_an_insertion(spark):
     assert len(set(chunks[0]) - set(chunks[1])) <= 2
 
 
+def test_a_text_of_a_million_words_is_chunked_whole(spark):
+    words = F.transform(F.sequence(F.lit(1), F.col("id") + 10**6), lambda number: number.cast("string"))
+    chunks = spark.range(1).select(content_chunks(F.concat_ws(" ", words), 16).alias("chunks"))
+    count, last = chunks.select(F.size("chunks"), F.element_at("chunks", -1)).first()
+    assert count == pytest.approx(10**6 / 16, rel=0.05) and last.endswith("1000000")
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     rows = odd_rows()
     docs = with_clashing_columns(documents(spark, rows))

@@ -99,7 +99,8 @@ def test_no_step_runs_python(spark, small_dir, plans, query):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     rng = random.Random(26)
-    rows = [(n, prose(rng, 150, "south"), "south", f"source{n % 3}") for n in range(100, 190)]
+    languages = enumerate(["south", "north"] * 45, start=100)
+    rows = [(n, prose(rng, 150, language), language, f"source{n % 3}") for n, language in languages]
     rows += [(200, rows[0][1].replace(" ", "\n"), "south", "a"), (201, f"{rows[1][1]} more", "south", "a")]
     rows += [(202, "".join(rng.choices("αβγδεζηθ ", k=900)), None, "a")]
     docs = given = with_clashing_columns(documents(spark, odd_rows() + rows))

@@ -23,8 +23,8 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 BUCKET_BITS = 16
 
-# Short texts lie far from every centroid by chance. One with this many distinct n-grams needs half the usual cosine.
-SHORT_TEXT_NGRAMS = 100
+# One odd word takes a short text far from every centroid. With this many distinct n-grams, the limit is halved.
+SHORT_TEXT_NGRAMS = 300
 
 _PORTION_BYTES = 2**17
 _CLUSTERING_PASSES = 10

@@ -49,6 +49,12 @@ def test_unknown_languages_are_rejected_but_still_get_the_nearest(spark, languag
     assert all(row.rejected and row.lang_pred in SYLLABLES for row in found)
 
 
+def test_one_odd_word_does_not_get_a_short_text_rejected(spark, language_model):
+    rng = random.Random(27)
+    rows = [(number, f"{prose(rng, 6)} {rng.randbytes(20).hex()}") for number in range(100)]
+    assert identify_languages(documents(spark, rows), language_model).where("rejected").isEmpty()
+
+
 def test_only_texts_without_letters_are_undetermined(spark, language_model):
     found = identify_languages(with_clashing_columns(documents(spark, odd_rows())), language_model).collect()
     assert len(found) == len(odd_rows())

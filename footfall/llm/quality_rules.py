@@ -47,6 +47,7 @@ PROSE_RULES = (
     Rule("word_length", "word_chars", "n_words", low=3, high=12),
     Rule("symbols", "n_symbols", "n_words", high=0.1),
     Rule("shouting", "n_capitals", "word_chars", high=0.4),
+    Rule("stuttering", "n_echo_words", "n_words", high=0.4),
     Rule("few_stop_words", "n_stop_words", "n_words", low=0.03, from_words=50),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.4),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", high=0.9),
@@ -91,6 +92,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
     - ``n_words``, and ``word_chars``, the code points in them.
     - ``n_symbols``, the characters among ``#*$%&|<>``, and ``n_capitals``, those from A to Z.
     - ``n_stop_words``: stop words as given or with a capital first letter.
+    - ``n_echo_words``: words equal to the one before.
     - ``n_repeat_words``: words inside any five-word window that occurs more than once, the first time included.
     - ``n_lines`` that hold a word. Of these, ``n_dup_lines`` equal an earlier one, ``n_bullet_lines`` start with a
       bullet, and ``n_ellipsis_lines`` end with an ellipsis.
@@ -109,6 +111,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: F.ltrim(line).substr(1, 2).isin("- ", "* ", "• "))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
+            "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 

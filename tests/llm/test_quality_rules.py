@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 from footfall.llm.quality_rules import STOP_WORDS, Rule, apply_rules
 from tests.compare import assert_rows
@@ -25,6 +26,7 @@ def brute_force(text):
         len(lines) - len(set(lines)),
         sum(line.lstrip(" ").startswith(("- ", "* ", "• ")) for line in lines),
         sum(line.endswith(("...", "…")) for line in lines),
+        sum(before == word for before, word in pairwise(words)),
     )
 
 
@@ -53,6 +55,7 @@ def test_each_kind_of_junk_fails_its_rule(spark):
         "word_length": " ".join(f"the {word * 12}" for word in prose(rng, 30).split()),
         "symbols": good.replace(" of ", " of $$"),
         "shouting": good.upper().replace(" OF ", " of "),
+        "stuttering": " ".join(f"{word} {word}" for word in good.split()),
         "few_stop_words": " ".join(f"word{number}" for number in range(60)),
         "repeated_lines": "\nHome\n".join(lines),
         "bullet_lines": "\n".join(f"- {line}" for line in lines),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.frames import constant_array, record
 from footfall.llm.documents import training_sample, whole_text
 from footfall.llm.expressions import let, part_of, places, running_totals
+from footfall.operators.skew import spread
 
 # The characters that tokens are made of, and that the models know.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -108,7 +109,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500, max_bytes: int =
     def triples(words: Column) -> Column:
         return F.transform(places((F.size(words) / 3).cast("int")), lambda at: part_of(words, 3 * at, F.lit(3)))
 
-    sample = training_sample(docs, F.lit(False), max_documents, max_bytes)
+    sample = spread(training_sample(docs, F.lit(False), max_documents, max_bytes))
     names = sample.select("draw", F.posexplode(let(plain_words, triples)).alias("place", "words"))
     names = names.select("words", F.xxhash64("draw", "place").alias("seed"))
 

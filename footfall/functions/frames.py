@@ -25,7 +25,8 @@ def constant_array(numbers: Iterable[float], kind: str) -> Column:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).where(F.lit(False))
 
 
 def summary_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

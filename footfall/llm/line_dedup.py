@@ -2,7 +2,8 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk ends wherever that hash is lower than at the lines around
 it. A boundary thus depends only on a few lines nearby, so the inside of a passage is cut in the same way wherever the
-passage stands. Chunk hashes find the candidates for removal, and only the candidates' bytes are compared.
+passage stands. Chunk hashes find the candidates for removal, and only the candidates' bytes are compared. The corpus
+is shuffled once, to meet its candidates, and only the documents that have any move again.
 """
 
 from collections.abc import Callable
@@ -11,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import WORD, document_key, store, whole_text
-from footfall.llm.expressions import joined_run, let, places, runs_until, total
+from footfall.llm.documents import WORD, document_key, shuffled, store, whole_text
+from footfall.llm.expressions import joined_run, let, part_of, places, runs_until, total
 from footfall.operators.skew import lookup
 
 
@@ -35,40 +36,22 @@ def remove_repeated_chunks(
     if min_lines < 2 or window < 1:
         raise ValueError("A chunk needs at least two lines, and the rolling hash at least one")
 
-    def chunks_of(lines: Column) -> Column:
-        return line_chunks(lines, min_lines, window)
-
     def fingerprints(lines: Column) -> Column:
         def described(run: Column) -> Column:
             printed = let(joined_run(lines, run, "\n"), lambda chunk: F.when(chunk.rlike(WORD), fingerprint(chunk)))
             return F.struct(run.alias("run"), printed.alias("fingerprint"))
 
-        return F.when(F.size(lines) >= min_lines, F.transform(chunks_of(lines), described))
+        return F.when(F.size(lines) >= min_lines, F.transform(line_chunks(lines, min_lines, window), described))
 
-    texts = docs.select(document_key(), whole_text().alias("text"))
-    hashed = texts.select("key", F.inline(let(F.split("text", "\n"), fingerprints)))
+    hashed = docs.select(document_key(), F.inline(let(F.split(whole_text(), "\n"), fingerprints)))
     with store(hashed.where(F.col("fingerprint").isNotNull()).distinct()) as chunks:
-        removals = store(_confirmed(texts, _candidates(chunks.rows), keep_first)).rows
-
-    def remainder(lines: Column) -> Column:
-        def kept(runs: Column) -> Column:
-            by_start = [F.map_from_entries(entries) for entries in (runs, F.col("runs"))]
-            left = F.map_zip_with(*by_start, lambda start, length, removed: F.when(removed.isNull(), length))
-            return F.map_entries(F.map_filter(left, lambda start, length: length.isNotNull()))
+        candidates = shuffled(_candidates(chunks.rows))
+        rows = store(lookup(docs.select(document_key(), F.struct("*").alias("row")), candidates, ["key"], "left")).rows
 
-        runs = kept(chunks_of(lines)).cast("array<struct<start: int, length: int>>")
-        return F.concat_ws("\n", F.transform(F.sort_array(runs), lambda run: joined_run(lines, run, "\n")))
-
-    rows = lookup(docs.select(document_key(), F.struct("*").alias("row")), removals, ["key"], "left")
-    text, touched = F.col("row.text"), F.col("runs").isNotNull()
-    changes = {
-        "text": F.when(touched, let(F.split(text, "\n"), remainder)).otherwise(text),
-        "n_lines": F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("long"),
-        "n_removed_lines": F.when(touched, total(F.col("runs.length"))).otherwise(0),
-        "n_removed_chunks": F.when(touched, F.size("runs")).otherwise(0).cast("long"),
-    }
-    changed = reduce(lambda row, change: row.withField(*change), changes.items(), F.col("row"))
-    return rows.select(changed.alias("row")).select("row.*")
+    suspects = rows.where(F.col("runs").isNotNull())
+    removals = shuffled(store(_confirmed(suspects, keep_first)).rows)
+    decided = lookup(suspects.drop("runs"), removals, ["key"], "left")
+    return _without_runs(rows.where(F.col("runs").isNull()).unionByName(decided))
 
 
 def line_chunks(lines: Column, min_lines: int, window: int) -> Column:
@@ -98,16 +81,36 @@ def _candidates(chunks: DataFrame) -> DataFrame:
     return lookup(chunks, repeated, ["fingerprint"]).groupBy("key").agg(F.collect_list("run").alias("runs"))
 
 
-def _confirmed(texts: DataFrame, candidates: DataFrame, keep_first: bool) -> DataFrame:
+def _confirmed(suspects: DataFrame, keep_first: bool) -> DataFrame:
     """The candidates to remove, decided by their bytes alone."""
 
     def with_bytes(lines: Column) -> Column:
         return F.transform("runs", lambda run: F.struct(run.alias("run"), joined_run(lines, run, "\n").alias("chunk")))
 
-    uses = lookup(texts, candidates, ["key"]).select("key", F.inline(let(F.split("text", "\n"), with_bytes)))
+    uses = suspects.select("key", F.inline(let(F.split("row.text", "\n"), with_bytes)))
     place = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "run")
     repeated = uses.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     removed = lookup(uses, repeated.where(F.col("first") != F.col("last")), ["chunk"])
     if keep_first:
         removed = removed.where(place != F.col("first"))
-    return removed.groupBy("key").agg(F.collect_set("run").alias("runs"))
+    return removed.groupBy("key").agg(F.sort_array(F.collect_set("run")).alias("runs"))
+
+
+def _without_runs(rows: DataFrame) -> DataFrame:
+    """Unpack each ``row``, with its sorted ``runs`` of lines, if any, cut from the text and counted."""
+    text, runs = F.col("row.text"), F.col("runs")
+
+    def remainder(lines: Column) -> Column:
+        starts = F.array_prepend(F.transform(runs, lambda run: run["start"] + run["length"]), 0)
+        ends = F.array_append(runs["start"], F.size(lines))
+        between = F.zip_with(starts, ends, lambda start, end: part_of(lines, start, end - start))
+        return F.concat_ws("\n", F.flatten(between))
+
+    changes = {
+        "text": F.when(runs.isNull(), text).otherwise(let(F.split(text, "\n"), remainder)),
+        "n_lines": F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("long"),
+        "n_removed_lines": F.when(runs.isNull(), 0).otherwise(total(runs["length"])),
+        "n_removed_chunks": F.when(runs.isNull(), 0).otherwise(F.size(runs)).cast("long"),
+    }
+    changed = reduce(lambda row, change: row.withField(*change), changes.items(), F.col("row"))
+    return rows.select(changed.alias("row")).select("row.*")

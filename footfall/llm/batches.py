@@ -52,6 +52,12 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
 
 
+def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``values`` from one of the ``offsets`` to the next."""
+    buffers = [None, pa.py_buffer((values.itemsize * offsets).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 class Words(NamedTuple):
     """The words of several texts in one array, and how many each text has."""
 

@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -9,18 +10,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Whitespace
 
-from footfall.llm.batches import Words, offsets_of, owners_of, portions, ship_package
+from footfall.llm.batches import Words, binary_runs, offsets_of, owners_of, portions, ship_package, word_hashes
 from footfall.llm.documents import document_id, whole_text
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
-_PORTION_BYTES = 2**22
+_PORTION_BYTES = 2**21
 _REMEMBERED_WORDS = 2**19
-_WORDS_PER_CALL = 4096
+_BYTES_PER_WORD = 64
 
-# Shows whether a tokenizer's ids depend on white space or on neighbouring words.
-_PROBE = " It's 12 o'clock,\tisn't it?\n\nÉté  ΟΔΟΣ ́a\r\n. . of the\x0b3\x0c4 "
+# A plain word consists of the first, and may end in the second.
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?#$%&*)"
+
+# Shows whether a tokenizer's ids depend on white space, on neighbouring words, or on a plain word's case and marks.
+_PROBE = f" It's 12 o'clock,\tisn't it?\n\nÉté,  ΟΔΟΣ\r\n. . Of THE\x0b3\x0c4 {_LATIN_LETTERS}{_CLOSING_MARKS} "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -44,49 +50,80 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of frequent words, where it treats each word by itself anyway."""
+    """A tokenizer that remembers the ids of frequent words, which makes it many times faster.
+
+    That is exact for a tokenizer that ignores case and treats words and punctuation each by itself. Any other one
+    fails the probe and is given whole texts.
+    """
 
     def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
-        self._words, self._uses = pa.array([], pa.large_string()), np.empty(0, np.int64)
-        self._ids = self._encode_each(self._words)
-        whole, by_word = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.equals(by_word)
+        splitter = self._tokenizer.pre_tokenizer or Whitespace()
+        self._model_letters = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LATIN_LETTERS}
+        no_words = pa.array([], pa.large_string())
+        self._remember(no_words, self._encode_each(no_words), np.empty(0, np.int64))
+        probe = pa.array([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        self._by_word = self._encode_by_word(probe).equals(self._encode_each(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
-        if not self._by_word:
-            ids = self._encode_each(texts)
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        words, known = Words.of(texts), len(self._words)
-        encoded = pa.concat_arrays([self._words, words.words.cast(pa.large_string())]).dictionary_encode()
-        self._words, indices = encoded.dictionary, encoded.indices[known:]
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[known:])])
-        ids = self._ids.take(indices)
-        self._forget_rare_words(indices.to_numpy())
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets_of(words.lengths)]
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts)
+        spellings, indices = words.encoded()
+        parts = Words.of(_plain_forms(spellings))
+        distinct, part_indices = parts.encoded()
+        by_spelling = _merged(self._recall(distinct.cast(pa.large_string())).take(part_indices), parts.lengths)
+        return _merged(by_spelling.take(indices), words.lengths)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, uses: np.ndarray) -> None:
+        hashes = word_hashes(words)
+        self._words, self._ids, self._uses = words, ids, uses
+        self._hashes, self._places = np.sort(hashes), np.argsort(hashes)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A word is found by its hash and confirmed by its bytes, or else learnt now."""
+        hashes, places, new = word_hashes(words), np.zeros(len(words), np.int64), np.arange(len(words))
+        if len(self._words):
+            places = self._places.take(self._hashes.searchsorted(hashes), mode="clip")
+            new = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
+        new = new[np.argsort(hashes[new])]
+        places[new] = len(self._words) + np.arange(len(new))
+        at = self._hashes.searchsorted(hashes[new])
+        self._hashes, self._places = np.insert(self._hashes, at, hashes[new]), np.insert(self._places, at, places[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._learn(words.take(new))])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        ids = self._ids.take(places)
+        self._forget_rare_words()
+        return ids
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        """The ids of new words. Plain ones need no normalising or splitting, and go straight to the model."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS.lower()}]+$").to_numpy(zero_copy_only=False)
+        tokenize = self._tokenizer.model.tokenize
+        spelt = (word.translate(self._model_letters) for word in words.filter(is_plain).to_numpy(zero_copy_only=False))
+        plain = _id_lists([[token.id for token in tokenize(word)] for word in spelt])
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))
+        return pa.concat_arrays([plain, self._encode_each(words.filter(~is_plain))]).take(places)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            strings = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
-
-    def _forget_rare_words(self, used: np.ndarray) -> None:
-        """Once the memory is full, keep the half that saves most per byte. A long word counts as several."""
-        uses = np.bincount(used, minlength=len(self._words))
-        uses[: len(self._uses)] += self._uses
-        self._uses = uses
-        room = 1 + pc.binary_length(self._words).to_numpy() // 32
-        if room.sum() > 2 * self._remembered_words:
-            best = np.argsort(-uses / room, kind="stable")
-            kept = np.sort(best[np.cumsum(room[best]) <= self._remembered_words])
-            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), uses[kept]
+        strings = texts.to_numpy(zero_copy_only=False)
+        return _id_lists([self._tokenizer.encode(text, add_special_tokens=False).ids for text in strings])
+
+    def _forget_rare_words(self) -> None:
+        """Once the memory is full, keep the half that is used most for its size. A long word counts as several."""
+        if len(self._words) + self._words.nbytes / _BYTES_PER_WORD > 2 * self._remembered_words:
+            room = 1 + pc.binary_length(self._words).to_numpy() / _BYTES_PER_WORD
+            best = np.argsort(-self._uses / room)
+            kept = best[np.cumsum(room[best]) <= self._remembered_words]
+            self._remember(self._words.take(kept), self._ids.take(kept), self._uses[kept])
 
 
 @lru_cache(maxsize=1)
@@ -95,18 +132,33 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and with a space before their marks, so that all their spellings are one memory."""
+    stems, marks = pc.utf8_lower(pc.ascii_rtrim(words, _CLOSING_MARKS)), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
+    return pc.if_else(plain, pc.binary_join_element_wise(stems, marks, pa.scalar(" ", words.type)), words)
+
+
+def _id_lists(lists: list[list[int]]) -> pa.ListArray:
+    return pa.array(lists, pa.list_(pa.uint32()))
+
+
+def _merged(lists: pa.ListArray, run_lengths: np.ndarray) -> pa.ListArray:
+    """One list for each run of consecutive lists."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(run_lengths)), lists.values)
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
     counts = -(-lengths // max_length)
     owners = owners_of(counts)
     pieces = np.arange(len(owners)) - offsets_of(counts)[owners]
     piece_lengths = np.minimum(lengths[owners] - pieces * max_length, max_length)
-    buffers = [None, pa.py_buffer((4 * offsets_of(piece_lengths)).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": pieces.astype(np.int32),
             "start": pieces * max_length,
             "length": piece_lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
+            "ids": binary_runs(ids.astype("<u4"), offsets_of(piece_lengths)),
         }
     )

@@ -24,7 +24,8 @@ def encoders(request):
     return Tokenizer.from_str(definition), Encoder(definition, remembered_words=8)
 
 
-TEXTS = st.lists(st.text(max_size=6) | st.sampled_from([" ", "\n", "\x1c", "it's", "<|endoftext|>", "Σ"])).map("".join)
+TRICKY = [" ", "\n", "\x1c", "it's", "<|endoftext|>", "<|ENDOFTEXT|>", "Σ", "İ", "J\u030c", " Été", " THE", ".", "!!)"]
+TEXTS = st.lists(st.text(max_size=6) | st.sampled_from(TRICKY)).map("".join)
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -80,7 +81,7 @@ def test_evolution_beats_best_fit_decreasing():
         assert 0 < packing.loads.min() and packing.loads.max() <= 1000
 
 
-def test_an_epoch_sends_its_elite_round_the_ring_and_can_be_repeated():
+def test_an_epoch_sends_its_elite_to_the_next_island_and_can_be_repeated():
     start = pa.table({"shard": [0], "island": [2], "lengths": [hard_lengths().tolist()]})
     rows, again = (island_epoch(0, 1000, Search(islands=3, population=4))(start).to_pylist() for _ in range(2))
     assert rows == again and [row["island"] for row in rows] == [2, 2, 2, 2, 0]

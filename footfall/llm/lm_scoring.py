@@ -1,9 +1,12 @@
 """Scoring each document by a stupid-backoff model (Brants and others, 2007) of all the other documents.
 
 The model is nothing but tables of n-gram counts. Documents are gathered into blocks of a few megabytes, and each block
-is exploded into its distinct n-grams, so even the commonest word is one row per block. Spark sums these rows into a
-count table partitioned by the n-gram's hash, and joins the table back to them. With the counts of its n-grams, a block
-then sums the scores of each of its documents.
+is exploded into its distinct n-grams, so even the commonest word is one entry per block. Spark shuffles the n-grams
+into partitions by hash. Each partition is summed into its part of the count table, which is joined back to it. With the
+counts of its n-grams, a block then sums the scores of each of its documents.
+
+What one block sends to one partition travels as one row of columns, because a shuffle costs far more per row than per
+byte.
 
 A corpus has far more bytes of n-grams than of text. The range of hashes is therefore worked through in several
 passes, each of which frees its shuffle files before the next begins.
@@ -19,13 +22,24 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import Words, ngram_hashes, owners_of, portions, run_starts, ship_package, word_hashes
+from footfall.llm.batches import (
+    Words,
+    binary_runs,
+    ngram_hashes,
+    offsets_of,
+    owners_of,
+    portions,
+    run_starts,
+    ship_package,
+    word_hashes,
+)
 from footfall.llm.documents import document_id, store, whole_text
 
 SCORE = "doc_id long, n_words long, n_unseen_words long, n_full_matches long, log10_score double"
 
 _BLOCK = "doc_ids array<long>, lengths array<int>, n_words long, vocabulary binary, tokens binary"
-_JOINED_ROWS_PER_TASK = 1_000_000
+_BUNDLE = "partition long, block long, ngrams binary, counts binary"
+_NGRAMS_PER_PARTITION = 500_000
 
 
 def backoff_scores(
@@ -46,13 +60,15 @@ def backoff_scores(
     ship_package(spark)
     blocks = store(_blocks(docs, block_bytes), words=F.sum("n_words"))
     corpus_words = blocks.measures["words"] or 0
-    most_rows = order * corpus_words // passes
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), most_rows // _JOINED_ROWS_PER_TASK)
+    most_ngrams = order * corpus_words // passes
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), most_ngrams // _NGRAMS_PER_PARTITION)
 
     answers = []
     for number in range(passes):
-        ngrams = _exploded(blocks.rows, order, number, passes).repartition(tasks, "ngram")
-        answers.append(store(_by_block(ngrams.join(_count_table(ngrams).hint("shuffle_hash"), "ngram"), number)).rows)
+        ngrams = _exploded(blocks.rows, order, number, passes, partitions).groupBy("partition")
+        joined = ngrams.applyInArrow(_join_counts, "partition long, block long, elsewhere binary")
+        by_block = joined.groupBy("block").applyInArrow(_gather_counts, "block long, elsewhere binary")
+        answers.append(store(by_block.withColumn("pass", F.lit(number))).rows)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, backoff, passes, corpus_words)
@@ -102,67 +118,75 @@ def _ngrams_of(block: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndarray
     return owners, np.array(hashes), np.array(whole)
 
 
-def _first_hash(number: int, passes: int) -> int:
-    return number * 2**64 // passes
+def _in_pass(hashes: np.ndarray, number: int, passes: int) -> np.ndarray:
+    return (hashes >= number * 2**64 // passes) & (hashes <= (number + 1) * 2**64 // passes - 1)
 
 
-def _exploded(blocks: DataFrame, order: int, number: int, passes: int) -> DataFrame:
-    """Each block's distinct n-grams in one pass's range, with their ``count`` there and their ``slot`` by hash."""
-    lowest, highest = _first_hash(number, passes), _first_hash(number + 1, passes) - 1
+def _exploded(blocks: DataFrame, order: int, number: int, passes: int, partitions: int) -> DataFrame:
+    """Each block's distinct ``ngrams`` of one pass and their ``counts`` there, sorted and cut into ranges of hashes."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             _, hashes, whole = _ngrams_of(block, order)
-            ngrams, counts = np.unique(hashes[whole & (hashes >= lowest) & (hashes <= highest)], return_counts=True)
+            ngrams, counts = np.unique(hashes[whole & _in_pass(hashes, number, passes)], return_counts=True)
+            ranges = (ngrams // ((2**64 - 1) // (passes * partitions))).astype(np.int64)
+            offsets = np.append(run_starts(ranges), len(ranges))
             yield pa.record_batch(
                 {
-                    "ngram": ngrams.view(np.int64),
-                    "slot": np.arange(len(ngrams), dtype=np.int32),
-                    "count": counts,
-                    "block": np.full(len(ngrams), block["block"][0].as_py()),
+                    "partition": ranges[offsets[:-1]],
+                    "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
+                    "ngrams": binary_runs(ngrams, offsets),
+                    "counts": binary_runs(counts.astype(np.int32), offsets),
                 }
             )
 
-    needed = blocks.select("block", "lengths", "vocabulary", "tokens")
-    return needed.mapInArrow(explode, "ngram long, slot int, count long, block long")
+    return blocks.select("block", "lengths", "vocabulary", "tokens").mapInArrow(explode, _BUNDLE)
+
 
+def _unbundled(bundles: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(bundles.to_numpy()), kind)
 
-def _count_table(ngrams: DataFrame) -> DataFrame:
-    """The ``total`` of each n-gram that several blocks hold. A block can count the others by itself."""
-    # Naming every column keeps the table on the very shuffle that the join reads, instead of a narrower second one.
-    table = ngrams.groupBy("ngram").agg(F.sum("count").alias("total"), F.expr("count(block, slot)").alias("holders"))
-    return table.where(F.col("holders") > 1).drop("holders")
 
+def _join_counts(bundles: pa.Table) -> pa.Table:
+    """Sum one partition into its count table, and tell each block how often other blocks hold each of its n-grams."""
+    ngrams, counts = _unbundled(bundles["ngrams"], np.uint64), _unbundled(bundles["counts"], np.int32)
+    exploded = pa.table({"ngram": ngrams, "count": counts})
+    count_table = exploded.group_by("ngram", use_threads=False).aggregate([("count", "sum")]).combine_chunks()
+    totals = count_table["count_sum"].take(pc.index_in(exploded["ngram"], count_table["ngram"])).to_numpy()
+    offsets = offsets_of(pc.binary_length(bundles["ngrams"]).to_numpy() // ngrams.itemsize)
+    return bundles.select(["partition", "block"]).append_column("elsewhere", binary_runs(totals - counts, offsets))
 
-def _by_block(joined: DataFrame, number: int) -> DataFrame:
-    """One row per block with how often other blocks hold each of its n-grams, slot by slot."""
 
-    def gather(rows: pa.Table) -> pa.Table:
-        slots = rows["slot"].to_numpy()
-        elsewhere = np.zeros(slots.max() + 1, np.int64)
-        elsewhere[slots] = rows["elsewhere"].to_numpy()
-        return pa.table({"block": rows["block"][:1], "pass": [number], "elsewhere": [_compressed(elsewhere)]})
+def _gather_counts(answers: pa.Table) -> pa.Table:
+    """One block's answers from all partitions, in the order of its n-grams' hashes."""
+    elsewhere = _unbundled(answers.sort_by("partition")["elsewhere"], np.int64)
+    return pa.table({"block": answers["block"][:1], "elsewhere": [_compressed(elsewhere)]})
 
-    counts = joined.select("block", "slot", (F.col("total") - F.col("count")).alias("elsewhere"))
-    return counts.groupBy("block").applyInArrow(gather, "block long, pass long, elsewhere binary")
 
+def _outside_counts(hashes: np.ndarray, owners: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+    """For each of a block's n-grams in one pass, how often it occurs outside the document that it stands in."""
+    # A plain sort with the place in the low bits is fast, and leaves next to nothing for the stable one to do.
+    place_bits = len(hashes).bit_length()
+    nearly = np.sort(hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64))
+    nearly = (nearly & (2**place_bits - 1)).astype(np.intp)
+    by_hash = nearly[np.argsort(hashes[nearly], kind="stable")]
+    hashes, owners = hashes[by_hash], owners[by_hash]
 
-def _outside_counts(hashes: np.ndarray, owners: np.ndarray, answers: pa.Table, passes: int) -> np.ndarray:
-    """For each n-gram of a block, how often it occurs outside the document that it stands in."""
-    ngrams, slots, totals = np.unique(hashes, return_inverse=True, return_counts=True)
-    for number, content in zip(answers["pass"].to_pylist(), answers["elsewhere"]):
-        first, elsewhere = np.searchsorted(ngrams, np.uint64(_first_hash(number, passes))), _expanded(content, np.int64)
-        totals[first : first + len(elsewhere)] += elsewhere
-    _, uses, own = np.unique(owners.astype(np.int64) * len(ngrams) + slots, return_inverse=True, return_counts=True)
-    return totals[slots] - own[uses]
+    in_block, in_document = (np.diff(run_starts(*key), append=len(hashes)) for key in ([hashes], [hashes, owners]))
+    outside = np.empty(len(hashes), np.int64)
+    outside[by_hash] = np.repeat(in_block + elsewhere, in_block) - np.repeat(in_document, in_document)
+    return outside
 
 
 def _score_block(
     block: pa.Table, answers: pa.Table, order: int, backoff: float, passes: int, corpus_words: int
 ) -> pa.Table:
     owners, hashes, whole = _ngrams_of(block, order)
-    counts = np.zeros(hashes.shape)
-    counts[whole] = _outside_counts(hashes[whole], np.broadcast_to(owners, whole.shape)[whole], answers, passes)
+    counts, answered = np.zeros(hashes.shape, np.int64), dict(zip(answers["pass"].to_pylist(), answers["elsewhere"]))
+    for number in range(passes):
+        elsewhere = _expanded(answered[number], np.int64) if number in answered else np.empty(0, np.int64)
+        cells = np.flatnonzero(whole & _in_pass(hashes, number, passes))
+        counts.put(cells, _outside_counts(hashes.take(cells), owners.take(cells, mode="wrap"), elsewhere))
 
     lengths = block["lengths"][0].values.to_numpy().astype(np.int64)
     scores = np.where(counts[0] > 0, counts[0], backoff) / np.maximum(corpus_words - lengths, 1)[owners]

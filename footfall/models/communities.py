@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.affinity import item_links, link_strengths
+from footfall.operators.graphs import PartitionedLinks
 from footfall.operators.sessions import complete_events
 from footfall.operators.skew import lookup
 from footfall.schemas import VIEW
@@ -30,7 +31,8 @@ def item_communities(events: DataFrame, max_steps: int | None = None) -> DataFra
         links = Staged(lookup(discounted.rows, strengths, ["item_id"]), weight=F.sum("weight"))
         members = Staged(strengths.withColumn("community", F.col("item_id")))
     if links.count:
-        members = _settled(links, members, max_steps)
+        with PartitionedLinks(links, "other_id") as partitioned:
+            members = _settled(partitioned, members, links.measures["weight"], max_steps)
 
     labels = members.rows.select("item_id", "community")
     ends = lookup(lookup(links.rows, labels, ["item_id"]), labels.toDF("other_id", "other_community"), ["other_id"])
@@ -48,11 +50,11 @@ def item_communities(events: DataFrame, max_steps: int | None = None) -> DataFra
     )
 
 
-def _settled(links: Staged, members: Staged, max_steps: int | None) -> Staged:
+def _settled(links: PartitionedLinks, members: Staged, total_weight: float, max_steps: int | None) -> Staged:
     """The best grouping found. A step reveals the modularity of the grouping that it starts from."""
     best, modularity = None, -1.0
     for step in count():
-        moved = _move_items(links.rows, members.rows, links.measures["weight"], seed=step)
+        moved = _move_items(links, members.rows, total_weight, seed=step)
         moved = Staged(moved, modularity=F.sum("modularity_before"))
         if moved.measures["modularity"] <= modularity + _TIE_MARGIN:
             logger.info("Communities settled at modularity %.4f after %d steps", modularity, step - 1)
@@ -73,14 +75,14 @@ def _discount_popularity(links: DataFrame) -> DataFrame:
     return both.select("item_id", "other_id", weight.alias("weight"))
 
 
-def _move_items(links: DataFrame, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
+def _move_items(links: PartitionedLinks, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
     """One parallel step of local moving, with each item's part of the modularity from before it.
 
     Both ``links`` and ``members`` carry the ``strength`` of their ``item_id``. Half of the moves into a smaller
     community are put off, or neighbours would swap places forever.
     """
     placed = lookup(members, members.groupBy("community").agg(F.sum("strength").alias("volume")), ["community"])
-    offered = lookup(links, placed.select(F.col("item_id").alias("other_id"), "community", "volume"), ["other_id"])
+    offered = links.join(placed.select(F.col("item_id").alias("other_id"), "community", "volume"))
     staying = placed.select("item_id", "strength", "community", "volume", F.lit(0.0).alias("weight"))
     options = (
         offered.unionByName(staying, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import hot_key_limit, lookup, spread
+from footfall.session import configured
 from footfall.sources.storage import Staged, stage
 
 # How many steps of a linear recurrence run as one query before its values are stored.
@@ -28,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             contracted = lookup(contracted, merge.withColumnRenamed("node", end), [end])
             contracted = contracted.drop(end).withColumnRenamed("component", end)
-        remaining = Staged(_simple(contracted))
+        with remaining:
+            remaining = Staged(_simple(contracted))
 
     labels = merges.pop() if merges else remaining.rows.toDF("node", "component")
     for merge in reversed(merges):
@@ -51,39 +53,70 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+class PartitionedLinks:
+    """Links that an iteration joins again and again, on the never-null column ``end``, to one row per node.
+
+    They are partitioned and sorted once, so a join shuffles only the nodes' rows. The links of the few hubs stay spread
+    out, and only the hubs' rows are broadcast. As a context manager it frees the partitioned copy on exit. A lost part
+    of that copy is computed again from the staged links.
+    """
+
+    def __init__(self, links: Staged, end: str):
+        is_hub = F.col("count") > hot_key_limit(links.count)
+        self._end = end
+        self._hubs = Staged(links.rows.groupBy(end).count().where(is_hub).select(end))
+        self._of_hubs = links.rows.join(F.broadcast(self._hubs.rows), end, "left_semi")
+        usual = links.rows.join(F.broadcast(self._hubs.rows), end, "left_anti") if self.has_hubs else links.rows
+        self._usual = spread(usual, end).sortWithinPartitions(end).persist()
+
+    @property
+    def has_hubs(self) -> bool:
+        return self._hubs.count > 0
+
+    def join(self, nodes: DataFrame) -> DataFrame:
+        """Each link with the row of ``nodes`` at its end. If there are hubs, ``nodes`` is evaluated twice."""
+        joined = self._usual.join(nodes.hint("merge"), self._end)
+        if not self.has_hubs:
+            return joined
+        hubs = nodes.join(F.broadcast(self._hubs.rows), self._end)
+        return joined.unionByName(self._of_hubs.join(F.broadcast(hubs), self._end))
+
+    def __enter__(self) -> "PartitionedLinks":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._usual.unpersist()
+        self._hubs.discard()
+
+
 def propagate(links: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     """Each ``node``'s ``value`` at every ``step`` from 0, where a step is ``value = sum(weight * value of source)``.
 
     ``links`` has ``source``, ``node`` and ``weight``, and ``start`` has ``node`` and ``value``. A node that receives
     nothing in a step has no row for it.
 
-    The links are partitioned by source once. A step's sums come out partitioned in the same way, so each step shuffles
-    nothing but its partial sums. The links of the few hubs stay spread out, and only the hubs' values are broadcast.
+    A step's sums come out partitioned like the links, so each step shuffles nothing but its partial sums. That leaves
+    adaptive execution nothing to improve, and it is off for the steps, which it would plan anew after every shuffle.
     """
-    stored = Staged(links)
-    is_hub = F.col("count") > hot_key_limit(stored.count)
-    hubs = Staged(stored.rows.groupBy("source").count().where(is_hub).select("source"))
-    hub_links, usual = (stored.rows.join(F.broadcast(hubs.rows), "source", how) for how in ("left_semi", "left_anti"))
-    usual = spread(usual, "source").sortWithinPartitions("source").persist()
-
-    def advance(values: DataFrame) -> DataFrame:
-        sources = values.select(F.col("node").alias("source"), "value")
-        flows = usual.join(sources, "source")
-        if hubs.count:
-            of_hubs = sources.join(F.broadcast(hubs.rows), "source")
-            flows = flows.unionByName(hub_links.join(F.broadcast(of_hubs), "source"))
-        return flows.groupBy("node").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-
-    # With hubs a step reads its values twice, and a plan of several steps would double with each.
-    steps_per_stage = 1 if hubs.count else STEPS_PER_STAGE
     stages = [stage(start.select("node", "value", F.lit(0).alias("step")))]
-    try:
+    with (
+        Staged(links) as stored,
+        configured(links.sparkSession, {"spark.sql.adaptive.enabled": "false"}),
+        PartitionedLinks(stored, "source") as outgoing,
+    ):
+        # With hubs a step reads its values twice, and a plan of several steps would double with each.
+        steps_per_stage = 1 if outgoing.has_hubs else STEPS_PER_STAGE
         for done in range(0, steps, steps_per_stage):
             values, reached = stages[-1].where(F.col("step") == done), []
             for step in range(done + 1, min(done + steps_per_stage, steps) + 1):
-                values = advance(values).where(F.col("node").isNotNull())
+                values = _advance(outgoing, values)
                 reached.append(values.withColumn("step", F.lit(step)))
             stages.append(stage(reduce(DataFrame.union, reached)))
-    finally:
-        usual.unpersist()
     return reduce(DataFrame.union, stages)
+
+
+def _advance(outgoing: PartitionedLinks, values: DataFrame) -> DataFrame:
+    flows = outgoing.join(values.select(F.col("node").alias("source"), "value"))
+    sums = flows.groupBy("node").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+    # The next join adds this filter anyway. With it, the step's two readers share one shuffle.
+    return sums.where(F.col("node").isNotNull())

@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are written for."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -21,3 +24,16 @@ SESSION_SETTINGS = {
 def build_session(name: str = "footfall", **settings: str) -> SparkSession:
     """The application's session. The master, connectors, credentials and ``spark.checkpoint.dir`` are the cluster's."""
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS | settings).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the session's queries under other SQL settings for a while. Its other threads see them too."""
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)

@@ -8,6 +8,7 @@ import pytest
 from footfall.functions.clock import DAY_MS
 from footfall.operators import audience, baskets, browsing, graphs, skew
 from footfall.schemas import CART, PURCHASE
+from footfall.sources.storage import Staged
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.samples import awkward_lake, event, frame
@@ -28,8 +29,7 @@ def test_linked_users(spark):
     assert_rows(audience.linked_users(frame(spark, rows)), expected)
 
 
-def test_propagation_shuffles_the_links_once_and_only_sums_afterwards(spark, configure, plans):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+def test_propagation_shuffles_the_links_once_and_only_sums_afterwards(spark, plans):
     links = spark.range(50).selectExpr("id AS source", "(id + 1) % 50 AS node", "0.5D AS weight")
     values = graphs.propagate(links, spark.range(1).selectExpr("id AS node", "1D AS value"), steps=3)
     assert_rows(values, [(step, 0.5**step, step) for step in range(4)])
@@ -39,6 +39,18 @@ def test_propagation_shuffles_the_links_once_and_only_sums_afterwards(spark, con
         ("source", "ENSURE_REQUIREMENTS"): 1,
         ("node", "ENSURE_REQUIREMENTS"): 3,
     }
+    assert not plans.naming("Broadcast") and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_a_hubs_links_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
+    links = Staged(spark.range(0, 90, numPartitions=3).selectExpr("id", "if(id % 3 = 0, 0, id) AS source"))
+    nodes = spark.range(60).selectExpr("id AS source", "-id AS value")
+    with graphs.PartitionedLinks(links, "source") as partitioned:
+        joined = partitioned.join(nodes).selectExpr("id", "value", "spark_partition_id() AS task").collect()
+    expected = [(link, -link if link % 3 else 0) for link in range(90) if link < 60 or link % 3 == 0]
+    assert sorted((row.id, row.value) for row in joined) == expected
+    assert len({row.task for row in joined if row.value == 0}) > 1
 
 
 @pytest.mark.parametrize("hub_links", [8, skew.HOT_KEY_ROWS])

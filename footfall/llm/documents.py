@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup, top_per_group
+from footfall.session import configured
 from footfall.sources.storage import Staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def document_id() -> Column:
@@ -38,13 +39,8 @@ def held_out() -> Column:
 
 def store(rows: DataFrame, **measures: Column) -> Staged:
     """Stage rows in shared scratch space, and free the shuffle files behind them, which can be as large as a corpus."""
-    settings = rows.sparkSession.conf
-    previous = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return Staged(rows, **measures)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, previous)
 
 
 def shuffled(per_document: DataFrame) -> DataFrame:

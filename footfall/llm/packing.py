@@ -3,6 +3,8 @@
 Pieces that do not fill a sequence by themselves are dealt evenly into shards of bounded size. Each shard is searched
 by several islands, which are separate Spark groups with a population of packings each. After every epoch a shuffle
 carries each island's best packing to the next island of the ring. The search sees only lengths, never token ids.
+
+Even a perfect packing leaves a shard with one part-filled sequence. These are packed together in the same way.
 """
 
 from bisect import bisect_left, insort
@@ -45,10 +47,11 @@ def pack_documents(
     best-fit decreasing would. Every row is packed, so a repeated row is packed as often as it occurs, a null id stays
     null, and a null or empty text takes the room of its ``end_id``. Sequence ids are arbitrary.
     """
+    if search.shard_pieces < 2 or min(capacity, search.islands, search.population, search.epochs) < 1:
+        raise ValueError(f"Sequences of {capacity} tokens cannot be packed by {search}")
     cut, partial = token_pieces(docs, tokenizer_file, capacity, end_id), F.col("length") < capacity
     pieces = store(cut.withColumn("number", F.monotonically_increasing_id()), partial=F.count_if(partial))
-    shards = max(1, round((pieces.measures["partial"] or 0) / search.shard_pieces))
-    placements = store(_placements(pieces.rows.where(partial), shards, capacity, search)).rows
+    placements = _placements(pieces.rows.where(partial), pieces.measures["partial"] or 0, capacity, search)
     full = pieces.rows.where(~partial).withColumns({"sequence_id": F.col("number"), "offset": F.lit(0).cast("long")})
     return full.unionByName(pieces.rows.where(partial).join(shuffled(placements), "number")).drop("number")
 
@@ -61,8 +64,28 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(parts).select("sequence_id", *columns)
 
 
-def _placements(pieces: DataFrame, shard_count: int, capacity: int, search: Search) -> DataFrame:
-    """Each piece's ``sequence_id``, which is the number of the sequence's first piece, and its ``offset``."""
+def _placements(pieces: DataFrame, count: int, capacity: int, search: Search) -> DataFrame:
+    """Each piece's ``sequence_id``, which is the ``number`` of the sequence's first piece, and its ``offset``.
+
+    The emptiest sequence of every shard becomes one piece of a smaller packing, until a single shard holds them all.
+    """
+    shard_count = max(1, round(count / search.shard_pieces))
+    placed = store(_search_shards(pieces, shard_count, capacity, search)).rows
+    if shard_count == 1:
+        return placed.select("number", "sequence_id", "offset")
+
+    loads = placed.groupBy("shard", F.col("sequence_id").alias("number")).agg(F.sum("length").alias("length"))
+    emptiest = loads.groupBy("shard").agg(F.min(F.struct("length", "number")).alias("piece")).select("piece.*")
+    merged = _placements(emptiest, shard_count, capacity, search).toDF("sequence_id", "merged_id", "shift")
+    return placed.join(merged, "sequence_id", "left").select(
+        "number",
+        F.coalesce("merged_id", "sequence_id").alias("sequence_id"),
+        (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
+    )
+
+
+def _search_shards(pieces: DataFrame, shard_count: int, capacity: int, search: Search) -> DataFrame:
+    """Each piece's ``shard``, and its place in the fittest packing that the shard's islands find."""
     items = F.sort_array(F.collect_list(F.struct(F.col("length").cast("int").alias("length"), "number")), asc=False)
     shards = pieces.groupBy(F.pmod(F.xxhash64("number"), shard_count).alias("shard")).agg(items.alias("items"))
 
@@ -81,7 +104,9 @@ def _placements(pieces: DataFrame, shard_count: int, capacity: int, search: Sear
     placed = shards.join(fittest, "shard").select("shard", F.inline(F.arrays_zip("items", "bins")))
     so_far = Window.partitionBy("shard", "bins").orderBy("items.number")
     return placed.select(
+        "shard",
         "items.number",
+        "items.length",
         F.first("items.number").over(so_far).alias("sequence_id"),
         (F.sum("items.length").over(so_far) - F.col("items.length")).alias("offset"),
     )

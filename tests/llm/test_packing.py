@@ -61,6 +61,21 @@ def test_every_token_lies_once_in_a_gapless_sequence(spark):
     assert_rows(assemble_sequences(pieces).select("sequence_id", "ids"), sequences.items())
 
 
+@pytest.mark.parametrize("shard_pieces", [8, 100])
+def test_shards_share_their_part_filled_sequences(spark, shard_pieces):
+    docs = documents(spark, [(n, "a " * (n % 4)) for n in range(400)])
+    pieces = pack_documents(docs, tokenizer_file(), 1000, search=Search(shard_pieces, epochs=1))
+    sequences, offsets, lengths = zip(*sorted(rows_of(pieces.select("sequence_id", "offset", "length"))))
+    assert len(lengths) == 400 and len(set(sequences)) == 1
+    assert [*offsets, 1000] == [0, *np.cumsum(lengths)]
+
+
+@pytest.mark.parametrize("capacity, search", [(0, Search()), (8, Search(shard_pieces=1)), (8, Search(epochs=0))])
+def test_an_impossible_search_is_refused(spark, capacity, search):
+    with pytest.raises(ValueError):
+        pack_documents(documents(spark, []), tokenizer_file(), capacity, search=search)
+
+
 def hard_lengths():
     """Items that fill 40 bins of 1,000 exactly, three to a bin, on which greedy packing does badly."""
     rng = np.random.default_rng(25)

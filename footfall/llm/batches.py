@@ -1,6 +1,8 @@
 """Whole-batch text handling inside Python tasks, so that no operator loops over words or characters in Python."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
@@ -40,6 +42,14 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     _, starts = np.unique((np.cumsum(lengths) - lengths) // max_bytes, return_index=True)
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield slice(int(start), int(end))
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Python workers outlive their tasks, and an idle one would otherwise hold on to the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

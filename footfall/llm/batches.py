@@ -22,8 +22,21 @@ _SPREADER = 0x9E3779B97F4A7C15
 
 _PACKAGE_ARCHIVE = "footfall-tasks.zip"
 
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
-def ship_package(spark: SparkSession) -> None:
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for Python tasks: ship the library, and limit their batches unless the session already does.
+
+    A batch on its way to Python is held several times over, all outside the executor's heap. The limit stays set,
+    because an operator's result is computed only when its caller asks for it.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let this application's Python tasks import the library even where it is not installed."""
     if any(file.endswith(_PACKAGE_ARCHIVE) for file in spark.sparkContext.listFiles):
         return

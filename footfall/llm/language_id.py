@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import SparseRows, ngram_hashes, offsets_of, padded_code_points, portions, ship_package
+from footfall.llm.batches import SparseRows, ngram_hashes, offsets_of, padded_code_points, portions, prepare_tasks
 from footfall.llm.documents import training_sample, whole_text
 
 UNDETERMINED = "und"
@@ -77,7 +77,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: flo
     ``und`` with score 0, and is rejected. A model that has learnt no language calls every text ``und`` but has no
     ground to reject those with letters. Only the text is read, so ids and repeated rows make no difference.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

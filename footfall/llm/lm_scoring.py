@@ -29,8 +29,8 @@ from footfall.llm.batches import (
     offsets_of,
     owners_of,
     portions,
+    prepare_tasks,
     run_starts,
-    ship_package,
     word_hashes,
 )
 from footfall.llm.documents import document_id, store, whole_text
@@ -57,7 +57,7 @@ def backoff_scores(
     perplexity. N-grams are told apart by 64-bit hashes. ``passes`` and ``block_bytes`` change only the cost.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     blocks = store(_blocks(docs, block_bytes), words=F.sum("n_words"))
     corpus_words = blocks.measures["words"] or 0
     most_ngrams = order * corpus_words // passes

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import offsets_of, owners_of, portions, ship_package
+from footfall.llm.batches import offsets_of, owners_of, portions, prepare_tasks
 from footfall.llm.documents import document_key, keep_documents, shuffled, store, whole_text
 from footfall.llm.expressions import places
 from footfall.llm.minhash import Similarity, reaches, skip_merge
@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the key of its component's ``keeper``."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(document_key(), whole_text().alias("text"))
     first_key = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
     with store(_signed(texts, similarity)) as signed:

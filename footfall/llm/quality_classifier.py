@@ -21,7 +21,7 @@ from footfall.llm.batches import (
     owners_of,
     padded_code_points,
     portions,
-    ship_package,
+    prepare_tasks,
     word_hashes,
 )
 from footfall.llm.documents import document_id, store, training_sample, whole_text
@@ -83,7 +83,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text has the zero vector, and so the score that the biases give. Only the text is read, so ids and
     repeated rows make no difference.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     # The output layer is linear, so it can be applied to each vector once instead of to each text's mean.
     bucket_logits = docs.sparkSession.sparkContext.broadcast((model.embeddings @ model.weights).T.astype(float, "C"))
     biases = model.biases

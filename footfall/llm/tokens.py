@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import Whitespace
 
-from footfall.llm.batches import Words, binary_runs, offsets_of, owners_of, portions, ship_package, word_hashes
+from footfall.llm.batches import Words, binary_runs, offsets_of, owners_of, portions, prepare_tasks, word_hashes
 from footfall.llm.documents import document_id, whole_text
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     Each row has the ``doc_id``, the ``piece`` from 0, its ``start`` in the document, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds only ``end_id``.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

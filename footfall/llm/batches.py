@@ -159,6 +159,15 @@ class SparseRows(NamedTuple):
         counts = np.diff(starts, append=len(cells)).astype(np.float32)
         return cls(offsets, (distinct & (2**column_bits - 1)).astype(np.int32), counts)
 
+    def plus(self, other: "SparseRows") -> "SparseRows":
+        """The sum of two matrices with the same number of rows."""
+        rows = np.concatenate([owners_of(np.diff(part.offsets)) for part in (self, other)])
+        columns, values = np.concatenate([self.columns, other.columns]), np.concatenate([self.values, other.values])
+        order = np.lexsort((columns, rows))
+        starts = run_starts(rows[order], columns[order])
+        offsets = np.searchsorted(rows[order[starts]], np.arange(len(self.offsets)))
+        return SparseRows(offsets, columns[order[starts]], np.add.reduceat(values[order], starts))
+
     def sums(self, entries: np.ndarray) -> np.ndarray:
         """Add up ``entries``, which has one number for each stored value, row by row."""
         filled = np.diff(self.offsets) > 0

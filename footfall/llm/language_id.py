@@ -7,7 +7,7 @@ centroid with the greatest cosine, and is rejected if even that centroid is too
 
 import sys
 import unicodedata
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,7 @@ BUCKET_BITS = 16
 SHORT_TEXT_NGRAMS = 300
 
 _PORTION_BYTES = 2**17
+_CHARACTERS_AT_ONCE = 2**19
 _CLUSTERING_PASSES = 10
 _SPACE = ord(" ")
 
@@ -113,17 +114,30 @@ def _letters_only() -> np.ndarray:
 
 
 def _ngram_counts(texts: pa.Array) -> SparseRows:
+    """Each text's n-grams, counted a stretch at a time, because they take many times the memory of their text."""
     points, owners = padded_code_points(pc.utf8_lower(texts))
+
+    def counted_from(start: int) -> SparseRows:
+        overlap = min(start, LONGEST_NGRAM - 1)
+        stretch = slice(start - overlap, start + _CHARACTERS_AT_ONCE)
+        return _stretch_counts(points[stretch], owners[stretch], overlap, len(texts))
+
+    return reduce(SparseRows.plus, map(counted_from, range(0, max(len(points), 1), _CHARACTERS_AT_ONCE)))
+
+
+def _stretch_counts(points: np.ndarray, owners: np.ndarray, overlap: int, text_count: int) -> SparseRows:
+    """The n-grams that end after the first ``overlap`` characters."""
     points = _letters_only().take(points)
     letters = points != _SPACE
     rows, buckets, telling = [], [], letters
     for hashes, whole in ngram_hashes(points, owners, LONGEST_NGRAM):
         counted = whole & telling
+        counted[:overlap] = False
         rows.append(owners[counted])
         buckets.append(hashes[counted] >> (32 - BUCKET_BITS))
         # A longer n-gram may end in the space after a word, but runs of spaces say nothing about a language.
         telling = letters | np.roll(letters, 1)
-    return SparseRows.counting(np.concatenate(rows), np.concatenate(buckets), len(texts), BUCKET_BITS)
+    return SparseRows.counting(np.concatenate(rows), np.concatenate(buckets), text_count, BUCKET_BITS)
 
 
 def _stacked(parts: list[SparseRows]) -> SparseRows:

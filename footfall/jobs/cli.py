@@ -21,6 +21,7 @@ from footfall.functions.clock import SECOND_MS, epoch_ms
 from footfall.jobs import compaction, export_import, index_restore, ingest, session_load, vocabulary, warehouse_reports
 from footfall.jobs.settings import Settings, SettingsError
 from footfall.operators import panels, session_reports
+from footfall.operators.event_types import with_plain_types
 from footfall.plans.catalog import QUERIES, date_parameters
 from footfall.session import build_session
 from footfall.sources.event_log import EventLog, open_log
@@ -305,17 +306,25 @@ def _report(context: Context) -> None:
 
 @job("panel", "NAME", "SEARCH_INDEX")
 def _panel(context: Context) -> None:
-    """Compute a panel from the index. NAME: event-types, events-over-time, unique-users or top-items."""
-    context.deliver(PANELS[context.settings.choice("NAME", PANELS)](context.index().read()))
+    """Compute a panel from the index. NAME: event-types, events-over-time, unique-users or top-items.
+
+    Optional: OUTPUT, and for top-items VOCABULARY.
+    """
+    panel, documents = PANELS[context.settings.choice("NAME", PANELS)], context.index().read()
+    if panel is panels.top_items:
+        documents = with_plain_types(documents, context.vocabulary())
+    context.deliver(panel(documents))
 
 
 @job("live", "NAME", "EVENT_LOG", "FOLDER")
 def _live(context: Context) -> None:
     """Follow the log. NAME: a panel, trending-items, sessions, dedupe, late-events or cart-outcomes.
 
-    Optional: START, EVERY, DRAIN, and for dedupe FORWARD_TO, a log for the records that are kept.
+    Optional: START, EVERY, DRAIN, VOCABULARY, and for dedupe FORWARD_TO, a log for the records that are kept.
     """
     follower, options = LOG_FOLLOWERS[context.settings.choice("NAME", LOG_FOLLOWERS)], {}
+    if "vocabulary" in inspect.signature(follower).parameters:
+        options["vocabulary"] = context.vocabulary()
     if follower is LiveDedupe and context.settings.get("FORWARD_TO"):
         options["forward_to"] = context.log("FORWARD_TO")
     context.follow(follower(context.spark, context.settings["FOLDER"], **options), context.records())

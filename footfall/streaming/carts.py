@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import HOUR_MS, MINUTE_MS
 from footfall.functions.metrics import is_type
 from footfall.operators.codec import decode_events
+from footfall.operators.event_types import with_plain_types
 from footfall.operators.purchases import cart_purchases
 from footfall.operators.sessions import complete_events
-from footfall.schemas import CART, LONG, PURCHASE, TEXT, layout
+from footfall.schemas import CART, LONG, PURCHASE, TEXT, Vocabulary, layout
 from footfall.sources.tables import Periods
 from footfall.streaming.live import RevisingJob
 from footfall.streaming.timeliness import timely_events
@@ -30,9 +31,16 @@ class LiveCartOutcomes(RevisingJob):
     keys = ("user_id", "item_id")
     periods = Periods("timestamp", HOUR_MS)
 
-    def __init__(self, spark: SparkSession, folder: str, patience_ms: int = CART_PATIENCE_MS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        patience_ms: int = CART_PATIENCE_MS,
+        vocabulary: Vocabulary = Vocabulary(),
+    ):
         super().__init__(spark, folder)
         self._patience_ms = patience_ms
+        self._vocabulary = vocabulary
 
     def result(self) -> DataFrame:
         outcome = F.when(F.col("purchased_ms").isNull(), "abandoned").otherwise("bought").alias("outcome")
@@ -40,7 +48,8 @@ class LiveCartOutcomes(RevisingJob):
         return adds.select(*self.keys, F.col("timestamp").alias("added_ms"), "purchased_ms", outcome)
 
     def _reduce(self, records: DataFrame) -> DataFrame:
-        return complete_events(timely_events(decode_events(records, _MARK.names)), CART, PURCHASE).distinct()
+        events = with_plain_types(timely_events(decode_events(records, _MARK.names)), self._vocabulary)
+        return complete_events(events, CART, PURCHASE).distinct()
 
     def _reach_ms(self) -> Column:
         return F.col("timestamp") - self._patience_ms

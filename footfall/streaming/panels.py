@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.clock import HOUR_MS
 from footfall.operators.codec import decode_events
+from footfall.operators.event_types import with_plain_types
 from footfall.operators.panels import TRAFFIC_BUCKET_MS, by_views, events_over_time, item_views, type_counts
 from footfall.operators.sketches import estimate_users, user_sketch
 from footfall.operators.skew import top_per_group
-from footfall.schemas import INT, LONG, TEXT, layout
+from footfall.schemas import INT, LONG, TEXT, Vocabulary, layout
 from footfall.sources.storage import Staged
 from footfall.sources.tables import FolderTable, Periods
 from footfall.streaming.live import LiveJob
@@ -111,12 +112,13 @@ class TopItemsPanel(SummaryPanel):
     fields = ("item_id", "event_type")
     schema = layout(item_id=LONG, views=LONG)
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, k: int = 10, vocabulary: Vocabulary = Vocabulary()):
         super().__init__(spark, folder)
         self._k = k
+        self._vocabulary = vocabulary
 
     def _aggregate(self, events: DataFrame) -> DataFrame:
-        return item_views(events)
+        return item_views(with_plain_types(events, self._vocabulary))
 
     def _publish(self, changed: DataFrame, cursor: str) -> None:
         contenders = changed.unionByName(self.result()).groupBy("item_id").agg(F.max("views").alias("views"))
@@ -134,10 +136,19 @@ class TrendingItemsPanel(LiveJob):
 
     _WINDOW = "window_start_ms"
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = 5, length: str = "1 hour", slide: str = "15 minutes"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        k: int = 5,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
+        vocabulary: Vocabulary = Vocabulary(),
+    ):
         super().__init__(spark, folder)
         self._k = k
         self._windows = (length, slide)
+        self._vocabulary = vocabulary
         window, hours = layout(window_start_ms=LONG), Periods(self._WINDOW, HOUR_MS)
         self._counts = FolderTable(spark, f"{folder}/counts", layout(window, item_id=LONG, views=LONG), hours)
         self._panel = FolderTable(spark, f"{folder}/panel", layout(window, place=INT, item_id=LONG, views=LONG), hours)
@@ -152,7 +163,8 @@ class TrendingItemsPanel(LiveJob):
         if self._panel.cursor() == cursor:
             return
         timely = timely_events(decode_events(records, ("item_id", "event_type", "timestamp")))
-        windowed = item_views(timely, F.window(F.timestamp_millis("timestamp"), *self._windows))
+        events = with_plain_types(timely, self._vocabulary)
+        windowed = item_views(events, F.window(F.timestamp_millis("timestamp"), *self._windows))
         with Staged(windowed.select(F.unix_millis("window.start").alias(self._WINDOW), "item_id", "views")) as new:
             if not new.count:
                 return

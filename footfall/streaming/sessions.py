@@ -10,6 +10,7 @@ from footfall.functions.clock import HOUR_MS, MINUTE_MS, period_number
 from footfall.functions.metrics import event_weight
 from footfall.jobs.session_load import absorb_events
 from footfall.operators.codec import decode_events, record_headers
+from footfall.operators.event_types import with_plain_types
 from footfall.operators.sessions import SESSION_KEY, number_spans, slot_spans
 from footfall.schemas import DOUBLE, INSTANT, LOG_RECORD, LONG, SCORE_WEIGHTS, SESSION_GAP_MS, Vocabulary, layout
 from footfall.sources.event_log import EventLog
@@ -30,9 +31,12 @@ class LiveSessions(RevisingJob):
     keys = ("user_id",)
     periods = Periods("session_end", HOUR_MS)
 
-    def __init__(self, spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS):
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS, vocabulary: Vocabulary = Vocabulary()
+    ):
         super().__init__(spark, folder)
         self._gap_ms = gap_ms
+        self._vocabulary = vocabulary
 
     def closed(self) -> DataFrame:
         """The sessions that ended more than the inactivity limit before the newest event. Only laggards change them."""
@@ -40,7 +44,8 @@ class LiveSessions(RevisingJob):
         return sessions.where(F.col("session_end") + self._gap_ms < sessions.agg(F.max("session_end")).scalar())
 
     def _reduce(self, records: DataFrame) -> DataFrame:
-        events = timely_events(decode_events(records, ("user_id", "event_type", "timestamp")))
+        timely = timely_events(decode_events(records, ("user_id", "event_type", "timestamp")))
+        events = with_plain_types(timely, self._vocabulary)
         score = F.sum(event_weight(SCORE_WEIGHTS).cast("double")).alias("engagement_score")
         return slot_spans(events, [F.count("*").alias("total_events"), score], self._gap_ms).drop("slot")
 

@@ -1,9 +1,10 @@
-"""Removal of repeated passages by content-defined line chunks, in DataFrame functions only.
+"""Removal of repeated passages by content-defined line chunks and overlapping windows, in DataFrame functions only.
 
 A hash rolls over the hashes of a text's lines, and a chunk ends wherever that hash is lower than at the lines around
 it. A boundary thus depends only on a few lines nearby, so the inside of a passage is cut in the same way wherever the
-passage stands. Chunk hashes find the candidates for removal, and only the candidates' bytes are compared. The corpus
-is shuffled once, to meet its candidates, and only the documents that have any move again.
+passage stands. Short passages and the edges of long ones share their chunks with other lines, so a window of the least
+chunk length also starts at every line. Hashes of both find the candidates for removal, and only the candidates' bytes
+are compared. The corpus is shuffled once, to meet its candidates, and only the documents that have any move again.
 """
 
 from collections.abc import Callable
@@ -24,14 +25,17 @@ def remove_repeated_chunks(
     keep_first: bool = True,
     fingerprint: Callable[[Column], Column] = F.xxhash64,
 ) -> DataFrame:
-    """The rows with repeated chunks cut from ``text``, and ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``.
-
-    Lines end at line feeds. Chunks have at least ``min_lines`` lines, and the hash rolls over ``window`` lines. A chunk
-    is repeated if the same bytes are a chunk anywhere else, in the same text or another. With ``keep_first``, it stays
-    at its first place in the document with the smallest id; a null id loses to any other. Chunks without a word and
-    texts of fewer than ``min_lines`` lines are left alone, and a null text stays null. A text that loses all its lines
-    becomes empty. Rows that repeat id and text are one document and get the same result. Collisions of
-    ``fingerprint`` cost time but remove nothing.
+    """The rows with repeated passages cut from ``text``, and ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``.
+
+    Lines end at line feeds. Chunks have at least ``min_lines`` lines, and the hash rolls over ``window`` lines. Any
+    ``min_lines`` lines in a row count as a chunk too. A chunk is repeated if the same bytes are a chunk anywhere else,
+    in the same text or another, and then all its lines go. With ``keep_first``, its first place in the document with
+    the smallest id is no repeat; a null id loses to any other. That place can lose lines to another chunk that overlaps
+    it, but the first copy of each line stays. Removed lines that follow each other count as one removed chunk.
+
+    Chunks without a word and texts of fewer than ``min_lines`` lines are left alone, and a null text stays null. A text
+    that loses all its lines becomes empty. Rows that repeat id and text are one document and get the same result.
+    Collisions of ``fingerprint`` cost time but remove nothing.
     """
     if min_lines < 2 or window < 1:
         raise ValueError("A chunk needs at least two lines, and the rolling hash at least one")
@@ -41,9 +45,12 @@ def remove_repeated_chunks(
             printed = let(joined_run(lines, run, "\n"), lambda chunk: F.when(chunk.rlike(WORD), fingerprint(chunk)))
             return F.struct(run.alias("run"), printed.alias("fingerprint"))
 
-        return F.when(F.size(lines) >= min_lines, F.transform(line_chunks(lines, min_lines, window), described))
+        runs = F.concat(line_chunks(lines, min_lines, window), _windows(lines, min_lines))
+        return F.when(F.size(lines) >= min_lines, F.transform(runs, described))
 
-    hashed = docs.select(document_key(), F.inline(let(F.split(whole_text(), "\n"), fingerprints)))
+    # In one projection with the chunks, the key would hash the whole text again for each of them.
+    keyed = docs.select(document_key(), "text")
+    hashed = keyed.select("key", F.inline(let(F.split(whole_text(), "\n"), fingerprints)))
     with store(hashed.where(F.col("fingerprint").isNotNull()).distinct()) as chunks:
         candidates = shuffled(_candidates(chunks.rows))
         rows = store(lookup(docs.select(document_key(), F.struct("*").alias("row")), candidates, ["key"], "left")).rows
@@ -75,6 +82,12 @@ def line_chunks(lines: Column, min_lines: int, window: int) -> Column:
     return runs_until(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), ends))
 
 
+def _windows(lines: Column, length: int) -> Column:
+    """The ``start`` and ``length`` of every run of ``length`` lines."""
+    starts = places(F.size(lines) - length + 1)
+    return F.transform(starts, lambda start: F.struct(start.alias("start"), F.lit(length).alias("length")))
+
+
 def _candidates(chunks: DataFrame) -> DataFrame:
     """For each document, the ``runs`` of lines whose fingerprint occurs more than once."""
     repeated = chunks.groupBy("fingerprint").count().where(F.col("count") > 1)
@@ -82,7 +95,7 @@ def _candidates(chunks: DataFrame) -> DataFrame:
 
 
 def _confirmed(suspects: DataFrame, keep_first: bool) -> DataFrame:
-    """The candidates to remove, decided by their bytes alone."""
+    """The candidates to remove, decided by their bytes alone, and merged where they overlap or touch."""
 
     def with_bytes(lines: Column) -> Column:
         return F.transform("runs", lambda run: F.struct(run.alias("run"), joined_run(lines, run, "\n").alias("chunk")))
@@ -93,7 +106,21 @@ def _confirmed(suspects: DataFrame, keep_first: bool) -> DataFrame:
     removed = lookup(uses, repeated.where(F.col("first") != F.col("last")), ["chunk"])
     if keep_first:
         removed = removed.where(place != F.col("first"))
-    return removed.groupBy("key").agg(F.sort_array(F.collect_set("run")).alias("runs"))
+    start, length = F.col("run.start"), F.col("run.length")
+    lines = removed.select("key", F.explode(F.sequence(start, start + length - 1)).alias("line"))
+    return lines.groupBy("key").agg(let(F.sort_array(F.collect_set("line")), _consecutive).alias("runs"))
+
+
+def _consecutive(numbers: Column) -> Column:
+    """The ``start`` and ``length`` of each unbroken run in an array of rising numbers."""
+
+    def edges(step: int) -> Column:
+        return F.filter(numbers, lambda number, place: ~F.get(numbers, place + step).eqNullSafe(number + step))
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last - first + 1).alias("length"))
+
+    return F.zip_with(edges(-1), edges(1), run)
 
 
 def _without_runs(rows: DataFrame) -> DataFrame:

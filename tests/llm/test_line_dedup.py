@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import accumulate, groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,20 +19,33 @@ def chunks_by_text(spark, texts, min_lines=2, window=2):
     return {text: [lines[text][run["start"] :][: run["length"]] for run in runs] for text, runs in found}
 
 
-def brute_force(spark, rows, keep_first):
-    chunks = chunks_by_text(spark, [text or "" for _, text, *_ in rows])
+def windows_of(text, min_lines=2):
+    return {(start, start + min_lines) for start in range(len(text.split("\n")) - min_lines + 1)}
+
+
+def without_repeats(rows, keep_first, spans_of):
     places = defaultdict(list)
     for doc_id, text in sorted({(row[0], row[1] or "") for row in rows}, key=lambda row: nulls_last(row[0])):
-        for number, chunk in enumerate(chunks[text]):
-            places["\n".join(chunk)].append((doc_id, text, number))
-    repeated = [found for chunk, found in places.items() if len(found) > 1 and "\n" in chunk and words_in(chunk)]
-    gone = {place for found in repeated for place in found[keep_first:]}
+        lines = text.split("\n")
+        for start, end in sorted(spans_of(text)):
+            places["\n".join(lines[start:end])].append([(doc_id, text, number) for number in range(start, end)])
+    repeated = [found for passage, found in places.items() if len(found) > 1 and words_in(passage)]
+    gone = {line for found in repeated for place in found[keep_first:] for line in place}
     for doc_id, text, *_ in rows:
-        own = chunks[text or ""]
-        removed = [chunk for number, chunk in enumerate(own) if (doc_id, text, number) in gone]
-        left = [line for number, chunk in enumerate(own) if (doc_id, text, number) not in gone for line in chunk]
-        lines = len(text.split("\n")) if text else 0
-        yield doc_id, text and "\n".join(left), lines, sum(map(len, removed)), len(removed)
+        lines = text.split("\n") if text else []
+        removed = [(doc_id, text, number) in gone for number in range(len(lines))]
+        left = [line for line, goes in zip(lines, removed) if not goes]
+        yield doc_id, text and "\n".join(left), len(lines), sum(removed), sum(goes for goes, _ in groupby(removed))
+
+
+def brute_force(spark, rows, keep_first):
+    chunks = chunks_by_text(spark, [text or "" for _, text, *_ in rows])
+
+    def spans_of(text):
+        bounds = pairwise(accumulate(map(len, chunks[text]), initial=0))
+        return windows_of(text) | {(start, end) for start, end in bounds if end - start > 1}
+
+    return without_repeats(rows, keep_first, spans_of)
 
 
 def lines_of(rng, count):
@@ -45,6 +59,8 @@ def test_removals_match_brute_force(spark, keep_first):
     texts = [sum((lines_of(rng, rng.randrange(4)) + rng.choice(passages) for _ in range(3)), []) for _ in range(40)]
     rows = odd_rows() + list(enumerate(map("\n".join, texts + texts[:5]), start=100))
     rows += [rows[-1], (None, rows[-2][1])]
+    excerpts = [passages[3][start:][:length] for start, length in product(range(8), range(2, 7))]
+    rows += enumerate(("\n".join(lines_of(rng, 1) + excerpt + lines_of(rng, 1)) for excerpt in excerpts), start=200)
     cleaned = remove_repeated_chunks(with_clashing_columns(documents(spark, rows)), keep_first=keep_first)
     expected = list(brute_force(spark, rows, keep_first))
     assert sum(row[4] for row in expected) > 100
@@ -60,7 +76,30 @@ def test_a_shifted_passage_goes_and_the_lines_around_it_stay(spark):
     assert cleaned.pop(0) == rows[0][1]
     for shift, text in cleaned.items():
         assert [line for line in text.split("\n") if line not in passage] == sum(own[shift], [])
-        assert sum(line in passage for line in text.split("\n")) <= 12
+        assert not any(line in passage for line in text.split("\n"))
+
+
+@pytest.mark.parametrize("min_lines, keep_first", [(2, True), (2, False), (3, True)])
+def test_short_passages_go_whole_at_every_shift(spark, min_lines, keep_first):
+    rng = random.Random(7)
+    rows, removed = [], []
+    for length in range(2, 7):
+        passage = lines_of(rng, length)
+        for before, after in product(range(8), range(3)):
+            rows.append((len(rows), "\n".join(lines_of(rng, before) + passage + lines_of(rng, after))))
+            stays = length < min_lines or (keep_first and before == after == 0)
+            removed.append(0 if stays else length)
+    expected = list(without_repeats(rows, keep_first, lambda text: windows_of(text, min_lines)))
+    assert [row[3] for row in expected] == removed
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines, keep_first=keep_first)
+    assert_rows(cleaned.select(*RESULT), expected)
+
+
+def test_overlapping_repeats_are_cut_and_counted_once(spark):
+    rows = list(enumerate(map("\n".join, ["abc", "cde", "xabcdey", "abzde", "pqpqpq", "rrrr"])))
+    left = [("abc", 3, 0, 0), ("cde", 3, 0, 0), ("xy", 7, 5, 1), ("z", 5, 4, 2), ("pq", 6, 4, 1), ("r", 4, 3, 1)]
+    expected = [(doc_id, "\n".join(lines), *counts) for doc_id, (lines, *counts) in enumerate(left)]
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select(*RESULT), expected)
 
 
 @pytest.mark.parametrize("min_lines, window", [(2, 1), (2, 2), (4, 3)])

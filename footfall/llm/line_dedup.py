@@ -24,18 +24,20 @@ def remove_repeated_chunks(
     window: int = 2,
     keep_first: bool = True,
     fingerprint: Callable[[Column], Column] = F.xxhash64,
+    short_line_words: int = 50,
 ) -> DataFrame:
     """The rows with repeated passages cut from ``text``, and ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``.
 
     Lines end at line feeds. Chunks have at least ``min_lines`` lines, and the hash rolls over ``window`` lines. Any
-    ``min_lines`` lines in a row count as a chunk too. A chunk is repeated if the same bytes are a chunk anywhere else,
-    in the same text or another, and then all its lines go. With ``keep_first``, its first place in the document with
-    the smallest id is no repeat; a null id loses to any other. That place can lose lines to another chunk that overlaps
-    it, but the first copy of each line stays. Removed lines that follow each other count as one removed chunk.
-
-    Chunks without a word and texts of fewer than ``min_lines`` lines are left alone, and a null text stays null. A text
-    that loses all its lines becomes empty. Rows that repeat id and text are one document and get the same result.
-    Collisions of ``fingerprint`` cost time but remove nothing.
+    ``min_lines`` lines in a row count as a chunk too, as does a single line of more than ``short_line_words`` words,
+    even if it is the whole text. A chunk is repeated if the same bytes are a chunk anywhere else, in the same text or
+    another, and then all its lines go. With ``keep_first``, its first place in the document with the smallest id is no
+    repeat; a null id loses to any other. That place can lose lines to another chunk that overlaps it, but the first
+    copy of each line stays. Removed lines that follow each other count as one removed chunk.
+
+    Chunks without a word are left alone, and a null text stays null. A text that loses all its lines becomes empty.
+    Rows that repeat id and text are one document and get the same result. Collisions of ``fingerprint`` cost time but
+    remove nothing.
     """
     if min_lines < 2 or window < 1:
         raise ValueError("A chunk needs at least two lines, and the rolling hash at least one")
@@ -45,8 +47,7 @@ def remove_repeated_chunks(
             printed = let(joined_run(lines, run, "\n"), lambda chunk: F.when(chunk.rlike(WORD), fingerprint(chunk)))
             return F.struct(run.alias("run"), printed.alias("fingerprint"))
 
-        runs = F.concat(line_chunks(lines, min_lines, window), _windows(lines, min_lines))
-        return F.when(F.size(lines) >= min_lines, F.transform(runs, described))
+        return F.transform(_compared_runs(lines, min_lines, window, short_line_words), described)
 
     # In one projection with the chunks, the key would hash the whole text again for each of them.
     keyed = docs.select(document_key(), "text")
@@ -82,6 +83,23 @@ def line_chunks(lines: Column, min_lines: int, window: int) -> Column:
     return runs_until(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), ends))
 
 
+def _compared_runs(lines: Column, min_lines: int, window: int, short_line_words: int) -> Column:
+    """The ``start`` and ``length`` of the long lines, chunks and windows that are looked for elsewhere."""
+    long_line = rf"^\s*+(?:\S++\s++){{{short_line_words}}}+\S"
+
+    def runs(is_long: Column) -> Column:
+        def is_needed(run: Column) -> Column:
+            # A run of only long lines goes line by line, so its bytes need not be compared a second time.
+            has_short_line = F.array_contains(part_of(is_long, run["start"], run["length"]), False)
+            return (run["length"] >= min_lines) & has_short_line
+
+        single = F.filter(_windows(lines, 1), lambda run: is_long[run["start"]])
+        several = F.concat(line_chunks(lines, min_lines, window), _windows(lines, min_lines))
+        return F.concat(single, F.filter(several, is_needed))
+
+    return let(F.transform(lines, lambda line: line.rlike(long_line)), runs)
+
+
 def _windows(lines: Column, length: int) -> Column:
     """The ``start`` and ``length`` of every run of ``length`` lines."""
     starts = places(F.size(lines) - length + 1)

@@ -43,7 +43,8 @@ def brute_force(spark, rows, keep_first):
 
     def spans_of(text):
         bounds = pairwise(accumulate(map(len, chunks[text]), initial=0))
-        return windows_of(text) | {(start, end) for start, end in bounds if end - start > 1}
+        long_lines = {(start, start + 1) for start, line in enumerate(text.split("\n")) if len(words_in(line)) > 50}
+        return windows_of(text) | long_lines | {(start, end) for start, end in bounds if end - start > 1}
 
     return without_repeats(rows, keep_first, spans_of)
 
@@ -102,6 +103,22 @@ def test_overlapping_repeats_are_cut_and_counted_once(spark):
     assert_rows(remove_repeated_chunks(documents(spark, rows)).select(*RESULT), expected)
 
 
+@pytest.mark.parametrize("min_lines, keep_first", [(2, True), (4, False)])
+def test_a_line_of_over_fifty_words_goes_by_itself(spark, min_lines, keep_first):
+    rng = random.Random(8)
+    long, tabbed, short = prose(rng, 51), prose(rng, 51).replace(" ", "\t"), f"  {prose(rng, 50)} \r"
+    cases = [
+        (long, long * keep_first),
+        (long, ""),
+        (f"before\n{long}\nafter", "before\nafter"),
+        (f"{tabbed}\n{tabbed}", tabbed * keep_first),
+        *[(text, text) for text in (f"{long} more", short, short)],
+    ]
+    texts, left = zip(*cases)
+    cleaned = remove_repeated_chunks(documents(spark, list(enumerate(texts))), min_lines, keep_first=keep_first)
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate(left)))
+
+
 @pytest.mark.parametrize("min_lines, window", [(2, 1), (2, 2), (4, 3)])
 def test_chunks_cover_all_lines_and_are_never_too_short(spark, min_lines, window):
     rng = random.Random(6)

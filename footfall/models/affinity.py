@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.frames import record
 from footfall.functions.metrics import event_weight
-from footfall.operators.browsing import view_trail
+from footfall.operators.browsing import distinct_moves
 from footfall.operators.sessions import complete_events
 from footfall.operators.skew import expand_range, lookup, spread, top_per_group, with_places
 from footfall.schemas import EVENT_TYPES, SCORE_WEIGHTS, VIEW
@@ -29,21 +29,28 @@ DOUBT_MOVES = 100
 _LAST_TIER = 128
 
 
-def item_links(events: DataFrame) -> DataFrame:
-    """The browsing graph in both directions: ``item_id``, ``other_id`` and the ``weight`` of the moves between them."""
-    moved = view_trail(events).where(F.col("next_item_id") != F.col("item_id"))
-    votes = stage(moved.select("user_id", "item_id", "next_item_id").distinct())
-    vote_weight = (VOTE_SCALE / (VOTE_SCALE + F.count("*"))).alias("weight")
-    here, there = F.col("item_id"), F.col("next_item_id")
-    both_ways = F.array(record(item_id=here, other_id=there), record(item_id=there, other_id=here))
+def item_pairs(events: DataFrame) -> DataFrame:
+    """The browsing graph: ``item_id``, a greater ``other_id`` and the ``weight`` of the moves between them."""
+    ends = ("item_id", "next_item_id")
     return (
-        lookup(votes, votes.groupBy("user_id").agg(vote_weight), ["user_id"])
-        .select(F.inline(both_ways), "weight")
-        .groupBy("item_id", "other_id")
-        .agg(F.sum("weight").alias("weight"))
+        distinct_moves(events)
+        .groupBy(F.least(*ends).alias("item_id"), F.greatest(*ends).alias("other_id"))
+        .agg(F.sum(VOTE_SCALE / (VOTE_SCALE + F.col("user_moves"))).alias("weight"))
     )
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each weighted pair of items as two links, one from either end."""
+    here, there = F.col("item_id"), F.col("other_id")
+    links = F.array(record(item_id=here, other_id=there), record(item_id=there, other_id=here))
+    return pairs.select(F.inline(links), "weight")
+
+
+def item_links(events: DataFrame) -> DataFrame:
+    """The browsing graph in both directions: ``item_id``, ``other_id`` and the ``weight`` of the moves between them."""
+    return both_ways(item_pairs(events))
+
+
 def link_strengths(links: DataFrame) -> DataFrame:
     """Each item's ``strength``, the total weight of its links."""
     return links.groupBy("item_id").agg(F.sum("weight").alias("strength"))

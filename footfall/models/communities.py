@@ -3,15 +3,16 @@
 import logging
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.models.affinity import item_links, link_strengths
+from footfall.functions.frames import record
+from footfall.models.affinity import both_ways, item_pairs, link_strengths
 from footfall.operators.graphs import PartitionedLinks
 from footfall.operators.sessions import complete_events
-from footfall.operators.skew import lookup
+from footfall.operators.skew import lookup, task_count
 from footfall.schemas import VIEW
-from footfall.sources.storage import Staged
+from footfall.sources.storage import Staged, stage
 
 logger = logging.getLogger(__name__)
 
@@ -26,23 +27,20 @@ def item_communities(events: DataFrame, max_steps: int | None = None) -> DataFra
     Louvain method (Blondel et al., 2008). Unlike plain label propagation, this charges for a community's size. The
     search goes on until a step no longer raises modularity. If ``max_steps`` ends it before that, a warning says so.
     """
-    with Staged(_discount_popularity(item_links(events))) as discounted:
-        strengths = link_strengths(discounted.rows)
-        links = Staged(lookup(discounted.rows, strengths, ["item_id"]), weight=F.sum("weight"))
-        members = Staged(strengths.withColumn("community", F.col("item_id")))
-    if links.count:
-        with PartitionedLinks(links, "other_id") as partitioned:
-            members = _settled(partitioned, members, links.measures["weight"], max_steps)
-
-    labels = members.rows.select("item_id", "community")
-    ends = lookup(lookup(links.rows, labels, ["item_id"]), labels.toDF("other_id", "other_community"), ["other_id"])
-    inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
-    linked = ends.groupBy("item_id", "community").agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
+    with Staged(item_pairs(events)) as pairs:
+        links = Staged(both_ways(_discount_popularity(pairs.rows)), weight=F.sum("weight"))
+    with (
+        links,
+        PartitionedLinks(links, "other_id") as partitioned,
+        _Neighbourhoods(partitioned, task_count(links.rows, links.count)) as around,
+    ):
+        labels = _settled(around, link_strengths(links.rows), links.measures["weight"] or 1.0, max_steps)
+
     names = labels.groupBy("community").agg(
         F.min("item_id").alias("community_id"), F.count("*").alias("community_size")
     )
     viewed = complete_events(events, VIEW).select("item_id").distinct()
-    return viewed.join(lookup(linked, names, ["community"]), "item_id", "left").select(
+    return viewed.join(lookup(labels, names, ["community"]), "item_id", "left").select(
         "item_id",
         F.coalesce("community_id", "item_id").alias("community_id"),
         F.coalesce("community_size", F.lit(1)).alias("community_size"),
@@ -50,57 +48,161 @@ def item_communities(events: DataFrame, max_steps: int | None = None) -> DataFra
     )
 
 
-def _settled(links: PartitionedLinks, members: Staged, total_weight: float, max_steps: int | None) -> Staged:
-    """The best grouping found. A step reveals the modularity of the grouping that it starts from."""
-    best, modularity = None, -1.0
+class _Neighbourhoods:
+    """The weight of each item's links into each community, while items move between communities.
+
+    The weights are summed up now and then, and kept partitioned by item. In between, a step shuffles only corrections
+    along the links of the items that have moved since. The many last steps, in which few items move, thus cost little.
+    A hub's communities each get a ``lane`` of their own, which spreads them over the tasks.
+    """
+
+    def __init__(self, links: PartitionedLinks, tasks: int):
+        self._links = links
+        self._tasks = tasks
+        self._lane = F.when(F.col("item_id").isin(links.hubs()), F.col("community"))
+        self._keys = ["item_id", "lane"] if links.has_hubs else ["item_id"]
+        self._sums: DataFrame | None = None
+        self._corrected = 0
+
+    def options(self, members: Staged) -> DataFrame:
+        """One row for each item's own community and each that it has links into, with their ``weight``.
+
+        Only the row of its own has the item's ``strength`` and ``summed_in``, its community in the kept sums.
+        """
+        homes, moved = members.rows, members.measures["moved"]
+        self._corrected += moved
+        # Summing anew pays once the corrections have cost as much.
+        if self._sums is None or self._corrected >= members.count:
+            self._sum_up(homes)
+            homes, moved = homes.withColumn("summed_in", F.col("community")), 0
+        changes = homes.unionByName(self._corrections(homes), allowMissingColumns=True) if moved else homes
+        linked = F.sum("links") > 0
+        return (
+            self._sums.unionByName(self._by_item(changes), allowMissingColumns=True)
+            .groupBy("item_id", "lane", "community")
+            .agg(
+                *[F.max(name).alias(name) for name in ("strength", "summed_in")],
+                F.when(linked, F.sum("weight")).alias("weight"),
+            )
+            .where(F.col("weight").isNotNull() | _is_home())
+            .fillna({"weight": 0.0})
+        )
+
+    def _sum_up(self, members: DataFrame) -> None:
+        self._release()
+        offered = self._links.join(members.select(F.col("item_id").alias("other_id"), "community"))
+        self._sums = (
+            self._by_item(offered.drop("other_id"))
+            .groupBy("item_id", "lane", "community")
+            .agg(F.sum("weight").alias("weight"), F.count("*").alias("links"))
+            .persist()
+        )
+        # Spark knows how cached rows are partitioned only once it has computed them.
+        self._sums.count()
+        self._corrected = 0
+
+    def _corrections(self, members: DataFrame) -> DataFrame:
+        """Links are counted beside their weights, since a weight that is taken back need not leave exactly 0."""
+        moved = members.where(_has_moved()).select(F.col("item_id").alias("other_id"), "summed_in", "community")
+        shift = F.array(record(community=F.col("summed_in"), links=-1), record(community=F.col("community"), links=1))
+        shifted = self._links.join(moved).select("item_id", "weight", F.inline(shift))
+        return shifted.withColumn("weight", F.col("weight") * F.col("links"))
+
+    def _by_item(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("lane", self._lane).repartition(self._tasks, *self._keys)
+
+    def _release(self) -> None:
+        if self._sums is not None:
+            self._sums.unpersist()
+
+    def __enter__(self) -> "_Neighbourhoods":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._release()
+
+
+def _is_home() -> Column:
+    return F.col("strength").isNotNull()
+
+
+def _has_moved() -> Column:
+    return F.col("community") != F.col("summed_in")
+
+
+def _settled(around: _Neighbourhoods, items: DataFrame, total_weight: float, max_steps: int | None) -> DataFrame:
+    """Each item's ``community`` and ``inside_share`` in the best grouping found.
+
+    A step reveals the modularity of the grouping that it starts from.
+    """
+    grouping = items.withColumns({"community": F.col("item_id"), "summed_in": F.col("item_id")})
+    best, modularity, volume = None, -1.0, F.col("volume")
+    members = Staged(grouping, moved=F.count_if(_has_moved()))
     for step in count():
-        moved = _move_items(links, members.rows, total_weight, seed=step)
-        moved = Staged(moved, modularity=F.sum("modularity_before"))
-        if moved.measures["modularity"] <= modularity + _TIE_MARGIN:
+        with members:
+            volumes = members.rows.groupBy("community").agg(F.sum("strength").alias("volume"))
+            volumes = Staged(volumes, largest=F.max(volume), squares=F.sum(volume * volume))
+            largest, squares = ((volumes.measures[name] or 0) / total_weight for name in ("largest", "squares"))
+            options = _close_options(around.options(members), largest)
+            options = Staged(options, inside=F.sum(F.when(_is_home(), F.col("weight"))))
+        reached = ((options.measures["inside"] or 0) - squares) / total_weight
+        if reached <= modularity + _TIE_MARGIN:
             logger.info("Communities settled at modularity %.4f after %d steps", modularity, step - 1)
-            return best
+            break
         if best:
             best.discard()
-        best, modularity, members = members, moved.measures["modularity"], moved
+        best, modularity = options, reached
         if step == max_steps:
             logger.warning("Communities were still improving after %d steps, at modularity %.4f", step, modularity)
-            return best
-
-
-def _discount_popularity(links: DataFrame) -> DataFrame:
-    """Weigh each link against the strengths of its ends, so that a bestseller does not pull the catalogue together."""
-    strengths = link_strengths(links)
-    both = lookup(lookup(links, strengths, ["item_id"]), strengths.toDF("other_id", "other_strength"), ["other_id"])
+            break
+        with volumes:
+            grouping = _move_items(options.rows, volumes.rows, total_weight, seed=step)
+            members = Staged(grouping, moved=F.count_if(_has_moved()))
+    inside_share = F.least(F.col("weight") / F.col("strength"), F.lit(1.0)).alias("inside_share")
+    return best.rows.where(_is_home()).select("item_id", "community", inside_share)
+
+
+def _discount_popularity(pairs: DataFrame) -> DataFrame:
+    """Weigh each pair against the strengths of its ends, so that a bestseller does not pull the catalogue together."""
+    strengths = stage(link_strengths(both_ways(pairs)))
+    both = lookup(lookup(pairs, strengths, ["item_id"]), strengths.toDF("other_id", "other_strength"), ["other_id"])
     weight = F.col("weight") / F.sqrt(F.col("strength") * F.col("other_strength"))
     return both.select("item_id", "other_id", weight.alias("weight"))
 
 
-def _move_items(links: PartitionedLinks, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    """One parallel step of local moving, with each item's part of the modularity from before it.
+def _close_options(options: DataFrame, largest_share: float) -> DataFrame:
+    """Each item's own community and the others that can be its best. An item that may have such others is ``torn``.
 
-    Both ``links`` and ``members`` carry the ``strength`` of their ``item_id``. Half of the moves into a smaller
-    community are put off, or neighbours would swap places forever.
+    No community is charged more for its size than the largest, which has ``largest_share`` of all strength. An option
+    that trails the heaviest by more than this charge therefore loses, whatever the two volumes are.
     """
-    placed = lookup(members, members.groupBy("community").agg(F.sum("strength").alias("volume")), ["community"])
-    offered = links.join(placed.select(F.col("item_id").alias("other_id"), "community", "volume"))
-    staying = placed.select("item_id", "strength", "community", "volume", F.lit(0.0).alias("weight"))
-    options = (
-        offered.unionByName(staying, allowMissingColumns=True)
-        .groupBy("item_id", "community")
-        .agg(
-            *[F.max(name).alias(name) for name in ("strength", "volume")],
-            F.sum("weight").alias("weight"),
-            F.bool_or(F.col("other_id").isNull()).alias("is_home"),
-        )
+    item, weight = Window.partitionBy("item_id", "lane"), F.col("weight")
+    bar = F.max(weight).over(item) - F.max("strength").over(item) * largest_share - 2 * _TIE_MARGIN
+    is_hub = F.col("lane").isNotNull()
+    torn = is_hub | (F.max(F.when(~_is_home(), weight)).over(item) >= bar)
+    return (
+        options.withColumns({"close": _is_home() | is_hub | (weight >= bar), "torn": torn.eqNullSafe(True)})
+        .where("close")
+        .drop("close", "lane")
     )
+
+
+def _move_items(options: DataFrame, volumes: DataFrame, total_weight: float, seed: int) -> DataFrame:
+    """The grouping after one parallel step of local moving.
+
+    Half of the moves into a smaller community are put off, or neighbours would swap places forever.
+    """
+    homes = options.where(_is_home())
+    torn = options.where("torn").select("item_id", "community", "weight", _is_home().alias("is_home"))
+    torn = lookup(torn, volumes, ["community"])
+    torn = lookup(torn, homes.where("torn").select("item_id", "strength", "summed_in"), ["item_id"])
     weight, strength, volume, is_home = map(F.col, ("weight", "strength", "volume", "is_home"))
     others_volume = volume - F.when(is_home, strength).otherwise(0)
     tie_break = F.when(is_home, 1).otherwise(F.pmod(F.xxhash64("community"), F.lit(2**20)) / 2**20) * _TIE_MARGIN
     gain = weight - strength * others_volume / total_weight + tie_break
     goes_up = F.max_by(volume, gain) > F.max_by(volume, is_home)
     moves = goes_up | (F.xxhash64(F.lit(seed), "item_id") < 0)
-    return options.groupBy("item_id").agg(
-        F.max(strength).alias("strength"),
-        F.when(moves, F.max_by("community", gain)).otherwise(F.max_by("community", is_home)).alias("community"),
-        (F.max_by(weight - strength * volume / total_weight, is_home) / total_weight).alias("modularity_before"),
+    decided = torn.groupBy("item_id", "strength", "summed_in").agg(
+        F.when(moves, F.max_by("community", gain)).otherwise(F.max_by("community", is_home)).alias("community")
     )
+    return decided.unionByName(homes.where(~F.col("torn")).select(*decided.columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import SECOND_MS
+from footfall.functions.clock import SECOND_MS, ms_between
 from footfall.functions.frames import constant_array, record
 from footfall.functions.metrics import is_type, time_of
 from footfall.operators.graphs import propagate
@@ -12,12 +12,13 @@ from footfall.operators.sessions import (
     SLOT_KEY,
     SORTING_SLOT_MS,
     complete_events,
+    has_user_and_time,
     number_spans,
     slot_of,
     slot_spans,
 )
-from footfall.operators.skew import count_copies, lookup, top_per_group
-from footfall.schemas import PURCHASE, VIEW
+from footfall.operators.skew import count_copies, lookup, split_hot, top_per_group
+from footfall.schemas import PURCHASE, SESSION_GAP_MS, VIEW
 from footfall.sources.storage import Staged, stage
 
 
@@ -75,6 +76,40 @@ def item_moves(trail: DataFrame) -> DataFrame:
     return moved.groupBy("item_id", "next_item_id").agg(F.count("*").alias("moves"))
 
 
+def distinct_moves(events: DataFrame) -> DataFrame:
+    """Each user's distinct moves from ``item_id`` to a different ``next_item_id``, and their number, ``user_moves``.
+
+    A shopper's events are shuffled once, and all else happens in that task. Only the few users with too many events
+    for one task are sorted slot by slot in :func:`view_trail`, which takes several shuffles.
+    """
+    viewed = F.when(is_type(VIEW), F.col("item_id")).alias("item_id")
+    usual, hot = split_hot(events.where(has_user_and_time()).select("user_id", "timestamp", viewed), "user_id")
+    moves = _moves_in(_short_trails(usual)).withColumn("user_moves", F.count("*").over(Window.partitionBy("user_id")))
+    if hot is None:
+        return moves
+    hot_moves = stage(_moves_in(view_trail(hot.withColumn("event_type", F.lit(VIEW)))))
+    totals = hot_moves.groupBy("user_id").agg(F.count("*").alias("user_moves"))
+    return moves.unionByName(lookup(hot_moves, stage(totals), ["user_id"]))
+
+
+def _short_trails(events: DataFrame) -> DataFrame:
+    """The views with the ``next_item_id`` of their session. Events without an item only keep a session going."""
+    in_order = Window.partitionBy("user_id").orderBy("timestamp", "item_id")
+    starts_session = ms_between("previous_ms", "timestamp") > SESSION_GAP_MS
+    goes_on = F.lead("session_number").over(in_order) == F.col("session_number")
+    return (
+        events.withColumn("previous_ms", F.lag("timestamp").over(in_order))
+        .withColumn("session_number", F.count_if(starts_session).over(in_order))
+        .where(F.col("item_id").isNotNull())
+        .withColumn("next_item_id", F.when(goes_on, F.lead("item_id").over(in_order)))
+    )
+
+
+def _moves_in(trail: DataFrame) -> DataFrame:
+    moved = trail.where(F.col("next_item_id") != F.col("item_id"))
+    return moved.select("user_id", "item_id", "next_item_id").distinct()
+
+
 def item_visit_stats(events: DataFrame) -> DataFrame:
     """Per item: views, the sessions that enter on it, leave on it or view nothing else, and the mean stay."""
     is_exit = F.col("next_ms").isNull()

@@ -73,6 +73,10 @@ class PartitionedLinks:
     def has_hubs(self) -> bool:
         return self._hubs.count > 0
 
+    def hubs(self) -> list:
+        """The nodes with too many links for one task, of which there are fewer than 1,000."""
+        return [row[self._end] for row in self._hubs.rows.collect()]
+
     def join(self, nodes: DataFrame) -> DataFrame:
         """Each link with the row of ``nodes`` at its end. If there are hubs, ``nodes`` is evaluated twice."""
         joined = self._usual.join(nodes.hint("merge"), self._end)

@@ -4,6 +4,7 @@ A window or a join sends each key to one task. A crawler, a bestseller or a repl
 the whole job, so the other operators use these helpers wherever a key's rows have no natural bound.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -20,6 +21,12 @@ EXPANSION_BLOCK = 10_000
 HOT_KEY_SHARE = 0.001
 HOT_KEY_ROWS = 10_000
 
+# Hot keys are found by counting this many hash buckets, each of which has far less than a hot share by chance.
+_COUNTED_BUCKETS = 2**14
+
+# How many narrow rows a task can sort or aggregate without spilling.
+TASK_ROWS = 1_000_000
+
 # Spark puts the task's number above this many bits of a monotonically increasing id.
 _TASK_ID_SHIFT = 33
 
@@ -103,6 +110,24 @@ def hot_key_limit(total_rows: int) -> float:
     return max(total_rows * HOT_KEY_SHARE, HOT_KEY_ROWS)
 
 
+def task_count(rows: DataFrame, total_rows: int) -> int:
+    """Enough tasks to keep every core busy, and for each to hold its part of ``total_rows`` in memory."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total_rows / TASK_ROWS))
+
+
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the usual keys, partitioned by ``key``, and those of the hot keys, if any, left where they are.
+
+    Any number of windows and aggregations that include the key then cost the usual rows this one shuffle. All rows of
+    a key are on the same side. ``rows`` is evaluated twice beforehand, to count them.
+    """
+    total, bucket = rows.count(), F.pmod(F.xxhash64(key), F.lit(_COUNTED_BUCKETS))
+    crowded = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > hot_key_limit(total))
+    hot = [row.bucket for row in crowded.collect()]
+    usual = rows.where(~bucket.isin(hot)).repartition(task_count(rows, total), key)
+    return usual, rows.where(bucket.isin(hot)) if hot else None
+
+
 def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, whose column ``count`` says how many rows have that key.
 

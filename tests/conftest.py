@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -89,3 +90,25 @@ def plans(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return seen
+
+
+@pytest.fixture
+def shuffled_rows(spark):
+    """A function that tells how many rows have been shuffled since it was last called, or since the test began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        marker = spark.range(0, 1, numPartitions=1)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        marker.collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(*tracker.getJobIdsForGroup(group)).stageIds) + 1
+
+    def since_last_call():
+        marks.append(next_stage())
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in range(*marks[-2:]))
+
+    marks = [next_stage()]
+    return since_last_call

@@ -10,6 +10,7 @@ import pytest
 
 from footfall.functions.clock import DAY_MS, HOUR_MS, WEEK_MS
 from footfall.models import affinity, anomalies, communities, forecast, pauses, propensity, segments
+from footfall.operators import skew
 from footfall.plans import learning
 from footfall.schemas import CART, EVENT_TYPES, PURCHASE, VIEW
 from tests import brute_force
@@ -190,6 +191,51 @@ def test_a_limit_that_ends_the_community_search_is_reported(spark, caplog):
     assert "still improving after 0 steps" in caplog.text
 
 
+def wandering_shoppers():
+    """Views of 200 items in ten departments. Four in ten stray, so an item has links into most departments."""
+    rng = random.Random(4)
+    return [
+        event(user, step, item=rng.randrange(200) if rng.random() < 0.4 else user % 10 * 20 + rng.randrange(20))
+        for user in range(600)
+        for step in range(20)
+    ]
+
+
+def test_the_last_steps_of_the_community_search_leave_most_links_unshuffled(spark, configure, shuffled_rows, caplog):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    caplog.set_level("INFO", communities.logger.name)
+    events = frame(spark, wandering_shoppers())
+    links = affinity.item_links(events).count()
+    shuffled_rows()
+    assert len({row.community_id for row in communities.item_communities(events).collect()}) == 10
+    all_steps, (_, steps) = shuffled_rows(), caplog.records[-1].args
+    communities.item_communities(events, max_steps=steps - 1).collect()
+    assert all_steps - shuffled_rows() < links / 2
+
+
+def test_communities_do_not_depend_on_which_items_are_hubs(spark, monkeypatch):
+    rows, _, weights = browsing_shop()
+    plain = sorted(rows_of(communities.item_communities(frame(spark, rows))))
+    discounted = weights / np.sqrt(np.outer(weights.sum(axis=1), weights.sum(axis=1)))
+    labels = np.array([row[1] for row in plain])
+    inside = (discounted * (labels[:, None] == labels)).sum(axis=1) / discounted.sum(axis=1)
+    assert [row[3] for row in plain] == pytest.approx(inside)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 30)
+    assert_rows(communities.item_communities(frame(spark, rows)), plain)
+
+
+@pytest.mark.parametrize("hot_rows", [50, skew.HOT_KEY_ROWS])
+def test_links_weigh_each_users_distinct_moves_within_sessions(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    rows, moves, weights = awkward_lake(), defaultdict(set), Counter()
+    for (user, _), events in brute_force.sessions(rows).items():
+        moves[user] |= {(a, b) for a, b in pairwise(brute_force.viewed_items(events)) if a != b}
+    for made in moves.values():
+        for a, b in made:
+            weights.update(dict.fromkeys([(a, b), (b, a)], affinity.VOTE_SCALE / (affinity.VOTE_SCALE + len(made))))
+    assert_rows(affinity.item_links(frame(spark, rows)), [(*link, weight) for link, weight in weights.items()])
+
+
 def test_segments_are_compact_and_settled(spark, shop_dir):
     users = learning.user_segments(spark, shop_dir).toPandas()
     points = np.log1p(users[list(segments.TOTALS)].to_numpy())

@@ -2,19 +2,22 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.codec import event_json
-from footfall.operators.skew import expand_range, lookup, with_places
+from footfall.operators.skew import lookup, number_copies, split_hot, with_places
 from footfall.schemas import EVENT_FIELDS, INDEX_DOCUMENT
 from footfall.sources.search_index import SearchIndex
-from footfall.sources.storage import Staged
+from footfall.sources.storage import Staged, stage
 from footfall.sources.tables import Sink
 
 logger = logging.getLogger(__name__)
 
+_ADDED_ID_PREFIX = "restored-"
+
 
 class IndexCheckFailed(RuntimeError):
     """A restored index does not have as many documents as the lake has rows."""
@@ -36,21 +39,14 @@ def restore_index(lake: DataFrame, documents: DataFrame, restored: SearchIndex,
     times keeps the n documents with the smallest ids. Its other documents go to ``set_aside``, and missing ones are
     added under new ids. Restoring a restored index changes nothing.
     """
-    sides = lake.select(*EVENT_FIELDS).unionByName(documents.select(*INDEX_DOCUMENT.names), allowMissingColumns=True)
-    tallies = sides.groupBy(*EVENT_FIELDS).agg(
-        F.count_if(F.col("doc_id").isNull()).alias("landed"),
-        F.count("doc_id").alias("indexed"),
-        F.bit_xor(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id"))).alias("present_ids"),
-    )
     measures = {"landed": F.sum("landed"), "indexed": F.sum("indexed"), "kept": F.sum(F.least("landed", "indexed"))}
-    with Staged(tallies, **measures) as events:
+    with Staged(_tallies(lake, documents), **measures) as events:
         landed, indexed, kept = (events.measures[name] or 0 for name in measures)
-        placed = with_places(documents, EVENT_FIELDS, ["doc_id"])
-        ranked = lookup(placed, events.rows.where(F.col("indexed") > 0), EVENT_FIELDS)
-        stays = F.col("place") <= F.col("landed")
+        staying = documents.select(*INDEX_DOCUMENT.names)
         if indexed > kept:
-            set_aside.append(ranked.where(~stays).join(set_aside.read(), "doc_id", "left_anti"))
-        restored.fill(ranked.where(stays).select(*INDEX_DOCUMENT.names).unionByName(_missing_documents(events.rows)))
+            staying, surplus = _split_surplus(staying, events.rows)
+            set_aside.append(surplus.join(set_aside.read(), "doc_id", "left_anti"))
+        restored.fill(staying.unionByName(_missing_documents(events.rows)))
 
     found = restored.read().count()
     if found != landed:
@@ -60,8 +56,48 @@ def restore_index(lake: DataFrame, documents: DataFrame, restored: SearchIndex,
     return report
 
 
+def with_kept_ids(restored: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add ``kept_doc_id`` to an index restored from ``documents``: the id of one that stayed, null for an added one.
+
+    An id that no restore can have given is an old one. Only the others are looked up, as an earlier restore's may stay.
+    """
+    given = F.col("doc_id").startswith(_ADDED_ID_PREFIX)
+    given_before = stage(documents.where(given).select("doc_id", F.lit(True).alias("_old")).distinct())
+    kept_id = F.when(~given | F.col("_old"), F.col("doc_id"))
+    return restored.join(given_before, "doc_id", "left").withColumn("kept_doc_id", kept_id).drop("_old")
+
+
+def _tallies(lake: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each event with its numbers of ``landed`` rows and ``indexed`` documents, and a digest of their ``present_ids``.
+
+    A user's events stay together and in order. Their repeated fields then compress well, in the restored index too.
+    """
+    id_hash = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).alias("id_hash")
+    sides = lake.select(*EVENT_FIELDS).unionByName(documents.select(*EVENT_FIELDS, id_hash), allowMissingColumns=True)
+    counts = [
+        F.count_if(F.col("id_hash").isNull()).alias("landed"),
+        F.count("id_hash").alias("indexed"),
+        F.bit_xor("id_hash").alias("present_ids"),
+    ]
+    parts = [part.groupBy(*EVENT_FIELDS).agg(*counts) for part in split_hot(sides, "user_id") if part is not None]
+    return reduce(DataFrame.union, parts).sortWithinPartitions("user_id", "timestamp")
+
+
+def _split_surplus(documents: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that stay, and the others. Only those of events with too many documents are ranked."""
+    landed = F.col("landed")
+    overfull = stage(events.where(F.col("indexed") > landed).select(*EVENT_FIELDS, landed))
+    marked = stage(lookup(documents, overfull, EVENT_FIELDS, "left"))
+    ranked = with_places(marked.where(landed.isNotNull()), EVENT_FIELDS, ["doc_id"])
+    stays = F.col("place") <= landed
+    staying = marked.where(landed.isNull()).unionByName(ranked.where(stays).drop("place"))
+    return staying.select(*documents.columns), ranked.where(~stays).select(*documents.columns)
+
+
 def _missing_documents(events: DataFrame) -> DataFrame:
     """A new id depends on the ids that its event has already, so it never repeats one that an earlier restore gave."""
-    missing = expand_range(events, F.col("indexed") + 1, F.col("landed"), "copy")
-    digest = F.sha2(F.concat_ws(":", event_json(), "present_ids", "copy"), 256).substr(1, 32)
-    return missing.select(F.concat(F.lit("restored-"), digest).alias("doc_id"), *EVENT_FIELDS)
+    lacking = events.withColumn("copies", F.col("landed") - F.col("indexed")).where(F.col("copies") > 0)
+    copy = F.col("indexed") + F.col("added")
+    digest = F.sha2(F.concat_ws(":", event_json(), "present_ids", copy), 256).substr(1, 32)
+    new_id = F.concat(F.lit(_ADDED_ID_PREFIX), digest).alias("doc_id")
+    return number_copies(lacking, "added").select(new_id, *EVENT_FIELDS)

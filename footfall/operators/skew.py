@@ -150,11 +150,16 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def number_copies(rows: DataFrame, name: str, block: int = EXPANSION_BLOCK) -> DataFrame:
+    """Repeat each row for every number from 1 to its ``copies``. Only those beyond the first ``block`` are shuffled."""
+    leading = rows.withColumn(name, F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(block)))))
+    surplus = expand_range(rows, F.lit(block + 1), F.col("copies"), name, block)
+    return leading.unionByName(surplus).drop("copies")
+
+
 def restore_copies(rows: DataFrame, block: int = EXPANSION_BLOCK) -> DataFrame:
     """Undo :func:`count_copies`. A row's copies beyond the first ``block`` are written by other tasks."""
-    leading = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(block)))))
-    surplus = expand_range(rows, F.lit(block + 1), F.col("copies"), "_copy", block)
-    return leading.unionByName(surplus).drop("copies", "_copy")
+    return number_copies(rows, "_copy", block).drop("_copy")
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -202,8 +202,7 @@ def restore_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     run, documents = Scratch(spark, "restore"), read_table(spark, data_dir, "index_documents")
     restored, set_aside = open_index(spark, run / "index"), FolderTable(spark, run / "set-aside", INDEX_DOCUMENT)
     index_restore.restore_index(read_events(spark, data_dir), documents, restored, set_aside)
-    stayed = documents.select("doc_id", F.col("doc_id").alias("kept_doc_id"))
-    return restored.read().join(stayed, "doc_id", "left").select("kept_doc_id", *EVENT_FIELDS)
+    return index_restore.with_kept_ids(restored.read(), documents).select("kept_doc_id", *EVENT_FIELDS)
 
 
 RESTORE_SEARCH_INDEX_SQL = f"""

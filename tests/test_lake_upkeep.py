@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.csv_text import plain_integer, split_fields, unquote
-from footfall.jobs import compaction, export_import
-from footfall.schemas import CART, VIEW
+from footfall.jobs import compaction, export_import, index_restore
+from footfall.operators import skew
+from footfall.plans import ingest
+from footfall.schemas import CART, INDEX_DOCUMENT, VIEW
 from footfall.sources.files import read_export_files
 from footfall.sources.lake import OVERFLOW, lake_writer, read_lake, stream_lake, write_lake
+from footfall.sources.search_index import open_index
 from footfall.sources.tables import FolderTable
 from footfall.streaming.runtime import DRAIN, start
-from tests.compare import assert_rows
-from tests.samples import MIN_LONG, awkward_lake, event, frame
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.samples import MIN_LONG, awkward_lake, event, frame, write_tables
 
 
 def test_fields_split_like_the_csv_module(spark):
@@ -109,3 +112,22 @@ def test_compaction_notices_a_changed_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "write_lake", write_wrongly)
     with pytest.raises(compaction.CompactionFailed):
         compaction.compact_lake(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+
+
+def test_a_restore_shuffles_each_event_once(spark, tmp_path, configure, shuffled_rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    lake = [event(number % 50, number) for number in range(9000)]
+    documents = [(f"doc-{number}", *row[:5]) for number, row in enumerate(lake[:3000] + lake[:5])]
+    data_dir = write_tables(tmp_path, lake_events=lake, index_documents=documents)
+    assert_matches_sql(ingest.restore_search_index(spark, data_dir), ingest.RESTORE_SEARCH_INDEX_SQL, data_dir)
+    assert shuffled_rows() < 1.1 * (len(lake) + 2 * len(documents))
+
+
+def test_documents_that_an_earlier_restore_added_count_as_kept(spark, tmp_path):
+    lake = [event(1, 0)] * (skew.EXPANSION_BLOCK + 5) + [event(2, 0)]
+    first, set_aside = open_index(spark, f"{tmp_path}/first"), FolderTable(spark, f"{tmp_path}/aside", INDEX_DOCUMENT)
+    index_restore.restore_index(frame(spark, lake), frame(spark, [], INDEX_DOCUMENT), first, set_aside)
+    documents = rows_of(first.read())
+    assert len({row[0] for row in documents}) == len(lake)
+    data_dir = write_tables(tmp_path, lake_events=[*lake, event(2, 0)], index_documents=documents)
+    assert_rows(ingest.restore_search_index(spark, data_dir), [*documents, (None, *event(2, 0)[:5])])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS, SECOND_MS
@@ -16,7 +16,6 @@ from footfall.operators.sessions import (
     has_user_and_time,
     number_spans,
     session_index,
-    session_ordinal,
     slot_of,
     slot_spans,
     with_pause,
@@ -63,26 +62,41 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
 
 
 def gap_sensitivity(events: DataFrame, gaps_minutes: Sequence[int] = GAP_CHOICES_MINUTES) -> DataFrame:
-    """The number and size of sessions under each inactivity limit. All limits share one scan and one sort."""
+    """The number and size of sessions under each inactivity limit. All limits share one scan and one sort.
+
+    A session is measured at its last span, from running values. No task has to keep a table of its sessions.
+    """
     gaps = sorted(set(gaps_minutes))
-    spans = with_pause(slot_spans(events, [F.count("*").alias("events")], gaps[0] * MINUTE_MS))
-    numbered = spans.withColumns({f"number_{gap}": session_ordinal(gap * MINUTE_MS) for gap in gaps})
-    choices = [record(gap_minutes=gap, session_number=F.col(f"number_{gap}")) for gap in gaps]
-    sessions = (
-        numbered.select("user_id", "session_start", "session_end", "events", F.inline(F.array(*choices)))
-        .groupBy(*SESSION_KEY, "gap_minutes")
-        .agg((F.max("session_end") - F.min("session_start")).alias("duration_ms"), F.sum("events").alias("events"))
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    spans = with_pause(slot_spans(events, [F.count("*").alias("events")], gaps[0] * MINUTE_MS)).withColumns(
+        {"next_pause_ms": F.lead("pause_ms").over(in_order), "events_so_far": F.sum("events").over(so_far)}
     )
-    every_limit = events.sparkSession.range(1).select(F.explode(F.lit(gaps)).alias("gap_minutes"))
-    return (
-        sessions.unionByName(every_limit, allowMissingColumns=True)
-        .groupBy("gap_minutes")
-        .agg(
-            F.count("events").alias("sessions"),
-            F.count_if(F.col("events") == 1).alias("bounces"),
-            (F.avg("duration_ms") / SECOND_MS).alias("avg_duration"),
-            F.max("events").alias("max_events"),
-        )
+    at_start = {"start": F.col("session_start"), "events_before": F.col("events_so_far") - F.col("events")}
+    carried = {
+        f"{name}_{gap}": F.max(F.when(_is_break("pause_ms", gap), value)).over(so_far)
+        for gap in gaps
+        for name, value in at_start.items()
+    }
+    return spans.withColumns(carried).agg(F.array(*map(_gap_summary, gaps)).alias("limits")).select(F.inline("limits"))
+
+
+def _is_break(pause_ms: str, gap_minutes: int) -> Column:
+    """Whether a pause lies outside all sessions, as do the missing ones before and after all of a user's spans."""
+    return F.col(pause_ms).isNull() | (F.col(pause_ms) > gap_minutes * MINUTE_MS)
+
+
+def _gap_summary(gap: int) -> Column:
+    """The figures of one limit, as an aggregate over the spans that end a session under it."""
+    ends_session = _is_break("next_pause_ms", gap)
+    size = F.when(ends_session, F.col("events_so_far") - F.col(f"events_before_{gap}"))
+    duration_ms = F.when(ends_session, F.col("session_end") - F.col(f"start_{gap}"))
+    return record(
+        gap_minutes=gap,
+        sessions=F.count(size),
+        bounces=F.count_if(size == 1),
+        avg_duration=F.avg(duration_ms) / SECOND_MS,
+        max_events=F.max(size),
     )
 
 

@@ -5,8 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import epoch_ms
-from footfall.operators import panels, session_reports, sessions
+from footfall.functions.clock import MINUTE_MS, epoch_ms
+from footfall.operators import panels, session_reports, session_studies, sessions
 from footfall.schemas import CART, PURCHASE, SESSION, SESSION_GAP_MS, VIEW, Weights
 from footfall.sources.dataset import read_events
 from tests import brute_force
@@ -121,3 +121,16 @@ def test_events_are_pruned_and_combined_before_any_shuffle(spark, awkward_dir):
     operators = re.findall(r"\b(Exchange|HashAggregate|Sort|FileScan)\b", plan)
     assert operators[-6:] == ["Sort", "Exchange", "HashAggregate", "Exchange", "HashAggregate", "FileScan"]
     assert operators.count("Exchange") == 2 and operators.count("Sort") == 1
+
+
+def test_inactivity_limits_are_compared_without_a_table_of_sessions(spark, plans):
+    rows, limits, expected = awkward_lake(), (1, 5, 30, 60), []
+    for minutes in limits:
+        found = brute_force.sessions(rows, minutes * MINUTE_MS).values()
+        sizes, total_ms = [len(events) for events in found], sum(events[-1].time - events[0].time for events in found)
+        expected.append((minutes, len(sizes), sizes.count(1), total_ms / len(sizes) / 1000, max(sizes)))
+    result = session_studies.gap_sensitivity(frame(spark, rows), limits)
+    plans.add(result)
+    assert_rows(result, expected)
+    groupings = {tuple(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Aggregate\(keys?=\[(.*?)\]", plans[-1])}
+    assert len(groupings - {()}) == 1

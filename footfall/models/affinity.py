@@ -5,10 +5,13 @@ than k others from the same place then cannot make a top k. So the lists are the
 although no step looks at all pairs of items, or of users and items.
 """
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.frames import record
+from footfall.functions.frames import constant_array, record
 from footfall.functions.metrics import event_weight
 from footfall.operators.browsing import distinct_moves
 from footfall.operators.sessions import complete_events
@@ -25,6 +28,12 @@ DIRECT_LINK_WEIGHT = 0.1
 # Recommendations trust an item's links by strength / (strength + this), since a handful of moves is mostly chance.
 DOUBT_MOVES = 100
 
+# A user with n items first gets about this many times n + k offers, since some repeat an item or name a known one.
+_OFFER_MARGIN = 2
+
+# Into how many steps each halving of a share is cut when the shares are counted.
+_STEPS_PER_TIER = 8
+
 # The tier of a share of 0. No share in a real graph is as small as 2 to the minus this.
 _LAST_TIER = 128
 
@@ -117,25 +126,32 @@ def recommend_items(events: DataFrame, k: int = 10, first_look: int = 12) -> Dat
     A first pass follows each item's ``first_look`` strongest links. A second follows the further links that could
     still enter the user's list, so ``first_look`` divides the work between them and does not affect the scores. Among
     the n + k best of any ranking, k are new to a user with n items, which bounds how far either pass has to look.
+
+    Most of the first pass's offers could never be listed, so only those above an estimated ``floor`` are shuffled.
+    Lists that come out short are completed without a floor, which therefore does not affect the result either.
     """
     interest = F.log1p(F.sum(event_weight(SCORE_WEIGHTS))).alias("interest")
     interests = Staged(complete_events(events, *EVENT_TYPES).groupBy("user_id", "item_id").agg(interest))
-    users = interests.rows.groupBy("user_id").agg(F.count("*").alias("items"), F.max("interest").alias("keenest"))
-    profiles = lookup(interests.rows, users, ["user_id"]).select(
-        "user_id", "item_id", "items", (F.col("interest") / F.col("keenest")).alias("interest")
-    )
+    popularity = with_places(interests.rows.groupBy("item_id").count(), [], [F.desc("count"), "item_id"])
+    popularity = popularity.select("place", "item_id", (F.col("count") / max(interests.count, 1)).alias("score"))
     links = _link_shares(events, DOUBT_MOVES)
     strongest = _strongest(links, first_look)
 
-    popularity = with_places(interests.rows.groupBy("item_id").count(), [], [F.desc("count"), "item_id"])
-    places = expand_range(users.select("user_id", "items"), F.lit(1), F.col("items") + k, "place")
-    popular = lookup(places, popularity, ["place"]).select(
-        "user_id", "item_id", (F.col("count") / max(interests.count, 1)).alias("score")
-    )
-    linked = _offers(lookup(spread(profiles, "user_id", "item_id"), strongest, ["item_id"]))
-    draft = stage(_best_new_items(linked.unionByName(popular), interests.rows, k))
-
-    last_followed = lookup(profiles, strongest.where(F.col("place") == first_look), ["item_id"])
+    wanted = _OFFER_MARGIN * (F.count("*") + k) / (F.count("*") * max(first_look, 1))
+    floor = _share_reached_by(wanted, strongest, popularity) * F.avg("interest") / F.max("interest")
+    measures = [F.count("*").alias("items"), F.max("interest").alias("keenest"), floor.cast("float").alias("floor")]
+    users = stage(interests.rows.groupBy("user_id").agg(*measures))
+    profiles = _profiles(interests.rows, users)
+    heads = _first_lists(users, profiles, strongest, popularity, k)
+
+    short = users.where(F.col("floor") > 0).join(heads.where(F.col("place") == k), "user_id", "left_anti")
+    short = stage(short.withColumn("floor", F.lit(0).cast("float")))
+    short_profiles = _profiles(interests.rows, short)
+    completed = _first_lists(short, short_profiles, strongest, popularity, k)
+    tails = completed.join(users, "user_id").where(F.col("score") < F.col("floor"))
+    draft = heads.unionByName(stage(tails.select(*heads.columns)))
+
+    last_followed = _routes(profiles.unionByName(short_profiles), strongest.where(F.col("place") == first_look))
     further = stage(_further_offers(last_followed, draft.where(F.col("place") == k), links, k))
     reopened = stage(further.select("user_id").distinct())
     known, listed = (rows.join(reopened, "user_id", "left_semi") for rows in (interests.rows, draft.drop("place")))
@@ -143,6 +159,46 @@ def recommend_items(events: DataFrame, k: int = 10, first_look: int = 12) -> Dat
     return settled.unionByName(_best_new_items(listed.unionByName(further), known, k))
 
 
+def _share_reached_by(part: Column, strongest: DataFrame, popularity: DataFrame) -> Column:
+    """Roughly the share that this ``part`` of all users' links reach, or 0 for all of them."""
+    step = F.ceil(-F.log2("share") * _STEPS_PER_TIER).alias("step")
+    followed = strongest.select("item_id", step).join(popularity, "item_id")
+    steps = sorted(followed.groupBy("step").sum("score").collect())
+    reached = list(accumulate(weight for _, weight in steps))
+    found = [steps[bisect_left(reached, reached[-1] * percent / 100)] for percent in range(100) if steps]
+    shares = constant_array([2 ** (-row.step / _STEPS_PER_TIER) for row in found], "double")
+    return F.coalesce(F.get(shares, F.ceil(F.least(part, F.lit(1)) * 100).cast("int")), F.lit(0.0))
+
+
+def _profiles(interests: DataFrame, users: DataFrame) -> DataFrame:
+    """The items of these users with the user's columns, and the ``interest`` in them relative to the keenest."""
+    relative = F.col("interest") / F.col("keenest")
+    return stage(lookup(interests, users, ["user_id"]).withColumn("interest", relative).drop("keenest"))
+
+
+def _first_lists(users: DataFrame, profiles: DataFrame, links: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+    """These users' lists from the given links and from popularity, down to each user's ``floor``."""
+    offers = _offers(_routes(profiles, links)).unionByName(_popular_offers(users, popularity, k))
+    return stage(_best_new_items(offers, profiles, k))
+
+
+def _routes(profiles: DataFrame, links: DataFrame) -> DataFrame:
+    """The links from each user's items that reach the user's ``floor``."""
+    return lookup(profiles, links, ["item_id"]).where(_route_score() >= F.col("floor"))
+
+
+def _popular_offers(users: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+    """Offers of the items with the greatest share of all interest, as far as they reach each user's ``floor``.
+
+    The scores at places 1, 2, 4 and so on tell each user how far down the ranking to ask.
+    """
+    marks = popularity.where(F.bit_count("place") == 1).collect()
+    ends = [F.when(F.col("floor") > mark.score, mark.place - 1) for mark in marks]
+    depths = users.select("user_id", "floor", F.array_min(F.array(F.col("items") + k, *ends)).alias("last"))
+    offers = lookup(expand_range(depths, F.lit(1), F.col("last"), "place"), popularity, ["place"])
+    return offers.where(F.col("score") >= F.col("floor")).select("user_id", "item_id", "score")
+
+
 def _route_score() -> Column:
     return F.col("interest") * F.col("share")
 
@@ -159,11 +215,16 @@ def _further_offers(last_followed: DataFrame, last_listed: DataFrame, links: Dat
     """
     bars = last_listed.select("user_id", F.col("score").alias("to_beat"))
     to_beat = F.coalesce("to_beat", F.lit(0))
-    promising = lookup(last_followed, bars, ["user_id"], "left").where(_route_score() > to_beat)
+    promising = stage(lookup(last_followed, bars, ["user_id"], "left").where(_route_score() > to_beat))
+
+    last_tier = _tier(to_beat / F.col("interest"))
+    wanted = promising.groupBy("item_id").agg(F.max(last_tier).alias("last_tier"))
+    links = lookup(links, wanted, ["item_id"]).where(_tier(F.col("share")) <= F.col("last_tier"))
+    links = stage(links.drop("last_tier"))
 
     tiers = links.groupBy("item_id", _tier(F.col("share")).alias("tier")).count()
     tiers = tiers.groupBy("item_id").agg(F.collect_list(F.struct("tier", "count")).alias("tiers"))
-    strong = F.filter("tiers", lambda entry: entry["tier"] <= _tier(to_beat / F.col("interest")))
+    strong = F.filter("tiers", lambda entry: entry["tier"] <= last_tier)
     depth = F.least(F.aggregate(strong["count"], F.lit(0).cast("long"), lambda a, b: a + b), F.col("items") + k)
     ranges = lookup(promising, tiers, ["item_id"]).select(
         "user_id", "item_id", "interest", "to_beat", (F.col("place") + 1).alias("first"), depth.alias("last")

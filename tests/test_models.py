@@ -347,3 +347,21 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, first_look,
         linked = (interest[:, None] / interest.max() * shares).max(axis=0)
         scores[user] = np.where(interest > 0, np.nan, np.maximum(linked, users / users.sum()))
     assert_top_scores(affinity.recommend_items(frame(spark, rows), first_look=first_look), scores)
+
+
+def test_recommendations_do_not_depend_on_the_estimated_floor(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "DOUBT_MOVES", 2)
+    events, lists = frame(spark, browsing_shop()[0]), []
+    for margin in (0.2, 1000):
+        monkeypatch.setattr(affinity, "_OFFER_MARGIN", margin)
+        lists.append(rows_of(affinity.recommend_items(events).drop("item_id")))
+    assert_rows(*lists)
+
+
+def test_offers_too_weak_for_a_list_are_not_shuffled(spark, shuffled_rows):
+    rows = wandering_shoppers()
+    user_items, costs = len({row[:2] for row in rows}), []
+    for first_look in (20, 60):
+        assert len(affinity.recommend_items(frame(spark, rows), first_look=first_look).collect()) == 6000
+        costs.append(shuffled_rows())
+    assert costs[1] - costs[0] < 2 * user_items
